@@ -1,0 +1,98 @@
+"""First come, first served: pick rows in order, each blocking its keys for a while.
+
+A row wins if none of its keys is held, and then holds them all until its `_until` time. A row
+that loses holds nothing. Whether a row wins therefore depends on whether earlier ones did,
+which no window function can express. Duplicate removal and the circuit breaker both work so.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetgauge.operators.frames import join_summary, stack
+from fleetgauge.session import MAX_LANE_ROWS
+from fleetgauge.sources.scratch import materialize
+
+# A pass over long lanes has to decide this share of their rows to be worth repeating.
+_LEAST_PROGRESS = 0.001
+
+
+def winning_claims(
+    rows: DataFrame, lane: Sequence[str], keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The rows that win, taken in `order`.
+
+    Rows need the epoch-millisecond columns `_since` and `_until`, neither falling along `order`.
+    A row loses to an earlier winner of its lane that shares a non-null value in one of `keys`
+    and whose `_until` is after the row's `_since`. Lanes, which must not be null, are
+    independent. One task walks a lane; lanes too long for that are first shortened by joins.
+    """
+    rows = materialize(rows)
+    limit = MAX_LANE_ROWS.of(rows.sparkSession)
+    winners, walkable, before = [], [], None
+    while True:
+        long_lanes = rows.groupBy(*lane).count().where(F.col("count") > limit)
+        left = long_lanes.agg(F.sum("count")).first()[0]
+        if not left or (before and left > before * (1 - _LEAST_PROGRESS)):
+            break
+        before, long_lanes = left, materialize(long_lanes)
+        walkable.append(materialize(rows.join(long_lanes, list(lane), "left_anti")))
+        leaders, rows = _settle_leaders(
+            rows.join(long_lanes, list(lane), "left_semi"), lane, keys, order
+        )
+        winners.append(leaders)
+    walked = _walk(stack(rows, *walkable), lane, keys, order)
+    return materialize(stack(walked, *winners).drop("_since", "_until"))
+
+
+def _settle_leaders(
+    rows: DataFrame, lane: Sequence[str], keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are first for all of their keys, and so win, and the rows still undecided."""
+    position = F.struct(*order)
+    leaders = rows
+    for key in keys:
+        firsts = rows.groupBy(*lane, key).agg(F.min(position).alias("_first"))
+        leaders = join_summary(leaders, firsts, [*lane, key], "left")
+        leaders = leaders.where(F.col(key).isNull() | (F.col("_first") == position)).drop("_first")
+    leaders = materialize(leaders)
+    for key in keys:
+        holds = leaders.select(*lane, key, F.col("_until").alias("_held"))
+        rows = rows.join(holds, [*lane, key], "left")
+        rows = rows.where(F.col("_held").isNull() | (F.col("_held") <= F.col("_since")))
+        rows = rows.drop("_held")
+    return leaders, materialize(rows)
+
+
+def _walk(
+    rows: DataFrame, lane: Sequence[str], keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Stream each lane through Python in Arrow batches, remembering only the keys still held."""
+
+    def keep_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, releases = None, set(), deque()
+        for batch in batches:
+            lanes, claims, times = (
+                zip(*(batch[name].to_pylist() for name in names))
+                for names in (lane, keys, ("_since", "_until"))
+            )
+            wins = []
+            for row_lane, values, (since, until) in zip(lanes, claims, times):
+                if row_lane != current:
+                    current, held, releases = row_lane, set(), deque()
+                while releases and releases[0][0] <= since:
+                    held.difference_update(releases.popleft()[1])
+                wanted = [claim for claim in enumerate(values) if claim[1] is not None]
+                wins.append(held.isdisjoint(wanted))
+                if wins[-1]:
+                    held.update(wanted)
+                    releases.append((until, wanted))
+            yield batch.filter(pa.array(wins, pa.bool_()))
+
+    in_order = rows.repartition(*lane).sortWithinPartitions(*lane, *order)
+    return in_order.mapInArrow(keep_winners, in_order.schema)
