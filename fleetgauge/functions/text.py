@@ -5,37 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Trimming strips the space and every control character below it.
-_PADDING = "".join(map(chr, range(0x21)))
+# Padding is the space and every control character below it. Spark's casts skip it too.
+_PADDING = r"[\x00-\x20]*+"
 
 # The number syntax of a request. Spark's casts alone would also take "1d", "0x1p3" and "inf".
-_INTEGER = r"\A[+-]?+[0-9]++\z"
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_NON_FINITE = r"\A[+-]?+(?:NaN|Infinity)\z"
+_INTEGER = r"[0-9]++"
+_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_NON_FINITE = r"NaN|Infinity"
 
 # The line formats that consumers of the alert log and of the export expect.
 ALERT_FORMAT = "Device %s, measurement %.1f C, time %d"
 MEASUREMENT_FORMAT = "Measurement{uuid=%s, key=%s, ts=%d, apiIngestTs=%d, reading=%.1f}"
 
 
-def trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_PADDING))
+def is_blank(text: Column) -> Column:
+    """Whether the text is nothing but padding. Its first character nearly always settles that."""
+    return (text < "!") & text.rlike(rf"\A{_PADDING}\z")
 
 
 def unless_blank(text: Column) -> Column:
-    """The text untrimmed, or null if trimming would leave nothing."""
-    return F.when(trimmed(text) != "", text)
+    """The text with its padding, or null if there is nothing else."""
+    return F.when(~is_blank(text), text)
 
 
 def parse_integer(text: Column) -> Column:
-    """The 64-bit integer that trimmed text spells, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    """The 64-bit integer that the text spells between its padding, else null."""
+    return F.when(_spells(text, _INTEGER), text.try_cast("bigint"))
 
 
 def parse_decimal(text: Column, non_finite: bool = False) -> Column:
-    """The number that trimmed text spells, else null. NaN and Infinity only if `non_finite`."""
+    """Like `parse_integer`, for any number. NaN and Infinity count only if `non_finite`."""
     syntax = f"{_DECIMAL}|{_NON_FINITE}" if non_finite else _DECIMAL
-    return F.when(text.rlike(syntax), text.try_cast("double"))
+    return F.when(_spells(text, syntax), text.try_cast("double"))
+
+
+def _spells(text: Column, unsigned: str) -> Column:
+    return text.rlike(rf"\A{_PADDING}[+-]?+(?:{unsigned}){_PADDING}\z")
 
 
 def device_key() -> Column:

@@ -1,98 +1,118 @@
-"""First come, first served: pick rows in order, each blocking its keys for a while.
+"""First come, first served: take rows in order, each winner blocking its keys for a while.
 
-A row wins if none of its keys is held, and then holds them all until its `_until` time. A row
-that loses holds nothing. Whether a row wins therefore depends on whether earlier ones did,
-which no window function can express. Duplicate removal and the circuit breaker both work so.
+A row wins if none of its keys is held, and then holds them all. A row that loses holds nothing.
+Whether a row wins thus depends on whether earlier ones did, which no window function can
+express. Duplicate removal and the circuit breaker both work so. Spark partitions and sorts the
+rows; this is the one place where the library passes them through Python.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructField, StructType
 
-from fleetgauge.operators.frames import join_summary, stack
-from fleetgauge.session import MAX_LANE_ROWS
-from fleetgauge.sources.scratch import materialize
+# The walk travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A pass over long lanes has to decide this share of their rows to be worth repeating.
-_LEAST_PROGRESS = 0.001
 
-
-def winning_claims(
-    rows: DataFrame, lane: Sequence[str], keys: Sequence[str], order: Sequence[str]
+def settle_claims(
+    rows: DataFrame,
+    *,
+    keys: Sequence[Sequence[str]],
+    order: Sequence[str],
+    since: Column,
+    until: Mapping[str, Column],
+    keep: Sequence[str],
+    report: Sequence[str],
 ) -> DataFrame:
-    """The rows that win, taken in `order`.
+    """Tell each row which earlier row it loses to, if any.
+
+    A row loses to a winner that agrees with it in all columns of one of `keys`, tried in turn,
+    and whose `until` is after the row's `since`. `since` must not fall along `order`. Rows need
+    a `_lane` number that is equal wherever they share a key; each lane is walked by one task.
 
-    Rows need the epoch-millisecond columns `_since` and `_until`, neither falling along `order`.
-    A row loses to an earlier winner of its lane that shares a non-null value in one of `keys`
-    and whose `_until` is after the row's `_since`. Lanes, which must not be null, are
-    independent. One task walks a lane; lanes too long for that are first shortened by joins.
+    The result has the `keep` columns and, for each entry of `until`, a column of that name: the
+    `report` columns of the winner, or null if the row wins itself. Entries are separate trials.
     """
-    rows = materialize(rows)
-    limit = MAX_LANE_ROWS.of(rows.sparkSession)
-    winners, walkable, before = [], [], None
-    while True:
-        long_lanes = rows.groupBy(*lane).count().where(F.col("count") > limit)
-        left = long_lanes.agg(F.sum("count")).first()[0]
-        if not left or (before and left > before * (1 - _LEAST_PROGRESS)):
-            break
-        before, long_lanes = left, materialize(long_lanes)
-        walkable.append(materialize(rows.join(long_lanes, list(lane), "left_anti")))
-        leaders, rows = _settle_leaders(
-            rows.join(long_lanes, list(lane), "left_semi"), lane, keys, order
-        )
-        winners.append(leaders)
-    walked = _walk(stack(rows, *walkable), lane, keys, order)
-    return materialize(stack(walked, *winners).drop("_since", "_until"))
-
-
-def _settle_leaders(
-    rows: DataFrame, lane: Sequence[str], keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that are first for all of their keys, and so win, and the rows still undecided."""
-    position = F.struct(*order)
-    leaders = rows
-    for key in keys:
-        firsts = rows.groupBy(*lane, key).agg(F.min(position).alias("_first"))
-        leaders = join_summary(leaders, firsts, [*lane, key], "left")
-        leaders = leaders.where(F.col(key).isNull() | (F.col("_first") == position)).drop("_first")
-    leaders = materialize(leaders)
-    for key in keys:
-        holds = leaders.select(*lane, key, F.col("_until").alias("_held"))
-        rows = rows.join(holds, [*lane, key], "left")
-        rows = rows.where(F.col("_held").isNull() | (F.col("_held") <= F.col("_since")))
-        rows = rows.drop("_held")
-    return leaders, materialize(rows)
-
-
-def _walk(
-    rows: DataFrame, lane: Sequence[str], keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Stream each lane through Python in Arrow batches, remembering only the keys still held."""
+    claim = list(dict.fromkeys(["_lane", *(name for key in keys for name in key), *report]))
+    trials = list(until)
 
-    def keep_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held, releases = None, set(), deque()
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = [_Holders(keys, [*claim, "_since", trial], report) for trial in trials]
         for batch in batches:
-            lanes, claims, times = (
-                zip(*(batch[name].to_pylist() for name in names))
-                for names in (lane, keys, ("_since", "_until"))
-            )
-            wins = []
-            for row_lane, values, (since, until) in zip(lanes, claims, times):
-                if row_lane != current:
-                    current, held, releases = row_lane, set(), deque()
-                while releases and releases[0][0] <= since:
-                    held.difference_update(releases.popleft()[1])
-                wanted = [claim for claim in enumerate(values) if claim[1] is not None]
-                wins.append(held.isdisjoint(wanted))
-                if wins[-1]:
-                    held.update(wanted)
-                    releases.append((until, wanted))
-            yield batch.filter(pa.array(wins, pa.bool_()))
-
-    in_order = rows.repartition(*lane).sortWithinPartitions(*lane, *order)
-    return in_order.mapInArrow(keep_winners, in_order.schema)
+            # Taking at least as many rows as are held keeps the work linear in a long lane.
+            chunk = [batch]
+            while sum(map(len, chunk)) < max(map(len, holders)) and (more := next(batches, None)):
+                chunk.append(more)
+            table = pa.Table.from_batches(chunk)
+            columns = table.select(keep).columns + [held.admit(table) for held in holders]
+            yield from pa.table(columns, [*keep, *trials]).to_batches()
+
+    in_order = (
+        rows.repartition("_lane")
+        .sortWithinPartitions("_lane", *order)
+        .withColumns({"_since": since, **until})
+        .select(*dict.fromkeys([*keep, *claim, "_since", *trials]))
+    )
+    types = in_order.schema.toNullable()
+    winner = StructType([types[name] for name in report])
+    fields = [*(types[name] for name in keep), *(StructField(name, winner) for name in trials)]
+    return in_order.mapInArrow(walk, StructType(fields))
+
+
+class _Holders:
+    """The winners that still hold their keys. The last of `columns` says until when."""
+
+    def __init__(self, keys: Sequence[Sequence[str]], columns: list[str], report: Sequence[str]):
+        self._keys, self._columns, self._report = keys, columns, report
+        self._held: list[pa.Table] = []
+
+    def __len__(self) -> int:
+        return sum(map(len, self._held))
+
+    def admit(self, chunk: pa.Table) -> pa.ChunkedArray:
+        """For each of the next rows, the winner that it loses to, or null."""
+        rows = pa.concat_tables([*self._held, chunk.select(self._columns)])
+        lanes, since = rows["_lane"].to_numpy(), rows["_since"].to_numpy()
+        until = rows[self._columns[-1]].to_numpy()
+        lost_to = _contest([_numbered(rows, key) for key in self._keys], since, until)
+        self._held = [rows.filter((lost_to < 0) & (lanes == lanes[-1]) & (until > since[-1]))]
+        lost_to = lost_to[-len(chunk) :]
+        return rows.select(self._report).to_struct_array().take(pa.array(lost_to, mask=lost_to < 0))
+
+
+def _numbered(rows: pa.Table, key: Sequence[str]) -> np.ndarray:
+    """Small numbers that are equal exactly where the rows agree in all columns of `key`."""
+    numbers = np.zeros(len(rows), np.int64)
+    for name in key:
+        values = rows[name].dictionary_encode().combine_chunks().indices.to_numpy()
+        combined = pa.array(numbers * len(rows) + values).dictionary_encode()
+        numbers = combined.indices.to_numpy().astype(np.int64)
+    return numbers
+
+
+def _contest(keys: list[np.ndarray], since: np.ndarray, until: np.ndarray) -> np.ndarray:
+    """For each row the index of the winner that it loses to, or -1.
+
+    A row that shares no key wins unseen, so the loop meets only the few that do.
+    """
+    lost_to = np.full(len(since), -1)
+    rivals = np.flatnonzero(np.any([np.bincount(key)[key] > 1 for key in keys], axis=0))
+    wanted = zip(*((key[rivals] * len(keys) + nth).tolist() for nth, key in enumerate(keys)))
+    spans = zip(rivals.tolist(), since[rivals].tolist(), until[rivals].tolist())
+    holders: dict[int, tuple[int, int]] = {}
+    for claims, (row, start, end) in zip(wanted, spans):
+        for claim in claims:
+            holder, held_until = holders.get(claim, (-1, start))
+            if held_until > start:
+                lost_to[row] = holder
+                break
+        else:
+            holders.update(dict.fromkeys(claims, (row, end)))
+    return lost_to

@@ -6,14 +6,15 @@ device sends it again, under a new uuid but with the same device timestamp `ts`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import TEN_MINUTES, period_no
-from fleetgauge.operators.claims import winning_claims
+from fleetgauge.functions.clock import TEN_MINUTES
+from fleetgauge.operators.claims import settle_claims
 from fleetgauge.operators.frames import first_rows, stack
+from fleetgauge.operators.lanes import deal_into_lanes
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import ARRIVAL, DEVICE
 
@@ -29,6 +30,8 @@ def first_deliveries(measurements: DataFrame, order: Sequence[str] = ARRIVAL) ->
 def drop_duplicates(
     rows: DataFrame,
     order: Sequence[str] = ARRIVAL,
+    *,
+    keep: Sequence[str] | None = None,
     memory_ms: int = MEMORY_MS,
     by_uuid: bool = True,
 ) -> DataFrame:
@@ -39,122 +42,75 @@ def drop_duplicates(
     So of (u1, 1), (u2, 1), (u2, 2) the first and the third stay, which two `dropDuplicates`
     in a row would get wrong. Pass `by_uuid=False` where uuids cannot repeat.
 
-    The result is stored, so it is cheap to read more than once.
+    The result is stored, so it is cheap to read more than once; `keep` narrows its columns.
     """
-    settled, contested = _settle_plain_copies(rows, order, memory_ms, by_uuid)
-    return settled.unionByName(_decide(contested, order, F.lit(memory_ms)).select(*rows.columns))
+    contenders = deal_into_lanes(rows, order[0], by_uuid).contenders(order)
+    judged = _with_originals(contenders, order, keep or rows.columns, by_uuid, _original=memory_ms)
+    return materialize(judged.where(F.col("_original").isNull()).drop("_original"))
 
 
-def compare_memories(rows: DataFrame, memories_ms: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-    """Duplicate removal under several memory lengths at once.
-
-    Returns the rows kept under every length, which share their uuid with no other kept row, and
-    the further rows kept under each length, marked by a `memory_ms` column.
-    """
-    settled, contested = _settle_plain_copies(rows, ARRIVAL, min(memories_ms), True)
-    trials = contested.withColumn("memory_ms", F.explode(F.lit(list(memories_ms))))
-    kept = _decide(trials, ARRIVAL, F.col("memory_ms"), "memory_ms")
-    return settled, kept.select(*rows.columns, "memory_ms")
-
-
-def with_verdicts(measurements: DataFrame, memory_ms: int = MEMORY_MS) -> DataFrame:
-    """Label each delivery kept, dup_uuid or dup_ts, with the kept delivery in `duplicate_of`.
+def with_verdicts(
+    measurements: DataFrame, keep: Sequence[str], memory_ms: int = MEMORY_MS
+) -> DataFrame:
+    """The `keep` columns of each delivery, with the outcome of `drop_duplicates`.
 
-    Kept rows that share a key are a memory length apart, so the join on the key and the memory
-    period of arrival offers a dropped row two candidates at most.
+    `verdict` is kept, dup_uuid or dup_ts, and `duplicate_of` the kept delivery that it repeats.
     """
-    kept = drop_duplicates(measurements, memory_ms=memory_ms)
-    arrived = F.unix_millis("arrived_at")
-    period = period_no(arrived, memory_ms)
-    dropped = materialize(measurements.join(kept, "delivery_id", "left_anti"))
-    dropped = dropped.withColumn("_period", F.explode(F.array(period - 1, period)))
+    lanes = deal_into_lanes(measurements, ARRIVAL[0])
+    contenders = lanes.contenders(ARRIVAL)
+    needed = sorted({*keep, "delivery_id", "uuid", "_twin"}.intersection(contenders.columns))
+    judged = _with_originals(contenders, ARRIVAL, needed, _original=memory_ms)
     original = F.col("_original")
-    remembered = (original < F.struct(*ARRIVAL)) & (
-        arrived - F.unix_millis(original["arrived_at"]) < memory_ms
-    )
-    matches = []
-    for precedence, key in enumerate(["uuid", "ts"]):
-        originals = kept.select(
-            key, *DEVICE, period.alias("_period"), F.struct(*ARRIVAL).alias("_original")
-        )
-        matches.append(
-            dropped.join(originals, [key, *DEVICE, "_period"])
-            .where(remembered)
-            .select(
-                *measurements.columns,
-                F.lit(precedence).alias("_precedence"),
-                F.lit(f"dup_{key}").alias("verdict"),
-                original["delivery_id"].alias("duplicate_of"),
-            )
-        )
-    duplicates = first_rows(stack(*matches), ["delivery_id"], ["_precedence"]).drop("_precedence")
-    return stack(kept.withColumn("verdict", F.lit("kept")), duplicates)
-
-
-def _settle_plain_copies(
-    rows: DataFrame, order: Sequence[str], memory_ms: int, by_uuid: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Split into rows that are certainly kept and the few whose outcome depends on others.
-
-    The rows of one device and ts are plain copies if they all arrive within one memory length
-    and none of their uuids occurs with another ts. An aggregate keeps the first of those.
-    """
-    if memory_ms <= 0:
-        raise ValueError("the duplicate memory must be longer than zero")
-    arrival = order[0]
-    reused = _reused_uuids(rows) if by_uuid else None
-    sends = materialize(
-        first_rows(
-            _with_reused_uuid(rows, reused),
-            ["ts", *DEVICE],
-            order,
-            F.max(arrival).alias("_last_copy"),
-            F.bool_or(F.col("_uuid").isNotNull()).alias("_tangled"),
-        ).select(
-            *rows.columns,
-            "_tangled",
-            (F.unix_millis("_last_copy") - F.unix_millis(arrival) >= memory_ms).alias("_lingers"),
+    if lanes.crowd is not None:
+        # Twins repeat what their first row repeats, or else that row itself.
+        judged = materialize(judged)
+        repeated = F.coalesce(original, F.struct("delivery_id", "uuid")).alias("_original")
+        twins = lanes.crowd.join(judged.select("_twin", repeated), "_twin").withColumn(
+            "_original", F.when(original["delivery_id"] != F.col("delivery_id"), original)
         )
+        judged = stack(judged.where(F.col("_twin").isNull()), twins)
+    verdict = (
+        F.when(original.isNull(), "kept")
+        .when(original["uuid"] == F.col("uuid"), "dup_uuid")
+        .otherwise("dup_ts")
+    )
+    return judged.select(
+        *keep, verdict.alias("verdict"), original["delivery_id"].alias("duplicate_of")
     )
-    in_doubt = F.col("_tangled") | F.col("_lingers")
-    doubtful = sends.where(in_doubt).select("ts", *DEVICE, "_tangled")
-    contested = _with_reused_uuid(rows.join(doubtful, ["ts", *DEVICE]), reused)
-    # Of rows with the same keys and instant only the first can win, so a storm of copies or a
-    # frozen clock leaves at most one row per millisecond.
-    contested = first_rows(contested, [arrival, "ts", "_uuid", *DEVICE], order)
-    return sends.where(~in_doubt).select(*rows.columns), contested
 
 
-def _reused_uuids(rows: DataFrame) -> DataFrame:
-    """Fingerprints of the uuids that one device used with several ts.
+def kept_per_uuid(measurements: DataFrame, memories_ms: Mapping[str, int]) -> DataFrame:
+    """How many rows of each device's uuid are kept under each named length of memory.
 
-    A fingerprint shared by chance only sends a few more rows the slower, equally exact way.
+    All lengths share one shuffle. A uuid that none of them keeps may be missing.
     """
-    return materialize(
-        rows.groupBy(F.xxhash64("uuid", *DEVICE).alias("_fingerprint"))
-        .agg((F.min("ts") != F.max("ts")).alias("_reused"))
-        .where("_reused")
-    )
-
-
-def _with_reused_uuid(rows: DataFrame, reused: DataFrame | None) -> DataFrame:
-    """Add `_uuid`: the uuid where it can tell duplicates that ts cannot, else null."""
-    if reused is None:
-        return rows.withColumn("_uuid", F.lit(None).cast("string"))
-    marked = rows.withColumn("_fingerprint", F.xxhash64("uuid", *DEVICE))
-    return marked.join(reused, "_fingerprint", "left").select(
-        *rows.columns, F.when(F.col("_reused"), F.col("uuid")).alias("_uuid")
+    key = ["uuid", *DEVICE]
+    contenders = deal_into_lanes(measurements, ARRIVAL[0]).contenders(ARRIVAL)
+    return (
+        _with_originals(contenders, ARRIVAL, key, **memories_ms)
+        .groupBy(*key)
+        .agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in memories_ms))
     )
 
 
-def _decide(contested: DataFrame, order: Sequence[str], memory_ms: Column, *trial: str) -> DataFrame:
-    """The contested rows that are kept. Each ts is a lane, unless a reused uuid ties it to others."""
+def _with_originals(
+    rows: DataFrame,
+    order: Sequence[str],
+    keep: Sequence[str],
+    by_uuid: bool = True,
+    **memories_ms: int,
+) -> DataFrame:
+    """Add, for each length of memory, the remembered row that a row repeats; null if it is kept."""
+    if min(memories_ms.values()) <= 0:
+        raise ValueError("the duplicate memory must be longer than zero")
     arrived = F.unix_millis(order[0])
-    claims = contested.withColumns(
-        {
-            "_lane": F.when(F.col("_tangled"), 0).otherwise(F.col("ts")),
-            "_since": arrived,
-            "_until": arrived + memory_ms,
-        }
+    uuid = ["uuid"] if by_uuid else []
+    return settle_claims(
+        rows,
+        keys=[(*DEVICE, name) for name in [*uuid, "ts"]],
+        order=order,
+        since=arrived,
+        until={name: arrived + length for name, length in memories_ms.items()},
+        keep=keep,
+        report=[order[-1], *uuid],
     )
-    return winning_claims(claims, ["_lane", "_tangled", *DEVICE, *trial], ["ts", "_uuid"], order)

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.sources.scratch import materialize
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def side_by_side(rows: DataFrame, outcomes: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates, all computed in a single pass over `rows`."""
+    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that must be computed once per row, such as the results of parsing.
 
@@ -29,11 +36,11 @@ def join_summary(
 ) -> DataFrame:
     """Join rows to an aggregate on its grouping keys without sending a hot key to one task.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
-    which an aggregate on the join keys does not. Rebalancing the aggregate gives it one. Spark
-    still broadcasts the summary when its size is under the broadcast threshold.
+    The aggregate is stored first, so that Spark knows its true size. While that is under the
+    broadcast threshold the rows are not shuffled at all. Beyond it both sides come straight from
+    a shuffle, which adaptive execution needs in order to split a skewed join.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(materialize(summary), list(keys), how)
 
 
 def first_rows(

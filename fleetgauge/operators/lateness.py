@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import SECOND, period_no, whole_quotient
-from fleetgauge.operators.frames import join_summary, stack
+from fleetgauge.operators.frames import first_rows, join_summary, stack
 from fleetgauge.operators.ordered import highest, with_preceding
 from fleetgauge.operators.outliers import WINDOW_MS
 from fleetgauge.sources.scratch import materialize
@@ -76,7 +76,7 @@ def with_deadlines(
             for bound in sorted(set(seconds))
         ),
     )
-    return join_summary(rows, deadlines, ["window_no"])
+    return join_summary(rows, deadlines.dropna(subset="window_no"), ["window_no"])
 
 
 def deadline(seconds: int) -> Column:
@@ -92,16 +92,11 @@ def missed(seconds: int, order: Sequence[str] = ARRIVAL) -> Column:
 def with_mark(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add the exact `mark` to some rows of `arrivals`; null for the very first arrival.
 
-    Arrivals are first reduced to their highest event time per instant. They stay apart only at
-    the instants of `rows`, where their order within the instant matters.
+    Only the first arrival of each event time can raise the mark, so the others are left out
+    before anything is sorted.
     """
-    instant, serial = ARRIVAL
-    instants = rows.select(instant, F.lit(True).alias("_asked")).distinct()
-    history = (
-        join_summary(arrivals, instants, [instant], "left")
-        .groupBy(instant, F.when(F.col("_asked"), F.col(serial)).alias(serial))
-        .agg(F.max("api_ingest_ts").alias("_event_time"))
-    )
+    event_times = arrivals.select(*ARRIVAL, F.col("api_ingest_ts").alias("_event_time"))
+    history = first_rows(event_times, ["_event_time"], ARRIVAL)
     # A row that asks has no event time of its own here, and so sorts before its own arrival.
     marked = with_preceding(
         materialize(stack(rows, history)),

@@ -1,96 +1,60 @@
 """Order-dependent calculations over groups that may be too large for one task.
 
-A window function sorts a whole group in one task. Here, if any group is large, the rows are
-range-partitioned on key and order into even slices. The window runs inside each slice, each
-slice is summed up, and a group that crosses a border gets the state of its earlier slices
-handed on. Only the first group of a slice can have earlier slices, so there are fewer such
-hand-overs than slices, whatever the data; that bound is why they may be broadcast.
+A window function sorts a whole group in one task. That suits ordinary keys, and they get one.
+The rows of hot keys are range-partitioned on key and order into even slices instead. The window
+runs inside each slice, and a group that crosses a border gets the state of its earlier slices
+handed on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.frames import join_summary, stack
-from fleetgauge.session import SMALL_GROUP_ROWS
+from fleetgauge.operators.skew import hot_keys
+from fleetgauge.session import task_count
 from fleetgauge.sources.scratch import materialize
 
+# Slices reach their tasks by hash, so several per task even out the load.
+_SLICES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of `value` over earlier rows; build one with `total`, `highest` or `latest`."""
+    """An aggregate of `value` over earlier rows; build one with `total`, `highest` or `latest`.
+
+    `combine` joins the results of a nearer and a farther stretch of rows; either may be null.
+    """
 
     value: Column
-    in_order: Callable[[Column], Column]
-    of_slice: Callable[[Column, Column], Column]
+    aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
 def total(value: Column) -> Running:
     """The sum over earlier rows, 0 if there are none."""
-    return Running(
-        value,
-        F.sum,
-        lambda values, _: F.sum(values),
-        lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
-    )
+    return Running(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
 def highest(value: Column) -> Running:
     """The greatest value among earlier rows."""
-    return Running(value, F.max, lambda values, _: F.max(values), F.greatest)
+    return Running(value, F.max, F.greatest)
 
 
 def latest(value: Column) -> Running:
     """The value of the nearest earlier row that has one."""
-    return Running(
-        value,
-        lambda values: F.last(values, ignorenulls=True),
-        lambda values, position: F.max_by(values, F.when(values.isNotNull(), position)),
-        F.coalesce,
-    )
+    return Running(value, lambda values: F.last(values, ignorenulls=True), F.coalesce)
 
 
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add aggregates over the rows that come strictly before each row in its group."""
-
-    def over_earlier(window: WindowSpec, values: dict[str, Column]) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: columns[name].in_order(value).over(earlier) for name, value in values.items()}
-
-    values = {name: running.value for name, running in columns.items()}
-    if _groups_are_small(rows, keys):
-        whole = over_earlier(Window.partitionBy(*keys).orderBy(*order), values)
-        return rows.withColumns(whole).withColumns(
-            {name: running.combine(F.col(name), F.lit(None)) for name, running in columns.items()}
-        )
-
-    sliced, in_slice, across_slices = _slice(rows, keys, order)
-    local = materialize(sliced.withColumns(over_earlier(in_slice, values)))
-    summaries = local.groupBy("_slice", *keys).agg(
-        *(run.of_slice(run.value, F.struct(*order)).alias(name) for name, run in columns.items())
-    )
-    earlier_slices = over_earlier(across_slices, {name: F.col(name) for name in columns})
-    handed_on = F.when(
-        F.row_number().over(across_slices) > 1,
-        F.struct(*(value.alias(name) for name, value in earlier_slices.items())),
-    )
-    return (
-        _hand_on(local, summaries.withColumn("_earlier", handed_on), keys)
-        .withColumns(
-            {
-                name: running.combine(F.col(name), F.col("_earlier")[name])
-                for name, running in columns.items()
-            }
-        )
-        .drop("_earlier")
-    )
+    return _in_passes(rows, keys, order, [columns])
 
 
 def with_runs(
@@ -100,55 +64,32 @@ def with_runs(
     value: str,
     continues: Callable[[Column, Column], Column] = lambda before, now: before == now,
     weight: Column | None = None,
+    heads: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows of every run: a stretch in which each value `continues` the one before.
 
-    Adds `run_position`, counted from 1, and `run_head`, the `order` columns of the run's first
-    row. That row also gets `ended_run`: the last `value` and the `length` of the run before it.
-    A row with a `weight` stands for that many rows; that is how a stream resumes a run.
+    Adds `run_position`, counted from 1, and as `first_<name>` the `heads` columns of the run's
+    first row. That row also gets `ended_run`: the last `value` and the `length` of the run before
+    it. A row with a `weight` stands for that many rows, which is how a stream resumes a run.
+    Neither the value nor the heads may be null.
     """
-    tail = F.struct(F.col(value).alias("value"), F.col("run_position").alias("length"))
-
-    def number(frame: DataFrame, window: WindowSpec) -> DataFrame:
-        linked = continues(F.lag(value).over(window), F.col(value))
-        size = F.lit(1) if weight is None else weight
-        numbered = _number_runs(frame, window, linked, size, F.struct(*order))
-        ended = F.when(F.col("_starts"), F.lag(tail).over(window))
-        return numbered.withColumn("ended_run", ended).drop("_starts")
-
-    if _groups_are_small(rows, keys):
-        return number(rows, Window.partitionBy(*keys).orderBy(*order)).drop("_leading")
-
-    sliced, in_slice, across_slices = _slice(rows, keys, order)
-    edges = {
-        "_opening": F.first(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
-        "_opens": F.row_number().over(in_slice) == 1,
-        "_closes": F.lead(F.lit(False), 1, True).over(in_slice),
-    }
-    local = materialize(number(sliced.withColumns(edges), in_slice))
-    # The last runs of the slices form runs of their own wherever one fills a whole slice.
-    linked = continues(F.lag(value).over(across_slices), F.col("_opening"))
-    tails = _number_runs(
-        local.where("_closes").withColumn("_linked", linked),
-        across_slices,
-        F.col("_linked") & F.col("_leading"),
-        F.col("run_position"),
-        F.col("run_head"),
-    )
-    before = F.lag(F.struct(tail.alias("tail"), "run_head")).over(across_slices)
-    handed_on = tails.withColumn("_earlier", before.withField("linked", F.col("_linked")))
-    resumed = F.when(F.col("_leading") & F.col("_earlier.linked"), F.col("_earlier"))
-    cut_off = F.when(F.col("_opens") & ~F.col("_earlier.linked"), F.col("_earlier.tail"))
+    size = F.lit(1) if weight is None else weight
+    before, earlier_rows = F.col("_before"), F.col("_earlier_rows")
+    starts = ~continues(before, F.col(value)).eqNullSafe(True)
+    at_start = {"_start": F.when(starts, earlier_rows)}
+    at_start |= {f"first_{name}": F.when(starts, F.col(name)) for name in heads}
+    passes = [
+        {"_before": latest(F.col(value)), "_earlier_rows": total(size)},
+        {name: latest(marker) for name, marker in at_start.items()},
+    ]
+    since_start = earlier_rows - F.col("_start")
+    ended = F.struct(before.alias("value"), since_start.alias("length"))
     return (
-        _hand_on(local, handed_on, keys)
-        .withColumns(
-            {
-                "run_position": F.col("run_position") + F.zeroifnull(resumed["tail"]["length"]),
-                "run_head": F.coalesce(resumed["run_head"], "run_head"),
-                "ended_run": F.coalesce(cut_off, "ended_run"),
-            }
-        )
-        .drop("_earlier", "_leading", *edges)
+        _in_passes(rows, keys, order, passes)
+        .withColumn("ended_run", F.when(starts & before.isNotNull(), ended))
+        .withColumns({name: F.coalesce(marker, name) for name, marker in at_start.items()})
+        .withColumn("run_position", since_start + size)
+        .drop("_before", "_earlier_rows", "_start")
     )
 
 
@@ -176,16 +117,13 @@ def as_of(
     )
     # The hash lets a slice border fall between rows that all ask about the same point.
     questions = rows.withColumns(
-        {"_point": at, "_asks": F.lit(True), "_spread": F.xxhash64(*rows.columns)}
+        {"_point": at, "_asks": F.lit(True), "_spread": F.hash(*rows.columns)}
     )
     merged = with_preceding(
         stack(questions, entries),
         keys,
         ["_point", "_asks", *tie_names, "_spread"],
-        **{
-            name: Running(F.col(f"_of_{name}"), running.in_order, running.of_slice, running.combine)
-            for name, running in columns.items()
-        },
+        **{name: replace(running, value=F.col(f"_of_{name}")) for name, running in columns.items()},
     )
     return merged.where("_asks").select(*rows.columns, *columns)
 
@@ -213,53 +151,59 @@ def values_at_ranks(
     )
 
 
-def _groups_are_small(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """True if no group exceeds half of one core's even share of the rows, or all are tiny."""
-    spark = rows.sparkSession
-    largest, size = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    share = (size or 0) // max(2 * spark.sparkContext.defaultParallelism, 16)
-    return (largest or 0) <= max(SMALL_GROUP_ROWS.of(spark), share)
-
-
-def _slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """Rows with a `_slice` number, and the windows within and across slices.
-
-    The borders come from a sample, so the rows must be materialized before they are read twice.
-    """
-    return (
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()),
-        Window.partitionBy("_slice", *keys).orderBy(*order),
-        Window.partitionBy(*keys).orderBy("_slice"),
-    )
-
-
-def _hand_on(local: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give the rows of each group and slice the `_earlier` state of its summary, if it has one."""
-    place = F.struct("_slice", *keys).alias("_place")
-    states = summaries.where(F.col("_earlier").isNotNull()).select(place, "_earlier")
-    joined = local.select("*", place).join(F.broadcast(states), "_place", "left")
-    return joined.drop("_place", "_slice")
-
-
-def _number_runs(
-    rows: DataFrame, window: WindowSpec, linked: Column, weight: Column, head: Column
+def _in_passes(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    passes: Sequence[Mapping[str, Running]],
 ) -> DataFrame:
-    """Number runs within `window`; `_starts` marks their first rows, `_leading` the first run."""
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start = F.struct((F.col("_count") - weight).alias("before"), head.alias("head"))
-    return (
-        rows.withColumns(
-            {"_starts": ~F.coalesce(linked, F.lit(False)), "_count": F.sum(weight).over(so_far)}
-        )
-        .withColumn("_run", F.last(F.when(F.col("_starts"), start), ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "run_position": F.col("_count") - F.col("_run.before"),
-                "run_head": F.col("_run.head"),
-                "_leading": F.col("_run.before") == 0,
-            }
-        )
-        .drop("_count", "_run")
+    """Add running aggregates pass by pass; a pass may use the columns of those before it."""
+    hot = hot_keys(rows, keys)
+    whole = rows if hot is None else rows.where(~hot)
+    for columns in passes:
+        whole = whole.withColumns(_over_earlier(columns, Window.partitionBy(*keys).orderBy(*order)))
+    if hot is None:
+        return whole
+
+    slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    sliced = rows.where(hot).repartitionByRange(slices, *keys, *order)
+    sliced = sliced.withColumn("_slice", F.spark_partition_id())
+    for columns in passes:
+        sliced = _across_slices(sliced, keys, order, columns)
+    return whole.unionByName(sliced.drop("_slice"))
+
+
+def _across_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """One pass over sliced groups. It is stored, which also pins the slices' sampled borders."""
+    within = Window.partitionBy("_slice", *keys).orderBy(*order)
+    is_last = F.lead(F.lit(False), 1, True).over(within)
+    local = materialize(sliced.withColumns({**_over_earlier(columns, within), "_last": is_last}))
+
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    of_slice = {
+        name: replace(running, value=running.combine(running.value, F.col(name)))
+        for name, running in columns.items()
+    }
+    of_earlier_slices = _over_earlier(of_slice, across)
+    state = F.struct(*(value.alias(name) for name, value in of_earlier_slices.items()))
+    place = F.struct("_slice", *keys).alias("_place")
+    handed_on = (
+        local.where("_last")
+        .select(place, state.alias("_state"), F.row_number().over(across).alias("_nth"))
+        .where("_nth > 1")
     )
+    # Only a slice's first group can have earlier slices, so fewer rows than slices are broadcast.
+    joined = local.select("*", place).join(F.broadcast(handed_on), "_place", "left")
+    return joined.withColumns(
+        {name: run.combine(F.col(name), F.col("_state")[name]) for name, run in columns.items()}
+    ).drop("_place", "_state", "_nth", "_last")
+
+
+def _over_earlier(columns: Mapping[str, Running], window: WindowSpec) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        name: running.combine(running.aggregate(running.value).over(earlier), F.lit(None))
+        for name, running in columns.items()
+    }

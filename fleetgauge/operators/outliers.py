@@ -21,6 +21,9 @@ SIGMA_LIMIT = 3.0
 WINDOW_MS = MINUTE
 DEVICE_WINDOW = ("window_no", *DEVICE)
 
+# All that the test needs to know of a measurement.
+TESTED_COLUMNS = (*DEVICE, "api_ingest_ts", "reading")
+
 # A value counts towards its own mean, so its score is at most the root of n - 1.
 FEWEST_ROWS_TO_FLAG = int(SIGMA_LIMIT**2) + 2
 
@@ -28,7 +31,9 @@ FEWEST_ROWS_TO_FLAG = int(SIGMA_LIMIT**2) + 2
 _SCORE_DECIMALS = 6
 
 
-def with_window(rows: DataFrame, width_ms: int = WINDOW_MS, slide_ms: int | None = None) -> DataFrame:
+def with_window(
+    rows: DataFrame, width_ms: int = WINDOW_MS, slide_ms: int | None = None
+) -> DataFrame:
     """Add `window_no` and `window_start` by the gateway's clock; device clocks are not trusted.
 
     With `slide_ms` windows overlap, and a row is repeated for each window that holds it.
@@ -95,11 +100,11 @@ def find_outliers(
 
 def count_outliers(rows: DataFrame) -> DataFrame:
     """One row per device and window, with its size `n` and its number of `anomalies`."""
-    return (
-        with_scores(rows)
-        .groupBy(*DEVICE_WINDOW, "window_start")
-        .agg(F.count("*").alias("n"), F.count_if(exceeds(F.col("z"))).alias("anomalies"))
-    )
+    keys = [*DEVICE_WINDOW, "window_start"]
+    statistics = materialize(group_statistics(rows, keys))
+    outliers = rows.join(statistics.where(exceeds(F.col("top_z"))), keys).where(exceeds(z_score()))
+    counts = outliers.groupBy(*keys).agg(F.count("*").alias("anomalies"))
+    return statistics.select(*keys, "n").join(counts, keys, "left").fillna({"anomalies": 0})
 
 
 def clip_outliers(rows: DataFrame, keys: Sequence[str] = DEVICE_WINDOW) -> DataFrame:
@@ -110,11 +115,9 @@ def clip_outliers(rows: DataFrame, keys: Sequence[str] = DEVICE_WINDOW) -> DataF
     """
     columns, flagged = rows.columns, []
     for number in itertools.count(1):
-        suspects = group_statistics(rows, keys).where(exceeds(F.col("top_z")))
-        scored = materialize(
-            join_summary(rows, suspects, keys).select(*columns, z_score().alias("z"))
-        )
-        flagged.append(scored.where(exceeds(F.col("z"))).withColumn("clip_round", F.lit(number)))
-        if scored.isEmpty():
+        suspects = materialize(group_statistics(rows, keys).where(exceeds(F.col("top_z"))))
+        if flagged and suspects.isEmpty():
             return stack(*flagged)
+        scored = materialize(rows.join(suspects, list(keys)).select(*columns, z_score().alias("z")))
+        flagged.append(scored.where(exceeds(F.col("z"))).withColumn("clip_round", F.lit(number)))
         rows = scored.where(~exceeds(F.col("z"))).drop("z")

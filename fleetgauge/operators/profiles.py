@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetgauge.operators.frames import last_rows
 from fleetgauge.operators.outliers import SIGMA_LIMIT

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import json_values
 from fleetgauge.functions.text import (
+    is_blank,
     parse_decimal,
     parse_integer,
     request_uuid,
-    trimmed,
     unless_blank,
 )
 from fleetgauge.operators.frames import with_costly_columns
@@ -59,11 +59,11 @@ def scan_requests(
         for name in (map(str.lower, BODY_FIELDS) if ignore_case else BODY_FIELDS)
     )
     texts = scanned.withColumns(
-        {"_customer": customer, "_device": device, "_ts": trimmed(ts), "_reading": trimmed(reading)}
+        {"_customer": customer, "_device": device, "_ts": ts, "_reading": reading}
     )
     fields = texts.withColumns(
         {
-            "_complete": (F.col("_ts") != "") & (F.col("_reading") != ""),
+            "_complete": ~(is_blank(F.col("_ts")) | is_blank(F.col("_reading"))),
             "_ts": parse_integer(F.col("_ts")),
             "_reading": parse_decimal(F.col("_reading"), non_finite=True),
         }
@@ -86,12 +86,9 @@ def parse_requests(
     )
     customer, device, ts, reading = (F.col("_body")[name] for name in BODY_FIELDS)
     quoted = parsed.withColumns(
-        {
-            "_ts": trimmed(json_values.as_string(ts)),
-            "_reading": trimmed(json_values.as_string(reading)),
-        }
+        {"_ts": json_values.as_string(ts), "_reading": json_values.as_string(reading)}
     )
-    blank = F.col("_ts").eqNullSafe("") | F.col("_reading").eqNullSafe("")
+    blank = (is_blank(F.col("_ts")) | is_blank(F.col("_reading"))).eqNullSafe(True)
     fields = quoted.withColumns(
         {
             "_customer": json_values.as_string(customer),
@@ -108,7 +105,7 @@ def parse_requests(
 
 def _judge(fields: DataFrame, columns: list[str], valid_range: tuple[float, float]) -> DataFrame:
     """Apply the rules in order: all fields present, both numbers readable, reading plausible."""
-    named = fields.withColumns({name: unless_blank(F.col(name)) for name in ("_customer", "_device")})
+    named = fields.withColumns({key: unless_blank(F.col(key)) for key in ("_customer", "_device")})
     customer, device, ts, reading = map(F.col, ("_customer", "_device", "_ts", "_reading"))
     present = customer.isNotNull() & device.isNotNull() & F.col("_complete").eqNullSafe(True)
     fault = (
@@ -153,4 +150,6 @@ def size_verdict(lengths: tuple[int, int] = BODY_LENGTHS) -> Column:
     """too_short, too_long or pass, judged without parsing the body."""
     shortest, longest = lengths
     length = body_length()
-    return F.when(length < shortest, "too_short").when(length > longest, "too_long").otherwise("pass")
+    return (
+        F.when(length < shortest, "too_short").when(length > longest, "too_long").otherwise("pass")
+    )

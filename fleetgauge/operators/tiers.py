@@ -21,7 +21,9 @@ TOPICS = tuple(TOPIC_PREFIX + tier for tier in TIERS)
 _TIE_DISTANCE = 1e-9
 
 
-def with_tier(rows: DataFrame, catalog: DataFrame, on: Sequence[str] = ("customer_id",)) -> DataFrame:
+def with_tier(
+    rows: DataFrame, catalog: DataFrame, on: Sequence[str] = ("customer_id",)
+) -> DataFrame:
     """Add the tenant's `tier`. Missing, null and unknown catalog entries mean the light tier.
 
     The catalog grows with the fleet, so there is no broadcast hint: Spark broadcasts it while it
@@ -89,9 +91,12 @@ def tiers_by_share(loads: DataFrame, period: Sequence[str] = ()) -> DataFrame:
     ranked = with_preceding(levels, ["_period"], ["_rank"], _busier=total(F.col("_traffic")))
     thirds, everything = F.col("_busier") * 3, F.col("_total")
     tier = (
-        F.when(thirds < everything, "heavy").when(thirds < everything * 2, "medium").otherwise("light")
+        F.when(thirds < everything, "heavy")
+        .when(thirds < everything * 2, "medium")
+        .otherwise("light")
+        .alias("tier")
     )
-    tiers = join_summary(ranked, totals, ["_period"]).select(*period, "deliveries", tier.alias("tier"))
+    tiers = join_summary(ranked, totals, ["_period"]).select(*period, "deliveries", tier)
     return join_summary(loads, tiers, [*period, "deliveries"])
 
 

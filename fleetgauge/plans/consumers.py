@@ -60,9 +60,8 @@ def lag_culprit_tenants(spark: SparkSession, data_dir: str, *, places: int = 3)
         .distinct()
     )
     backlogs = with_backlog(commits(CHECKPOINT_REPORTS.read(spark, data_dir)), records)
-    worst = first_rows(
-        backlogs.withColumn("_rank", -F.col("backlog")), PARTITION, ["_rank", *CHECKPOINT_REPORTS.order]
-    )
+    ranked = backlogs.withColumn("_rank", -F.col("backlog"))
+    worst = first_rows(ranked, PARTITION, ["_rank", *CHECKPOINT_REPORTS.order])
     waiting = (F.col("offset_no") >= F.col("next_offset")) & (
         F.col("appended_at") <= F.col("started_at")
     )

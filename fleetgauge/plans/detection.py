@@ -6,20 +6,24 @@ device and minute. Unlike the streams, these jobs count every row, however late
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import SECOND, shifted
 from fleetgauge.functions.text import alert_message
 from fleetgauge.operators.duplicates import drop_duplicates, first_deliveries
-from fleetgauge.operators.frames import stack
+from fleetgauge.operators.frames import side_by_side, stack
 from fleetgauge.operators.lateness import DEFAULT_PATIENCE
 from fleetgauge.operators.messages import decode_messages, is_sound
 from fleetgauge.operators.outliers import (
     DEVICE_WINDOW,
     SIGMA_LIMIT,
+    TESTED_COLUMNS,
     WINDOW_MS,
     clip_outliers,
+    exceeds,
     find_outliers,
     with_scores,
     with_window,
@@ -53,8 +57,9 @@ def detect_anomalies_batch(
 
     Writes the table `anomalies`; a rerun replaces it.
     """
-    clean = with_window(drop_duplicates(MEASUREMENTS.read(spark, data_dir)), window_seconds * SECOND)
-    anomalies = find_outliers(clean, limit=sigma_limit).select(
+    clean = _unique_readings(spark, data_dir, "delivery_id", "uuid", "ts")
+    windowed = with_window(clean, window_seconds * SECOND)
+    anomalies = find_outliers(windowed, limit=sigma_limit).select(
         *("delivery_id", "uuid", *DEVICE, "window_start", "ts", "reading"),
         *("n", "mean", "stddev", "z", alert_message().alias("message")),
     )
@@ -69,7 +74,7 @@ def sliding_window_anomalies(
 
     A delivery appears once for each window in which it is an anomaly.
     """
-    clean = drop_duplicates(MEASUREMENTS.read(spark, data_dir))
+    clean = _unique_readings(spark, data_dir, "delivery_id")
     return find_outliers(with_window(clean, slide_ms=slide_seconds * SECOND)).select(
         "delivery_id", "window_start", *DEVICE, "reading", "n", "z"
     )
@@ -78,7 +83,7 @@ def sliding_window_anomalies(
 @report
 def min_count_anomalies(spark: SparkSession, data_dir: str, *, min_count: int = 30) -> DataFrame:
     """Flag anomalies only in well-filled windows, which avoids false alarms at start-up."""
-    clean = with_window(drop_duplicates(MEASUREMENTS.read(spark, data_dir)))
+    clean = with_window(_unique_readings(spark, data_dir, "delivery_id"))
     return find_outliers(clean, min_count=min_count).select(
         "delivery_id", *DEVICE, "window_start", "reading", "n", "z"
     )
@@ -100,7 +105,7 @@ def anomalies_after_stuck_filter(
         "anomalies",
         find_outliers(with_window(judged.where(~is_stuck()))).select(
             "delivery_id", *DEVICE, "window_start", "reading", "n", "z"
-        )
+        ),
     )
 
 
@@ -114,6 +119,25 @@ def reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@report
+def sigma_limit_tuning(
+    spark: SparkSession, data_dir: str, *, limits: Sequence[float] = (2.5, 3, 3.5, 4, 5, 6)
+) -> DataFrame:
+    """Compare thresholds by the `anomalies` that each would report and the `devices` involved."""
+    candidates = find_outliers(with_window(_unique_readings(spark, data_dir)), limit=min(limits))
+    per_limit = (F.count_if(exceeds(F.col("z"), limit)) for limit in limits)
+    devices = candidates.groupBy(*DEVICE).agg(F.array(*per_limit).alias("anomalies"))
+    outcomes = (
+        F.struct(
+            F.lit(float(limit)).alias("sigma_limit"),
+            F.zeroifnull(F.sum(F.col("anomalies")[nth])).alias("anomalies"),
+            F.count_if(F.col("anomalies")[nth] > 0).alias("devices"),
+        )
+        for nth, limit in enumerate(limits)
+    )
+    return side_by_side(devices, outcomes)
+
+
 @report
 def sigma_clipping_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncover outliers that a larger spike hides, by testing again without those already found."""
@@ -122,6 +146,10 @@ def sigma_clipping_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _unique_readings(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
+    return drop_duplicates(MEASUREMENTS.read(spark, data_dir), keep=[*TESTED_COLUMNS, *further])
+
+
 def _windowed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = first_deliveries(MEASUREMENTS.read(spark, data_dir).drop("ts"))
     return materialize(
@@ -137,8 +165,9 @@ def anomaly_sink_upsert(
 
     In the keyed table `anomalies`, `state` ends up as confirmed, added or retracted.
     """
-    clean = with_window(drop_duplicates(MEASUREMENTS.read(spark, data_dir)))
-    first_firing = shifted("window_start", WINDOW_MS + DEFAULT_PATIENCE.out_of_order_seconds * SECOND)
+    clean = with_window(_unique_readings(spark, data_dir, "uuid", "arrived_at"))
+    wait_ms = DEFAULT_PATIENCE.out_of_order_seconds * SECOND
+    first_firing = shifted("window_start", WINDOW_MS + wait_ms)
     table = Outputs(spark, output_dir).table("anomalies", hourly_by="window_start")
     early = _keyed_anomalies(clean.where(F.col("arrived_at") < first_firing))
     table.insert_new(early.select(*ANOMALY_KEY, F.lit("early").alias("state"), "z"), ANOMALY_KEY)
@@ -154,7 +183,7 @@ def merge_corrections(table: Table, complete: DataFrame) -> DataFrame:
     hours = table.hours_of(windows)
     stored = table.read(hours)
     covered = stored.join(windows, windows.columns, "left_semi")
-    early = covered.where(F.col("state") != "added").select(*ANOMALY_KEY, F.col("z").alias("early_z"))
+    early = covered.where("state != 'added'").select(*ANOMALY_KEY, F.col("z").alias("early_z"))
     state = (
         F.when(F.col("early_z").isNull(), "added")
         .when(F.col("z").isNull(), "retracted")
@@ -194,9 +223,10 @@ def generic_device_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*DEVICE, "uuid", "device_type", "window_start", "reading", "sigma_limit", "z")
 
 
+@report
 def event_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the same test to another source: the values of events, per event type and day."""
-    events = (
+    events = materialize(
         EVENTS.read(spark, data_dir)
         .select("event_id", "event_type", "ts", F.col("value").alias("reading"))
         .dropna()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import whole_quotient
 from fleetgauge.functions.text import device_key
 from fleetgauge.operators.duplicates import first_deliveries
-from fleetgauge.operators.frames import join_summary
+from fleetgauge.operators.frames import join_summary, stack
 from fleetgauge.operators.ordered import latest, values_at_ranks, with_preceding
 from fleetgauge.operators.profiles import current_registrations, with_profile
 from fleetgauge.operators.stuck import STUCK_AFTER, stuck_runs
@@ -32,10 +32,12 @@ def device_profile_validation(
 ) -> DataFrame:
     """Check each delivery against the bounds of its device's registered type.
 
-    The `verdict` is below, above or ok. Rows out of bounds are written to `quarantine`.
+    The `verdict` is below, above or ok. Rows out of bounds are written, complete, to
+    `quarantine`, and the verdicts of the others to `plausible`.
     """
     registrations = current_registrations(DEVICES.read(spark, data_dir))
-    described = join_summary(MEASUREMENTS.read(spark, data_dir), registrations, DEVICE, "left")
+    measurements = MEASUREMENTS.read(spark, data_dir)
+    described = join_summary(measurements, registrations, DEVICE, "left")
     reading = F.col("reading")
     checked = with_profile(described, DEVICE_PROFILES.read(spark, data_dir)).withColumn(
         "verdict",
@@ -43,9 +45,13 @@ def device_profile_validation(
         .when(reading > F.col("max_valid"), "above")
         .otherwise("ok"),
     )
-    out_of_bounds = checked.where(F.col("verdict") != "ok").drop("sigma_limit")
-    Outputs(spark, output_dir).store("quarantine", out_of_bounds)
-    return checked.select("delivery_id", "device_type", "firmware", "min_valid", "max_valid", "verdict")
+    findings = ["device_type", "firmware", "min_valid", "max_valid", "verdict"]
+    tables = Outputs(spark, output_dir).split(
+        checked,
+        F.when(F.col("verdict") == "ok", "plausible").otherwise("quarantine"),
+        {"plausible": ["delivery_id", *findings], "quarantine": [*measurements.columns, *findings]},
+    )
+    return stack(*tables).select("delivery_id", *findings)
 
 
 @report

@@ -4,17 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, TEN_MINUTES, floor_time, period_no, period_start
-from fleetgauge.operators.duplicates import (
-    MEMORY_MS,
-    compare_memories,
-    drop_duplicates,
-    with_verdicts,
-)
-from fleetgauge.operators.frames import first_rows, stack
+from fleetgauge.operators.duplicates import MEMORY_MS, drop_duplicates, kept_per_uuid, with_verdicts
+from fleetgauge.operators.frames import first_rows, side_by_side
 from fleetgauge.operators.tiers import with_tier
 from fleetgauge.sources.scratch import report
 from fleetgauge.sources.tables import ARRIVAL, DEVICE, MEASUREMENTS, TIER_CATALOG
@@ -28,9 +23,11 @@ _KEYS_PER_ROW = 2
 
 def dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first arrival of each device's uuid, with the number of its `deliveries`."""
-    return first_rows(
-        MEASUREMENTS.read(spark, data_dir), ["uuid", *DEVICE], ARRIVAL, F.count("*").alias("deliveries")
-    ).select(*DEVICE, "uuid", "delivery_id", "ts", "api_ingest_ts", "reading", "deliveries")
+    deliveries = F.count("*").alias("deliveries")
+    firsts = first_rows(MEASUREMENTS.read(spark, data_dir), ["uuid", *DEVICE], ARRIVAL, deliveries)
+    return firsts.select(
+        *DEVICE, "uuid", "delivery_id", "ts", "api_ingest_ts", "reading", "deliveries"
+    )
 
 
 def dedup_device_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,18 +56,17 @@ def dedup_device_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def dedup_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every delivery whether the detection job keeps it, and if not, what it repeats."""
-    deliveries = MEASUREMENTS.read(spark, data_dir).select(*ARRIVAL, *DEVICE, "uuid", "ts")
-    return with_verdicts(deliveries).select("delivery_id", "verdict", "duplicate_of")
+    return with_verdicts(MEASUREMENTS.read(spark, data_dir), ["delivery_id"])
 
 
 @report
 def dedup_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duplicate rate per tier and ten minutes, by cause, with a `page` for redelivery storms."""
-    deliveries = MEASUREMENTS.read(spark, data_dir).select(*ARRIVAL, *DEVICE, "uuid", "ts")
+    """The duplicate rate per tier and ten minutes, by cause. A redelivery storm pages."""
+    deliveries = with_verdicts(MEASUREMENTS.read(spark, data_dir), ["customer_id", "arrived_at"])
     verdict = F.col("verdict")
     hit_rate = F.count_if(verdict != "kept") / F.count("*")
     return (
-        with_tier(with_verdicts(deliveries), TIER_CATALOG.read(spark, data_dir))
+        with_tier(deliveries, TIER_CATALOG.read(spark, data_dir))
         .groupBy("tier", floor_time("arrived_at", TEN_MINUTES).alias("window_start"))
         .agg(
             F.count("*").alias("deliveries"),
@@ -88,9 +84,9 @@ def dedup_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A kept row holds two entries, its uuid and its ts, for as long as it is remembered.
     """
-    deliveries = MEASUREMENTS.read(spark, data_dir).select(*ARRIVAL, *DEVICE, "uuid", "ts")
+    kept = drop_duplicates(MEASUREMENTS.read(spark, data_dir), keep=[*DEVICE, "arrived_at"])
     first_check = period_no(F.unix_millis("arrived_at") + (MINUTE - 1), MINUTE)
-    arrivals = drop_duplicates(deliveries).groupBy(*DEVICE, first_check.alias("first_check")).count()
+    arrivals = kept.groupBy(*DEVICE, first_check.alias("first_check")).count()
     checks = F.sequence("first_check", F.col("first_check") + (MEMORY_MS // MINUTE - 1))
     return (
         with_tier(arrivals, TIER_CATALOG.read(spark, data_dir))
@@ -111,25 +107,18 @@ def dedup_ttl_sizing(
     spark: SparkSession, data_dir: str, *, ttl_minutes: Sequence[int] = (1, 5, 10, 30, 60)
 ) -> DataFrame:
     """Compare lengths of the duplicate memory by the redeliveries that `escaped` each of them."""
-    deliveries = MEASUREMENTS.read(spark, data_dir).select(*ARRIVAL, *DEVICE, "uuid", "ts")
-    always_kept, also_kept = compare_memories(deliveries, [ttl * MINUTE for ttl in ttl_minutes])
-    uuids = also_kept.groupBy("memory_ms", "uuid", *DEVICE).count()
-    counts = stack(
-        uuids.groupBy("memory_ms").agg(
-            F.sum("count").alias("kept"), F.sum(F.col("count") - 1).alias("escaped")
-        ),
-        always_kept.agg(F.count("*").alias("kept")),
-        deliveries.agg(F.count("*").alias("rows")),
-    )
+    measurements = MEASUREMENTS.read(spark, data_dir)
+    deliveries = measurements.count()
+    uuids = kept_per_uuid(measurements, {f"kept_{ttl}": ttl * MINUTE for ttl in ttl_minutes})
 
-    def outcome(ttl: int):
-        applies = F.col("memory_ms").isNull() | (F.col("memory_ms") == ttl * MINUTE)
-        kept = F.sum(F.when(applies, F.col("kept")))
+    def outcome(ttl: int) -> Column:
+        copies = F.col(f"kept_{ttl}")
+        kept = F.zeroifnull(F.sum(copies))
         return F.struct(
             F.lit(ttl).alias("ttl_minutes"),
             kept.alias("kept"),
-            (F.sum("rows") - kept).alias("dropped"),
-            F.zeroifnull(F.sum(F.when(applies, F.col("escaped")))).alias("escaped"),
+            (deliveries - kept).alias("dropped"),
+            (kept - F.count_if(copies > 0)).alias("escaped"),
         )
 
-    return counts.agg(F.array(*map(outcome, ttl_minutes)).alias("outcomes")).select(F.inline("outcomes"))
+    return side_by_side(uuids, map(outcome, ttl_minutes))

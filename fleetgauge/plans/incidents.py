@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,45 +35,49 @@ def oncall_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     See `fold_into_incidents` for when an incident opens, escalates and closes.
     """
 
-    def alarms(source: str, rows: DataFrame, tier: Column, start: str, end: Column, pages: Column):
-        return materialize(
-            rows.select(
-                tier.alias("tier"),
-                F.lit(source).alias("source"),
-                F.col(start).alias("raised_at"),
-                end.alias("cleared_at"),
-                pages.alias("pages"),
-            )
-        )
-
-    def paging(source: str, windows: DataFrame, tier: Column, width_ms: int) -> DataFrame:
+    def paging(windows: DataFrame, tier: Column, width_ms: int = TEN_MINUTES) -> DataFrame:
         end = shifted("window_start", width_ms)
-        return alarms(source, windows.where("page"), tier, "window_start", end, F.lit(True))
+        return windows.where("page").select(tier, "window_start", end, "page")
 
     def rejects() -> DataFrame:
-        spells = with_tier(reject_alert_severity(spark, data_dir), TIER_CATALOG.read(spark, data_dir))
-        pages = F.col("severity") == "page"
-        return alarms("rejects", spells, F.col("tier"), "started_at", F.col("ended_at"), pages)
+        spells = reject_alert_severity(spark, data_dir)
+        return with_tier(spells, TIER_CATALOG.read(spark, data_dir)).select(
+            "tier", "started_at", "ended_at", F.col("severity") == "page"
+        )
+
+    def duplicates() -> DataFrame:
+        return paging(dedup_hit_rate(spark, data_dir), F.col("tier"))
+
+    def dead_letters() -> DataFrame:
+        return paging(dead_letter_rate_alerts(spark, data_dir), topic_tier())
 
     def lag() -> DataFrame:
         rising = consumer_lag(spark, data_dir).where("rising")
-        return alarms("lag", rising, topic_tier(), "started_at", shifted("started_at", 1), F.lit(False))
+        return rising.select(topic_tier(), "started_at", shifted("started_at", 1), F.lit(False))
+
+    def checkpoints() -> DataFrame:
+        return paging(checkpoint_health(spark, data_dir), topic_tier(), HEALTH_WINDOW_MS)
 
-    def newest_ms() -> int | None:
-        tables = (API_REQUESTS, MEASUREMENTS, TOPIC_RECORDS, CHECKPOINT_REPORTS)
-        times = (table.read(spark, data_dir).select(F.col(table.order[0]).alias("at")) for table in tables)
-        return stack(*times).agg(F.unix_millis(F.max("at"))).first()[0]
+    def raised_by(source: Callable[[], DataFrame]) -> DataFrame:
+        alarms = source().toDF("tier", "raised_at", "cleared_at", "pages")
+        return materialize(alarms.withColumn("source", F.lit(source.__name__)))
 
-    now_ms, *raised = together(
+    sources = (rejects, duplicates, dead_letters, lag, checkpoints)
+    now_ms, *alarms = together(
         spark,
-        newest_ms,
-        rejects,
-        lag,
-        lambda: paging("duplicates", dedup_hit_rate(spark, data_dir), F.col("tier"), TEN_MINUTES),
-        lambda: paging("dead_letters", dead_letter_rate_alerts(spark, data_dir), topic_tier(), TEN_MINUTES),
-        lambda: paging("checkpoints", checkpoint_health(spark, data_dir), topic_tier(), HEALTH_WINDOW_MS),
+        functools.partial(_newest_ms, spark, data_dir),
+        *(functools.partial(raised_by, source) for source in sources),
+    )
+    return fold_into_incidents(stack(*alarms), now_ms)
+
+
+def _newest_ms(spark: SparkSession, data_dir: str) -> int:
+    """The present, as far as the stored tables know it."""
+    times = (
+        table.read(spark, data_dir).select(F.unix_millis(table.order[0]).alias("at"))
+        for table in (API_REQUESTS, MEASUREMENTS, TOPIC_RECORDS, CHECKPOINT_REPORTS)
     )
-    return fold_into_incidents(stack(*raised), now_ms or 0)
+    return stack(*times).agg(F.max("at")).first()[0] or 0
 
 
 def fold_into_incidents(alarms: DataFrame, now_ms: int) -> DataFrame:

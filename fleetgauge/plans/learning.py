@@ -37,7 +37,14 @@ _WEIGHT_STEPS = 10
 
 # A reading this many degrees off its device's median is a spike, not weather.
 SPIKE_DEGREES = 15.0
-FAULT_FEATURES = ("ever_stuck", "stuck_share", "longest_run", "ever_spiked", "spike_share", "volume")
+FAULT_FEATURES = (
+    "ever_stuck",
+    "stuck_share",
+    "longest_run",
+    "ever_spiked",
+    "spike_share",
+    "volume",
+)
 
 
 @job
@@ -66,19 +73,15 @@ def learned_device_baseline(
     own = history.groupBy(*DEVICE).agg(median.alias("reading"), F.count("*").alias("history_rows"))
     known = materialize(own.join(kinds, list(DEVICE), "full"))
     by_kind = known.groupBy("kind").agg(median.alias("kind_level"))
+    levels = join_summary(known, by_kind, ["kind"], "left").select(
+        *DEVICE, "history_rows", F.coalesce("reading", "kind_level").alias("level")
+    )
+    overall = history.agg(F.coalesce(median, F.lit(ROOM_TEMPERATURE)).alias("level"))
     outputs = Outputs(spark, output_dir)
     device_levels, fleet_level = together(
         spark,
-        lambda: outputs.store(
-            "device_levels",
-            join_summary(known, by_kind, ["kind"], "left").select(
-                *DEVICE, "history_rows", F.coalesce("reading", "kind_level").alias("level")
-            )
-        ),
-        lambda: outputs.store(
-            "fleet_level",
-            history.agg(F.coalesce(median, F.lit(ROOM_TEMPERATURE)).alias("level"))
-        ),
+        lambda: outputs.store("device_levels", levels),
+        lambda: outputs.store("fleet_level", overall),
     )
     return outputs.store(
         "scores",
@@ -89,7 +92,7 @@ def learned_device_baseline(
             "reading",
             (F.zeroifnull("history_rows") >= HISTORY_ROWS).alias("has_history"),
             F.coalesce("level", F.lit(fleet_level.first()["level"])).alias("expected"),
-        )
+        ),
     )
 
 
@@ -132,14 +135,15 @@ def learned_throughput_baseline(
         minutes.where(~is_history)
         .join(model, "tier", "left")
         .withColumn("weights", F.coalesce("weights", even))
-        .select("tier", "minute_start", "deliveries", forecast.alias("expected"))
+        .select("tier", "minute_start", "deliveries", forecast.alias("expected")),
     )
 
 
 def _candidate_weights() -> Column:
     """All ways to share a total weight of 1 among the spans."""
     shares = itertools.product(range(_WEIGHT_STEPS + 1), repeat=len(FORECAST_SPANS))
-    weights = [[n / _WEIGHT_STEPS for n in share] for share in shares if sum(share) == _WEIGHT_STEPS]
+    whole = (share for share in shares if sum(share) == _WEIGHT_STEPS)
+    weights = [[steps / _WEIGHT_STEPS for steps in share] for share in whole]
     return F.from_json(F.lit(str(weights)), "array<array<double>>")
 
 
@@ -165,17 +169,13 @@ def faulty_device_scores(
     )
     fitted = _fit_fault_model(materialize(features.join(labels, list(DEVICE))))
     outputs = Outputs(spark, output_dir)
-    model = outputs.store(
-        "model",
-        spark.range(1, numPartitions=1).select(*(F.lit(w).alias(name) for name, w in fitted.items()))
+    model = spark.range(1, numPartitions=1).select(
+        *(F.lit(weight).alias(name) for name, weight in fitted.items())
     )
-    weights = model.first()
+    weights = outputs.store("model", model).first()
     log_odds = sum(F.col(name) * weights[name] for name in FAULT_FEATURES) + weights["intercept"]
-    score = F.round(1 / (1 + F.exp(-log_odds)), 6)
-    return outputs.store(
-        "scores",
-        features.select(*DEVICE, "deliveries", score.alias("fault_score"))
-    )
+    score = F.round(1 / (1 + F.exp(-log_odds)), 6).alias("fault_score")
+    return outputs.store("scores", features.select(*DEVICE, "deliveries", score))
 
 
 def fault_features(measurements: DataFrame) -> DataFrame:
@@ -207,6 +207,7 @@ def _fit_fault_model(labelled: DataFrame) -> dict[str, float]:
     """The intercept and the weight of each feature; all 0 unless both verdicts occur."""
     if labelled.select("label").distinct().count() < 2:
         return dict.fromkeys(["intercept", *FAULT_FEATURES], 0.0)
-    vectors = VectorAssembler(inputCols=list(FAULT_FEATURES), outputCol="features").transform(labelled)
-    model = LogisticRegression(regParam=0.02).fit(vectors)
-    return {"intercept": model.intercept, **dict(zip(FAULT_FEATURES, map(float, model.coefficients)))}
+    assembler = VectorAssembler(inputCols=list(FAULT_FEATURES), outputCol="features")
+    model = LogisticRegression(regParam=0.02).fit(assembler.transform(labelled))
+    weights = dict(zip(FAULT_FEATURES, map(float, model.coefficients)))
+    return {"intercept": model.intercept, **weights}

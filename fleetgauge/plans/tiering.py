@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import (
     HOUR,
+    MINUTE,
     TEN_MINUTES,
     floor_millis,
     floor_time,
@@ -15,7 +16,13 @@ from fleetgauge.functions.clock import (
 )
 from fleetgauge.operators.frames import join_summary, last_rows
 from fleetgauge.operators.ordered import total, with_preceding
-from fleetgauge.operators.tiers import tenant_loads, tiers_by_clustering, tiers_by_share, with_tier
+from fleetgauge.operators.tiers import (
+    tenant_loads,
+    tier_topic,
+    tiers_by_clustering,
+    tiers_by_share,
+    with_tier,
+)
 from fleetgauge.sources.outputs import Outputs, Table
 from fleetgauge.sources.scratch import job, materialize, report
 from fleetgauge.sources.tables import DEVICE, MEASUREMENTS, TIER_CATALOG
@@ -60,7 +67,7 @@ def tier_catalog_update(
             tier.alias("tier"),
             change_kind.alias("change_kind"),
             "updated_at",
-        )
+        ),
     )
     changed = changes.where(F.col("change_kind") != "unchanged")
     catalog.upsert(changed.select("customer_id", "tier", "updated_at"), ["customer_id"])
@@ -68,7 +75,9 @@ def tier_catalog_update(
 
 
 @job
-def dynamic_tier_moves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dynamic_tier_moves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Re-tier tenants at the end of every hour by that hour's traffic, and return their moves.
 
     A tenant starts from its tier in the input catalog, and a silent hour does not move it. New
@@ -142,6 +151,32 @@ def tenant_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers_by_clustering(materialize(tenant_loads(MEASUREMENTS.read(spark, data_dir))))
 
 
+def topic_partition_plan(
+    spark: SparkSession, data_dir: str, *, growth: int = 100, partition_per_minute: int = 60_000
+) -> DataFrame:
+    """How many partitions each tier topic needs once the fleet is `growth` times as large.
+
+    Adding partitions later would move devices between them and break their order, so topics are
+    created for the future peak. A device cannot be spread over partitions, so the plan also gives
+    the share of one partition's capacity that the busiest device takes today.
+    """
+    minute = floor_millis("api_ingest_ts", MINUTE).alias("minute")
+    loads = MEASUREMENTS.read(spark, data_dir).groupBy(*DEVICE, minute).count()
+    peak, device_peak = F.max("sent"), F.max("by_one_device")
+    return (
+        with_tier(loads, TIER_CATALOG.read(spark, data_dir))
+        .groupBy("tier", "minute")
+        .agg(F.sum("count").alias("sent"), F.max("count").alias("by_one_device"))
+        .groupBy(tier_topic().alias("topic"))
+        .agg(
+            peak.alias("peak_per_minute"),
+            device_peak.alias("device_peak_per_minute"),
+            F.ceil(peak * growth / partition_per_minute).alias("partitions"),
+            (device_peak / partition_per_minute).alias("device_partition_share"),
+        )
+    )
+
+
 def tier_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly tenants share each tier per ten minutes, and which one dominates it.
 

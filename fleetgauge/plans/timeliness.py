@@ -16,7 +16,7 @@ from fleetgauge.functions.clock import (
     whole_quotient,
 )
 from fleetgauge.operators.duplicates import drop_duplicates, first_deliveries
-from fleetgauge.operators.frames import stack
+from fleetgauge.operators.frames import first_rows, join_summary, side_by_side, stack
 from fleetgauge.operators.lateness import (
     DEFAULT_PATIENCE,
     ON_TIME,
@@ -29,11 +29,17 @@ from fleetgauge.operators.lateness import (
     with_mark,
 )
 from fleetgauge.operators.ordered import values_at_ranks
-from fleetgauge.operators.outliers import WINDOW_MS, find_outliers, with_window
+from fleetgauge.operators.outliers import (
+    DEVICE_WINDOW,
+    TESTED_COLUMNS,
+    WINDOW_MS,
+    find_outliers,
+    with_window,
+)
 from fleetgauge.operators.tiers import with_tier
 from fleetgauge.sources.outputs import Outputs
 from fleetgauge.sources.scratch import job, materialize, report
-from fleetgauge.sources.tables import DEVICE, MEASUREMENTS, TIER_CATALOG
+from fleetgauge.sources.tables import ARRIVAL, DEVICE, MEASUREMENTS, TIER_CATALOG
 
 # The service level for handing a row from the gateway to the detection job.
 PROMISED_DELAY_MS = 5 * SECOND
@@ -58,6 +64,7 @@ def late_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return stack(*tables).select("delivery_id", *DEVICE, *summary)
 
 
+@report
 def lateness_tuning(
     spark: SparkSession, data_dir: str, *, bounds_seconds: Sequence[int] = (0, 5, 15, 30, 60, 300)
 ) -> DataFrame:
@@ -79,15 +86,15 @@ def lateness_tuning(
             lost.alias("dropped"),
         )
 
-    outcomes = timed.agg(F.array(*map(outcome, bounds_seconds)).alias("outcomes"))
-    return outcomes.select(F.inline("outcomes"))
+    return side_by_side(timed, map(outcome, bounds_seconds))
 
 
 @report
 def late_drop_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tier and ten minutes of arrival, the rows that were late and the share that was lost."""
-    measurements = MEASUREMENTS.read(spark, data_dir).drop("reading")
-    timed = with_lateness(with_window(drop_duplicates(measurements)), measurements)
+    measurements = MEASUREMENTS.read(spark, data_dir)
+    kept = drop_duplicates(measurements, keep=[*ARRIVAL, "customer_id", "api_ingest_ts"])
+    timed = with_lateness(with_window(kept), measurements)
     lost = F.count_if(F.col("lateness") == TOO_LATE)
     return (
         with_tier(timed, TIER_CATALOG.read(spark, data_dir))
@@ -101,6 +108,32 @@ def late_drop_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@report
+def late_data_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts on which the live job and a backfill disagree, because rows came too late.
+
+    The `impact` is lost if the anomaly itself was dropped, hidden if it did not stand out without
+    the dropped rows, and spurious if it stood out only without them.
+    """
+    measurements = MEASUREMENTS.read(spark, data_dir)
+    kept = drop_duplicates(measurements, keep=[*TESTED_COLUMNS, *ARRIVAL])
+    timed = with_lateness(with_window(kept), measurements)
+    dropped, live = F.col("lateness") == TOO_LATE, F.col("live")
+    affected = timed.where(dropped).select(*DEVICE_WINDOW).distinct()
+    views = materialize(
+        join_summary(timed, affected, DEVICE_WINDOW)
+        .withColumn("live", F.explode(F.lit([True, False])))
+        .where(~(live & dropped))
+    )
+    flagged = find_outliers(views, [*DEVICE_WINDOW, "live"])
+    impact = F.when(live, "spurious").when(dropped, "lost").otherwise("hidden")
+    return (
+        first_rows(flagged, ["delivery_id"], ["live"], F.count("*").alias("views"))
+        .where("views = 1")
+        .select("delivery_id", *DEVICE, "window_start", "reading", "z", impact.alias("impact"))
+    )
+
+
 @report
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact hourly percentiles of the time from a reading's receipt to its alert.
@@ -110,7 +143,8 @@ def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     measurements = MEASUREMENTS.read(spark, data_dir)
     wait = DEFAULT_PATIENCE.out_of_order_seconds
-    anomalies = find_outliers(with_window(drop_duplicates(measurements)))
+    clean = drop_duplicates(measurements, keep=[*TESTED_COLUMNS, "arrived_at"])
+    anomalies = find_outliers(with_window(clean))
     reported_at = F.greatest("arrived_at", deadline(wait)["arrived_at"])
     latencies = (
         with_deadlines(anomalies, measurements, [wait])

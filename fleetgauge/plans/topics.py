@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +38,9 @@ def publish_tier_topics(
     publishes nothing twice even if the tenant has changed tier since.
     """
     outputs = Outputs(spark, output_dir)
-    pending = MEASUREMENTS.read(spark, data_dir)
-    published = [table.read() for table in map(outputs.table, TOPICS) if table.version]
-    if published:
-        pending = pending.join(stack(*published), "delivery_id", "left_anti")
-    routed = with_tier(pending, TIER_CATALOG.read(spark, data_dir)).withColumn("topic", tier_topic())
+    pending = _not_yet_in(outputs, TOPICS, MEASUREMENTS.read(spark, data_dir), ["delivery_id"])
+    catalog = TIER_CATALOG.read(spark, data_dir)
+    routed = with_tier(pending, catalog).withColumn("topic", tier_topic())
     columns = dict.fromkeys(TOPICS, ["delivery_id", "topic", "msg_key", "msg_value"])
     return stack(*outputs.split(with_message(routed), F.col("topic"), columns, append=True))
 
@@ -51,20 +51,32 @@ def decode_topic_records(
 ) -> DataFrame:
     """Decode every version of the topic message into one typed table.
 
-    Columns that a version lacks hold null or their default. Writes the table `decoded`, and
-    `unusable` for records that fit no version, with their raw key and value.
+    Columns that a version lacks hold null or their default. New records are appended to the
+    table `decoded`, where rows written before a column existed read as null in it. Records that
+    fit no version go to `unusable`, with their raw key and value.
     """
+    outputs = Outputs(spark, output_dir)
     records = TOPIC_RECORDS.read(spark, data_dir).distinct()
-    messages = decode_messages(records, newest_version=3)
+    pending = _not_yet_in(outputs, ["decoded", "unusable"], records, RECORD)
+    messages = decode_messages(pending, newest_version=3)
     fields = [name for name in messages.columns if name not in (*records.columns, "reason")]
-    decoded, _ = Outputs(spark, output_dir).split(
+    decoded, _ = outputs.split(
         messages,
         F.when(is_sound(), "decoded").otherwise("unusable"),
         {"decoded": [*RECORD, *fields], "unusable": [*records.columns, "reason"]},
+        append=True,
     )
     return decoded
 
 
+def _not_yet_in(
+    outputs: Outputs, names: Sequence[str], rows: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """The rows whose key is in none of the named tables."""
+    stored = [table.read().select(*key) for table in map(outputs.table, names) if table.version]
+    return rows.join(stack(*stored), list(key), "left_anti") if stored else rows
+
+
 def payload_shape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sets of member names each topic carries, from how many producers and since when.
 
@@ -111,6 +123,7 @@ def replay_store_retention(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    *,
     retained_hours: int = RETAINED_HOURS,
 ) -> DataFrame:
     """Load each record once into the hourly `replay_store`, purge it, and return what is left.
@@ -137,7 +150,7 @@ def render_measurements(
 ) -> DataFrame:
     """Export every delivery as a readable log line, with its device key and event time.
 
-    Writes UTF-8 text files to the folder `lines`, which must not exist yet.
+    Each run publishes its UTF-8 text files as the next numbered folder below `lines`.
     """
     rendered = MEASUREMENTS.read(spark, data_dir).select(
         "delivery_id",
@@ -145,5 +158,5 @@ def render_measurements(
         F.timestamp_millis("api_ingest_ts").alias("event_time"),
         measurement_line().alias("line"),
     )
-    rendered.select("line").write.text(f"{Outputs(spark, output_dir).location}/lines")
+    Outputs(spark, output_dir).export_text("lines", rendered.select("line"))
     return rendered

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -26,6 +28,28 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return builder.config(map=RECOMMENDED_CONFIG | (config or {})).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings inside the block, and put the earlier ones back after it."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks share the rows of a shuffle."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class Setting:
     """A whole number in the session's configuration that changes how work is split up."""
@@ -37,11 +61,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# An ordered group of up to this many rows is never worth cutting into slices.
-SMALL_GROUP_ROWS = Setting("spark.fleetgauge.smallGroupRows", 10_000)
-
-# The most rows with interdependent outcomes that one task is asked to walk through.
-MAX_LANE_ROWS = Setting("spark.fleetgauge.maxLaneRows", 2_000_000)
+# A key with up to this many rows is never worth splitting.
+SMALL_GROUP_ROWS = Setting("spark.fleetgauge.smallGroupRows", 50_000)
 
 # Stored bytes per core that a replay feeds to a stream in one micro-batch.
 REPLAY_BYTES_PER_CORE = Setting("spark.fleetgauge.replayBytesPerCore", 128 * 1024 * 1024)

@@ -1,4 +1,4 @@
-"""Kafka as the source of the topic jobs. Needs Spark's spark-sql-kafka connector."""
+"""Kafka as the source and the outlet of the topic jobs. Needs Spark's spark-sql-kafka connector."""
 
 from __future__ import annotations
 
@@ -20,8 +20,16 @@ def as_topic_records(kafka_rows: DataFrame) -> DataFrame:
     )
 
 
+def as_kafka_rows(messages: DataFrame) -> DataFrame:
+    """Give messages the columns that the connector publishes."""
+    return messages.select("topic", "msg_key", "msg_value").toDF("topic", "key", "value")
+
+
 def topic_stream(
-    spark: SparkSession, servers: str, topics: Sequence[str], max_records_per_batch: int | None = None
+    spark: SparkSession,
+    servers: str,
+    topics: Sequence[str],
+    max_records_per_batch: int | None = None,
 ) -> DataFrame:
     """The committed records of `topics` from their beginning, with optional back-pressure."""
     reader = spark.readStream.format("kafka").options(

@@ -198,6 +198,13 @@ class Outputs:
         """Replace a table by `rows` and return it as stored."""
         return self.table(name).replace(rows).read()
 
+    def export_text(self, name: str, lines: DataFrame) -> None:
+        """Write a column of text as the next numbered folder below `name`. It appears whole."""
+        files, parent = Files(self.spark, self.location), f"{self.location}/{name}"
+        draft = files.new_path(parent)
+        lines.write.text(draft)
+        files.publish(draft, f"{parent}/{int(max(files.names(parent), default=0)) + 1:06d}")
+
     def split(
         self,
         rows: DataFrame,
@@ -213,10 +220,11 @@ class Outputs:
         draft = files.new_path(self.location)
         try:
             folders = files.write_routes(rows, route, columns, draft)
-            return [
-                self.table(name).adopt(files, folders[name], rows.select(*names).schema, append).read()
+            tables = [
+                self.table(name).adopt(files, folders[name], rows.select(*names).schema, append)
                 for name, names in columns.items()
             ]
+            return [table.read() for table in tables]
         finally:
             files.discard(draft)
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.sources.files import Files
+
 # Device ids repeat across tenants, so a device is the pair.
 DEVICE = ("customer_id", "device_id")
 PARTITION = ("topic", "partition_no")
@@ -14,20 +16,36 @@ RECORD = (*PARTITION, "offset_no")
 # What the gateway records about a request that it accepts.
 MEASUREMENT_FIELDS = ("uuid", *DEVICE, "ts", "api_ingest_ts", "reading")
 
+# Spark does not cut files into smaller splits than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class InputTable:
-    """A Parquet table in a data folder. `order` is the order in which its rows came about."""
+    """A Parquet table in a data folder. `order` is the order in which its rows came about.
+
+    A table is `dense` if its few bytes stand for much parsing.
+    """
 
     name: str
     schema: str
     order: tuple[str, ...] = ()
+    dense: bool = False
 
     def location(self, data_dir: str) -> str:
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.location(data_dir))
+        location = self.location(data_dir)
+        return self.spread(spark.read.schema(self.schema).parquet(location), location)
+
+    def spread(self, rows: DataFrame, location: str) -> DataFrame:
+        """Deal a dense table out to all cores if it is too small to give each of them a split."""
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        if self.dense and Files(spark, location).size(location) < cores * _SMALLEST_SPLIT_BYTES:
+            return rows.repartition(cores)
+        return rows
 
     def stream(
         self,
@@ -46,6 +64,10 @@ class InputTable:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.format(file_format).load(source)
 
+    def landed(self, spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
+        """All rows that have landed below the source of a stream so far."""
+        return spark.read.load(source, file_format, self.schema, recursiveFileLookup=True)
+
 
 MEASUREMENTS = InputTable(
     "measurements",
@@ -57,6 +79,7 @@ API_REQUESTS = InputTable(
     "api_requests",
     "request_id bigint, ingest_ts timestamp, body string",
     ("ingest_ts", "request_id"),
+    dense=True,
 )
 TOPIC_RECORDS = InputTable(
     "topic_records",

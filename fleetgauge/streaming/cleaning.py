@@ -42,7 +42,8 @@ def dedup_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> list[Step
 
 def dedup_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The clean measurement table that a stream with a ten-minute duplicate memory writes."""
-    return read_log(spark, f"{replay(spark, MEASUREMENTS, data_dir, output_dir, dedup_jobs)}/clean")
+    sink = replay(spark, MEASUREMENTS, data_dir, output_dir, dedup_jobs)
+    return read_log(spark, f"{sink}/clean")
 
 
 def stuck_alert_jobs(

@@ -1,4 +1,4 @@
-"""The detection job's own vital signs, recorded batch by batch."""
+"""The vital signs of running jobs, recorded batch by batch."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ import functools
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import QueryProgressEvent, StreamingQueryListener
 
 from fleetgauge.functions.clock import SECOND
+from fleetgauge.sources.files import Files
 from fleetgauge.sources.logs import append_batch, read_log
 from fleetgauge.sources.scratch import together
 from fleetgauge.sources.tables import MEASUREMENTS
@@ -18,6 +20,51 @@ from fleetgauge.streaming.detection import detection_jobs
 from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.runner import MicroBatch, StepJob
 
+# The parts of Spark's progress report that `read_progress` shows.
+_REPORT_SCHEMA = (
+    "name string, runId string, batchId bigint, timestamp timestamp, numInputRows bigint, "
+    "processedRowsPerSecond double, durationMs map<string, bigint>, stateOperators "
+    "array<struct<numRowsTotal bigint, memoryUsedBytes bigint, numRowsDroppedByWatermark bigint>>"
+)
+
+
+class ProgressLog(StreamingQueryListener):
+    """Stores Spark's own report on every micro-batch of the session's queries in `log`."""
+
+    def __init__(self, spark: SparkSession, log: str):
+        self._log, self._files = log, Files(spark, log)
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        draft = self._files.new_path(self._log)
+        self._files.write_text(draft, event.progress.json)
+        self._files.publish(draft, self._files.new_path(self._log, "report"))
+
+    def onQueryStarted(self, event: object) -> None:
+        """A start shows as a new `run_id`."""
+
+    def onQueryTerminated(self, event: object) -> None:
+        """A failure is raised by whoever waits for the query."""
+
+
+def read_progress(spark: SparkSession, log: str) -> DataFrame:
+    """The reports in a `ProgressLog`, one row per query and micro-batch."""
+
+    def of_state(figure: str) -> Column:
+        return F.aggregate(f"stateOperators.{figure}", F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    return spark.read.json(log, _REPORT_SCHEMA).select(
+        F.col("name").alias("query"),
+        F.col("runId").alias("run_id"),
+        F.col("batchId").alias("batch_no"),
+        F.col("timestamp").alias("started_at"),
+        F.col("numInputRows").alias("rows_read"),
+        F.col("processedRowsPerSecond").alias("rows_read_per_second"),
+        F.col("durationMs.triggerExecution").alias("batch_ms"),
+        of_state("numRowsTotal").alias("state_rows"),
+        of_state("memoryUsedBytes").alias("state_bytes"),
+        of_state("numRowsDroppedByWatermark").alias("dropped_by_watermark"),
+    )
+
 
 def monitored_detection_jobs(
     measurements: DataFrame, sink: str, checkpoint: str, *, stored: Callable[[], DataFrame]
@@ -43,6 +90,7 @@ def monitored_detection_jobs(
             stored().where(clock.isNull() | (F.col("arrived_at") > clock)).count,
         )
         rows = F.count("*")
+        rate = F.try_divide(rows * SECOND, F.max(arrived) - F.min(arrived))
         counts = {
             "backlog_rows": backlog,
             "late_rows_dropped": unique - counted,
@@ -56,7 +104,7 @@ def monitored_detection_jobs(
             clock.alias("arrived_until"),
             mark.alias("event_time_mark"),
             rows.alias("input_rows"),
-            F.try_divide(rows * SECOND, F.max(arrived) - F.min(arrived)).alias("input_rows_per_second"),
+            rate.alias("input_rows_per_second"),
             (rows - unique).alias("duplicates_dropped"),
             *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
         )
@@ -70,6 +118,7 @@ def live_stream_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_batches: int = 2
 ) -> DataFrame:
     """The detection job's input rate, backlog, state size, dropped rows and checkpoint time."""
-    build = functools.partial(monitored_detection_jobs, stored=lambda: MEASUREMENTS.read(spark, data_dir))
+    stored = functools.partial(MEASUREMENTS.read, spark, data_dir)
+    build = functools.partial(monitored_detection_jobs, stored=stored)
     sink = replay(spark, MEASUREMENTS, data_dir, output_dir, build, min_batches=min_batches)
     return read_log(spark, f"{sink}/progress")

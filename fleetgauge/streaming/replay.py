@@ -54,7 +54,8 @@ def replay(
         reader = spark.readStream.schema(table.schema)
         if not in_order:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        catch_up(build(reader.parquet(pattern), sink, checkpoint), finish=True)
+        stream = table.spread(reader.parquet(pattern), location)
+        catch_up(build(stream, sink, checkpoint), finish=True)
         return sink
 
     if not files.exists(waiting):

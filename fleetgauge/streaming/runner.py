@@ -14,13 +14,15 @@ import hashlib
 import itertools
 import json
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fleetgauge.session import configured
 from fleetgauge.sources.files import Files
 from fleetgauge.sources.logs import append_batch
 from fleetgauge.sources.scratch import scratch_scope, together
@@ -93,13 +95,15 @@ class MicroBatch:
 class StreamJob:
     """A streaming query that can be started, stopped and resumed from `checkpoint`.
 
-    A job that reads what another one writes has a higher `stage`.
+    A job that reads what another one writes has a higher `stage`. `settings` take the place of
+    the session's for this query alone.
     """
 
     name: str
     source: DataFrame
     checkpoint: str
     stage: int = field(default=0, kw_only=True)
+    settings: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     def writer(self) -> DataStreamWriter:
         raise NotImplementedError
@@ -108,26 +112,28 @@ class StreamJob:
         """Run a batch every `interval`; with None, process what is there now and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         instance = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:8]
-        return (
-            self.writer()
-            .queryName(f"{self.name}-{instance}")
-            .option("checkpointLocation", f"{self.checkpoint}/query")
-            .trigger(**trigger)
-            .start()
-        )
+        with configured(self.source.sparkSession, self.settings):
+            return (
+                self.writer()
+                .queryName(f"{self.name}-{instance}")
+                .option("checkpointLocation", f"{self.checkpoint}/query")
+                .trigger(**trigger)
+                .start()
+            )
 
     def finish(self) -> None:
         """Declare the input complete. Call it only once the query has caught up and stopped."""
 
 
 @dataclass
-class FileSinkJob(StreamJob):
-    """A stateless query into Spark's own exactly-once Parquet sink."""
+class SinkJob(StreamJob):
+    """A query of Spark's own operators into one of Spark's own sinks."""
 
-    sink: str
+    sink_format: str
+    options: Mapping[str, str]
 
     def writer(self) -> DataStreamWriter:
-        return self.source.writeStream.format("parquet").option("path", self.sink)
+        return self.source.writeStream.format(self.sink_format).options(**self.options)
 
 
 @dataclass
@@ -181,9 +187,17 @@ class StepJob(StreamJob):
             self._files.discard(earlier)
 
 
-def start_all(jobs: Sequence[StreamJob], interval: str = CHECKPOINT_INTERVAL) -> list[StreamingQuery]:
-    """Start jobs for live operation. Each checkpoints every `interval` and can stop alone."""
-    return [job.start(interval) for job in jobs]
+def run_live(jobs: Sequence[StreamJob], interval: str = CHECKPOINT_INTERVAL) -> None:
+    """Run jobs, checkpointing every `interval`, until one of the session's queries ends.
+
+    A failure stops them all and is raised, so that the cluster manager restarts the application.
+    """
+    streams = jobs[0].source.sparkSession.streams
+    streams.resetTerminated()
+    with ExitStack() as running:
+        for job in jobs:
+            running.callback(job.start(interval).stop)
+        streams.awaitAnyTermination()
 
 
 def catch_up(jobs: Sequence[StreamJob], finish: bool = False) -> None:

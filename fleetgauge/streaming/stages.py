@@ -17,6 +17,7 @@ from fleetgauge.functions.clock import MINUTE, floor_time
 from fleetgauge.operators.admission import TENANT_MINUTE, with_minute_position
 from fleetgauge.operators.duplicates import MEMORY_MS, drop_duplicates
 from fleetgauge.operators.frames import last_rows, stack
+from fleetgauge.operators.outliers import WINDOW_MS
 from fleetgauge.operators.stuck import with_repeats
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import DEVICE
@@ -60,7 +61,8 @@ def without_duplicates(
     arrivals = _after(batch.recall("keys"), rows.withColumn("_seen_at", seen_at))
     kept = drop_duplicates(arrivals, ["_seen_at", "_new", *order], by_uuid=by_uuid)
     keys = [*DEVICE, "ts", "_seen_at", *(["uuid"] if by_uuid else [])]
-    batch.remember("keys", kept.where(F.unix_millis("_seen_at") > clocks.now - MEMORY_MS).select(*keys))
+    recent = kept.where(F.unix_millis("_seen_at") > clocks.now - MEMORY_MS)
+    batch.remember("keys", recent.select(*keys))
     return kept.where("_new").select(*rows.columns)
 
 
@@ -83,8 +85,8 @@ def pending_windows(
     """
     closed_before = batch.notes.get("last_closed")
     pending = _after(batch.recall("windows"), rows.where(~up_to_window(closed_before)))
-    if batch.final:
-        last_closed = pending.agg(F.max("window_no")).first()[0]
+    if batch.final and batch.notes["mark"] is not None:
+        last_closed = batch.notes["mark"] // WINDOW_MS
     batch.notes["last_closed"] = _later(closed_before, last_closed)
     closes = up_to_window(last_closed)
     batch.remember("windows", pending.where(~closes).drop("_new"))

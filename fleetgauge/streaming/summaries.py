@@ -67,7 +67,9 @@ def _pool_statistics(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def window_stats_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def window_stats_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count, sums, mean and population standard deviation per device and minute, incrementally."""
     sink = replay(spark, MEASUREMENTS, data_dir, output_dir, window_stats_jobs)
     return read_table(spark, f"{sink}/window_stats")
@@ -87,18 +89,20 @@ def activity_jobs(
     seen, started, ended = map(F.unix_millis, ("seen_at", "started_at", "ended_at"))
 
     def step(batch: MicroBatch) -> None:
-        rows = batch.rows.select(*DEVICE, "uuid", F.timestamp_millis("api_ingest_ts").alias("seen_at"))
+        seen_at = F.timestamp_millis("api_ingest_ts").alias("seen_at")
+        rows = batch.rows.select(*DEVICE, "uuid", seen_at)
         sightings.append(rows, batch.name)
         spans = rows.select(*DEVICE, seen.alias("first"), seen.alias("last"))
         hours, unchanged = set(), []
         if stretches.version:
-            reach = spans.groupBy(*DEVICE).agg(F.min("first").alias("low"), F.max("last").alias("high"))
+            reach = spans.groupBy(*DEVICE).agg(
+                F.min("first").alias("low"), F.max("last").alias("high")
+            )
             hours = _hours_from(stretches, spans, idle_ms)
             near = (ended > F.col("low") - idle_ms) & (started < F.col("high") + idle_ms)
             stored = join_summary(stretches.read(hours), reach, DEVICE, "left")
             unchanged = [stored.where(~near.eqNullSafe(True)).drop("low", "high")]
-            reopened = stored.where(near).select(*DEVICE, started.alias("first"), ended.alias("last"))
-            spans = stack(spans, reopened)
+            spans = spans.union(stored.where(near).select(*DEVICE, started, ended))
         cells = materialize(_stretch_cells(spans, idle_ms))
         recounted = (
             sightings.read(_hours_from(sightings, cells, 0))
@@ -149,8 +153,8 @@ def device_activity_stream(
 def heavy_sender_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> list[StepJob]:
     """Keep the table `heavy_senders` current from a fixed number of `counters` per hour."""
     spark = measurements.sparkSession
-    counters = Table(spark, f"{sink}/counters")
-    senders = Table(spark, f"{sink}/heavy_senders")
+    counters = Table(spark, f"{sink}/counters", hourly_by="hour_start")
+    senders = Table(spark, f"{sink}/heavy_senders", hourly_by="hour_start")
 
     def step(batch: MicroBatch) -> None:
         # The row without a device holds the hour's exact total.
@@ -159,20 +163,17 @@ def heavy_sender_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> li
             .groupingSets([["hour_start", *DEVICE], ["hour_start"]], "hour_start", *DEVICE)
             .count()
         )
-        summary = counters.merge(
-            _trim_counters(counts), lambda *parts: _trim_counters(stack(*parts)), batch.name
-        ).read()
-        senders.replace(
-            summary.select(
-                "hour_start",
-                *DEVICE,
-                F.max("count").over(Window.partitionBy("hour_start")).alias("hour_deliveries"),
-                F.col("count").alias("estimated_deliveries"),
-            ).where(
-                F.col("device_id").isNotNull()
-                & (F.col("estimated_deliveries") >= F.col("hour_deliveries") * HEAVY_SHARE)
-            )
+        new = materialize(_trim_counters(counts))
+        hours = counters.hours_of(new)
+        counters.merge(new, lambda *parts: _trim_counters(stack(*parts)), batch.name)
+        estimates = counters.read(hours).select(
+            "hour_start",
+            *DEVICE,
+            F.max("count").over(Window.partitionBy("hour_start")).alias("hour_deliveries"),
+            F.col("count").alias("estimated_deliveries"),
         )
+        heavy = F.col("estimated_deliveries") >= F.col("hour_deliveries") * HEAVY_SHARE
+        senders.replace(estimates.where(F.col("device_id").isNotNull() & heavy), hours)
 
     return [StepJob("heavy-senders", measurements, f"{checkpoint}/heavy-senders", step)]
 

@@ -139,7 +139,8 @@ def publishing_jobs(
         # A partition's earlier records are one row without a time, which sorts first.
         published = batch.recall("offsets")
         queue = messages if published is None else stack(messages, published)
-        batch.remember("offsets", queue.groupBy("partition_no").agg(F.sum("records").alias("records")))
+        lengths = queue.groupBy("partition_no").agg(F.sum("records").alias("records"))
+        batch.remember("offsets", lengths)
         numbered = with_preceding(
             queue, ["partition_no"], ["appended_at", "msg_value"], offset_no=total(F.col("records"))
         )

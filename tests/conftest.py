@@ -5,8 +5,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetgauge.session import build_session
-from tests.support import AS_IF_LARGE, configured
+from fleetgauge.session import build_session, configured
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

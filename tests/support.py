@@ -4,23 +4,21 @@ from __future__ import annotations
 
 import math
 import os
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from fleetgauge.definitions import sql_definition
 
 START = datetime(2025, 11, 18, 21, tzinfo=UTC)
 START_MS = int(START.timestamp()) * 1000
 
-# Makes small data take the paths of large data: sliced groups, shortened lanes, shuffled joins.
+# Makes small data take the paths of large data: split keys and shuffled joins.
 AS_IF_LARGE = {
     "spark.fleetgauge.smallGroupRows": "0",
-    "spark.fleetgauge.maxLaneRows": "150",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -35,21 +33,6 @@ def at(ms: int) -> datetime:
     return START + timedelta(milliseconds=ms)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(data_dir: str, statement: str, **frames: DataFrame) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder and any further frames."""
     with duckdb.connect() as connection:
