@@ -7,6 +7,7 @@ statement `a`, and the statement `c` under the name `b`, available as tables.
 
 from __future__ import annotations
 
+import functools
 import re
 from importlib.resources import files
 
@@ -18,7 +19,7 @@ def sql_definition(name: str) -> str:
     steps: dict[str, str] = {}
 
     def resolve(statement: str) -> str:
-        text = _read(statement)
+        text = _statements()[statement]
         for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
             for use in line.split(", "):
                 alias, _, source = use.partition("=")
@@ -33,9 +34,15 @@ def sql_definition(name: str) -> str:
     return f"WITH {tables}\nSELECT * FROM (\n{body})"
 
 
-def _read(name: str) -> str:
-    for package in _PACKAGES:
-        path = files("fleetgauge") / package / "sql" / f"{name}.sql"
-        if path.is_file():
-            return path.read_text(encoding="utf-8")
-    raise KeyError(f"there is no SQL definition of {name}")
+def has_definition(name: str) -> bool:
+    """Whether SQL can state a job's result. It cannot for estimates, models and timings."""
+    return name in _statements()
+
+
+@functools.cache
+def _statements() -> dict[str, str]:
+    return {
+        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
+        for package in _PACKAGES
+        for path in (files("fleetgauge") / package / "sql").iterdir()
+    }

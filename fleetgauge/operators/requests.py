@@ -29,7 +29,6 @@ REJECT_REASONS = {
 ACCEPTED_STATUS, REJECTED_STATUS = 202, 400
 
 BODY_FIELDS = ("customerId", "deviceId", "ts", "reading")
-BODY_SCHEMA = ", ".join(f"{name} variant" for name in BODY_FIELDS)
 
 RAW_COLUMNS = ("request_id", "ingest_ts", "body")
 ACCEPTED_COLUMNS = ("request_id", *MEASUREMENT_FIELDS)
@@ -79,12 +78,10 @@ def parse_requests(
     Only top-level members count and ids must be strings. Numbers may be quoted.
     """
     body = json_values.tolerate_non_finite(F.col("body"))
-    parsed = (
-        requests.withColumn("_text", body)
-        .withColumn("_guarded", json_values.parse_guarded(F.col("_text"), BODY_SCHEMA))
-        .withColumn("_body", json_values.only_object(F.col("_guarded")))
+    parsed = requests.withColumn("_body", json_values.parse(body, BODY_FIELDS)).withColumns(
+        {f"_json_{name}": json_values.member(F.col("_body"), name) for name in BODY_FIELDS}
     )
-    customer, device, ts, reading = (F.col("_body")[name] for name in BODY_FIELDS)
+    customer, device, ts, reading = (F.col(f"_json_{name}") for name in BODY_FIELDS)
     quoted = parsed.withColumns(
         {"_ts": json_values.as_string(ts), "_reading": json_values.as_string(reading)}
     )
@@ -93,7 +90,7 @@ def parse_requests(
         {
             "_customer": json_values.as_string(customer),
             "_device": json_values.as_string(device),
-            "_complete": ~(json_values.is_absent(ts) | json_values.is_absent(reading) | blank),
+            "_complete": ts.isNotNull() & reading.isNotNull() & ~blank,
             "_ts": F.coalesce(json_values.as_integer(ts), parse_integer(F.col("_ts"))),
             "_reading": F.coalesce(
                 json_values.as_number(reading), parse_decimal(F.col("_reading"))

@@ -2,8 +2,8 @@ SELECT delivery_id, device_type, firmware, low AS min_valid, high AS max_valid,
        CASE WHEN reading < low THEN 'below' WHEN reading > high THEN 'above' ELSE 'ok' END AS verdict
 FROM (
     SELECT delivery_id, reading, device_type, meta.firmware AS firmware,
-           coalesce(nullif(min_valid, 'NaN'), -100) AS low,
-           coalesce(nullif(max_valid, 'NaN'), 200) AS high
+           coalesce(if(isnan(min_valid), NULL, min_valid), -100) AS low,
+           coalesce(if(isnan(max_valid), NULL, max_valid), 200) AS high
     FROM measurements
     LEFT JOIN (
         SELECT * FROM devices

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetgauge.session import build_session, configured
-from tests.support import AS_IF_LARGE
+from tests import fleet
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +33,9 @@ def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[No
     """Run a test twice: on the plain plans, and on those that split hot keys."""
     with configured(spark, AS_IF_LARGE if request.param == "as if large" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with the tables of `tests.fleet`."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **fleet.all_tables())

@@ -1,17 +1,23 @@
-"""Helpers for comparing Spark results with what is expected."""
+"""Helpers for building small inputs and for comparing results with what is expected."""
 
 from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetgauge.definitions import sql_definition
+from fleetgauge.sources import tables
 
 START = datetime(2025, 11, 18, 21, tzinfo=UTC)
 START_MS = int(START.timestamp()) * 1000
@@ -20,9 +26,10 @@ START_MS = int(START.timestamp()) * 1000
 AS_IF_LARGE = {
     "spark.fleetgauge.smallGroupRows": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+INPUT_TABLES = [table for table in vars(tables).values() if isinstance(table, tables.InputTable)]
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -33,26 +40,61 @@ def at(ms: int) -> datetime:
     return START + timedelta(milliseconds=ms)
 
 
-def run_sql(data_dir: str, statement: str, **frames: DataFrame) -> pa.Table:
-    """Run DuckDB SQL over the tables of a data folder and any further frames."""
+def millis(instant: datetime) -> int:
+    return round(instant.timestamp() * 1000)
+
+
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(_arrow(rows, schema))
+
+
+def write_file(path: Path, rows: Sequence[tuple], schema: str) -> None:
+    """Write a Parquet file so that a running stream never sees a part of it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft = path.with_name(f"_{path.name}")
+    pq.write_table(_arrow(rows, schema), draft)
+    draft.rename(path)
+
+
+def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
+    """Make a data folder with the given rows; the other input tables are empty."""
+    for table in INPUT_TABLES:
+        write_file(Path(table.location(str(folder))), rows.pop(table.name, []), table.schema)
+    assert not rows
+    return str(folder)
+
+
+def _arrow(rows: Sequence[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def run_all(action: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run jobs several at a time, since on small data they mostly wait."""
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        for name, frame in frames.items():
-            connection.register(name, frame.toArrow())
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """Sorted tuples, with timestamps as naive UTC whatever the machine's time zone."""
+    """Sorted tuples, with timestamps in UTC whatever the machine's time zone."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    columns = [
-        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    ]
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
+    return sorted(zip(*map(_values, table.columns)), key=_sort_key)
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    if not pa.types.is_timestamp(column.type):
+        return column.to_pylist()
+    instants = column.cast(pa.timestamp("us")).to_pylist()
+    return [instant and instant.replace(tzinfo=UTC) for instant in instants]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list) -> None:
