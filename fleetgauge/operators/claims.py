@@ -3,7 +3,7 @@
 A row wins if none of its keys is held, and then holds them all. A row that loses holds nothing.
 Whether a row wins thus depends on whether earlier ones did, which no window function can
 express. Duplicate removal and the circuit breaker both work so. Spark partitions and sorts the
-rows; this is the one place where the library passes them through Python.
+rows, and each task streams its share through Arrow.
 """
 
 from __future__ import annotations

@@ -6,13 +6,14 @@ device sends it again, under a new uuid but with the same device timestamp `ts`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import TEN_MINUTES
+from fleetgauge.functions.clock import TEN_MINUTES, period_no
 from fleetgauge.operators.claims import settle_claims
+from fleetgauge.operators.crowds import contenders
 from fleetgauge.operators.frames import first_rows, stack
 from fleetgauge.operators.lanes import deal_into_lanes
 from fleetgauge.sources.scratch import materialize
@@ -44,9 +45,8 @@ def drop_duplicates(
 
     The result is stored, so it is cheap to read more than once; `keep` narrows its columns.
     """
-    contenders = deal_into_lanes(rows, order[0], by_uuid).contenders(order)
-    judged = _with_originals(contenders, order, keep or rows.columns, by_uuid, _original=memory_ms)
-    return materialize(judged.where(F.col("_original").isNull()).drop("_original"))
+    in_lanes = in_short_lanes(rows, order, [memory_ms], by_uuid)
+    return _kept(in_lanes, order, keep or rows.columns, memory_ms, by_uuid)
 
 
 def with_verdicts(
@@ -56,19 +56,12 @@ def with_verdicts(
 
     `verdict` is kept, dup_uuid or dup_ts, and `duplicate_of` the kept delivery that it repeats.
     """
-    lanes = deal_into_lanes(measurements, ARRIVAL[0])
-    contenders = lanes.contenders(ARRIVAL)
-    needed = sorted({*keep, "delivery_id", "uuid", "_twin"}.intersection(contenders.columns))
-    judged = _with_originals(contenders, ARRIVAL, needed, _original=memory_ms)
+    roomy, crowd = deal_into_lanes(measurements)
+    needed = sorted({*keep, "uuid"})
+    judged = _with_originals(roomy, ARRIVAL, needed, _original=memory_ms)
+    if crowd is not None:
+        judged = judged.union(_look_up_originals(crowd, memory_ms).select(*judged.columns))
     original = F.col("_original")
-    if lanes.crowd is not None:
-        # Twins repeat what their first row repeats, or else that row itself.
-        judged = materialize(judged)
-        repeated = F.coalesce(original, F.struct("delivery_id", "uuid")).alias("_original")
-        twins = lanes.crowd.join(judged.select("_twin", repeated), "_twin").withColumn(
-            "_original", F.when(original["delivery_id"] != F.col("delivery_id"), original)
-        )
-        judged = stack(judged.where(F.col("_twin").isNull()), twins)
     verdict = (
         F.when(original.isNull(), "kept")
         .when(original["uuid"] == F.col("uuid"), "dup_uuid")
@@ -85,14 +78,31 @@ def kept_per_uuid(measurements: DataFrame, memories_ms: Mapping[str, int]) -> Da
     All lengths share one shuffle. A uuid that none of them keeps may be missing.
     """
     key = ["uuid", *DEVICE]
-    contenders = deal_into_lanes(measurements, ARRIVAL[0]).contenders(ARRIVAL)
+    in_lanes = in_short_lanes(measurements, ARRIVAL, memories_ms.values())
     return (
-        _with_originals(contenders, ARRIVAL, key, **memories_ms)
+        _with_originals(in_lanes, ARRIVAL, key, **memories_ms)
         .groupBy(*key)
         .agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in memories_ms))
     )
 
 
+def in_short_lanes(
+    rows: DataFrame, order: Sequence[str], memories_ms: Collection[int], by_uuid: bool = True
+) -> DataFrame:
+    """The rows that may be kept, each with a `_lane` that one task can walk through."""
+    if min(memories_ms) <= 0:
+        raise ValueError("the duplicate memory must be longer than zero")
+    roomy, crowd = deal_into_lanes(rows, by_uuid)
+    return roomy if crowd is None else stack(roomy, contenders(crowd, order, memories_ms, by_uuid))
+
+
+def _kept(
+    rows: DataFrame, order: Sequence[str], keep: Sequence[str], memory_ms: int, by_uuid: bool = True
+) -> DataFrame:
+    judged = _with_originals(rows, order, keep, by_uuid, _original=memory_ms)
+    return materialize(judged.where(F.col("_original").isNull()).drop("_original"))
+
+
 def _with_originals(
     rows: DataFrame,
     order: Sequence[str],
@@ -101,8 +111,6 @@ def _with_originals(
     **memories_ms: int,
 ) -> DataFrame:
     """Add, for each length of memory, the remembered row that a row repeats; null if it is kept."""
-    if min(memories_ms.values()) <= 0:
-        raise ValueError("the duplicate memory must be longer than zero")
     arrived = F.unix_millis(order[0])
     uuid = ["uuid"] if by_uuid else []
     return settle_claims(
@@ -114,3 +122,29 @@ def _with_originals(
         keep=keep,
         report=[order[-1], *uuid],
     )
+
+
+def _look_up_originals(crowd: DataFrame, memory_ms: int) -> DataFrame:
+    """Add `_original` to the rows of crowded lanes, by joining them to the few that are kept.
+
+    Kept rows that share a key are a memory length apart. So the join on the key and the period of
+    arrival offers a row two of them at most, and only one can still be remembered.
+    """
+    thinned = contenders(crowd, ARRIVAL, [memory_ms])
+    kept = _kept(thinned, ARRIVAL, [*DEVICE, *ARRIVAL, "uuid", "ts"], memory_ms)
+    arrived, position = F.unix_millis("arrived_at"), F.struct(*ARRIVAL)
+    period = period_no(arrived, memory_ms)
+    kept = kept.withColumn("_period", F.explode(F.array(period, period + 1)))
+    matched = crowd.withColumn("_period", period)
+    for key in ("uuid", "ts"):
+        place = F.struct("_period", key, *DEVICE)
+        memories = kept.select(
+            place.alias("_place"),
+            position.alias("_from"),
+            (arrived + memory_ms).alias("_until"),
+            F.struct("delivery_id", "uuid").alias(f"_same_{key}"),
+        )
+        remembered = (F.col("_from") < position) & (arrived < F.col("_until"))
+        matched = matched.join(memories, (place == F.col("_place")) & remembered, "left")
+        matched = matched.drop("_place", "_from", "_until")
+    return matched.withColumn("_original", F.coalesce("_same_uuid", "_same_ts"))

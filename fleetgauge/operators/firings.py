@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.frames import join_summary
 from fleetgauge.operators.lateness import REFIRE
-from fleetgauge.operators.ordered import total, with_preceding
+from fleetgauge.operators.ordered import earliest, highest, in_passes, total
 from fleetgauge.operators.outliers import DEVICE_WINDOW, SIGMA_LIMIT, exceeds, z_score
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import ARRIVAL
@@ -22,11 +22,9 @@ def firing_outliers(rows: DataFrame, due: Column) -> DataFrame:
     Rows are not paired with every firing. Firings are grouped into stages, within which the
     window at most doubles; only a row outside the narrowest band of a stage meets its firings.
     """
-    firings = materialize(
-        _firing_statistics(rows, due)
-        .where(F.col("_due") & (F.col("stddev") > 0))
-        .withColumn("_stage", F.floor(F.log2("n")))
-    )
+    late = F.col("_late")
+    marked = rows.withColumn("_late", F.when(F.col("lateness") == REFIRE, F.struct(*ARRIVAL)))
+    firings = materialize(_flagging_firings(marked, due).withColumn("_stage", F.floor(F.log2("n"))))
     stage = [*DEVICE_WINDOW, "_stage"]
     reach = F.col("stddev") * SIGMA_LIMIT
     bands = firings.groupBy(*stage).agg(
@@ -34,51 +32,58 @@ def firing_outliers(rows: DataFrame, due: Column) -> DataFrame:
         F.min(F.col("mean") + reach).alias("_high"),
         F.max("_newest").alias("_stage_end"),
     )
-    position = F.struct(*ARRIVAL)
-    suspects = join_summary(rows, bands, DEVICE_WINDOW).where(
-        (position <= F.col("_stage_end")) & ~F.col("reading").between(F.col("_low"), F.col("_high"))
-    )
+
+    def covered_by(newest: str) -> Column:
+        return late.isNull() | (late <= F.col(newest))
+
     return (
-        suspects.join(firings, stage)
-        .where((position <= F.col("_newest")) & exceeds(z_score()))
+        join_summary(marked, bands, DEVICE_WINDOW)
+        .where(covered_by("_stage_end") & ~F.col("reading").between(F.col("_low"), F.col("_high")))
+        .join(firings, stage)
+        .where(covered_by("_newest") & exceeds(z_score()))
         .select(*rows.columns, "firing")
     )
 
 
-def _firing_statistics(rows: DataFrame, due: Column) -> DataFrame:
-    """Each firing's `n`, `mean` and `stddev`, and the `_newest` arrival that it covers.
+def _flagging_firings(rows: DataFrame, due: Column) -> DataFrame:
+    """The due firings with an outlier: their `n`, `mean`, `stddev` and `_newest` late arrival.
 
-    The running sums are of distances from the window's first reading. Every firing covers that
-    reading, so the sums lose little to cancellation and equal readings give exactly 0.
+    The running sums are of distances from the mean of the window's first firing. All later ones
+    cover its rows too, so the sums lose little to cancellation.
     """
-    position = F.struct(*ARRIVAL)
-    origins = rows.groupBy(*DEVICE_WINDOW).agg(F.min_by("reading", position).alias("_origin"))
-    late_id = F.when(F.col("lateness") == REFIRE, F.col("delivery_id")).alias("_late_id")
-    distance = F.col("reading") - F.col("_origin")
     steps = materialize(
-        join_summary(rows, origins, DEVICE_WINDOW)
-        .groupBy(*DEVICE_WINDOW, "_origin", late_id)
-        .agg(
-            F.max(position).alias("_newest"),
+        rows.groupBy(*DEVICE_WINDOW, F.col("_late").alias("_newest")).agg(
             F.bool_or(due).alias("_due"),
             F.count("*").alias("_rows"),
-            F.sum(distance).alias("_sum"),
-            F.sum(distance * distance).alias("_squares"),
+            F.avg("reading").alias("_mean"),
+            F.var_pop("reading").alias("_variance"),
+            F.min("reading").alias("_min"),
+            F.max("reading").alias("_max"),
         )
-        .withColumn("_late", F.col("_late_id").isNotNull().cast("int"))
     )
-    sums = ["_rows", "_sum", "_squares", "_late"]
-    running = with_preceding(
-        steps, DEVICE_WINDOW, ["_newest"], **{f"{name}_before": total(F.col(name)) for name in sums}
+    size, origin = F.col("_rows"), F.coalesce("_origin", "_mean")
+    distance = F.col("_mean") - origin
+    running = {
+        "firing": total(F.col("_newest").isNotNull().cast("int")),
+        "n": total(size),
+        "_sum": total(size * distance),
+        "_squares": total(size * (F.col("_variance") + distance * distance)),
+        "_top": highest(F.col("_max") - origin),
+        "_bottom": highest(origin - F.col("_min")),
+    }
+    passes = [{"_origin": earliest(F.col("_mean"))}, running]
+    firings = in_passes(steps, DEVICE_WINDOW, ["_newest"], passes).withColumns(
+        {name: earlier.combine(earlier.value, F.col(name)) for name, earlier in running.items()}
     )
-    n, distances, squares, late = (F.col(name) + F.col(f"{name}_before") for name in sums)
-    shift = distances / n
-    return running.select(
+    n, top, bottom = map(F.col, ("n", "_top", "_bottom"))
+    shift = F.col("_sum") / n
+    stddev = F.sqrt(F.greatest(F.lit(0.0), F.col("_squares") / n - shift * shift))
+    top_z = F.try_divide(F.greatest(top - shift, bottom + shift), stddev)
+    return firings.where(F.col("_due") & (top + bottom > 0) & exceeds(top_z)).select(
         *DEVICE_WINDOW,
         "_newest",
-        "_due",
-        late.cast("int").alias("firing"),
-        n.alias("n"),
-        (F.col("_origin") + shift).alias("mean"),
-        F.sqrt(F.greatest(F.lit(0.0), squares / n - shift * shift)).alias("stddev"),
+        "n",
+        F.col("firing").cast("int").alias("firing"),
+        (origin + shift).alias("mean"),
+        stddev.alias("stddev"),
     )

@@ -1,101 +1,70 @@
 """Dealing measurements into lanes: sets of rows that duplicate removal can judge on their own.
 
 Rows affect each other only through a shared uuid or ts, so an ordinary device is one lane. A hot
-device gets a lane per ts, and the few lanes that a reused uuid ties together are merged. A lane
-that is still crowded, by a storm of copies or a frozen clock, is thinned out by time of arrival.
+device gets a lane per ts, and the few lanes that a reused uuid ties together are merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.frames import first_rows, join_summary, stack
+from fleetgauge.operators.frames import stack
 from fleetgauge.operators.skew import hot_keys
+from fleetgauge.session import SMALL_GROUP_ROWS
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import DEVICE
 
-# Lanes that this many merges leave tied together form long chains, and share one lane.
+# Tied lanes all go into one shared lane if they are few, or still tied after this many merges.
 _MERGES = 4
 _SHARED_LANE = 0
 
 
-@dataclass(frozen=True)
-class Lanes:
-    """Rows with a `_lane`. Those of crowded lanes are in `crowd` and also have a `_twin` key.
-
-    Twins arrive at the same instant and compete with the same rows, so only the first can be kept.
-    """
-
-    roomy: DataFrame
-    crowd: DataFrame | None = None
-
-    def contenders(self, order: Sequence[str]) -> DataFrame:
-        """The rows that may be kept. A hot uuid or ts has at most one of them per millisecond."""
-        if self.crowd is None:
-            return self.roomy
-        return stack(self.roomy, first_rows(self.crowd, [order[0], "_twin"], order))
-
-
-def deal_into_lanes(rows: DataFrame, arrival: str, by_uuid: bool = True) -> Lanes:
-    """Deal rows into lanes. `arrival` names their time of arrival.
+def deal_into_lanes(rows: DataFrame, by_uuid: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """Give rows a `_lane`. Returns those of lanes that fit a task, and those of crowded ones.
 
     Lanes are numbered by hashes. Two that collide become one, which is harmless.
     """
     whole_devices = rows.withColumn("_lane", F.xxhash64(*DEVICE))
     hot = hot_keys(rows, DEVICE)
     if hot is None:
-        return Lanes(whole_devices)
+        return whole_devices, None
 
-    split = rows.where(hot).withColumn("_lane", F.xxhash64(*DEVICE, "ts"))
+    split = census = rows.where(hot).withColumn("_lane", F.xxhash64(*DEVICE, "ts"))
     if by_uuid:
-        merged = _merged_lanes(split.select(F.xxhash64(*DEVICE, "uuid").alias("_uuid"), "_lane"))
-        split = _moved(split, merged)
-    crowded = hot_keys(split, ["_lane"])
+        links = materialize(split.select(F.xxhash64(*DEVICE, "uuid").alias("_uuid"), "_lane"))
+        moves = materialize(_merges(links))
+        split, census = _moved(split, moves), _moved(links, moves)
+    crowded = hot_keys(census, ["_lane"])
     if crowded is None:
-        return Lanes(stack(whole_devices.where(~hot), split))
+        return stack(whole_devices.where(~hot), split), None
+    roomy = stack(whole_devices.where(~hot), split.where(~crowded))
+    return roomy, materialize(split.where(crowded))
 
-    crowd = materialize(split.where(crowded))
-    deciding = [F.col("ts")]
-    if by_uuid:
-        # A key that always comes with the same other key adds nothing to that one.
-        for key, other in [("uuid", "ts"), ("ts", "uuid")]:
-            varied = (F.min(other) != F.max(other)).alias(f"_{key}_counts")
-            counting = crowd.groupBy(key, *DEVICE).agg(varied).where(f"_{key}_counts")
-            crowd = join_summary(crowd, counting, [key, *DEVICE], "left")
-        deciding = [
-            F.when(F.col("_uuid_counts"), F.col("uuid")).alias("uuid"),
-            F.when(F.col("_ts_counts") | F.col("_uuid_counts").isNull(), F.col("ts")).alias("ts"),
-        ]
-    return Lanes(
-        stack(whole_devices.where(~hot), split.where(~crowded)),
-        crowd.select(*split.columns, F.struct(arrival, *DEVICE, *deciding).alias("_twin")),
-    )
-
-
-def _merged_lanes(links: DataFrame) -> DataFrame:
+
+def _merges(links: DataFrame) -> DataFrame:
     """The `_target` to which a `_lane` must move so that every `_uuid` is in a single lane."""
 
     def torn(pairs: DataFrame) -> DataFrame:
         ends = F.min("_lane").alias("_low"), F.max("_lane").alias("_high")
         return materialize(pairs.groupBy("_uuid").agg(*ends).where("_low != _high"))
 
-    links = materialize(links)
-    apart = torn(links)
-    links = links.join(apart, "_uuid", "left_semi").distinct()
-    links = materialize(links.withColumn("_origin", F.col("_lane")))
-    for target in [F.min("_low")] * _MERGES + [F.lit(_SHARED_LANE)]:
-        moves = links.join(apart, "_uuid").groupBy("_lane").agg(target.alias("_target"))
-        links = materialize(_moved(links, moves))
-        apart = torn(links)
+    def moves(pairs: DataFrame, uuids: DataFrame, target: Column) -> DataFrame:
+        return pairs.join(uuids, "_uuid").groupBy("_lane").agg(target.alias("_target"))
+
+    apart, shared = torn(links), F.lit(_SHARED_LANE)
+    if apart.count() <= SMALL_GROUP_ROWS.of(links.sparkSession) // 4:
+        return moves(links, apart, shared)
+    tied = links.join(apart, "_uuid", "left_semi").distinct()
+    tied = materialize(tied.withColumn("_origin", F.col("_lane")))
+    for target in [F.min("_low")] * _MERGES + [shared]:
+        tied = materialize(_moved(tied, materialize(moves(tied, apart, target))))
+        apart = torn(tied)
         if apart.isEmpty():
             break
-    return links.select(F.col("_origin").alias("_lane"), F.col("_lane").alias("_target")).distinct()
+    return tied.select(F.col("_origin").alias("_lane"), F.col("_lane").alias("_target")).distinct()
 
 
 def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
-    moving = join_summary(rows, moves, ["_lane"], "left")
+    moving = rows.join(moves, "_lane", "left")
     return moving.withColumn("_lane", F.coalesce("_target", "_lane")).drop("_target")

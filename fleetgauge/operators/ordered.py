@@ -19,13 +19,10 @@ from fleetgauge.operators.skew import hot_keys
 from fleetgauge.session import task_count
 from fleetgauge.sources.scratch import materialize
 
-# Slices reach their tasks by hash, so several per task even out the load.
-_SLICES_PER_TASK = 8
-
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of `value` over earlier rows; build one with `total`, `highest` or `latest`.
+    """An aggregate of `value` over earlier rows; build one with the functions below.
 
     `combine` joins the results of a nearer and a farther stretch of rows; either may be null.
     """
@@ -50,11 +47,20 @@ def latest(value: Column) -> Running:
     return Running(value, lambda values: F.last(values, ignorenulls=True), F.coalesce)
 
 
+def earliest(value: Column) -> Running:
+    """The value of the farthest earlier row that has one."""
+    return Running(
+        value,
+        lambda values: F.first(values, ignorenulls=True),
+        lambda near, far: F.coalesce(far, near),
+    )
+
+
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add aggregates over the rows that come strictly before each row in its group."""
-    return _in_passes(rows, keys, order, [columns])
+    return in_passes(rows, keys, order, [columns])
 
 
 def with_runs(
@@ -85,7 +91,7 @@ def with_runs(
     since_start = earlier_rows - F.col("_start")
     ended = F.struct(before.alias("value"), since_start.alias("length"))
     return (
-        _in_passes(rows, keys, order, passes)
+        in_passes(rows, keys, order, passes)
         .withColumn("ended_run", F.when(starts & before.isNotNull(), ended))
         .withColumns({name: F.coalesce(marker, name) for name, marker in at_start.items()})
         .withColumn("run_position", since_start + size)
@@ -151,7 +157,7 @@ def values_at_ranks(
     )
 
 
-def _in_passes(
+def in_passes(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -165,11 +171,11 @@ def _in_passes(
     if hot is None:
         return whole
 
-    slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    slices = task_count(rows.sparkSession)
     sliced = rows.where(hot).repartitionByRange(slices, *keys, *order)
     sliced = sliced.withColumn("_slice", F.spark_partition_id())
     for columns in passes:
-        sliced = _across_slices(sliced, keys, order, columns)
+        sliced = _across_slices(sliced.repartitionById(slices, "_slice"), keys, order, columns)
     return whole.unionByName(sliced.drop("_slice"))
 
 

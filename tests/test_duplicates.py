@@ -7,13 +7,19 @@ from collections import Counter
 
 import pytest
 
-from fleetgauge.operators.duplicates import drop_duplicates, kept_per_uuid, with_verdicts
-from fleetgauge.operators.lanes import deal_into_lanes
+from fleetgauge.operators.crowds import contenders
+from fleetgauge.operators.duplicates import (
+    MEMORY_MS,
+    drop_duplicates,
+    in_short_lanes,
+    kept_per_uuid,
+    with_verdicts,
+)
 from fleetgauge.session import configured
 from fleetgauge.sources.tables import ARRIVAL, MEASUREMENTS
 from tests import plain
 from tests.fleet import DEVICES, MINUTE, delivery
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, at, frame, rows_of
 
 # Each case is one device: (uuid, ts, milliseconds, expected verdict) in order of arrival.
 CASES = {
@@ -80,6 +86,19 @@ def test_memories_are_tried_independently(spark):
         assert +Counter({row[:3]: row[name] for row in counts}) == expected
 
 
+def test_thinning_never_leaves_out_a_row_that_is_kept(spark):
+    dice, memories = random.Random(9), [7, 5_000, 40_000]
+    rows = [
+        row._replace(arrived_at=at(dice.randrange(3_000) * dice.choice([1, 50])))
+        for row in tangles(4)
+    ]
+    with configured(spark, AS_IF_LARGE):
+        left = set(rows_of(contenders(frame(spark, rows, MEASUREMENTS.schema), ARRIVAL, memories)))
+    assert len(left) < len(rows)
+    for memory in memories:
+        assert set(plain.kept_rows(rows, memory)) <= left
+
+
 def test_a_memory_must_have_a_length(spark):
     with pytest.raises(ValueError, match="longer than zero"):
         drop_duplicates(frame(spark, [delivery(1)], MEASUREMENTS.schema), memory_ms=0)
@@ -93,11 +112,13 @@ def test_a_memory_must_have_a_length(spark):
         pytest.param(lambda n: delivery(n, n % 10, uuid="same", ts=1), id="storm of copies"),
         pytest.param(lambda n: delivery(n, n % 10, ts=1), id="frozen clock"),
         pytest.param(lambda n: delivery(n, n % 10, uuid="same"), id="one uuid for all"),
+        pytest.param(lambda n: delivery(n, n * 3_001, uuid="same", ts=1), id="copies for an hour"),
+        pytest.param(lambda n: delivery(n, n * 3_001, ts=1), id="frozen for an hour"),
     ],
 )
 def test_no_lane_grows_with_a_hot_device(spark, hot_row):
     quiet = [delivery(-n - 1, n, device=("other", f"d{n % 200}")) for n in range(2_000)]
     rows = frame(spark, quiet + [hot_row(n) for n in range(1_000)], MEASUREMENTS.schema)
     with configured(spark, AS_IF_LARGE):
-        lanes = deal_into_lanes(rows, "arrived_at").contenders(ARRIVAL).select("_lane")
+        lanes = in_short_lanes(rows, ARRIVAL, [MEMORY_MS]).select("_lane")
         assert max(Counter(rows_of(lanes)).values()) <= 10
