@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.frames import join_summary
+from fleetgauge.operators.frames import join_lookup, join_summary
 from fleetgauge.operators.lateness import REFIRE
 from fleetgauge.operators.ordered import earliest, highest, in_passes, total
 from fleetgauge.operators.outliers import DEVICE_WINDOW, SIGMA_LIMIT, exceeds, z_score
@@ -36,10 +36,11 @@ def firing_outliers(rows: DataFrame, due: Column) -> DataFrame:
     def covered_by(newest: str) -> Column:
         return late.isNull() | (late <= F.col(newest))
 
+    suspects = join_summary(marked, bands, DEVICE_WINDOW).where(
+        covered_by("_stage_end") & ~F.col("reading").between(F.col("_low"), F.col("_high"))
+    )
     return (
-        join_summary(marked, bands, DEVICE_WINDOW)
-        .where(covered_by("_stage_end") & ~F.col("reading").between(F.col("_low"), F.col("_high")))
-        .join(firings, stage)
+        join_lookup(suspects, firings, stage)
         .where(covered_by("_newest") & exceeds(z_score()))
         .select(*rows.columns, "firing")
     )

@@ -31,16 +31,24 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate on its grouping keys without sending a hot key to one task.
+    """Join rows to a stored table on `keys` without sending a hot key to one task.
 
-    The aggregate is stored first, so that Spark knows its true size. While that is under the
-    broadcast threshold the rows are not shuffled at all. Beyond it both sides come straight from
-    a shuffle, which adaptive execution needs in order to split a skewed join.
+    Spark broadcasts the table while it is under the size threshold, and beyond that splits skewed
+    partitions, unless a later step could reuse the join's partitioning. Joining on a hash as well,
+    which is then dropped, rules that out.
     """
-    return rows.join(materialize(summary), list(keys), how)
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_lookup` with an aggregate. It is stored first, so that Spark knows its true size."""
+    return join_lookup(rows, materialize(summary), keys, how)
 
 
 def first_rows(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.frames import stack
+from fleetgauge.operators.frames import join_lookup, stack
 from fleetgauge.operators.skew import hot_keys
 from fleetgauge.session import SMALL_GROUP_ROWS
 from fleetgauge.sources.scratch import materialize
@@ -50,12 +50,12 @@ def _merges(links: DataFrame) -> DataFrame:
         return materialize(pairs.groupBy("_uuid").agg(*ends).where("_low != _high"))
 
     def moves(pairs: DataFrame, uuids: DataFrame, target: Column) -> DataFrame:
-        return pairs.join(uuids, "_uuid").groupBy("_lane").agg(target.alias("_target"))
+        return join_lookup(pairs, uuids, ["_uuid"]).groupBy("_lane").agg(target.alias("_target"))
 
     apart, shared = torn(links), F.lit(_SHARED_LANE)
     if apart.count() <= SMALL_GROUP_ROWS.of(links.sparkSession) // 4:
         return moves(links, apart, shared)
-    tied = links.join(apart, "_uuid", "left_semi").distinct()
+    tied = join_lookup(links, apart, ["_uuid"], "left_semi").distinct()
     tied = materialize(tied.withColumn("_origin", F.col("_lane")))
     for target in [F.min("_low")] * _MERGES + [shared]:
         tied = materialize(_moved(tied, materialize(moves(tied, apart, target))))
@@ -66,5 +66,5 @@ def _merges(links: DataFrame) -> DataFrame:
 
 
 def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
-    moving = rows.join(moves, "_lane", "left")
+    moving = join_lookup(rows, moves, ["_lane"], "left")
     return moving.withColumn("_lane", F.coalesce("_target", "_lane")).drop("_target")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, period_no, period_start
-from fleetgauge.operators.frames import join_summary, stack
+from fleetgauge.operators.frames import join_lookup, join_summary, stack
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import DEVICE
 
@@ -102,7 +102,8 @@ def count_outliers(rows: DataFrame) -> DataFrame:
     """One row per device and window, with its size `n` and its number of `anomalies`."""
     keys = [*DEVICE_WINDOW, "window_start"]
     statistics = materialize(group_statistics(rows, keys))
-    outliers = rows.join(statistics.where(exceeds(F.col("top_z"))), keys).where(exceeds(z_score()))
+    suspects = statistics.where(exceeds(F.col("top_z")))
+    outliers = join_lookup(rows, suspects, keys).where(exceeds(z_score()))
     counts = outliers.groupBy(*keys).agg(F.count("*").alias("anomalies"))
     return statistics.select(*keys, "n").join(counts, keys, "left").fillna({"anomalies": 0})
 
@@ -118,6 +119,7 @@ def clip_outliers(rows: DataFrame, keys: Sequence[str] = DEVICE_WINDOW) -> DataF
         suspects = materialize(group_statistics(rows, keys).where(exceeds(F.col("top_z"))))
         if flagged and suspects.isEmpty():
             return stack(*flagged)
-        scored = materialize(rows.join(suspects, list(keys)).select(*columns, z_score().alias("z")))
+        in_doubt = join_lookup(rows, suspects, keys)
+        scored = materialize(in_doubt.select(*columns, z_score().alias("z")))
         flagged.append(scored.where(exceeds(F.col("z"))).withColumn("clip_round", F.lit(number)))
         rows = scored.where(~exceeds(F.col("z"))).drop("z")

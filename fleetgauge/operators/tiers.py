@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, SECOND, period_no, period_start
-from fleetgauge.operators.frames import join_summary
+from fleetgauge.operators.frames import join_lookup, join_summary
 from fleetgauge.operators.ordered import total, with_preceding
 from fleetgauge.sources.scratch import materialize
 
@@ -24,13 +24,9 @@ _TIE_DISTANCE = 1e-9
 def with_tier(
     rows: DataFrame, catalog: DataFrame, on: Sequence[str] = ("customer_id",)
 ) -> DataFrame:
-    """Add the tenant's `tier`. Missing, null and unknown catalog entries mean the light tier.
-
-    The catalog grows with the fleet, so there is no broadcast hint: Spark broadcasts it while it
-    is under the size threshold, and beyond that shuffles and splits the hot tenants.
-    """
+    """Add the tenant's `tier`. Missing, null and unknown catalog entries mean the light tier."""
     raised = catalog.where(F.col("tier").isin("heavy", "medium")).select(*on, "tier")
-    return rows.join(raised, list(on), "left").fillna({"tier": DEFAULT_TIER})
+    return join_lookup(rows, raised, on, "left").fillna({"tier": DEFAULT_TIER})
 
 
 def tier_topic() -> Column:

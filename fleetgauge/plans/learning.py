@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.duplicates import first_deliveries
-from fleetgauge.operators.frames import first_rows, join_summary, last_rows
+from fleetgauge.operators.frames import first_rows, join_lookup, join_summary, last_rows
 from fleetgauge.operators.profiles import current_registrations
 from fleetgauge.operators.stuck import is_stuck, with_repeats
 from fleetgauge.operators.tiers import minutely_throughput
@@ -25,9 +25,11 @@ from fleetgauge.sources.tables import (
     TIER_CATALOG,
 )
 
+# Where the training data ends unless a job is given another `cutoff`.
 TRAFFIC_CUTOFF = datetime(2025, 11, 19, 1, tzinfo=UTC)
 INSPECTION_CUTOFF = datetime(2025, 11, 26, tzinfo=UTC)
 
+# A device has a history from this many readings. With no readings at all, expect a room's warmth.
 HISTORY_ROWS = 10
 ROOM_TEMPERATURE = 20.0
 
@@ -85,9 +87,7 @@ def learned_device_baseline(
     )
     return outputs.store(
         "scores",
-        readings.where(~is_history)
-        .join(device_levels, list(DEVICE), "left")
-        .select(
+        join_lookup(readings.where(~is_history), device_levels, DEVICE, "left").select(
             "delivery_id",
             "reading",
             (F.zeroifnull("history_rows") >= HISTORY_ROWS).alias("has_history"),

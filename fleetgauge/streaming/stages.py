@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import MINUTE, floor_time
 from fleetgauge.operators.admission import TENANT_MINUTE, with_minute_position
 from fleetgauge.operators.duplicates import MEMORY_MS, drop_duplicates
-from fleetgauge.operators.frames import last_rows, stack
+from fleetgauge.operators.frames import join_lookup, last_rows, stack
 from fleetgauge.operators.outliers import WINDOW_MS
 from fleetgauge.operators.stuck import with_repeats
 from fleetgauge.sources.scratch import materialize
@@ -116,7 +116,7 @@ def with_ongoing_position(batch: MicroBatch, rows: DataFrame, order: Sequence[st
     if earlier is not None:
         counts = stack(counts, earlier).groupBy(*TENANT_MINUTE).agg(F.sum("count").alias("count"))
         numbered = (
-            numbered.join(earlier, list(TENANT_MINUTE), "left")
+            join_lookup(numbered, earlier, TENANT_MINUTE, "left")
             .withColumn("position", F.col("position") + F.zeroifnull("count"))
             .drop("count")
         )

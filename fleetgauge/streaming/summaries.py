@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import HOUR, SECOND, floor_time, period_no
-from fleetgauge.operators.frames import join_summary, stack
+from fleetgauge.operators.frames import join_lookup, join_summary, stack
 from fleetgauge.operators.outliers import with_window
 from fleetgauge.sources.outputs import Table, read_table
 from fleetgauge.sources.scratch import materialize
@@ -24,6 +24,7 @@ SENDER_COUNTERS = 200
 HEAVY_SHARE = 0.015
 
 _WINDOW_KEY = (*DEVICE, "window_start")
+_CELL_KEY = ("cell", *DEVICE)
 
 
 def window_stats_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> list[StepJob]:
@@ -104,10 +105,9 @@ def activity_jobs(
             unchanged = [stored.where(~near.eqNullSafe(True)).drop("low", "high")]
             spans = spans.union(stored.where(near).select(*DEVICE, started, ended))
         cells = materialize(_stretch_cells(spans, idle_ms))
+        nearby = sightings.read(_hours_from(sightings, cells, 0))
         recounted = (
-            sightings.read(_hours_from(sightings, cells, 0))
-            .withColumn("cell", period_no(seen, idle_ms))
-            .join(cells, ["cell", *DEVICE])
+            join_lookup(nearby.withColumn("cell", period_no(seen, idle_ms)), cells, _CELL_KEY)
             .groupBy(*DEVICE, F.timestamp_millis("first").alias("started_at"))
             .agg(F.max("seen_at").alias("ended_at"), F.count_distinct("uuid").alias("readings"))
         )
@@ -136,9 +136,9 @@ def _stretch_cells(spans: DataFrame, idle_ms: int) -> DataFrame:
     start = F.max(F.when(~follows_on.eqNullSafe(True), F.col("first"))).over(timeline)
     return (
         spans.withColumn("cell", cell)
-        .groupBy("cell", *DEVICE)
+        .groupBy(*_CELL_KEY)
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .select("cell", *DEVICE, start.alias("first"))
+        .select(*_CELL_KEY, start.alias("first"))
     )
 
 
