@@ -8,6 +8,7 @@ folders making up the table. Readers see the old version or the new one. Tables
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,9 @@ from fleetgauge.sources.scratch import materialize, temporary_location
 # How many versions a reader may fall behind a running writer before its files are released.
 RETAINED_VERSIONS = 60
 
+# How many folders a past hour may consist of.
+MOST_PIECES = 8
+
 
 class Table:
     """A table at `location`, organised by the hour of the timestamp column `hourly_by`, if any.
@@ -78,8 +82,11 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, batch: str | None = None) -> Table:
-        """Add `rows`, once per batch."""
-        return self.replace(rows, (), batch)
+        """Add `rows`, once per batch. A past hour that lies in many pieces is rewritten as one."""
+        self.replace(rows, (), batch)
+        pieces = Counter(self._head["folders"].values())
+        scattered = {hour for hour in sorted(self.hours)[:-1] if pieces[hour] > MOST_PIECES}
+        return self.replace(self.read(scattered), scattered) if scattered else self
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> Table:
         """Add the rows whose key is not stored yet. Rows with one key must agree on their time."""

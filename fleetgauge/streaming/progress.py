@@ -80,11 +80,12 @@ def monitored_detection_jobs(
         seconds = time.monotonic() - batch.started
         arrived = F.unix_millis("arrived_at")
         clock, mark = (
-            F.timestamp_millis(F.lit(batch.notes[name]).cast("bigint")) for name in ("now", "mark")
+            F.timestamp_millis(F.lit(batch.state.notes[name]).cast("bigint"))
+            for name in ("now", "mark")
         )
         (state_rows, state_bytes), unique, counted, backlog = together(
             batch.spark,
-            batch.state_size,
+            batch.state.size,
             batch.gauges["unique"].count,
             batch.gauges["counted"].count,
             stored().where(clock.isNull() | (F.col("arrived_at") > clock)).count,

@@ -2,9 +2,9 @@
 
 Spark's keyed state puts all rows of a key into one task, which a device with a third of the
 traffic would overwhelm. The jobs here run the batch operators inside `foreachBatch` instead,
-and pass the little that they must remember from one batch to the next as Parquet tables beside
-Spark's own checkpoint. Spark hands a failed batch over again unchanged, and every write is
-named after its batch, so a restart neither loses nor repeats output.
+and pass what they must remember from one batch to the next as Parquet tables beside Spark's
+own checkpoint. Spark hands a failed batch over again unchanged, and every write is named
+after its batch, so a restart neither loses nor repeats output.
 """
 
 from __future__ import annotations
@@ -12,20 +12,19 @@ from __future__ import annotations
 import functools
 import hashlib
 import itertools
-import json
 import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from fleetgauge.session import configured
 from fleetgauge.sources.files import Files
 from fleetgauge.sources.logs import append_batch
 from fleetgauge.sources.scratch import scratch_scope, together
+from fleetgauge.streaming.state import State
 
 CHECKPOINT_INTERVAL = "10 seconds"
 _END = "-end"
@@ -34,62 +33,35 @@ _END = "-end"
 class MicroBatch:
     """What a step sees of one micro-batch: its rows, and the state that the last one left.
 
-    `notes` holds a few numbers, and `recall` and `remember` hold tables. `final` is true for the
-    empty batch that marks the end of the input. A step may name intermediate results in
-    `gauges`; they cost nothing unless a monitor counts them.
+    `final` is true for the empty batch that marks the end of the input. A step may name
+    intermediate results in `gauges`; they cost nothing unless a monitor counts them.
     """
 
-    def __init__(self, rows: DataFrame, name: str, files: Files, earlier: str | None, draft: str):
+    def __init__(self, rows: DataFrame, name: str, state: State):
         self.rows = rows
         self.name = name
+        self.state = state
         self.spark = rows.sparkSession
         self.final = name.endswith(_END)
         self.started = time.monotonic()
         self.saving_seconds = 0.0
         self.gauges: dict[str, DataFrame] = {}
-        self._files, self._earlier, self._draft = files, earlier, draft
-        saved = json.loads(files.read_text(f"{earlier}/notes.json")) if earlier else {}
-        self.notes: dict[str, int | None] = saved.get("notes", {})
-        self._earlier_schemas: dict[str, dict] = saved.get("schemas", {})
-        self._schemas: dict[str, dict] = {}
         self._writes: list[Callable[[], object]] = []
 
-    def recall(self, table: str) -> DataFrame | None:
-        """The table that the previous batch remembered under this name, if it did."""
-        schema = self._earlier_schemas.get(table)
-        return self._read(f"{self._earlier}/{table}", schema) if schema else None
-
-    def remember(self, table: str, rows: DataFrame) -> None:
-        """Pass a table on to the next batch."""
-        self._schemas[table] = rows.schema.jsonValue()
-        self.later(lambda: rows.write.parquet(f"{self._draft}/{table}"))
-
     def emit(self, log: str, rows: DataFrame) -> None:
         """Append rows to a log, exactly once."""
         self.later(lambda: append_batch(rows, log, self.name))
 
     def later(self, write: Callable[[], object]) -> None:
-        """Schedule a write that is safe to repeat. A batch's writes run side by side."""
+        """Put off a write that is safe to repeat, so that a batch's writes run side by side."""
         self._writes.append(write)
 
     def save(self) -> None:
-        """Carry out the writes. Tables that this batch left alone are passed on as they were."""
+        """Write the batch's output and state."""
         started = time.monotonic()
-        for table in self._earlier_schemas.keys() - self._schemas.keys():
-            self.remember(table, self.recall(table))
-        together(self.spark, *self._writes)
-        saved = {"notes": self.notes, "schemas": self._schemas}
-        self._files.write_text(f"{self._draft}/notes.json", json.dumps(saved))
+        together(self.spark, *self._writes, *self.state.writes)
         self.saving_seconds = time.monotonic() - started
 
-    def state_size(self) -> tuple[int, int]:
-        """The rows and the bytes that a saved batch passes on."""
-        tables = (self._read(f"{self._draft}/{name}", s) for name, s in self._schemas.items())
-        return sum(table.count() for table in tables), self._files.size(self._draft)
-
-    def _read(self, location: str, schema: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(location)
-
 
 @dataclass
 class StreamJob:
@@ -158,33 +130,29 @@ class StepJob(StreamJob):
             lambda rows, number: self._run(rows, f"{number:012d}")
         )
 
+    def state(self, spark: SparkSession) -> State:
+        """The job's latest committed state."""
+        return State(spark, self.checkpoint, self._files)
+
     def finish(self) -> None:
-        done = self._files.names(f"{self.checkpoint}/state")
-        if not done or (self.holds_windows and not done[-1].endswith(_END)):
-            nothing = self.source.sparkSession.read.schema(self.source.schema).parquet()
-            self._run(nothing.limit(0), (done[-1] if done else "") + _END)
+        spark = self.source.sparkSession
+        latest = self.state(spark).batch
+        if not latest or (self.holds_windows and not latest.endswith(_END)):
+            self._run(spark.read.schema(self.source.schema).parquet().limit(0), latest + _END)
 
     def _run(self, rows: DataFrame, name: str) -> None:
-        folder = f"{self.checkpoint}/state"
-        done = self._files.names(folder)
-        if done and name <= done[-1]:
+        state = self.state(rows.sparkSession)
+        if name <= state.batch:
             # Spark's own operators commit their state only when the batch is read to its end.
             rows.write.format("noop").mode("append").save()
             return
-        earlier = f"{folder}/{done[-1]}" if done else None
-        draft = self._files.new_path(folder)
-        try:
-            with scratch_scope(rows.sparkSession):
-                batch = MicroBatch(rows, name, self._files, earlier, draft)
-                self.step(batch)
-                batch.save()
-                if self.monitor:
-                    self.monitor(batch)
-            self._files.publish(draft, f"{folder}/{name}")
-        finally:
-            self._files.discard(draft)
-        if earlier:
-            self._files.discard(earlier)
+        with scratch_scope(rows.sparkSession):
+            batch = MicroBatch(rows, name, state)
+            self.step(batch)
+            batch.save()
+            if self.monitor:
+                self.monitor(batch)
+        state.commit(name)
 
 
 def run_live(jobs: Sequence[StreamJob], interval: str = CHECKPOINT_INTERVAL) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import MINUTE, floor_time
 from fleetgauge.operators.admission import TENANT_MINUTE, with_minute_position
 from fleetgauge.operators.duplicates import MEMORY_MS, drop_duplicates
-from fleetgauge.operators.frames import join_lookup, last_rows, stack
+from fleetgauge.operators.frames import join_lookup, join_summary, last_rows, stack
 from fleetgauge.operators.outliers import WINDOW_MS
 from fleetgauge.operators.stuck import with_repeats
 from fleetgauge.sources.scratch import materialize
@@ -40,14 +40,14 @@ class Clocks:
 
 def advance_clocks(batch: MicroBatch, rows: DataFrame, arrival: str) -> Clocks:
     """Move the job's clocks on to the latest `arrival` and api_ingest_ts among `rows`."""
-    before = batch.notes.get("now"), batch.notes.get("mark")
+    before = batch.state.notes.get("now"), batch.state.notes.get("mark")
     count, *latest = (
         (0, None, None)
         if batch.final
         else rows.agg(F.count("*"), F.unix_millis(F.max(arrival)), F.max("api_ingest_ts")).first()
     )
     after = [_later(*times) for times in zip(before, latest)]
-    batch.notes.update(zip(("now", "mark"), after))
+    batch.state.notes.update(zip(("now", "mark"), after))
     return Clocks(count, *before, *after)
 
 
@@ -57,13 +57,29 @@ def without_duplicates(
     """The rows that `drop_duplicates` keeps. Remembers the keys of the last ten minutes."""
     if not clocks.rows:
         return rows.limit(0)
+    keys = ["ts", "uuid"] if by_uuid else ["ts"]
+    remembered = batch.state.recall("keys")
+    if remembered is not None and remembered.count() > clocks.rows:
+        remembered = _sharing_a_key(remembered, rows, keys)
     seen_at = F.greatest(order[0], F.timestamp_millis(F.lit(clocks.earlier_now).cast("bigint")))
-    arrivals = _after(batch.recall("keys"), rows.withColumn("_seen_at", seen_at))
-    kept = drop_duplicates(arrivals, ["_seen_at", "_new", *order], by_uuid=by_uuid)
-    keys = [*DEVICE, "ts", "_seen_at", *(["uuid"] if by_uuid else [])]
+    arrivals = _after(remembered, rows.withColumn("_seen_at", seen_at))
+    kept = drop_duplicates(arrivals, ["_seen_at", "_new", *order], by_uuid=by_uuid).where("_new")
     recent = kept.where(F.unix_millis("_seen_at") > clocks.now - MEMORY_MS)
-    batch.remember("keys", recent.select(*keys))
-    return kept.where("_new").select(*rows.columns)
+    batch.state.remember_until(
+        "keys", recent.select(*DEVICE, *keys, "_seen_at"), clocks.now + MEMORY_MS, clocks.now
+    )
+    return kept.select(*rows.columns)
+
+
+def _sharing_a_key(remembered: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The remembered rows that a new one may repeat. A short batch meets very few of them.
+
+    One that matches by both keys comes twice, and is then dropped as a duplicate of itself.
+    """
+    hashes = [F.xxhash64(*DEVICE, key) for key in keys]
+    wanted = rows.select(F.explode(F.array(*hashes)).alias("_hash")).distinct()
+    offered = remembered.withColumn("_hash", F.explode(F.array(*hashes)))
+    return materialize(join_summary(offered, wanted, ["_hash"], "left_semi").drop("_hash"))
 
 
 def closing_windows(batch: MicroBatch, rows: DataFrame, last_closed: int | None) -> DataFrame:
@@ -83,13 +99,13 @@ def pending_windows(
 
     `_new` marks the rows of this batch. See `closing_windows`.
     """
-    closed_before = batch.notes.get("last_closed")
-    pending = _after(batch.recall("windows"), rows.where(~up_to_window(closed_before)))
-    if batch.final and batch.notes["mark"] is not None:
-        last_closed = batch.notes["mark"] // WINDOW_MS
-    batch.notes["last_closed"] = _later(closed_before, last_closed)
+    closed_before = batch.state.notes.get("last_closed")
+    pending = _after(batch.state.recall("windows"), rows.where(~up_to_window(closed_before)))
+    if batch.final and batch.state.notes["mark"] is not None:
+        last_closed = batch.state.notes["mark"] // WINDOW_MS
+    batch.state.notes["last_closed"] = _later(closed_before, last_closed)
     closes = up_to_window(last_closed)
-    batch.remember("windows", pending.where(~closes).drop("_new"))
+    batch.state.remember("windows", pending.where(~closes).drop("_new"))
     return pending, closes
 
 
@@ -101,10 +117,11 @@ def up_to_window(number: int | None) -> Column:
 def with_ongoing_repeats(batch: MicroBatch, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """`with_repeats` across batches. Remembers each device's last reading and its run length."""
     order = ["_new", *order]
-    ongoing = _after(batch.recall("runs"), rows.withColumn("_length", F.lit(1).cast("bigint")))
+    singles = rows.withColumn("_length", F.lit(1).cast("bigint"))
+    ongoing = _after(batch.state.recall("runs"), singles)
     numbered = materialize(with_repeats(ongoing, order, F.col("_length")).drop("_length"))
     ends = numbered.select(*DEVICE, *order, "reading", F.col("run_position").alias("_length"))
-    batch.remember("runs", last_rows(ends, DEVICE, order).drop("_new"))
+    batch.state.remember("runs", last_rows(ends, DEVICE, order).drop("_new"))
     return numbered.where("_new").drop("_new")
 
 
@@ -112,7 +129,7 @@ def with_ongoing_position(batch: MicroBatch, rows: DataFrame, order: Sequence[st
     """`with_minute_position` across batches. Remembers the counts of the last two minutes."""
     counts = rows.groupBy(floor_time(order[0], MINUTE).alias("minute_start"), "customer_id").count()
     numbered = with_minute_position(rows, order)
-    earlier = batch.recall("minutes")
+    earlier = batch.state.recall("minutes")
     if earlier is not None:
         counts = stack(counts, earlier).groupBy(*TENANT_MINUTE).agg(F.sum("count").alias("count"))
         numbered = (
@@ -121,7 +138,7 @@ def with_ongoing_position(batch: MicroBatch, rows: DataFrame, order: Sequence[st
             .drop("count")
         )
     newest = counts.agg(F.unix_millis(F.max("minute_start"))).scalar()
-    batch.remember("minutes", counts.where(F.unix_millis("minute_start") >= newest - MINUTE))
+    batch.state.remember("minutes", counts.where(F.unix_millis("minute_start") >= newest - MINUTE))
     return numbered
 
 

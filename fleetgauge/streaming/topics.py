@@ -137,10 +137,10 @@ def publishing_jobs(
             F.lit(1).cast("bigint").alias("records"),
         )
         # A partition's earlier records are one row without a time, which sorts first.
-        published = batch.recall("offsets")
+        published = batch.state.recall("offsets")
         queue = messages if published is None else stack(messages, published)
         lengths = queue.groupBy("partition_no").agg(F.sum("records").alias("records"))
-        batch.remember("offsets", lengths)
+        batch.state.remember("offsets", lengths)
         numbered = with_preceding(
             queue, ["partition_no"], ["appended_at", "msg_value"], offset_no=total(F.col("records"))
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.sources.files import Files
 from fleetgauge.sources.logs import append_batch, read_log
-from fleetgauge.sources.outputs import Outputs, Table, read_table
+from fleetgauge.sources.outputs import MOST_PIECES, Outputs, Table, read_table
 from fleetgauge.sources.scratch import materialize, report, shared_folder
 from tests.support import assert_same_rows, at, frame
 
@@ -57,6 +57,16 @@ def test_old_rows_read_as_null_in_a_new_column(spark, table):
     assert_same_rows(read_table(spark, table.location), expected)
 
 
+def test_an_hour_is_compacted_once_it_has_passed(spark, table):
+    for _ in range(MOST_PIECES):
+        table.append(frame(spark, ROWS[1:], SCHEMA))
+    assert len(table.read().inputFiles()) == MOST_PIECES + 2
+    later = (3, at(2 * HOUR), "c")
+    compacted = table.append(frame(spark, [later], SCHEMA)).read()
+    assert len(compacted.inputFiles()) == 3
+    assert_same_rows(compacted, [*ROWS, *ROWS[1:] * MOST_PIECES, later])
+
+
 def test_a_batch_is_added_once(spark, tmp_path):
     rows, log = frame(spark, ROWS, SCHEMA), str(tmp_path / "log")
     for batch in ("0", "1", "1"):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import functools
 import json
+import random
 import time
 from collections import Counter
 from pathlib import Path
@@ -72,8 +73,7 @@ class Feed:
                 catch_up(jobs)
 
     def state(self, table: str):
-        newest = max(self.folder.glob("checkpoint/*/state/0*"))
-        return self.spark.read.parquet(str(newest / table))
+        return self.jobs()[0].state(self.spark).recall(table)
 
 
 def doomed(job: StepJob) -> StepJob:
@@ -186,6 +186,21 @@ def test_windows_are_reported_when_they_close_and_then_forgotten(spark, tmp_path
     assert feed.state("windows").count() == feed.state("keys").count() == 1
 
 
+def test_short_batches_remember_across_many_others(spark, tmp_path):
+    dice = random.Random(12)
+    rows = [
+        delivery(n, n * 5_000, uuid=f"u{dice.randrange(250)}", ts=dice.randrange(250))
+        for n in range(240)
+    ]
+    feed = Feed(spark, tmp_path, cleaning.dedup_jobs)
+    jobs = feed.jobs()
+    for start in range(0, len(rows), 24):
+        feed.add(rows[start : start + 24])
+        catch_up(jobs)
+    assert_same_rows(read_log(spark, f"{feed.sink}/clean"), plain.kept_rows(rows))
+    assert len(list(tmp_path.glob("checkpoint/dedup/tables/*"))) == 5
+
+
 def test_the_clock_closes_a_window_although_nothing_arrives(spark, tmp_path):
     feed = Feed(spark, tmp_path, detection.idle_closing_jobs).add(spiky_minute(0))
     log = Path(feed.sink) / "windows"
