@@ -58,6 +58,7 @@ STREAMS = {
 }
 
 _ROW_FORMATS = ("parquet", "json")
+_PROGRESS_LOG = "query_progress"
 
 
 def stored_table_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -91,6 +92,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         table = Table(spark, args.location)
         rows = table.read() if table.version else read_log(spark, args.location)
         rows.show(args.rows, truncate=False)
+    elif args.command == "progress":
+        reports = progress.read_progress(spark, f"{args.location}/{_PROGRESS_LOG}")
+        reports.orderBy("started_at", ascending=False).show(args.rows, truncate=False)
     else:
         print(*Table(spark, args.location).unused_folders(), sep="\n")
 
@@ -133,8 +137,10 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
         )
 
     show = commands.add_parser("show", help="print some rows of an output table or log")
-    show.add_argument("location")
-    show.add_argument("--rows", type=int, default=20)
+    recent = commands.add_parser("progress", help="print the latest batches of a live sink")
+    for command in (show, recent):
+        command.add_argument("location")
+        command.add_argument("--rows", type=int, default=20)
     unused = commands.add_parser("unused", help="list the folders that a table no longer needs")
     unused.add_argument("location")
     return parser
@@ -191,7 +197,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         log, servers = args.forward
         jobs.append(forwarding_job(spark, f"{args.sink}/{log}", args.checkpoint, servers))
     if live:
-        spark.streams.addListener(progress.ProgressLog(spark, f"{args.sink}/query_progress"))
+        spark.streams.addListener(progress.ProgressLog(spark, f"{args.sink}/{_PROGRESS_LOG}"))
         run_live(jobs)
     else:
         catch_up(jobs, finish=args.finish)

@@ -12,12 +12,12 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import SECOND, period_no, whole_quotient
-from fleetgauge.operators.frames import first_rows, join_summary, stack
-from fleetgauge.operators.ordered import highest, with_preceding
+from fleetgauge.operators.frames import first_rows, join_lookup, stack
+from fleetgauge.operators.ordered import highest, lowest, with_all_preceding
 from fleetgauge.operators.outliers import WINDOW_MS
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import ARRIVAL
@@ -36,6 +36,11 @@ class Patience:
     def closing_seconds(self) -> int:
         return self.out_of_order_seconds + self.grace_seconds
 
+    @property
+    def turning_points(self) -> tuple[int, int]:
+        """The seconds past its end at which a window fires, and at which it closes."""
+        return self.out_of_order_seconds, self.closing_seconds
+
 
 DEFAULT_PATIENCE = Patience()
 
@@ -45,42 +50,49 @@ def last_window_passed(mark_ms: int | None, seconds: int) -> int | None:
     return None if mark_ms is None else (mark_ms - seconds * SECOND) // WINDOW_MS - 1
 
 
-def with_deadlines(
-    rows: DataFrame, arrivals: DataFrame, seconds: Collection[int], order: Sequence[str] = ARRIVAL
+def window_deadlines(
+    arrivals: DataFrame,
+    seconds: Collection[int] = DEFAULT_PATIENCE.turning_points,
+    order: Sequence[str] = ARRIVAL,
 ) -> DataFrame:
-    """Tell windowed rows which of `arrivals` first took the mark past their window's end.
+    """Per `window_no`, which of `arrivals` first took the mark past the window's end.
 
-    For each of `seconds`, `deadline(seconds)` then holds the `order` columns of the first
-    arrival at least that far past the end, or null if there is none.
+    `arrivals` are all rows that move the mark, duplicates included. For each of `seconds`,
+    `deadline(seconds)` holds the `order` columns of the first arrival at least that far past the
+    end, or null if there is none.
 
     Nothing large is sorted. Arrivals are reduced to the first one in each few seconds of event
-    time, and the running minimum is taken over those: their number grows with the time
-    covered, not with the traffic.
+    time, and the running minimum is taken over those, from the latest backwards.
     """
     step = math.gcd(WINDOW_MS, *(bound * SECOND for bound in seconds))
-    steps_per_window = WINDOW_MS // step
     firsts = arrivals.groupBy(period_no("api_ingest_ts", step).alias("_step")).agg(
         F.min(F.struct(*order)).alias("_first")
     )
+    # Each step stands for itself, with no bound, and asks for the deadlines of its window.
+    bound, steps_per_window = F.col("_bound"), WINDOW_MS // step
     window = whole_quotient("_step", steps_per_window)
-    window_ends = firsts.select(
-        window.alias("window_no"), ((window + 1) * steps_per_window).alias("_step")
+    asked_step = (window + 1) * steps_per_window + whole_quotient(bound * SECOND, step)
+    timeline = firsts.withColumn("_bound", F.explode(F.lit([None, *set(seconds)]))).select(
+        window.alias("window_no"),
+        bound,
+        (-F.coalesce(asked_step, "_step")).alias("_backwards"),
+        F.when(bound.isNull(), F.col("_first")).alias("_first"),
     )
-    backwards = Window.orderBy(F.desc("_step"))
-    deadlines = stack(window_ends.distinct(), firsts).select(
-        "window_no",
-        *(
-            F.min("_first")
-            .over(backwards.rangeBetween(Window.unboundedPreceding, -bound * SECOND // step))
-            .alias(f"_deadline_{bound}")
-            for bound in sorted(set(seconds))
-        ),
+    answered = with_all_preceding(timeline, ["_backwards", "_bound"], _by=lowest(F.col("_first")))
+    answers = (
+        F.min(F.when(bound == wanted, F.col("_by"))).alias(f"_deadline_{wanted}")
+        for wanted in set(seconds)
     )
-    return join_summary(rows, deadlines.dropna(subset="window_no"), ["window_no"])
+    return materialize(answered.groupBy("window_no").agg(*answers))
+
+
+def with_deadlines(rows: DataFrame, deadlines: DataFrame) -> DataFrame:
+    """Give windowed rows their window's `window_deadlines`."""
+    return join_lookup(rows, deadlines, ["window_no"])
 
 
 def deadline(seconds: int) -> Column:
-    """One of the columns that `with_deadlines` adds."""
+    """One of the columns of `window_deadlines`."""
     return F.col(f"_deadline_{seconds}")
 
 
@@ -98,26 +110,23 @@ def with_mark(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     event_times = arrivals.select(*ARRIVAL, F.col("api_ingest_ts").alias("_event_time"))
     history = first_rows(event_times, ["_event_time"], ARRIVAL)
     # A row that asks has no event time of its own here, and so sorts before its own arrival.
-    marked = with_preceding(
-        materialize(stack(rows, history)),
-        [],
-        [*ARRIVAL, "_event_time"],
-        mark=highest(F.col("_event_time")),
+    marked = with_all_preceding(
+        stack(rows, history), [*ARRIVAL, "_event_time"], mark=highest(F.col("_event_time"))
     )
     return marked.where(F.col("_event_time").isNull()).drop("_event_time")
 
 
 def with_lateness(
     rows: DataFrame,
-    arrivals: DataFrame,
+    deadlines: DataFrame,
     order: Sequence[str] = ARRIVAL,
     patience: Patience = DEFAULT_PATIENCE,
     earlier_mark_ms: int | None = None,
 ) -> DataFrame:
     """Add `lateness` to windowed rows: on_time, refire (late but counted) or too_late (lost).
 
-    `arrivals` are all rows that move the mark, duplicates included. A stream passes the mark
-    that its earlier batches reached as `earlier_mark_ms`.
+    `deadlines` are the `window_deadlines` for the same patience. A stream passes the mark that
+    its earlier batches reached as `earlier_mark_ms`.
     """
 
     def passed(seconds: int) -> Column:
@@ -126,7 +135,6 @@ def with_lateness(
         already = F.col("window_no") <= last_window_passed(earlier_mark_ms, seconds)
         return already | missed(seconds, order)
 
-    fires, closes = patience.out_of_order_seconds, patience.closing_seconds
+    fires, closes = patience.turning_points
     lateness = F.when(passed(closes), TOO_LATE).when(passed(fires), REFIRE).otherwise(ON_TIME)
-    timed = with_deadlines(rows, arrivals, [fires, closes], order)
-    return timed.select(*rows.columns, lateness.alias("lateness"))
+    return with_deadlines(rows, deadlines).select(*rows.columns, lateness.alias("lateness"))

@@ -42,6 +42,11 @@ def highest(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def lowest(value: Column) -> Running:
+    """The least value among earlier rows."""
+    return Running(value, F.min, F.least)
+
+
 def latest(value: Column) -> Running:
     """The value of the nearest earlier row that has one."""
     return Running(value, lambda values: F.last(values, ignorenulls=True), F.coalesce)
@@ -63,6 +68,12 @@ def with_preceding(
     return in_passes(rows, keys, order, [columns])
 
 
+def with_all_preceding(rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
+    """`with_preceding` over all rows as one group, which is sliced unless it is small."""
+    stored = materialize(rows.withColumn("_group", F.lit(0)))
+    return with_preceding(stored, ["_group"], order, **columns).drop("_group")
+
+
 def with_runs(
     rows: DataFrame,
     keys: Sequence[str],

@@ -24,6 +24,7 @@ from fleetgauge.operators.lateness import (
     TOO_LATE,
     deadline,
     missed,
+    window_deadlines,
     with_deadlines,
     with_lateness,
     with_mark,
@@ -38,7 +39,7 @@ from fleetgauge.operators.outliers import (
 )
 from fleetgauge.operators.tiers import with_tier
 from fleetgauge.sources.outputs import Outputs
-from fleetgauge.sources.scratch import job, materialize, report
+from fleetgauge.sources.scratch import job, materialize, report, together
 from fleetgauge.sources.tables import ARRIVAL, DEVICE, MEASUREMENTS, TIER_CATALOG
 
 # The service level for handing a row from the gateway to the detection job.
@@ -53,7 +54,7 @@ def late_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     to `too_late`, from where they can be backfilled.
     """
     measurements = MEASUREMENTS.read(spark, data_dir)
-    timed = with_lateness(with_window(drop_duplicates(measurements)), measurements)
+    timed = _timed(measurements, measurements.columns)
     late = with_mark(materialize(timed.where(F.col("lateness") != ON_TIME)), measurements)
     summary = ["window_start", "behind_ms", "lateness"]
     tables = Outputs(spark, output_dir).split(
@@ -75,7 +76,8 @@ def lateness_tuning(
     measurements = MEASUREMENTS.read(spark, data_dir).drop("ts", "reading")
     grace = DEFAULT_PATIENCE.grace_seconds
     waits = {bound + extra for bound in bounds_seconds for extra in (0, grace)}
-    timed = with_deadlines(with_window(first_deliveries(measurements)), measurements, waits)
+    counted = with_window(first_deliveries(measurements))
+    timed = with_deadlines(counted, window_deadlines(measurements, waits))
 
     def outcome(bound: int) -> Column:
         late, lost = F.count_if(missed(bound)), F.count_if(missed(bound + grace))
@@ -92,9 +94,7 @@ def lateness_tuning(
 @report
 def late_drop_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tier and ten minutes of arrival, the rows that were late and the share that was lost."""
-    measurements = MEASUREMENTS.read(spark, data_dir)
-    kept = drop_duplicates(measurements, keep=[*ARRIVAL, "customer_id", "api_ingest_ts"])
-    timed = with_lateness(with_window(kept), measurements)
+    timed = _timed(MEASUREMENTS.read(spark, data_dir), [*ARRIVAL, "customer_id", "api_ingest_ts"])
     lost = F.count_if(F.col("lateness") == TOO_LATE)
     return (
         with_tier(timed, TIER_CATALOG.read(spark, data_dir))
@@ -115,9 +115,7 @@ def late_data_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     The `impact` is lost if the anomaly itself was dropped, hidden if it did not stand out without
     the dropped rows, and spurious if it stood out only without them.
     """
-    measurements = MEASUREMENTS.read(spark, data_dir)
-    kept = drop_duplicates(measurements, keep=[*TESTED_COLUMNS, *ARRIVAL])
-    timed = with_lateness(with_window(kept), measurements)
+    timed = _timed(MEASUREMENTS.read(spark, data_dir), [*TESTED_COLUMNS, *ARRIVAL])
     dropped, live = F.col("lateness") == TOO_LATE, F.col("live")
     affected = timed.where(dropped).select(*DEVICE_WINDOW).distinct()
     views = materialize(
@@ -134,6 +132,16 @@ def late_data_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _timed(measurements: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the measurements that are no duplicates, with window and `lateness`."""
+    kept, deadlines = together(
+        measurements.sparkSession,
+        lambda: drop_duplicates(measurements, keep=columns),
+        lambda: window_deadlines(measurements),
+    )
+    return with_lateness(with_window(kept), deadlines)
+
+
 @report
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact hourly percentiles of the time from a reading's receipt to its alert.
@@ -147,7 +155,7 @@ def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     anomalies = find_outliers(with_window(clean))
     reported_at = F.greatest("arrived_at", deadline(wait)["arrived_at"])
     latencies = (
-        with_deadlines(anomalies, measurements, [wait])
+        with_deadlines(anomalies, window_deadlines(measurements, [wait]))
         .where(deadline(wait).isNotNull())
         .select(
             floor_millis("api_ingest_ts", HOUR).alias("hour_start"),

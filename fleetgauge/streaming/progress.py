@@ -47,7 +47,11 @@ class ProgressLog(StreamingQueryListener):
 
 
 def read_progress(spark: SparkSession, log: str) -> DataFrame:
-    """The reports in a `ProgressLog`, one row per query and micro-batch."""
+    """The reports in a `ProgressLog`, one row per query and micro-batch.
+
+    `rows_read` counts a row each time that a job reads it. The last three columns cover Spark's own
+    stateful operators; `monitored_detection_jobs` gives those figures for the main job.
+    """
 
     def of_state(figure: str) -> Column:
         return F.aggregate(f"stateOperators.{figure}", F.lit(0).cast("bigint"), lambda a, b: a + b)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.firings import firing_outliers
-from fleetgauge.operators.lateness import with_lateness, with_mark
+from fleetgauge.operators.lateness import window_deadlines, with_lateness, with_mark
 from fleetgauge.operators.outliers import clip_outliers, find_outliers, with_scores, with_window
 from fleetgauge.sources.tables import MEASUREMENTS
 from tests import fleet, plain
@@ -27,6 +27,11 @@ def windows(spark, *readings: list[float]):
     return with_window(frame(spark, rows, MEASUREMENTS.schema))
 
 
+def timed_arrivals(spark, rows):
+    arrivals = frame(spark, rows, MEASUREMENTS.schema)
+    return with_lateness(with_window(arrivals), window_deadlines(arrivals))
+
+
 def test_a_window_needs_eleven_rows_to_flag_one(spark):
     rows = windows(spark, [20.1] * 9 + [90.3], [20.1] * 10 + [90.3], [90.3])
     assert_same_rows(find_outliers(rows).select("delivery_id", "z"), [(1_010, math.sqrt(10))])
@@ -71,16 +76,14 @@ def test_lateness_turns_at_five_and_fifteen_seconds(spark):
     for past_end in expected:
         now = MINUTE + past_end
         rows += [delivery(-past_end, now, device=fleet.WILD), delivery(past_end, 0, arrived=now)]
-    arrivals = frame(spark, rows, MEASUREMENTS.schema)
-    timed = with_lateness(with_window(arrivals), arrivals).where("delivery_id > 0")
+    timed = timed_arrivals(spark, rows).where("delivery_id > 0")
     assert dict(timed.select("delivery_id", "lateness").collect()) == expected
 
 
 def test_corrupt_event_times_do_not_overflow(spark):
     clocks = [0, -(2**63), 2**63 - 1, 0]
     rows = [delivery(n, n)._replace(api_ingest_ts=ms) for n, ms in enumerate(clocks)]
-    arrivals = frame(spark, rows, MEASUREMENTS.schema)
-    timed = with_lateness(with_window(arrivals), arrivals).orderBy("delivery_id")
+    timed = timed_arrivals(spark, rows).orderBy("delivery_id")
     assert [row.lateness for row in timed.collect()] == ["on_time", "too_late"] * 2
 
 
