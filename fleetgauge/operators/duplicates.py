@@ -2,6 +2,9 @@
 
 Two things duplicate a reading. The infrastructure redelivers it, under the same uuid, or the
 device sends it again, under a new uuid but with the same device timestamp `ts`.
+
+The work has three steps, each with its own module: rows are dealt into independent `lanes`, the
+`crowds` of copies among them are thinned out, and each lane is walked with a `memory`.
 """
 
 from __future__ import annotations
@@ -12,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import TEN_MINUTES, period_no
-from fleetgauge.operators.claims import settle_claims
 from fleetgauge.operators.crowds import contenders
 from fleetgauge.operators.frames import first_rows, stack
 from fleetgauge.operators.lanes import deal_into_lanes
+from fleetgauge.operators.memory import with_originals
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import ARRIVAL, DEVICE
 
@@ -58,7 +61,7 @@ def with_verdicts(
     """
     roomy, crowd = deal_into_lanes(measurements)
     needed = sorted({*keep, "uuid"})
-    judged = _with_originals(roomy, ARRIVAL, needed, _original=memory_ms)
+    judged = with_originals(roomy, ARRIVAL, needed, _original=memory_ms)
     if crowd is not None:
         judged = judged.union(_look_up_originals(crowd, memory_ms).select(*judged.columns))
     original = F.col("_original")
@@ -80,7 +83,7 @@ def kept_per_uuid(measurements: DataFrame, memories_ms: Mapping[str, int]) -> Da
     key = ["uuid", *DEVICE]
     in_lanes = in_short_lanes(measurements, ARRIVAL, memories_ms.values())
     return (
-        _with_originals(in_lanes, ARRIVAL, key, **memories_ms)
+        with_originals(in_lanes, ARRIVAL, key, **memories_ms)
         .groupBy(*key)
         .agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in memories_ms))
     )
@@ -99,31 +102,10 @@ def in_short_lanes(
 def _kept(
     rows: DataFrame, order: Sequence[str], keep: Sequence[str], memory_ms: int, by_uuid: bool = True
 ) -> DataFrame:
-    judged = _with_originals(rows, order, keep, by_uuid, _original=memory_ms)
+    judged = with_originals(rows, order, keep, by_uuid, _original=memory_ms)
     return materialize(judged.where(F.col("_original").isNull()).drop("_original"))
 
 
-def _with_originals(
-    rows: DataFrame,
-    order: Sequence[str],
-    keep: Sequence[str],
-    by_uuid: bool = True,
-    **memories_ms: int,
-) -> DataFrame:
-    """Add, for each length of memory, the remembered row that a row repeats; null if it is kept."""
-    arrived = F.unix_millis(order[0])
-    uuid = ["uuid"] if by_uuid else []
-    return settle_claims(
-        rows,
-        keys=[(*DEVICE, name) for name in [*uuid, "ts"]],
-        order=order,
-        since=arrived,
-        until={name: arrived + length for name, length in memories_ms.items()},
-        keep=keep,
-        report=[order[-1], *uuid],
-    )
-
-
 def _look_up_originals(crowd: DataFrame, memory_ms: int) -> DataFrame:
     """Add `_original` to the rows of crowded lanes, by joining them to the few that are kept.
 

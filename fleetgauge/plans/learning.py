@@ -68,7 +68,7 @@ def learned_device_baseline(
     )
     is_history = F.col("api_ingest_ts") < F.unix_millis(F.lit(cutoff))
     history = readings.where(is_history)
-    median = F.percentile_approx("reading", 0.5)
+    median = _median_reading()
     kinds = current_registrations(DEVICES.read(spark, data_dir)).select(
         *DEVICE, F.lower("device_type").alias("kind")
     )
@@ -96,6 +96,11 @@ def learned_device_baseline(
     )
 
 
+def _median_reading() -> Column:
+    """The median to a hundredth of a degree: repeatable, and of 30,001 distinct values at most."""
+    return F.median(F.rint(F.col("reading") * 100)) / 100
+
+
 @job
 def learned_throughput_baseline(
     spark: SparkSession,
@@ -185,7 +190,7 @@ def fault_features(measurements: DataFrame) -> DataFrame:
         first_deliveries(measurements.drop("ts")).select(*DEVICE, *order, "reading")
     )
     levels = measurements.groupBy(*DEVICE).agg(
-        F.count("*").alias("deliveries"), F.percentile_approx("reading", 0.5).alias("level")
+        F.count("*").alias("deliveries"), _median_reading().alias("level")
     )
     stuck = F.avg(is_stuck().cast("int"))
     spiked = F.avg((F.abs(F.col("reading") - F.col("level")) > SPIKE_DEGREES).cast("int"))

@@ -1,8 +1,7 @@
-"""The light detection job, built from Spark's own watermark, duplicate filter and windows.
+"""Detection on Spark's own watermark and windowed aggregate, with tumbling or sliding windows.
 
-It trades the main job's exactness for a single pass that never leaves the JVM. It removes only
-true redeliveries, judges lateness per micro-batch, and names just the worst reading of a window.
-In return a window's state is a few numbers, however many readings it has.
+Unlike the main job it judges lateness per micro-batch, and names only the worst reading of a
+window. In return a window's state is a few numbers, however many readings it has.
 """
 
 from __future__ import annotations
@@ -16,11 +15,13 @@ from fleetgauge.functions.clock import SECOND
 from fleetgauge.functions.text import alert_message
 from fleetgauge.operators.lateness import DEFAULT_PATIENCE, Patience
 from fleetgauge.operators.outliers import SIGMA_LIMIT, WINDOW_MS, exceeds, z_score
+from fleetgauge.sources.logs import follow_log
 from fleetgauge.sources.tables import DEVICE, MEASUREMENTS
+from fleetgauge.streaming.cleaning import dedup_jobs
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.runner import SinkJob
+from fleetgauge.streaming.runner import SinkJob, StreamJob
 
-# The duplicate filter holds a key for every recent row, so its state belongs on disk.
+# There is a state row for every device and open window, which would outgrow the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,21 +37,14 @@ def window_alerts(
     slide_seconds: int = WINDOW_MS // SECOND,
     sigma_limit: float = SIGMA_LIMIT,
 ) -> DataFrame:
-    """One alert for each window of a device in which a reading is anomalous; stream or table.
-
-    Spark's duplicate filter drops rows behind the watermark even if their window is still open.
-    The watermark therefore trails by a window's length more than the patience asks for.
-    """
+    """One alert for each window of a device in which a reading is anomalous; stream or table."""
     width = WINDOW_MS // SECOND
-    record = ["uuid", *DEVICE, "ts", "reading", "event_time"]
     sample = F.struct("reading", "ts")
     above, below = F.col("high.reading") - F.col("mean"), F.col("mean") - F.col("low.reading")
     worst = F.when(F.round(above - below, 9) >= 0, F.col("high")).otherwise(F.col("low"))
     return (
         measurements.withColumn("event_time", F.timestamp_millis("api_ingest_ts"))
-        .select(*record)
-        .withWatermark("event_time", f"{width + patience.closing_seconds} seconds")
-        .dropDuplicates()
+        .withWatermark("event_time", f"{patience.closing_seconds} seconds")
         .groupBy(F.window("event_time", f"{width} seconds", f"{slide_seconds} seconds"), *DEVICE)
         .agg(
             F.count("*").alias("n"),
@@ -73,21 +67,24 @@ def window_alerts(
     )
 
 
-def watermarked_jobs(measurements: DataFrame, sink: str, checkpoint: str, **rules) -> list[SinkJob]:
-    """The light job: appends one alert per anomalous window to the folder `window_alerts`.
+def watermarked_jobs(
+    measurements: DataFrame, sink: str, checkpoint: str, **rules
+) -> list[StreamJob]:
+    """Remove duplicates, and append one alert per anomalous window to the folder `window_alerts`.
 
     `rules` are those of `window_alerts`. A window stays open until newer rows close it.
     """
-    return [
-        SinkJob(
-            "watermarked",
-            window_alerts(measurements, **rules),
-            f"{checkpoint}/watermarked",
-            "parquet",
-            {"path": f"{sink}/window_alerts"},
-            settings=_STATE_ON_DISK,
-        )
-    ]
+    clean = follow_log(measurements.sparkSession, f"{sink}/clean", measurements.schema)
+    alerting = SinkJob(
+        "watermarked",
+        window_alerts(clean, **rules),
+        f"{checkpoint}/watermarked",
+        "parquet",
+        {"path": f"{sink}/window_alerts"},
+        settings=_STATE_ON_DISK,
+        stage=1,
+    )
+    return [*dedup_jobs(measurements, sink, checkpoint), alerting]
 
 
 def watermarked_alerts_stream(

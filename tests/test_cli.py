@@ -68,7 +68,7 @@ def test_spooled_bodies_become_printed_alerts(spark, tmp_path):
 
     alerts = read_log(spark, str(tmp_path / "sink" / "anomalies")).select("window_start", "message")
     assert_same_rows(alerts, [(at(0), "Device probe@acme, measurement 95.3 C, time 0")])
-    rejected = spark.read.parquet(str(tmp_path / "sink" / "rejected"))
+    rejected = read_log(spark, str(tmp_path / "sink" / "rejected"))
     assert_same_rows(rejected.select("body"), [("",), ("garbage",)])
     assert (tmp_path / "checkpoint" / "print" / "query" / "commits" / "0").exists()
 

@@ -67,7 +67,7 @@ class Feed:
 
     def crash(self) -> None:
         """Kill each stage in turn, after it wrote its output and before it saved its progress."""
-        for stage in sorted({job.stage for job in self.jobs() if isinstance(job, StepJob)}):
+        for stage in sorted({job.stage for job in self.jobs()}):
             jobs = [doomed(job) if job.stage == stage else job for job in self.jobs()]
             with pytest.raises(StreamingQueryException, match="power cut"):
                 catch_up(jobs)
@@ -267,9 +267,9 @@ def test_a_tier_can_run_without_the_others(spark, awkward_data, tmp_path):
 
 
 @pytest.mark.parametrize("slide_seconds", [60, 30])
-def test_the_light_job_names_each_closed_windows_worst_reading(spark, awkward_data, slide_seconds):
-    records = {row._replace(delivery_id=0, arrived_at=None) for row in fleet.measurements()}
-    watermark = max(row.api_ingest_ts for row in records) - 75_000
+def test_the_watermark_job_names_each_windows_worst_reading(spark, awkward_data, slide_seconds):
+    records = plain.kept_rows(fleet.measurements())
+    watermark = max(row.api_ingest_ts for row in records) - 15_000
     expected = []
     for start in range(START_MS - MINUTE, watermark - MINUTE + 1, slide_seconds * 1_000):
         inside = [row for row in records if start <= row.api_ingest_ts < start + MINUTE]
@@ -288,10 +288,11 @@ def test_rows_behind_the_watermark_are_dropped_and_logged(spark, tmp_path):
     try:
         feed.add(spiky_minute(0) * 2 + [delivery(-1, 5 * MINUTE)]).run()
         feed.add(spiky_minute(1) + [delivery(-2, 9 * MINUTE)]).run()
-        wait_for(lambda: len(list(log.glob("report-*"))) == 4)
+        wait_for(lambda: len(list(log.glob("report-*"))) == 6)
     finally:
         spark.streams.removeListener(listener)
     alerts = spark.read.parquet(f"{feed.sink}/window_alerts")
     assert_same_rows(alerts.select("window_start", "n"), [(at(0), 12)])
-    reports = progress.read_progress(spark, str(log))
-    assert rows_of(reports.groupBy().sum("rows_read", "dropped_by_watermark")) == [(38, 12)]
+    reports = progress.read_progress(spark, str(log)).where("query LIKE 'watermarked%'")
+    # The query reads the rows without their copies, and Spark counts a late window as one drop.
+    assert rows_of(reports.groupBy().sum("rows_read", "dropped_by_watermark")) == [(26, 1)]
