@@ -28,13 +28,15 @@ def contenders(
     crowd: DataFrame, order: Sequence[str], memories_ms: Collection[int], by_uuid: bool = True
 ) -> DataFrame:
     """The rows of crowded lanes that may be kept under any of the lengths of memory."""
+    # Mid-sized groups are thinned too: those of a coarse clock get tied together by the thousand.
+    few_copies = SMALL_GROUP_ROWS.of(crowd.sparkSession) // 500
     partners = {"ts": "uuid", "uuid": "ts"} if by_uuid else {"ts": "ts"}
     marked = crowd.withColumn("_ms", F.unix_millis(order[0]))
     for key, partner in partners.items():
         # A key is tangled if its rows differ in their other key.
         traits = crowd.groupBy(key, *DEVICE).agg(
             (F.min(partner) != F.max(partner)).alias(f"_{key}_tangled"),
-            (F.count("*") > SMALL_GROUP_ROWS.of(crowd.sparkSession)).alias(f"_{key}_hot"),
+            (F.count("*") > few_copies).alias(f"_{key}_hot"),
         )
         notable = traits.where(f"_{key}_tangled OR _{key}_hot")
         marked = join_summary(marked, notable, [key, *DEVICE], "left")

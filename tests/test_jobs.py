@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.cli import stored_table_jobs
@@ -13,6 +14,7 @@ from fleetgauge.plans.gateway import redrive_dead_letters
 from fleetgauge.plans.governance import invalid_call_report
 from fleetgauge.plans.topics import replay_store_retention
 from fleetgauge.sources.outputs import read_table
+from fleetgauge.sources.tables import RECORD
 from tests import fleet
 from tests.fleet import MINUTE, delivery
 from tests.support import assert_same_rows, at, rows_of, run_all, write_tables
@@ -119,6 +121,15 @@ def test_a_second_redrive_adds_nothing(spark, runs, folder):
         assert_same_rows(read_table(spark, str(output / name)), rows)
 
 
+def test_records_to_replay_are_stored_in_offset_order(runs, folder):
+    runs["resume_from_checkpoint"].result()
+    for written in (folder / "resume_from_checkpoint" / "replay" / "data").iterdir():
+        files = sorted(written.glob("*.parquet"))
+        rows = [row for path in files for row in pq.read_table(path).to_pylist()]
+        positions = [[row[name] for name in RECORD] for row in rows]
+        assert positions and positions == sorted(positions)
+
+
 def test_each_export_has_one_line_per_delivery(runs, folder):
     runs["render_measurements"].result()
     for export in ("000001", "000002"):
