@@ -37,11 +37,12 @@ def join_lookup(
     """Join rows to a stored table on `keys` without sending a hot key to one task.
 
     Spark broadcasts the table while it is under the size threshold, and beyond that splits skewed
-    partitions, unless a later step could reuse the join's partitioning. Joining on a hash as well,
-    which is then dropped, rules that out.
+    partitions, unless a later step could reuse the join's partitioning. Joining on a copy of a key,
+    which is then dropped, rules that out. `how` is inner or one of the left joins.
     """
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    first, *others = keys
+    left, right = rows.withColumn("_key", F.col(first)), lookup.withColumnRenamed(first, "_key")
+    return left.join(right, ["_key", *others], how).drop("_key")
 
 
 def join_summary(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetgauge.operators.frames import join_summary
 from fleetgauge.operators.messages import decode_messages, is_sound
 from fleetgauge.operators.requests import is_valid, parse_requests, scan_requests
 from fleetgauge.plans.duplicates import dedup_redeliveries
@@ -48,3 +50,19 @@ def test_reports_read_only_their_columns_and_force_no_broadcast(spark, awkward_d
         plan = plan_of(tier_fairness(spark, awkward_data))
     assert "ReadSchema: struct<customer_id:string,arrived_at:timestamp>" in plan
     assert "In(tier, [heavy,medium])" in plan and "Broadcast" not in plan
+
+
+def test_a_hot_join_key_is_split_although_the_next_step_groups_by_it(spark, plan_of):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 90_000, 1, 8).select(key, F.rand(1).alias("value"))
+    small_cluster = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with configured(spark, AS_IF_LARGE | small_cluster):
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+        totals = joined.groupBy("key").agg(F.sum("value").alias("total")).where("total > 10")
+        assert len(totals.collect()) == 1
+        assert "skew=true" in plan_of(totals)
