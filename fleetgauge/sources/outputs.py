@@ -130,7 +130,7 @@ class Table:
         return self
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier runs that the table no longer lists, for storage housekeeping."""
+        """Folders that the table does not list, for housekeeping while nothing writes to it."""
         data = f"{self.location}/data"
         unused = []
         for write in self._files.names(data):

@@ -13,7 +13,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetgauge.cli import stored_table_jobs
+from fleetgauge.cli import main, stored_table_jobs
 from fleetgauge.definitions import has_definition, sql_definition
 from fleetgauge.operators.tiers import TOPICS
 from fleetgauge.sources.logs import read_log
@@ -281,8 +281,8 @@ def test_the_watermark_job_names_each_windows_worst_reading(spark, awkward_data,
     assert_same_rows(alerts.drop("message"), expected)
 
 
-def test_rows_behind_the_watermark_are_dropped_and_logged(spark, tmp_path):
-    feed, log = Feed(spark, tmp_path, watermarked_jobs), tmp_path / "progress"
+def test_rows_behind_the_watermark_are_dropped_and_logged(spark, tmp_path, capsys):
+    feed, log = Feed(spark, tmp_path, watermarked_jobs), tmp_path / "query_progress"
     listener = progress.ProgressLog(spark, str(log))
     spark.streams.addListener(listener)
     try:
@@ -296,3 +296,5 @@ def test_rows_behind_the_watermark_are_dropped_and_logged(spark, tmp_path):
     reports = progress.read_progress(spark, str(log)).where("query LIKE 'watermarked%'")
     # The query reads the rows without their copies, and Spark counts a late window as one drop.
     assert rows_of(reports.groupBy().sum("rows_read", "dropped_by_watermark")) == [(26, 1)]
+    main(["progress", str(tmp_path)])
+    assert capsys.readouterr().out.count("|watermarked-") == 4
