@@ -20,6 +20,15 @@ MEASUREMENT_FIELDS = ("uuid", *DEVICE, "ts", "api_ingest_ts", "reading")
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def spread(rows: DataFrame, location: str) -> DataFrame:
+    """Deal the rows of a table out to all cores if it is too small to give each of them a split."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if Files(spark, location).size(location) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores)
+    return rows
+
+
 @dataclass(frozen=True)
 class InputTable:
     """A Parquet table in a data folder. `order` is the order in which its rows came about.
@@ -40,12 +49,7 @@ class InputTable:
         return self.spread(spark.read.schema(self.schema).parquet(location), location)
 
     def spread(self, rows: DataFrame, location: str) -> DataFrame:
-        """Deal a dense table out to all cores if it is too small to give each of them a split."""
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if self.dense and Files(spark, location).size(location) < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores)
-        return rows
+        return spread(rows, location) if self.dense else rows
 
     def stream(
         self,
