@@ -6,11 +6,14 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 from itertools import combinations, groupby
 
 import numpy as np
+import tiktoken
+
+from fleetgauge.llm.vocabulary import SPLIT_PATTERN
 
 END = 0xFF
 
@@ -31,6 +34,11 @@ def alphanumeric_words(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", utf8(text).lower())
 
 
+def library_encoder(ranks: dict[bytes, int]) -> Callable[[str | None], list[int]]:
+    coding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: coding.encode_ordinary(text or "")
+
+
 def components(links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The smallest node that each linked node reaches."""
     groups: dict[int, set[int]] = {}

@@ -7,7 +7,6 @@ from contextlib import closing
 import pyarrow as pa
 import pytest
 import regex
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -30,11 +29,6 @@ def classes():
     return character_classes()
 
 
-def library_encoder(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
-
-
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.text(TRICKY, max_size=14), max_size=4))
 def test_words_start_where_the_pattern_matches(classes, texts):
@@ -57,12 +51,12 @@ def test_ids_equal_the_library_s_also_when_words_are_forgotten(name, classes, mo
     column = pa.array(texts).cast(pa.binary())
     with closing(bpe.Codec(ranks, bpe.merge_table(ranks), classes)) as codec:
         ids = codec.encode(column)
-        assert ids.to_pylist() == list(map(library_encoder(ranks), texts))
+        assert ids.to_pylist() == list(map(plain.library_encoder(ranks), texts))
         assert codec.decode(ids).equals(column)
 
 
 def test_odd_rows_and_clashing_columns(spark, ranks):
-    rows, encode = [*odd_rows(), (99, "z" * 100_000)], library_encoder(ranks)
+    rows, encode = [*odd_rows(), (99, "z" * 100_000)], plain.library_encoder(ranks)
     table = with_clashes(documents(spark, rows))
     expected = [(doc_id, encode(text), plain.utf8(text)) for doc_id, text in rows]
     in_two_steps = bpe.with_decoded(bpe.with_token_ids(table, ranks), ranks)
