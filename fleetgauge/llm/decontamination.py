@@ -103,9 +103,9 @@ def benchmark_hits(
     training = identified(documents).mapInArrow(
         winnow_documents, f"doc_id long, digest long, {schema}"
     )
-    hits = training.join(tests.select("fingerprint").distinct(), "fingerprint", "left_semi")
+    hits = training.join(store(tests.select("fingerprint").distinct()), "fingerprint", "left_semi")
 
-    item_windows = _extend(tests).select("fingerprint", "phrase", "item_id").distinct()
+    item_windows = store(_extend(tests).select("fingerprint", "phrase", "item_id").distinct())
     matches = _extend(hits).join(item_windows, ["fingerprint", "phrase"])
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
     return matches.groupBy(*DOCUMENT).agg(

@@ -101,7 +101,7 @@ def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch(
 
     degrees = found.groupBy("content").agg(F.sum("links").alias("links"))
     classes = coded.select("content", "first_id", "copies").join(degrees, "content", "left")
-    members = store(rows.select("vec_id", "content").join(classes, "content", "left"))
+    members = store(rows.select("vec_id", "content").join(store(classes), "content", "left"))
     links = members.select("vec_id", "first_id").union(found.select("first_id", "root"))
     components = connected_components(store(links.where("vec_id <> first_id").distinct()))
 

@@ -26,7 +26,11 @@ _STEP_SETTINGS = {
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    Store an aggregate before joining rows back to it. Spark then knows its true size, and can
+    split the rows of a hot key, which it cannot while the join shares the aggregate's shuffle.
+    """
     with configured(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
@@ -78,14 +82,13 @@ def with_lookup(
 
     `keys` gives the value that each key column of `table` must have; nulls match each other.
     """
-    found, names = unused_name(), {key: unused_name() for key in keys}
-    packed = table.select(
-        *(F.col(key).alias(name) for key, name in names.items()),
-        F.struct(*table.drop(*keys).columns).alias(found),
-    )
-    matches = [F.col(names[key]).eqNullSafe(value) for key, value in keys.items()]
-    joined = rows.join(packed, matches, "left")
-    return with_fields(joined, fields(F.col(found))).drop(found, *names.values())
+    found, ours, theirs = unused_name(), *([unused_name() for _ in keys] for _ in range(2))
+    packed = table.select(*keys, F.struct(*table.drop(*keys).columns)).toDF(*theirs, found)
+    # With the keys computed first, a text that is needed only for its digest is not shuffled.
+    keyed = rows.withColumns(dict(zip(ours, keys.values())))
+    matches = [F.col(own).eqNullSafe(F.col(other)) for own, other in zip(ours, theirs)]
+    joined = keyed.join(packed, matches, "left")
+    return with_fields(joined, fields(F.col(found))).drop(found, *ours, *theirs)
 
 
 def with_findings(
