@@ -32,7 +32,9 @@ def estimate(codes: np.ndarray, corrections: np.ndarray, rotated: np.ndarray) ->
     return signs @ rotated.astype(np.float32).T
 
 
-def error_bound(corrections: np.ndarray, bits: int, product: float, deviations: float) -> np.ndarray:
+def error_bound(
+    corrections: np.ndarray, bits: int, product: float, deviations: float
+) -> np.ndarray:
     """So many standard deviations of each code's estimates, where the true value is `product`."""
     stray = np.sqrt(np.maximum(1 - corrections**2, 0)) / corrections
     return deviations * stray * np.sqrt((1 - product**2) / (bits - 1))

@@ -11,12 +11,12 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from contextlib import closing
-from typing import TYPE_CHECKING
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +25,6 @@ from fleetgauge.llm.frames import text_bytes, with_fields
 from fleetgauge.llm.texts import Texts, binary_column, block_slices, column_blocks
 from fleetgauge.llm.vocabulary import character_classes, word_starts
 
-if TYPE_CHECKING:
-    from pyspark import Broadcast
-
 # Each row is a token at bytes `start` up to `stop` of its word, and knows the token after it. The
 # left token of the chosen pair goes, the right one becomes both, and the one before learns that.
 MERGE_WORDS = """
@@ -131,7 +128,8 @@ def _share(rows: DataFrame, ranks: dict[bytes, int]) -> Broadcast:
     """Broadcast what a `Codec` needs. Its size follows the vocabulary, and not the corpus."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    return rows.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks), character_classes()))
+    tables = ranks, merge_table(ranks), character_classes()
+    return rows.sparkSession.sparkContext.broadcast(tables)
 
 
 def merge_table(ranks: dict[bytes, int]) -> pa.Table:

@@ -59,17 +59,18 @@ class CosineSearch:
 
     def cells(self, vectors: np.ndarray, planes: int, deal: int) -> np.ndarray:
         """The cell of each vector in one deal."""
-        normals = np.random.default_rng([self.seed, 1, deal]).normal(size=(vectors.shape[1], planes))
+        chance = np.random.default_rng([self.seed, 1, deal])
+        normals = chance.normal(size=(vectors.shape[1], planes))
         return (vectors @ normals > 0) @ (1 << np.arange(planes))
 
 
 @stored_result
 def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
-    """`vec_id`, `n_links`, `component_id` and `kept` for every row of `vec_id`, `embedding`, `label`.
+    """`vec_id`, `n_links`, `component_id` and `kept` for every row.
 
-    Two rows are linked if their labels are equal and their cosine, in double precision, reaches
-    the threshold. `n_links` counts a row's direct links. `component_id` is the smallest id that
-    links lead to, and that vector is `kept`.
+    Two rows are linked if their `label` is equal and the cosine of their `embedding`, in double
+    precision, reaches the threshold. `n_links` counts a row's direct links. `component_id` is the
+    smallest id that links lead to, and that vector is `kept`.
 
     A row has no links if its id, label or vector is null, or if the vector is empty, zero or has
     a component that is null or not finite; without an id its component is null and it is kept.
@@ -207,7 +208,8 @@ def _linked_pairs(tile: pa.Table, search: CosineSearch) -> Iterator[tuple[np.nda
     earlier_cells = [search.cells(vectors, planes, earlier) for earlier in range(deal)]
 
     for some in np.array_split(lefts, len(lefts) // _ROWS_PER_STEP + 1):
-        doubtful = binary_codes.estimate(codes[some], corrections[some], queries) >= floor[some, None]
+        estimates = binary_codes.estimate(codes[some], corrections[some], queries)
+        doubtful = estimates >= floor[some, None]
         if low == high:
             doubtful &= some[:, None] < rights
         partners = [rights[row] for row in doubtful]

@@ -54,7 +54,7 @@ def text_bytes(name: str = "text") -> Column:
 
 def id_and_bytes(documents: DataFrame) -> DataFrame:
     """Only `doc_id`, as a long, and `text`, as bytes."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    return documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
 
 
 def identified(documents: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ class LanguageModel:
 
     def base_score(self, uses: Column) -> Column:
         """The baseline's log10 probability of a token that training saw this often."""
-        return F.log10((uses + _SMOOTHING) / (self.tokens + _SMOOTHING * (self.distinct_tokens + 1)))
+        total = self.tokens + _SMOOTHING * (self.distinct_tokens + 1)
+        return F.log10((uses + _SMOOTHING) / total)
 
 
 def train_language_model(documents: DataFrame, depth: int = 3) -> LanguageModel:
@@ -93,7 +94,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     words = model.words.withColumn("score", model.base_score(F.col("uses")))
     short_words = words.where(F.length("unit") <= _LONGEST_BROADCAST_WORD)
     common_words = broadcast(_most_used(short_words).drop("uses").toArrow())
-    common_grams = broadcast(model.tree.log10_probabilities(_most_used(model.tree.counts)).toArrow())
+    grams = model.tree.log10_probabilities(_most_used(model.tree.counts))
+    common_grams = broadcast(grams.toArrow())
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

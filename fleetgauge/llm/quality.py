@@ -107,7 +107,9 @@ def with_quality(documents: DataFrame, model: QualityModel, threshold: float = 0
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: QualityModel, threshold: float = 0.7
+) -> DataFrame:
     """The rows, unchanged, for which `with_quality` predicts 1."""
     return documents.where(_score(model) >= threshold)
 
@@ -185,7 +187,8 @@ def _normal_equations(examples: DataFrame, mapping: FourierFeatures) -> np.ndarr
     summed = parts.groupBy("equation").applyInArrow(add_up, schema).toArrow()
     equations = np.zeros((_FOLDS * width, width + 1))
     if len(summed):
-        equations[summed["equation"].to_numpy()] = arrays.as_matrix(summed["terms"].combine_chunks())
+        terms = arrays.as_matrix(summed["terms"].combine_chunks())
+        equations[summed["equation"].to_numpy()] = terms
     return equations.reshape(_FOLDS, width, width + 1)
 
 

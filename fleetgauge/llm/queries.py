@@ -30,7 +30,9 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str, min_length: int =
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
 
 
-def near_duplicate_documents(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_documents(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8
+) -> DataFrame:
     """Per document, its group of near copies by two-word shingles, and whether it stands for it."""
     similarity = Similarity(shingle_words=2, threshold=threshold)
     return near_duplicate_groups(_documents(spark, data_dir), similarity)

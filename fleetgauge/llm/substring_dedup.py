@@ -75,7 +75,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 
 
 def drop_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
-    """The rows with `text` cut as by `remove_repeated_passages`, less those that lose every word."""
+    """The rows with `text` cut as by `remove_repeated_passages`, less those that lose it all."""
     passages, name = _source_passages(documents, window), unused_name()
     cut = with_findings(
         documents, passages, lambda found: F.struct(_removal(found, window).alias(name))

@@ -77,7 +77,7 @@ def deleted(counts: DataFrame) -> DataFrame:
 
 
 def revised(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The changes that replace counts. They may also move to another source, language or version."""
+    """The changes that replace counts. They may move to another source, language or version."""
     return deleted(before).unionByName(after)
 
 

@@ -18,6 +18,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
+_CLASS_PATTERNS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _WHITE: r"\p{White_Space}+"}
 
 
 def read_ranks(name: str = "byte_bpe_50k", folder: str | None = None) -> dict[bytes, int]:
@@ -33,7 +34,7 @@ def character_classes() -> np.ndarray:
     """For every code point, which of the split pattern's four classes it is in."""
     characters = "".join(map(chr, range(sys.maxunicode + 1)))
     classes = np.full(len(characters), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_WHITE, r"\p{White_Space}+")):
+    for kind, pattern in _CLASS_PATTERNS.items():
         for run in regex.finditer(pattern, characters):
             classes[run.start() : run.end()] = kind
     return classes

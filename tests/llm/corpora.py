@@ -23,7 +23,9 @@ _SYLLABLES = ("ka", "lo", "mi", "ne", "su", "ta", "ré", "ßu", "字", "por", "t
 def prose(seed: int, words: int) -> str:
     """Invented words. Different seeds give texts without any longer run in common."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 5))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 5))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -78,6 +80,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
     """The same rows, each as often, in any order."""
-    found, wanted = (Counter(repr(tuple(row)) for row in rows) for rows in (result.collect(), expected))
+    found, wanted = (
+        Counter(repr(tuple(row)) for row in rows) for rows in (result.collect(), expected)
+    )
     extra, missing = ([row[:200] for row in rows][:5] for rows in (found - wanted, wanted - found))
     assert (extra, missing) == ([], [])

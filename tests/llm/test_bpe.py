@@ -63,7 +63,9 @@ def test_odd_rows_and_clashing_columns(spark, ranks):
     assert_rows(in_two_steps.select("doc_id", "token_ids", "decoded"), expected)
 
     in_one_step = bpe.with_round_trip(table, ranks)
-    packed = [(key, len(ids), struct.pack(f"<{len(ids)}I", *ids), raw) for key, ids, raw in expected]
+    packed = [
+        (key, len(ids), struct.pack(f"<{len(ids)}I", *ids), raw) for key, ids, raw in expected
+    ]
     assert_rows(in_one_step.select("doc_id", "n_tokens", "packed_ids", "decoded"), packed)
 
 

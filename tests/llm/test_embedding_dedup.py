@@ -54,7 +54,9 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_extreme_magnitudes_do_not_overflow(spark):
     rows = [(1, [1e300, 1e300], 1), (2, [1e-300, 1.1e-300], 1)]
-    assert_rows(embedding_groups(spark.createDataFrame(rows, SCHEMA)), [(1, 1, 1, True), (2, 1, 1, False)])
+    assert_rows(
+        embedding_groups(spark.createDataFrame(rows, SCHEMA)), [(1, 1, 1, True), (2, 1, 1, False)]
+    )
 
 
 def test_no_rows(spark):

@@ -54,7 +54,9 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     rows = list(enumerate(texts))
     expected = plain.near_duplicates(rows, 2)
     assert 100 < sum(kept for *_, kept in expected) < 400
-    assert_rows(near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=2)), expected)
+    assert_rows(
+        near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=2)), expected
+    )
 
 
 def test_dropping_leaves_one_row_of_each_group(spark):

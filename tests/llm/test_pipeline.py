@@ -13,14 +13,17 @@ ITEM, PASSAGE = prose(900, 14), prose(901, 60)
 CLEAN = [(key, prose(key, 70 + 2 * key)) for key in range(60)]
 # Junk that is made up for the test.
 JUNK = [(100 + key, text.replace(" ", "### ")) for key, text in CLEAN[:30]]
-FIRST_HOLDER, LATER_HOLDER = (200, f"{prose(200, 70)} {PASSAGE}"), (201, f"{PASSAGE} {prose(201, 70)}")
+FIRST_HOLDER = (200, f"{prose(200, 70)} {PASSAGE}")
+LATER_HOLDER = (201, f"{PASSAGE} {prose(201, 70)}")
 COPIES = [(300, CLEAN[0][1]), (301, edited(CLEAN[50][1], 0, 1)), CLEAN[1]]
 LEAK = (400, f"{prose(400, 90)} {ITEM}")
 
 
 def corpus(spark, rows):
     described = {"lang": F.lit(None).cast("string"), "source": F.lit("web")}
-    return documents(spark, rows).withColumns(described | {"n_chars": F.length("text").cast("long")})
+    return documents(spark, rows).withColumns(
+        described | {"n_chars": F.length("text").cast("long")}
+    )
 
 
 @pytest.fixture(scope="module")

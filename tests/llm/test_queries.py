@@ -36,7 +36,8 @@ def remainder(doc_id: int, folds: int) -> int:
     "name", ["near_duplicate_documents", "benchmark_contamination", "repeated_passage_removal"]
 )
 def test_queries_equal_their_sql(spark, samples, name):
-    result, expected = getattr(queries, name)(spark, samples), run_sql(samples, sql_definition(name))
+    result = getattr(queries, name)(spark, samples)
+    expected = run_sql(samples, sql_definition(name))
     assert result.columns == expected.column_names and len(set(expected[2].to_pylist())) > 1
     assert_same_rows(result, expected)
 
@@ -79,7 +80,9 @@ def test_quality_of_held_out_documents(spark):
 
 def test_license_findings(spark, samples):
     matches = plain.license_matches(rows(samples, "documents", "doc_id", "text"), NOTICES, 0.85)
-    expected = [(key, len(names), ",".join(names), max(best, default=None)) for key, names, best in matches]
+    expected = [
+        (key, len(names), ",".join(names), max(best, default=None)) for key, names, best in matches
+    ]
     assert len({row[2] for row in expected}) > 3
     assert_rows(queries.license_findings(spark, samples), expected)
 

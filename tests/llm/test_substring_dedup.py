@@ -50,14 +50,22 @@ def test_dense_overlaps_in_a_small_vocabulary(spark, window):
 def test_crowds_of_copies_and_of_a_shared_passage(spark):
     base, footer = prose(0, 200), prose(1, 40)
     rows = [(key, edited(base, key % 90, key % 3)) for key in range(150)]
-    rows += [(200 + key, f"{prose(key, key % 30)} {footer} {prose(key % 4, 20)}") for key in range(150)]
+    rows += [
+        (200 + key, f"{prose(key, key % 30)} {footer} {prose(key % 4, 20)}") for key in range(150)
+    ]
     random.Random(0).shuffle(rows)
     assert_like_brute_force(documents(spark, rows), rows, 50)
 
 
 def test_dropping_keeps_spacing_and_columns_and_drops_only_emptied_rows(spark):
     passage = prose(0, 50)
-    rows = [(1, f" {passage}\n"), (2, f"one\n\ntwo {passage} three"), (3, passage), (4, None), (5, "")]
+    rows = [
+        (1, f" {passage}\n"),
+        (2, f"one\n\ntwo {passage} three"),
+        (3, passage),
+        (4, None),
+        (5, ""),
+    ]
     table = with_clashes(documents(spark, rows))
     result = drop_repeated_passages(table)
     assert result.columns == table.columns

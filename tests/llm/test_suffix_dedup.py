@@ -44,7 +44,9 @@ def test_two_hundred_bytes_go_and_one_less_stays(spark):
         *((5, split[:100]), (6, split[100:]), (7, split)),
         *((8, "x" * 200), (9, "y" * 201)),
     ]
-    result = remove_repeated_bytes(documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id"))
+    result = remove_repeated_bytes(
+        documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id")
+    )
     spans = {row.doc_id: list(map(tuple, row.removed_spans)) for row in result.collect()}
     assert {key: own for key, own in spans.items() if own} == {
         1: [(1, 201)],

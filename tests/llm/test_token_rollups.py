@@ -10,7 +10,9 @@ WORDS = {"words": Tokenizer()}
 
 
 def counts(spark, *rows, tokenizers=WORDS):
-    table = spark.createDataFrame(list(rows), "doc_id long, text string, source string, lang string")
+    table = spark.createDataFrame(
+        list(rows), "doc_id long, text string, source string, lang string"
+    )
     return token_counts(with_clashes(table), tokenizers)
 
 
@@ -27,12 +29,16 @@ def test_inserts_revisions_and_deletes_keep_the_totals_of_the_present_corpus(spa
     rollup.commit(revised(counts(spark, second), counts(spark, (2, "c é e", "web", "fr"))), 1)
     rollup.commit(deleted(counts(spark, third)), 2)
     assert_rows(rollup.totals(), [("web", "en", "words", 1, 3, 2), ("web", "fr", "words", 1, 6, 3)])
-    assert_rows(rollup.totals(0), [("web", "en", "words", 2, 4, 3), ("books", "de", "words", 1, 1, 1)])
+    assert_rows(
+        rollup.totals(0), [("web", "en", "words", 2, 4, 3), ("books", "de", "words", 1, 1, 1)]
+    )
 
 
 def test_a_batch_counts_once_however_often_it_is_delivered(spark, tmp_path):
     changes = counts(spark, (1, "a b", "web", "en"))
-    outcomes = [TokenRollup(spark, str(tmp_path)).commit(changes, batch) for batch in (0, 0, 1, 0, 1)]
+    outcomes = [
+        TokenRollup(spark, str(tmp_path)).commit(changes, batch) for batch in (0, 0, 1, 0, 1)
+    ]
     assert outcomes == [True, False, True, False, False]
     assert_rows(spark.read.parquet(f"{tmp_path}/batch=1"), [("web", "en", "words", 2, 6, 4)])
 
