@@ -24,9 +24,9 @@ from fleetgauge.sources.scratch import scratch_scope
 _FOLDS = 5
 _ROWS_PER_PRODUCT = 2048
 
-# Ridge scores aim at 0 and 1. Calibration tells them apart to a thousandth, within these limits.
+# Calibration tells ridge scores apart to a thousandth, within these limits.
 _STEPS_PER_UNIT = 1000
-_LOWEST_SCORE, _HIGHEST_SCORE = -1.0, 2.0
+_LOWEST_SCORE, _HIGHEST_SCORE = -2.0, 2.0
 
 # A statistic that hardly varies in training must not make every small deviation look remote.
 _LEAST_SPREAD = 0.02
@@ -68,7 +68,7 @@ def train_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     features: int = 512,
-    bandwidth: float = 6.0,
+    bandwidth: float = 10.0,
     ridge: float = 0.1,
     seed: int = 0,
 ) -> QualityModel:
@@ -164,15 +164,18 @@ def _mapped(
 
 
 def _normal_equations(examples: DataFrame, mapping: FourierFeatures) -> np.ndarray:
-    """Per fold, the features' Gram matrix with their products with the targets as a last column."""
-    width = 2 * mapping.frequencies.shape[1]
+    """Per fold, the features' Gram matrix with their products with the targets as a last column.
+
+    Targets are centred, so that a text unlike any example scores as an average one, not as junk.
+    """
+    width, average = 2 * mapping.frequencies.shape[1], examples.agg(F.avg("target")).first()[0]
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((_FOLDS, width, width + 1))
         for folds, mapped, targets in _mapped(batches, mapping):
             for fold in range(_FOLDS):
                 own = mapped[folds == fold]
-                sums[fold] += own.T @ np.column_stack([own, targets[folds == fold]])
+                sums[fold] += own.T @ np.column_stack([own, targets[folds == fold] - average])
         equations = arrays.matrix_rows(sums.reshape(-1, width + 1))
         yield pa.record_batch({"equation": np.arange(len(equations)), "terms": equations})
 

@@ -49,7 +49,7 @@ def test_features_approximate_the_gaussian_kernel():
 
 def test_summed_equations_give_the_ridge_solution_of_all_rows(model):
     texts = pa.array([example(key)[1].encode() for key in range(240)])
-    mapped, targets = model.features(text_statistics(texts)), 1 - np.arange(240) % 2
+    mapped, targets = model.features(text_statistics(texts)), 0.5 - np.arange(240) % 2
     direct = np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(512), mapped.T @ targets)
     assert model.weights == pytest.approx(direct, abs=1e-8)
 
