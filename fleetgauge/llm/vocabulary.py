@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import sys
 from pathlib import Path
 
 import numpy as np
-import regex
+import tiktoken
 
 from fleetgauge.llm import arrays
 from fleetgauge.llm.texts import Texts
@@ -18,7 +19,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
-_CLASS_PATTERNS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _WHITE: r"\p{White_Space}+"}
+_CLASS_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _WHITE: r"\s"}
 
 
 def read_ranks(name: str = "byte_bpe_50k", folder: str | None = None) -> dict[bytes, int]:
@@ -30,13 +31,20 @@ def read_ranks(name: str = "byte_bpe_50k", folder: str | None = None) -> dict[by
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@functools.cache
 def character_classes() -> np.ndarray:
-    """For every code point, which of the split pattern's four classes it is in."""
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
-    classes = np.full(len(characters), _OTHER, np.uint8)
+    """For every code point, which of the split pattern's four classes it is in.
+
+    Each Unicode version adds letters. The rank files' own library is asked which ones it knows.
+    """
+    characters = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     for kind, pattern in _CLASS_PATTERNS.items():
-        for run in regex.finditer(pattern, characters):
-            classes[run.start() : run.end()] = kind
+        sieve = tiktoken.Encoding(
+            "", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
+        classes[list(map(ord, bytes(sieve.encode_ordinary(characters)).decode()))] = kind
     return classes
 
 

@@ -48,6 +48,7 @@ def test_ids_equal_the_library_s_also_when_words_are_forgotten(name, classes, mo
     texts = ["".join(chance.choices(TRICKY, k=30)) for _ in range(200)]
     texts += [letter * length for letter in "a= " for length in (2, 3, 7, 127, 128, 129, 700)]
     texts += [prose(0, 900), prose(1, 400).replace(" ", ""), "<|endoftext|>", ""]
+    texts += [f"{chr(code)}'s 1{chr(code)}" for code in range(0xE000, 0x40000, 101)]
     column = pa.array(texts).cast(pa.binary())
     with closing(bpe.Codec(ranks, bpe.merge_table(ranks), classes)) as codec:
         ids = codec.encode(column)
