@@ -9,7 +9,7 @@ vocabulary is broadcast.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 
 import duckdb
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import arrays
@@ -77,7 +77,7 @@ def with_token_ids(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     stands alone, so null or repeated ids and repeated rows change nothing. No rows give no rows.
     Other columns are kept, unless the added column takes their name.
     """
-    shared = _share(documents, ranks)
+    shared = _share(documents.sparkSession, ranks)
 
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -87,13 +87,26 @@ def with_token_ids(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return documents.withColumn("token_ids", encode(text_bytes()))
 
 
+def token_counter(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """A function that gives the number of tokens of a binary column without nulls."""
+    shared = _share(spark, ranks)
+
+    @F.arrow_udf("long")
+    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with closing(Codec(*shared.value)) as codec:
+            for ids in map(codec.encode, columns):
+                yield ids.value_lengths().cast(pa.int64())
+
+    return count
+
+
 def with_decoded(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for.
 
     A null list is empty. A list with a null or an unknown id decodes to null. Rows and other
     columns are treated as by `with_token_ids`.
     """
-    shared = _share(rows, ranks)
+    shared = _share(rows.sparkSession, ranks)
 
     @F.arrow_udf("binary")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -109,7 +122,7 @@ def with_round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     `packed_ids` holds the ids as little-endian 32-bit numbers, as training loaders read them.
     Rows and other columns are treated as by `with_token_ids`.
     """
-    shared = _share(documents, ranks)
+    shared = _share(documents.sparkSession, ranks)
 
     @F.arrow_udf("n_tokens long, packed_ids binary, decoded binary")
     def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -124,12 +137,11 @@ def with_round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return with_fields(documents, round_trip(text_bytes()))
 
 
-def _share(rows: DataFrame, ranks: dict[bytes, int]) -> Broadcast:
+def _share(spark: SparkSession, ranks: dict[bytes, int]) -> Broadcast:
     """Broadcast what a `Codec` needs. Its size follows the vocabulary, and not the corpus."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    tables = ranks, merge_table(ranks), character_classes()
-    return rows.sparkSession.sparkContext.broadcast(tables)
+    return spark.sparkContext.broadcast((ranks, merge_table(ranks), character_classes()))
 
 
 def merge_table(ranks: dict[bytes, int]) -> pa.Table:

@@ -28,7 +28,7 @@ from fleetgauge.llm.frames import (
     unused_name,
     with_findings,
 )
-from fleetgauge.llm.texts import ALPHANUMERIC, Words, column_blocks, text_blocks
+from fleetgauge.llm.texts import ALPHANUMERIC, Words, text_blocks, word_counts
 
 _FILTER_WORDS = 1 << 20
 _WINDOWS_PER_FINGERPRINT = 16
@@ -167,5 +167,4 @@ def _extend(fingerprints: DataFrame) -> DataFrame:
 
 
 def _count_words(column: pa.Array) -> pa.Array:
-    counts = [Words(texts, ALPHANUMERIC).counts for _, texts in column_blocks(column)]
-    return pa.array(np.concatenate(counts) if counts else [], pa.int64())
+    return word_counts(column, ALPHANUMERIC)

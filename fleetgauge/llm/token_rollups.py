@@ -9,15 +9,13 @@ rename. Committing a batch again, as a retried job does, changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
 
 import pyarrow as pa
-import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.frames import text_bytes
-from fleetgauge.llm.vocabulary import SPLIT_PATTERN
+from fleetgauge.llm.texts import EXACT, word_counts
 from fleetgauge.sources.files import Files
 
 KEY = ("source", "lang", "tokenizer_version")
@@ -25,20 +23,18 @@ MEASURES = ("n_documents", "n_bytes", "n_tokens")
 
 _TOTALS = ", ".join([*(f"{name} string" for name in KEY), *(f"{name} long" for name in MEASURES)])
 
+# Counts the tokens of a binary column, as `count_words` and `bpe.token_counter` do.
+Tokenizer = Callable[[Column], Column]
 
-@dataclass(frozen=True)
-class Tokenizer:
-    """Byte-level BPE by these ranks or, without ranks, words between ASCII white space."""
 
-    ranks: dict[bytes, int] | None = None
+def count_words(text: Column) -> Column:
+    """The tokenizer whose tokens are separated by ASCII white space."""
 
-    def counter(self) -> Callable[[bytes], int]:
-        if self.ranks is None:
-            return lambda text: len(text.split())
-        encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
-        )
-        return lambda text: len(encoding.encode_ordinary(text.decode(errors="replace")))
+    @F.arrow_udf("long")
+    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (word_counts(column, EXACT) for column in columns)
+
+    return count(text)
 
 
 def token_counts(documents: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> DataFrame:
@@ -49,23 +45,14 @@ def token_counts(documents: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> D
     label the rows, and a repeated row counts again. No rows give no rows. Other columns are
     ignored.
     """
-
-    @F.arrow_udf("array<long>")
-    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counters = [tokenizer.counter() for tokenizer in tokenizers.values()]
-        for column in columns:
-            texts = (text.as_py() for text in column)
-            counts = [[counter(text) for counter in counters] for text in texts]
-            yield pa.array(counts, pa.list_(pa.int64()))
-
-    by_version = F.map_from_arrays(F.lit(list(tokenizers)), count(text_bytes()))
+    counts = F.array(*(count(text_bytes()) for count in tokenizers.values()))
     counted = documents.select(
         "doc_id",
         F.col("source").cast("string"),
         F.col("lang").cast("string"),
         F.lit(1).cast("long").alias("n_documents"),
         F.length(text_bytes()).cast("long").alias("n_bytes"),
-        by_version.alias("by_version"),
+        F.map_from_arrays(F.lit(list(tokenizers)), counts).alias("by_version"),
     )
     versions = F.explode("by_version").alias("tokenizer_version", "n_tokens")
     return counted.select("*", versions).select("doc_id", *KEY, *MEASURES)
