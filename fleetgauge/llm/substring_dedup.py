@@ -42,8 +42,11 @@ _TEXT_BYTES_PER_BUCKET = 1 << 28
 # A block that occurs more often than this in one batch is sent to its bucket only once.
 _CROWD = 16
 
+# A document from which more words than this are quoted in all is worked on in several parts.
+_QUOTED_WORDS = 1 << 20
+
 _INDEXED, _PROBE, _PRESUMED_HIT = 0, 1, 2
-_SOURCE = ["source_id", "source_digest"]
+_SOURCE, _PLACE = ["source_id", "source_digest"], ["source_start", "length"]
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _REPEAT = pa.struct(dict.fromkeys(("start", "length", "source_id", "source_start"), pa.int64()))
 _REMOVAL = pa.struct(
@@ -115,7 +118,7 @@ def _source_passages(documents: DataFrame, window: int) -> DataFrame:
     )
     repeats = store(_chain(store(_earliest_holders(store(windows))), window))
     passage = F.struct("start", "source_id", "source_start", "words")
-    quoted = repeats.join(store(_quote(texts, repeats)), [*_SOURCE, "source_start", "length"])
+    quoted = repeats.join(store(_quote(texts, repeats)), _SOURCE + _PLACE)
     return quoted.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set(passage)).alias("passages"))
 
 
@@ -270,8 +273,14 @@ def _quote(texts: DataFrame, repeats: DataFrame) -> DataFrame:
             quotes = words.phrases(first, first + length.to_numpy())
             yield pa.record_batch(columns | {"words": quotes})
 
-    places = F.collect_set(F.struct("source_start", "length")).alias("wanted")
-    sources = texts.toDF(*_SOURCE, "text").join(repeats.groupBy(*_SOURCE).agg(places), _SOURCE)
+    places = store(repeats.select(*_SOURCE, *_PLACE).distinct())
+    parts = places.groupBy(*_SOURCE).agg(F.ceil(F.sum("length") / _QUOTED_WORDS).alias("parts"))
+    wanted = (
+        places.join(store(parts), _SOURCE)
+        .groupBy(*_SOURCE, F.pmod(F.xxhash64(*_PLACE), "parts").alias("part"))
+        .agg(F.collect_list(F.struct(*_PLACE)).alias("wanted"))
+    )
+    sources = texts.toDF(*_SOURCE, "text").join(wanted, _SOURCE)
     schema = "source_id long, source_digest long, source_start long, length long, words binary"
     return sources.mapInArrow(quote, schema)
 
