@@ -15,9 +15,8 @@ from fleetgauge.session import SMALL_GROUP_ROWS
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import DEVICE
 
-# Tied lanes all go into one shared lane if they are few, or still tied after this many merges.
+# A device's tied lanes become one if they hold few rows, or are still tied after this many merges.
 _MERGES = 4
-_SHARED_LANE = 0
 
 
 def deal_into_lanes(rows: DataFrame, by_uuid: bool = True) -> tuple[DataFrame, DataFrame | None]:
@@ -32,7 +31,8 @@ def deal_into_lanes(rows: DataFrame, by_uuid: bool = True) -> tuple[DataFrame, D
 
     split = census = rows.where(hot).withColumn("_lane", F.xxhash64(*DEVICE, "ts"))
     if by_uuid:
-        links = materialize(split.select(F.xxhash64(*DEVICE, "uuid").alias("_uuid"), "_lane"))
+        keys = F.xxhash64(*DEVICE).alias("_device"), F.xxhash64(*DEVICE, "uuid").alias("_uuid")
+        links = materialize(split.select(*keys, "_lane"))
         moves = materialize(_merges(links))
         split, census = _moved(split, moves), _moved(links, moves)
     crowded = hot_keys(census, ["_lane"])
@@ -47,17 +47,19 @@ def _merges(links: DataFrame) -> DataFrame:
 
     def torn(pairs: DataFrame) -> DataFrame:
         ends = F.min("_lane").alias("_low"), F.max("_lane").alias("_high")
-        return materialize(pairs.groupBy("_uuid").agg(*ends).where("_low != _high"))
+        uuids = pairs.groupBy("_uuid").agg(*ends, F.count("*").alias("_rows"))
+        return materialize(uuids.where("_low != _high"))
 
     def moves(pairs: DataFrame, uuids: DataFrame, target: Column) -> DataFrame:
         return join_lookup(pairs, uuids, ["_uuid"]).groupBy("_lane").agg(target.alias("_target"))
 
-    apart, shared = torn(links), F.lit(_SHARED_LANE)
-    if apart.count() <= SMALL_GROUP_ROWS.of(links.sparkSession) // 4:
-        return moves(links, apart, shared)
+    apart, of_device = torn(links), F.min("_device")
+    tied_rows = apart.agg(F.sum("_rows")).first()[0] or 0
+    if tied_rows <= SMALL_GROUP_ROWS.of(links.sparkSession):
+        return moves(links, apart, of_device)
     tied = join_lookup(links, apart, ["_uuid"], "left_semi").distinct()
     tied = materialize(tied.withColumn("_origin", F.col("_lane")))
-    for target in [F.min("_low")] * _MERGES + [shared]:
+    for target in [F.min("_low")] * _MERGES + [of_device]:
         tied = materialize(_moved(tied, materialize(moves(tied, apart, target))))
         apart = torn(tied)
         if apart.isEmpty():

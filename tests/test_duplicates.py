@@ -15,6 +15,8 @@ from fleetgauge.operators.duplicates import (
     kept_per_uuid,
     with_verdicts,
 )
+from fleetgauge.operators.frames import stack
+from fleetgauge.operators.lanes import deal_into_lanes
 from fleetgauge.session import configured
 from fleetgauge.sources.tables import ARRIVAL, MEASUREMENTS
 from tests import plain
@@ -122,3 +124,18 @@ def test_no_lane_grows_with_a_hot_device(spark, hot_row):
     with configured(spark, AS_IF_LARGE):
         lanes = in_short_lanes(rows, ARRIVAL, [MEMORY_MS]).select("_lane")
         assert max(Counter(rows_of(lanes)).values()) <= 10
+
+
+def test_chains_of_different_hot_devices_never_share_a_lane(spark):
+    chains = [
+        delivery(1_000 * nth + n, n, uuid=f"u{n // 2}", ts=(n + 1) // 2, device=device)
+        for nth, device in enumerate(DEVICES[:3])
+        for n in range(600)
+    ]
+    rows = frame(spark, chains, MEASUREMENTS.schema)
+    with configured(spark, AS_IF_LARGE):
+        lanes = stack(*(part for part in deal_into_lanes(rows) if part is not None))
+        kept = drop_duplicates(rows)
+    owners = rows_of(lanes.select("_lane", "customer_id").distinct())
+    assert len(owners) == len({lane for lane, _ in owners})
+    assert_same_rows(kept, plain.kept_rows(chains))
