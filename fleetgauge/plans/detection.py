@@ -30,7 +30,8 @@ from fleetgauge.operators.outliers import (
 )
 from fleetgauge.operators.profiles import with_profile
 from fleetgauge.operators.stuck import is_stuck, with_repeats
-from fleetgauge.sources.outputs import Outputs, Table
+from fleetgauge.sources.merged import Table
+from fleetgauge.sources.outputs import Outputs
 from fleetgauge.sources.scratch import job, materialize, report
 from fleetgauge.sources.tables import (
     DEVICE,
@@ -168,7 +169,7 @@ def anomaly_sink_upsert(
     clean = with_window(_unique_readings(spark, data_dir, "uuid", "arrived_at"))
     wait_ms = DEFAULT_PATIENCE.out_of_order_seconds * SECOND
     first_firing = shifted("window_start", WINDOW_MS + wait_ms)
-    table = Outputs(spark, output_dir).table("anomalies", hourly_by="window_start")
+    table = Outputs(spark, output_dir).table("anomalies", timed_by="window_start")
     early = _keyed_anomalies(clean.where(F.col("arrived_at") < first_firing))
     table.insert_new(early.select(*ANOMALY_KEY, F.lit("early").alias("state"), "z"), ANOMALY_KEY)
     return merge_corrections(table, clean)
@@ -180,7 +181,7 @@ def merge_corrections(table: Table, complete: DataFrame) -> DataFrame:
     Anomalies of windows that `complete` does not cover stay as they are.
     """
     windows = materialize(complete.select(*DEVICE, "window_start").distinct())
-    hours = table.hours_of(windows)
+    hours = table.periods_of(windows)
     stored = table.read(hours)
     covered = stored.join(windows, windows.columns, "left_semi")
     early = covered.where("state != 'added'").select(*ANOMALY_KEY, F.col("z").alias("early_z"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +36,7 @@ def publish_tier_topics(
     publishes nothing twice even if the tenant has changed tier since.
     """
     outputs = Outputs(spark, output_dir)
-    pending = _not_yet_in(outputs, TOPICS, MEASUREMENTS.read(spark, data_dir), ["delivery_id"])
+    pending = outputs.not_yet_in(TOPICS, MEASUREMENTS.read(spark, data_dir), ["delivery_id"])
     catalog = TIER_CATALOG.read(spark, data_dir)
     routed = with_tier(pending, catalog).withColumn("topic", tier_topic())
     columns = dict.fromkeys(TOPICS, ["delivery_id", "topic", "msg_key", "msg_value"])
@@ -57,7 +55,7 @@ def decode_topic_records(
     """
     outputs = Outputs(spark, output_dir)
     records = TOPIC_RECORDS.read(spark, data_dir).distinct()
-    pending = _not_yet_in(outputs, ["decoded", "unusable"], records, RECORD)
+    pending = outputs.not_yet_in(["decoded", "unusable"], records, RECORD)
     messages = decode_messages(pending, newest_version=3)
     fields = [name for name in messages.columns if name not in (*records.columns, "reason")]
     decoded, _ = outputs.split(
@@ -69,21 +67,15 @@ def decode_topic_records(
     return decoded
 
 
-def _not_yet_in(
-    outputs: Outputs, names: Sequence[str], rows: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """The rows whose key is in none of the named tables."""
-    stored = [table.read().select(*key) for table in map(outputs.table, names) if table.version]
-    return rows.join(stack(*stored), list(key), "left_anti") if stored else rows
-
-
 def payload_shape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sets of member names each topic carries, from how many producers and since when.
 
     A new shape at the start of a dead-letter spike points to the producers that caused it.
     """
     return (
-        with_shape(TOPIC_RECORDS.read(spark, data_dir).distinct())
+        with_shape(TOPIC_RECORDS.read(spark, data_dir))
+        .drop("msg_value")
+        .distinct()
         .groupBy("topic", "shape")
         .agg(
             F.count("*").alias("records"),
@@ -132,16 +124,16 @@ def replay_store_retention(
     wall clock. Records of hours that have expired are not taken in again.
     """
     key = [*DEVICE, "uuid"]
-    store = Outputs(spark, output_dir).table("replay_store", hourly_by="ingest_hour")
+    store = Outputs(spark, output_dir).table("replay_store", timed_by="ingest_hour")
     ingest_hour = floor_millis("api_ingest_ts", HOUR).alias("ingest_hour")
     records = first_deliveries(MEASUREMENTS.read(spark, data_dir)).select(
         *key, "ts", "api_ingest_ts", "reading", ingest_hour
     )
-    if store.hours:
-        current = records.where(hour_no("ingest_hour") > max(store.hours) - retained_hours)
+    if store.periods:
+        current = records.where(hour_no("ingest_hour") > max(store.periods) - retained_hours)
         records = current.join(store.read(), key, "left_anti")
     newest = max(store.append(records).hours, default=0)
-    return store.purge({hour for hour in store.hours if hour <= newest - retained_hours}).read()
+    return store.purge({hour for hour in store.periods if hour <= newest - retained_hours}).read()
 
 
 @job
@@ -150,7 +142,7 @@ def render_measurements(
 ) -> DataFrame:
     """Export every delivery as a readable log line, with its device key and event time.
 
-    Each run publishes its UTF-8 text files as the next numbered folder below `lines`.
+    Each run replaces the UTF-8 text files in the folder `lines`.
     """
     rendered = MEASUREMENTS.read(spark, data_dir).select(
         "delivery_id",

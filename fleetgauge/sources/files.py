@@ -67,6 +67,12 @@ class Files:
             self._made.discard(draft)
             self._made.add(target)
 
+    def publish_text(self, target: str, text: str) -> None:
+        """Make a small file appear whole."""
+        draft = self.new_path(target.rpartition("/")[0])
+        self.write_text(draft, text)
+        self.publish(draft, target)
+
     def discard(self, path: str) -> None:
         """Remove a path that this object made, or a part of one. Any other path is left alone."""
         if self._is_own(path):
@@ -94,5 +100,6 @@ class Files:
         routed.select("_route", *kept).write.partitionBy("_route").parquet(folder)
         folders = {key: f"{folder}/_route={key}" for key in columns}
         for path in folders.values():
-            self.make_folder(path)
+            if not self.exists(path):
+                routed.select(*kept).limit(0).write.parquet(path)
         return folders

@@ -31,8 +31,6 @@ def route_batch(
     try:
         folders = files.write_routes(rows, route, columns, draft)
         for name in missing:
-            if not files.names(folders[name]):
-                rows.select(*columns[name]).limit(0).write.mode("append").parquet(folders[name])
             files.publish(folders[name], f"{parent}/{name}/{batch}")
     finally:
         files.discard(draft)

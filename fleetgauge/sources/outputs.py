@@ -1,216 +1,55 @@
-"""Output tables that can be replaced and merged into while others read them.
+"""The outputs of batch jobs: plain folders of Parquet or text that any reader can open.
 
-Parquet's overwrite mode deletes first and writes afterwards, so a crash leaves nothing to read.
-Here every write goes to a new folder, and then a small version file is published that lists the
-folders making up the table. Readers see the old version or the new one. Tables have one writer.
+Spark's overwrite mode deletes first and writes afterwards, so a failed job would leave nothing.
+Here an output is written in full under a hidden name and then renamed into place. The output that
+it replaces is kept below `_superseded`, because a job never deletes what an earlier run wrote.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fleetgauge.functions.clock import hour_no
 from fleetgauge.sources.files import Files
-from fleetgauge.sources.scratch import materialize, temporary_location
+from fleetgauge.sources.merged import Table
+from fleetgauge.sources.scratch import temporary_location
 
-# How many versions a reader may fall behind a running writer before its files are released.
-RETAINED_VERSIONS = 60
-
-# How many folders a past hour may consist of.
-MOST_PIECES = 8
-
-
-class Table:
-    """A table at `location`, organised by the hour of the timestamp column `hourly_by`, if any.
-
-    A merge into an hourly table reads and rewrites only the hours that it touches. Hours are
-    numbered from the epoch. Methods that write return the table.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, hourly_by: str | None = None):
-        self.spark = spark
-        self.location = location
-        self._time = hourly_by
-        self._files = Files(spark, location)
-        self._superseded: list[tuple[int, str]] = []
-        versions = self._files.names(f"{location}/versions")
-        self._head = {"version": 0, "batch": "", "schema": None, "folders": {}}
-        if versions:
-            self._head = json.loads(self._files.read_text(f"{location}/versions/{versions[-1]}"))
-
-    @property
-    def version(self) -> int:
-        """How many times the table has been written; 0 if it does not exist yet."""
-        return self._head["version"]
-
-    @property
-    def hours(self) -> set[int]:
-        """The hours that hold rows."""
-        return set(self._head["folders"].values()) - {None}
-
-    def hours_of(self, rows: DataFrame) -> set[int]:
-        """The hours in which `rows` would be stored."""
-        return {row[0] for row in rows.select(hour_no(self._time)).distinct().collect()}
-
-    def has_batch(self, batch: str | None) -> bool:
-        """Whether a stream's micro-batch is in the table already, so that a retry can skip it."""
-        return batch is not None and batch <= self._head["batch"]
-
-    def read(self, hours: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or only those of some hours."""
-        if not self.version:
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        paths = [
-            f"{self.location}/{folder}"
-            for folder, hour in self._head["folders"].items()
-            if hours is None or hour in hours
-        ]
-        return self.spark.read.schema(StructType.fromJson(self._head["schema"])).parquet(*paths)
-
-    def replace(
-        self, rows: DataFrame, hours: Collection[int] | None = None, batch: str | None = None
-    ) -> Table:
-        """Put `rows` in place of the whole table, or of the given hours only; once per batch."""
-        if not self.has_batch(batch):
-            self._commit(self._write(rows), hours, rows.schema, batch)
-        return self
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> Table:
-        """Add `rows`, once per batch. A past hour that lies in many pieces is rewritten as one."""
-        self.replace(rows, (), batch)
-        pieces = Counter(self._head["folders"].values())
-        scattered = {hour for hour in sorted(self.hours)[:-1] if pieces[hour] > MOST_PIECES}
-        return self.replace(self.read(scattered), scattered) if scattered else self
-
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> Table:
-        """Add the rows whose key is not stored yet. Rows with one key must agree on their time."""
-        if not self.version:
-            return self.append(rows)
-        stored = self.read(() if self._time else None)
-        if self._time:
-            rows = materialize(rows)
-            earliest = rows.agg(F.unix_micros(F.min(self._time))).first()[0] or 0
-            recent = F.col(self._time) >= F.timestamp_micros(F.lit(earliest))
-            stored = self.read(self.hours_of(rows)).where(recent)
-        unseen = materialize(rows.join(stored, list(key), "left_anti").select(*rows.columns))
-        return self if unseen.isEmpty() else self.append(unseen)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> Table:
-        """Insert `rows`, in place of any stored rows with the same key."""
-        return self.merge(
-            rows, lambda stored, new: new.unionByName(stored.join(new, list(key), "left_anti"))
-        )
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: str | None = None,
-    ) -> Table:
-        """Replace the stored rows of the hours that `rows` touch by `combine(stored, rows)`."""
-        if not self.version:
-            return self.replace(rows, batch=batch)
-        rows = materialize(rows)
-        if rows.isEmpty():
-            return self
-        hours = self.hours_of(rows) if self._time else None
-        return self.replace(combine(self.read(hours), rows), hours, batch)
-
-    def purge(self, hours: Collection[int]) -> Table:
-        """Take hours out of the table, and release their files at once."""
-        if hours:
-            self._commit({}, hours, StructType.fromJson(self._head["schema"]), None)
-            self._release(self.version)
-        return self
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the table does not list, for housekeeping while nothing writes to it."""
-        data = f"{self.location}/data"
-        unused = []
-        for write in self._files.names(data):
-            parts = [name for name in self._files.names(f"{data}/{write}") if "=" in name]
-            folders = [f"data/{write}/{part}" for part in parts] or [f"data/{write}"]
-            unused += [folder for folder in folders if folder not in self._head["folders"]]
-        return [f"{self.location}/{folder}" for folder in unused]
-
-    def adopt(self, files: Files, draft: str, schema: StructType, append: bool) -> Table:
-        """Move a folder of finished Parquet files, which `files` made, into the table."""
-        folder = files.new_path(f"{self.location}/data", "write")
-        files.publish(draft, folder)
-        self._commit({folder: None}, () if append else None, schema, None)
-        return self
-
-    def _write(self, rows: DataFrame) -> dict[str, int | None]:
-        folder = self._files.new_path(f"{self.location}/data", "write")
-        if not self._time:
-            rows.write.parquet(folder)
-            return {folder: None}
-        # Without the rebalancing every task would write a small file into every hour.
-        hourly = rows.withColumn("hour", hour_no(self._time)).hint("rebalance", "hour")
-        hourly.write.partitionBy("hour").parquet(folder)
-        return {f"{folder}/{name}": int(name.split("=")[1]) for name in self._files.names(folder)}
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.location}/versions/{version:012d}.json"
-
-    def _commit(
-        self,
-        added: Mapping[str, int | None],
-        replaced: Collection[int] | None,
-        schema: StructType,
-        batch: str | None,
-    ) -> None:
-        before = self._head["folders"]
-        folders = {path.removeprefix(f"{self.location}/"): hour for path, hour in added.items()}
-        if replaced is not None:
-            folders |= {folder: hour for folder, hour in before.items() if hour not in replaced}
-        head = {
-            "version": self.version + 1,
-            "batch": batch or self._head["batch"],
-            "schema": schema.jsonValue(),
-            "folders": folders,
-        }
-        draft = self._files.new_path(f"{self.location}/versions")
-        self._files.write_text(draft, json.dumps(head))
-        self._files.publish(draft, self._version_file(head["version"]))
-        gone = [f"{self.location}/{folder}" for folder in before.keys() - folders.keys()]
-        gone.append(self._version_file(self.version))
-        self._head = head
-        self._superseded += [(self.version, path) for path in gone]
-        self._release(self.version - RETAINED_VERSIONS)
-
-    def _release(self, version: int) -> None:
-        """Remove what this object wrote itself and `version` or an earlier one superseded."""
-        while self._superseded and self._superseded[0][0] <= version:
-            self._files.discard(self._superseded.pop(0)[1])
+# Only a folder that holds this file is taken for an earlier output, and may be replaced.
+_MARKER = "_FLEETGAUGE"
 
 
 class Outputs:
-    """The tables of one job, below `location`. Without a location they are temporary."""
+    """The outputs of one job, below `location`. Without a location they are temporary."""
 
     def __init__(self, spark: SparkSession, location: str | None):
         self.spark = spark
         self.location = location.rstrip("/") if location else temporary_location(spark)
+        self._files = Files(spark, self.location)
+        self._superseded = f"{self.location}/_superseded"
+
+    def table(self, name: str, timed_by: str | None = None) -> Table:
+        """An output that is merged into."""
+        return Table(self.spark, self._folder(name), timed_by)
 
-    def table(self, name: str, hourly_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.location}/{name}", hourly_by)
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self._folder(name))
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table by `rows` and return it as stored."""
-        return self.table(name).replace(rows).read()
+    def store(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
+        """Replace an output by `rows`, or add them to it, and return it as stored."""
+        with self._draft() as draft:
+            rows.write.parquet(draft)
+            self._install(draft, name, append)
+        return self.spark.read.schema(rows.schema).parquet(self._folder(name))
 
     def export_text(self, name: str, lines: DataFrame) -> None:
-        """Write a column of text as the next numbered folder below `name`. It appears whole."""
-        files, parent = Files(self.spark, self.location), f"{self.location}/{name}"
-        draft = files.new_path(parent)
-        lines.write.text(draft)
-        files.publish(draft, f"{parent}/{int(max(files.names(parent), default=0)) + 1:06d}")
+        """Replace an output by text files of one column."""
+        with self._draft() as draft:
+            lines.write.text(draft)
+            self._install(draft, name, append=False)
 
     def split(
         self,
@@ -219,23 +58,61 @@ class Outputs:
         columns: Mapping[str, Sequence[str]],
         append: bool = False,
     ) -> list[DataFrame]:
-        """Send each row to the table that `route` names, in a single pass over the rows.
+        """Send each row to the output that `route` names, in a single pass over the rows.
+
+        `columns` maps the outputs' names to their columns; the outputs come back in that order.
+        In the files, the columns of the other outputs are there too, and null.
+        """
+        with self._draft() as draft:
+            for name, folder in self._files.write_routes(rows, route, columns, draft).items():
+                self._install(folder, name, append)
+        return [
+            self.spark.read.schema(rows.select(*names).schema).parquet(self._folder(name))
+            for name, names in columns.items()
+        ]
+
+    def not_yet_in(self, names: Sequence[str], rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key is in none of the named outputs. Appending them is safe to repeat.
 
-        `columns` maps the tables' names to their columns; the tables come back in that order.
+        The key's last column must be a number. Stored files outside its range are skipped.
         """
-        files = Files(self.spark, self.location)
-        draft = files.new_path(self.location)
+        folders = list(filter(self._files.exists, map(self._folder, names)))
+        if not folders:
+            return rows
+        low, high = rows.agg(F.min(key[-1]), F.max(key[-1])).first()
+        stored = self.spark.read.schema(rows.select(*key).schema).parquet(*folders)
+        return rows.join(stored.where(F.col(key[-1]).between(low, high)), list(key), "left_anti")
+
+    def unused_folders(self) -> list[str]:
+        """The outputs of earlier runs that later ones replaced."""
+        return [f"{self._superseded}/{name}" for name in self._files.names(self._superseded)]
+
+    def _folder(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    @contextmanager
+    def _draft(self) -> Iterator[str]:
+        draft = self._files.new_path(self.location)
         try:
-            folders = files.write_routes(rows, route, columns, draft)
-            tables = [
-                self.table(name).adopt(files, folders[name], rows.select(*names).schema, append)
-                for name, names in columns.items()
-            ]
-            return [table.read() for table in tables]
+            yield draft
         finally:
-            files.discard(draft)
+            self._files.discard(draft)
+
+    def _install(self, draft: str, name: str, append: bool) -> None:
+        files, folder = self._files, self._folder(name)
+        if files.exists(f"{folder}/{_MARKER}"):
+            if append:
+                for part in files.names(draft):
+                    files.publish(f"{draft}/{part}", f"{folder}/{part}")
+                return
+            files.publish(folder, f"{self._superseded}/{name}-{uuid.uuid4().hex}")
+        files.write_text(f"{draft}/{_MARKER}", "")
+        files.publish(draft, folder)
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """The current content of an output table."""
-    return Table(spark, location).read()
+    """The current content of any output: a merged table, a log or a plain folder."""
+    table = Table(spark, location)
+    if table.version:
+        return table.read()
+    return spark.read.parquet(location, mergeSchema=True, recursiveFileLookup=True)

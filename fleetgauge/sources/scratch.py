@@ -65,11 +65,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.discard(folder)
 
 
+def scratch_location(spark: SparkSession) -> str:
+    """A new location that lasts until the current scope ends, or else the process."""
+    folder = _scope_folder.get()
+    return f"{folder}/{uuid.uuid4().hex}" if folder else temporary_location(spark)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, and return them as a table in the shared folder."""
     spark = rows.sparkSession
-    folder = _scope_folder.get()
-    location = f"{folder}/{uuid.uuid4().hex}" if folder else temporary_location(spark)
+    location = scratch_location(spark)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 

@@ -52,7 +52,7 @@ def runs(spark, awkward_data, folder):
 
     def run(name):
         JOBS[name](spark, awkward_data, str(folder / name))
-        tables = (path.parent for path in (folder / name).glob("*/versions"))
+        tables = (path for path in (folder / name).glob("[a-z]*") if any(path.rglob("*.parquet")))
         return {path.name: read_table(spark, str(path)).toArrow() for path in tables}
 
     return run_all(lambda name: (run(name), run(name)), JOBS)
@@ -123,19 +123,17 @@ def test_a_second_redrive_adds_nothing(spark, runs, folder):
 
 def test_records_to_replay_are_stored_in_offset_order(runs, folder):
     runs["resume_from_checkpoint"].result()
-    for written in (folder / "resume_from_checkpoint" / "replay" / "data").iterdir():
-        files = sorted(written.glob("*.parquet"))
-        rows = [row for path in files for row in pq.read_table(path).to_pylist()]
-        positions = [[row[name] for name in RECORD] for row in rows]
-        assert positions and positions == sorted(positions)
+    files = sorted((folder / "resume_from_checkpoint" / "replay").glob("*.parquet"))
+    rows = [row for path in files for row in pq.read_table(path).to_pylist()]
+    positions = [[row[name] for name in RECORD] for row in rows]
+    assert positions and positions == sorted(positions)
 
 
-def test_each_export_has_one_line_per_delivery(runs, folder):
+def test_the_export_has_one_line_per_delivery_after_two_runs(runs, folder):
     runs["render_measurements"].result()
-    for export in ("000001", "000002"):
-        files = (folder / "render_measurements" / "lines" / export).glob("*.txt")
-        text = "".join(path.read_text(encoding="utf-8") for path in files)
-        assert text.count("\n") == len(fleet.measurements()) and "key=😀@zürich" in text
+    files = (folder / "render_measurements" / "lines").rglob("*.txt")
+    text = "".join(path.read_text(encoding="utf-8") for path in files)
+    assert text.count("\n") == len(fleet.measurements()) and "key=😀@zürich" in text
 
 
 def test_expired_records_leave_the_store_and_do_not_come_back(spark, tmp_path):
@@ -145,7 +143,7 @@ def test_expired_records_leave_the_store_and_do_not_come_back(spark, tmp_path):
         return rows_of(retained.select("uuid"))
 
     assert load("a", [delivery(n, n * HOUR) for n in range(4)]) == [("u1",), ("u2",), ("u3",)]
-    assert len(list(tmp_path.glob("out/replay_store/data/*/hour=*"))) == 3
+    assert len(list(tmp_path.glob("out/replay_store/data/*/period=*"))) == 3
     redelivered = [delivery(n, n * HOUR, arrived=5 * HOUR) for n in (0, 3, 4)]
     assert load("b", redelivered) == [("u2",), ("u3",), ("u4",)]
 

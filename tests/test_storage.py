@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.sources.files import Files
 from fleetgauge.sources.logs import append_batch, read_log
-from fleetgauge.sources.outputs import MOST_PIECES, Outputs, Table, read_table
+from fleetgauge.sources.merged import Table
+from fleetgauge.sources.outputs import Outputs, read_table
 from fleetgauge.sources.scratch import materialize, report, shared_folder
 from tests.support import assert_same_rows, at, frame
 
@@ -22,7 +23,7 @@ ROWS = [(1, at(0), "a"), (2, at(HOUR), "b")]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path), hourly_by="at").replace(frame(spark, ROWS, SCHEMA))
+    return Table(spark, str(tmp_path), timed_by="at").replace(frame(spark, ROWS, SCHEMA))
 
 
 def test_an_upsert_rewrites_only_the_hours_that_it_touches(spark, table):
@@ -44,7 +45,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, table):
 
 
 def test_a_second_writer_is_refused(spark, table):
-    rival = Table(spark, table.location, hourly_by="at")
+    rival = Table(spark, table.location, timed_by="at")
     table.replace(frame(spark, ROWS[:1], SCHEMA))
     with pytest.raises(FileExistsError):
         rival.replace(frame(spark, ROWS[1:], SCHEMA))
@@ -57,14 +58,29 @@ def test_old_rows_read_as_null_in_a_new_column(spark, table):
     assert_same_rows(read_table(spark, table.location), expected)
 
 
-def test_an_hour_is_compacted_once_it_has_passed(spark, table):
-    for _ in range(MOST_PIECES):
-        table.append(frame(spark, ROWS[1:], SCHEMA))
-    assert len(table.read().inputFiles()) == MOST_PIECES + 2
-    later = (3, at(2 * HOUR), "c")
-    compacted = table.append(frame(spark, [later], SCHEMA)).read()
-    assert len(compacted.inputFiles()) == 3
-    assert_same_rows(compacted, [*ROWS, *ROWS[1:] * MOST_PIECES, later])
+def test_a_rerun_leaves_one_plain_copy_and_destroys_nothing(spark, tmp_path):
+    (tmp_path / "theirs.txt").write_text("not written by a job")
+    for rows in (ROWS, ROWS[:1]):
+        outputs = Outputs(spark, str(tmp_path))
+        outputs.store("result", frame(spark, rows, SCHEMA))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), ROWS[:1])
+    assert_same_rows(spark.read.parquet(*outputs.unused_folders()), ROWS)
+    assert (tmp_path / "theirs.txt").exists()
+
+
+def test_a_folder_that_no_job_wrote_is_not_replaced(spark, tmp_path):
+    (tmp_path / "result").mkdir()
+    with pytest.raises(FileExistsError):
+        Outputs(spark, str(tmp_path)).store("result", frame(spark, ROWS, SCHEMA))
+    assert [path.name for path in tmp_path.rglob("*")] == ["result"]
+
+
+def test_an_append_adds_new_keys_and_new_columns(spark, tmp_path):
+    Outputs(spark, str(tmp_path)).store("result", frame(spark, ROWS[:1], SCHEMA))
+    outputs = Outputs(spark, str(tmp_path))
+    wider = frame(spark, ROWS, SCHEMA).withColumn("n", F.lit(7))
+    outputs.store("result", outputs.not_yet_in(["result", "absent"], wider, ["key"]), append=True)
+    assert_same_rows(outputs.read("result"), [(*ROWS[0], None), (*ROWS[1], 7)])
 
 
 def test_a_batch_is_added_once(spark, tmp_path):
@@ -85,8 +101,8 @@ def test_a_route_without_rows_is_an_empty_table(spark, tmp_path):
 
 
 def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, table):
-    later = Table(spark, table.location, hourly_by="at")
-    assert_same_rows(later.purge({min(later.hours)}).read(), ROWS[1:])
+    later = Table(spark, table.location, timed_by="at")
+    assert_same_rows(later.purge({min(later.periods)}).read(), ROWS[1:])
     (unused,) = later.unused_folders()
     Files(spark, unused).discard(unused)
     assert list(Path(unused).glob("*.parquet"))
