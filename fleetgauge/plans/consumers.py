@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import MINUTE, floor_time, shifted
 from fleetgauge.functions.text import key_customer
-from fleetgauge.operators.consumers import commits, is_completed, with_backlog, with_lag
+from fleetgauge.operators.alarms import checkpoint_checks
+from fleetgauge.operators.consumers import commits, with_backlog, with_lag_offsets, with_rising
 from fleetgauge.operators.frames import first_rows, join_summary, last_rows
 from fleetgauge.operators.ordered import highest, with_preceding
 from fleetgauge.sources.outputs import Outputs
 from fleetgauge.sources.scratch import job, materialize, report
 from fleetgauge.sources.tables import CHECKPOINT_REPORTS, PARTITION, RECORD, TOPIC_RECORDS
 
-# Checkpoints page when more than this share fails, or when they slow down by this factor.
-HEALTH_WINDOW_MS = 30 * MINUTE
-PAGE_FAILURE_PERCENT = 20
-PAGE_SLOWDOWN = 2
-
 
 @job
 def resume_from_checkpoint(
@@ -46,7 +41,8 @@ def resume_from_checkpoint(
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many offsets each consumer is behind at every commit, and whether that keeps `rising`."""
     committed = commits(CHECKPOINT_REPORTS.read(spark, data_dir))
-    return with_lag(committed, TOPIC_RECORDS.read(spark, data_dir)).select(
+    lags = materialize(with_lag_offsets(committed, TOPIC_RECORDS.read(spark, data_dir)))
+    return with_rising(lags).select(
         "report_id", *PARTITION, "started_at", "end_offset", "lag_offsets", "rising"
     )
 
@@ -84,25 +80,7 @@ def checkpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     It pages when over a fifth of the attempts fail, or they take over twice as long as in the
     half hour before: both tend to come before an outage.
     """
-    completed = is_completed()
-    halves = (
-        CHECKPOINT_REPORTS.read(spark, data_dir)
-        .select("report_id", "topic", "started_at", "outcome", "duration_ms", "state_bytes")
-        .distinct()
-        .groupBy("topic", floor_time("started_at", HEALTH_WINDOW_MS).alias("window_start"))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(~completed).alias("failures"),
-            (F.count_if(completed) / F.count("*")).alias("success_rate"),
-            F.avg(F.when(completed, F.col("duration_ms"))).alias("mean_duration_ms"),
-            F.max(F.when(completed, F.col("state_bytes"))).alias("max_state_bytes"),
-        )
-    )
-    timeline = Window.partitionBy("topic").orderBy("window_start")
-    adjacent = F.lag("window_start").over(timeline) == shifted("window_start", -HEALTH_WINDOW_MS)
-    slower = F.col("mean_duration_ms") > F.lag("mean_duration_ms").over(timeline) * PAGE_SLOWDOWN
-    failing = F.col("failures") * 100 > F.col("attempts") * PAGE_FAILURE_PERCENT
-    return halves.withColumn("page", failing | (adjacent & slower).eqNullSafe(True))
+    return checkpoint_checks(CHECKPOINT_REPORTS.read(spark, data_dir))
 
 
 @report

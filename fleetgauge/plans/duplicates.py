@@ -8,16 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, TEN_MINUTES, floor_time, period_no, period_start
+from fleetgauge.operators.alarms import is_storm
 from fleetgauge.operators.duplicates import MEMORY_MS, drop_duplicates, kept_per_uuid, with_verdicts
 from fleetgauge.operators.frames import first_rows, side_by_side
 from fleetgauge.operators.tiers import with_tier
 from fleetgauge.sources.scratch import report
 from fleetgauge.sources.tables import ARRIVAL, DEVICE, MEASUREMENTS, TIER_CATALOG
 
-# A redelivery storm: at least this many deliveries, and more than this share duplicated.
-STORM_DELIVERIES = 20
-STORM_HIT_RATE = 0.2
-
 _KEYS_PER_ROW = 2
 
 
@@ -73,7 +70,7 @@ def dedup_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(verdict == "dup_uuid").alias("uuid_hits"),
             F.count_if(verdict == "dup_ts").alias("ts_hits"),
             hit_rate.alias("hit_rate"),
-            ((F.count("*") >= STORM_DELIVERIES) & (hit_rate > STORM_HIT_RATE)).alias("page"),
+            is_storm(F.count("*"), hit_rate).alias("page"),
         )
     )
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import TEN_MINUTES, period_no, period_start, shifted
+from fleetgauge.operators.alarms import HEALTH_WINDOW_MS
 from fleetgauge.operators.frames import stack
 from fleetgauge.operators.tiers import topic_tier, with_tier
-from fleetgauge.plans.consumers import HEALTH_WINDOW_MS, checkpoint_health, consumer_lag
+from fleetgauge.plans.consumers import checkpoint_health, consumer_lag
 from fleetgauge.plans.duplicates import dedup_hit_rate
 from fleetgauge.plans.health import dead_letter_rate_alerts, reject_alert_severity
 from fleetgauge.sources.scratch import materialize, report, together
