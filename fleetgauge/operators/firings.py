@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from fleetgauge.operators.frames import join_lookup, join_summary
 from fleetgauge.operators.lateness import REFIRE
 from fleetgauge.operators.ordered import earliest, highest, in_passes, total
-from fleetgauge.operators.outliers import DEVICE_WINDOW, SIGMA_LIMIT, exceeds, z_score
+from fleetgauge.operators.outliers import (
+    DEVICE_WINDOW,
+    SIGMA_LIMIT,
+    exceeds,
+    find_outliers,
+    z_score,
+)
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import ARRIVAL
 
@@ -22,6 +28,8 @@ def firing_outliers(rows: DataFrame, due: Column) -> DataFrame:
     Rows are not paired with every firing. Firings are grouped into stages, within which the
     window at most doubles; only a row outside the narrowest band of a stage meets its firings.
     """
+    if rows.where(F.col("lateness") == REFIRE).isEmpty():
+        return find_outliers(rows.where(due)).select(*rows.columns, F.lit(0).alias("firing"))
     late = F.col("_late")
     marked = rows.withColumn("_late", F.when(F.col("lateness") == REFIRE, F.struct(*ARRIVAL)))
     firings = materialize(_flagging_firings(marked, due).withColumn("_stage", F.floor(F.log2("n"))))

@@ -45,15 +45,16 @@ class Patience:
 DEFAULT_PATIENCE = Patience()
 
 
-def last_window_passed(mark_ms: int | None, seconds: int) -> int | None:
+def last_window_passed(mark_ms: int | None, seconds: int, slide_ms: int = WINDOW_MS) -> int | None:
     """The number of the latest window whose end is at least `seconds` behind the mark, if any."""
-    return None if mark_ms is None else (mark_ms - seconds * SECOND) // WINDOW_MS - 1
+    return None if mark_ms is None else (mark_ms - seconds * SECOND - WINDOW_MS) // slide_ms
 
 
 def window_deadlines(
     arrivals: DataFrame,
     seconds: Collection[int] = DEFAULT_PATIENCE.turning_points,
     order: Sequence[str] = ARRIVAL,
+    slide_ms: int = WINDOW_MS,
 ) -> DataFrame:
     """Per `window_no`, which of `arrivals` first took the mark past the window's end.
 
@@ -64,16 +65,18 @@ def window_deadlines(
     Nothing large is sorted. Arrivals are reduced to the first one in each few seconds of event
     time, and the running minimum is taken over those, from the latest backwards.
     """
-    step = math.gcd(WINDOW_MS, *(bound * SECOND for bound in seconds))
+    step = math.gcd(slide_ms, *(bound * SECOND for bound in seconds))
     firsts = arrivals.groupBy(period_no("api_ingest_ts", step).alias("_step")).agg(
         F.min(F.struct(*order)).alias("_first")
     )
-    # Each step stands for itself, with no bound, and asks for the deadlines of its window.
-    bound, steps_per_window = F.col("_bound"), WINDOW_MS // step
-    window = whole_quotient("_step", steps_per_window)
-    asked_step = (window + 1) * steps_per_window + whole_quotient(bound * SECOND, step)
+    # Each step stands for itself, with no bound, and asks for the deadlines of its windows.
+    bound, window = F.col("_bound"), F.col("window_no")
+    newest = whole_quotient("_step", slide_ms // step)
+    windows = F.sequence(newest - (WINDOW_MS // slide_ms - 1), newest)
+    asked_step = window * (slide_ms // step) + whole_quotient(WINDOW_MS + bound * SECOND, step)
+    firsts = firsts.withColumn("window_no", F.explode(windows))
     timeline = firsts.withColumn("_bound", F.explode(F.lit([None, *set(seconds)]))).select(
-        window.alias("window_no"),
+        window,
         bound,
         (-F.coalesce(asked_step, "_step")).alias("_backwards"),
         F.when(bound.isNull(), F.col("_first")).alias("_first"),
@@ -118,23 +121,24 @@ def with_mark(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def with_lateness(
     rows: DataFrame,
-    deadlines: DataFrame,
+    deadlines: DataFrame | None,
     order: Sequence[str] = ARRIVAL,
     patience: Patience = DEFAULT_PATIENCE,
     earlier_mark_ms: int | None = None,
+    slide_ms: int = WINDOW_MS,
 ) -> DataFrame:
     """Add `lateness` to windowed rows: on_time, refire (late but counted) or too_late (lost).
 
-    `deadlines` are the `window_deadlines` for the same patience. A stream passes the mark that
-    its earlier batches reached as `earlier_mark_ms`.
+    `deadlines` are the `window_deadlines` for the same patience, or None if the rows are known to
+    be in order within it. A stream passes the mark of its earlier batches as `earlier_mark_ms`.
     """
 
     def passed(seconds: int) -> Column:
-        if earlier_mark_ms is None:
-            return missed(seconds, order)
-        already = F.col("window_no") <= last_window_passed(earlier_mark_ms, seconds)
-        return already | missed(seconds, order)
+        overtaken = F.lit(False) if deadlines is None else missed(seconds, order)
+        last = last_window_passed(earlier_mark_ms, seconds, slide_ms)
+        return overtaken if last is None else overtaken | (F.col("window_no") <= last)
 
     fires, closes = patience.turning_points
     lateness = F.when(passed(closes), TOO_LATE).when(passed(fires), REFIRE).otherwise(ON_TIME)
-    return with_deadlines(rows, deadlines).select(*rows.columns, lateness.alias("lateness"))
+    timed = rows if deadlines is None else with_deadlines(rows, deadlines)
+    return timed.select(*rows.columns, lateness.alias("lateness"))

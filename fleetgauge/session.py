@@ -64,5 +64,5 @@ class Setting:
 # A key with up to this many rows is never worth splitting.
 SMALL_GROUP_ROWS = Setting("spark.fleetgauge.smallGroupRows", 50_000)
 
-# Stored bytes per core that a replay feeds to a stream in one micro-batch.
-REPLAY_BYTES_PER_CORE = Setting("spark.fleetgauge.replayBytesPerCore", 128 * 1024 * 1024)
+# The minutes of arrivals that a replay feeds to a stream in one micro-batch.
+REPLAY_MINUTES = Setting("spark.fleetgauge.replayMinutes", 24 * 60)

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def body_stream(
-    spark: SparkSession, source: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of the files that land in `source`, as a stream of `api_requests` rows.
+def line_stream(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of the files that land in `source`. Many tasks share the reading of a large one."""
+    return spark.readStream.text(source, recursiveFileLookup=True).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("ingest_ts"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+    )
+
 
-    A request is stamped with its file's modification time, and numbered by the file's name and
-    its line, so a replay stamps it as before. A file is read whole: spool seconds, not days.
+def as_requests(lines: DataFrame) -> DataFrame:
+    """One batch of a `line_stream` as rows of `api_requests`.
+
+    A request is stamped with its file's modification time. Its id follows from the file's name
+    and rises with its place in the file: a split has no more lines than bytes, so the numbers of
+    one split never reach those of the next.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    bodies = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    lines = reader.text(source, wholetext=True).select(
-        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2).alias("first_id"),
-        F.col("_metadata.file_modification_time").alias("ingest_ts"),
-        F.posexplode(bodies).alias("line", "body"),
+    split = Window.partitionBy("file_path", "file_block_start").orderBy("_read")
+    first_id = F.shiftrightunsigned(F.xxhash64("file_path"), 2) + F.col("file_block_start")
+    request_id = (first_id + F.row_number().over(split) - 1).alias("request_id")
+    return lines.withColumn("_read", F.monotonically_increasing_id()).select(
+        request_id, "ingest_ts", "body"
     )
-    return lines.selectExpr("first_id + line AS request_id", "ingest_ts", "body")

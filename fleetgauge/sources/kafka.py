@@ -25,13 +25,8 @@ def as_kafka_rows(messages: DataFrame) -> DataFrame:
     return messages.select("topic", "msg_key", "msg_value").toDF("topic", "key", "value")
 
 
-def topic_stream(
-    spark: SparkSession,
-    servers: str,
-    topics: Sequence[str],
-    max_records_per_batch: int | None = None,
-) -> DataFrame:
-    """The committed records of `topics` from their beginning, with optional back-pressure."""
+def topic_stream(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:
+    """The committed records of `topics` from their beginning."""
     reader = spark.readStream.format("kafka").options(
         **{
             "kafka.bootstrap.servers": servers,
@@ -40,6 +35,4 @@ def topic_stream(
             "startingOffsets": "earliest",
         }
     )
-    if max_records_per_batch:
-        reader = reader.option("maxOffsetsPerTrigger", max_records_per_batch)
     return as_topic_records(reader.load())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ RECORD = (*PARTITION, "offset_no")
 # What the gateway records about a request that it accepts.
 MEASUREMENT_FIELDS = ("uuid", *DEVICE, "ts", "api_ingest_ts", "reading")
 
+# Reads a table as it is now, so that a running job sees changes to it.
+Lookup = Callable[[], DataFrame]
+
 # Spark does not cut files into smaller splits than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -51,26 +56,12 @@ class InputTable:
     def spread(self, rows: DataFrame, location: str) -> DataFrame:
         return spread(rows, location) if self.dense else rows
 
-    def stream(
-        self,
-        spark: SparkSession,
-        source: str,
-        max_files_per_batch: int | None = None,
-        file_format: str = "parquet",
-    ) -> DataFrame:
-        """The files that land below `source`, as a stream of this table's rows.
-
-        `max_files_per_batch` is the back-pressure limit: a job that has fallen behind catches
-        up in batches of that size, oldest files first.
-        """
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.format(file_format).load(source)
+    def lookup(self, spark: SparkSession, data_dir: str) -> Lookup:
+        return functools.partial(self.read, spark, data_dir)
 
-    def landed(self, spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
-        """All rows that have landed below the source of a stream so far."""
-        return spark.read.load(source, file_format, self.schema, recursiveFileLookup=True)
+    def stream(self, spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
+        """The files that land below `source`, as a stream of this table's rows."""
+        return spark.readStream.load(source, file_format, self.schema, recursiveFileLookup=True)
 
 
 MEASUREMENTS = InputTable(
@@ -100,6 +91,11 @@ CHECKPOINT_REPORTS = InputTable(
 )
 TENANTS = InputTable("tenants", "customer_id string, onboarded_at timestamp, rate_limit int")
 TIER_CATALOG = InputTable("tier_catalog", "customer_id string, tier string, updated_at timestamp")
+TIER_CHANGES = InputTable(
+    "tier_changes",
+    "change_id bigint, customer_id string, tier string, effective_at timestamp",
+    ("effective_at", "change_id"),
+)
 DEVICES = InputTable(
     "devices",
     "registration_id bigint, customer_id string, device_id string, device_type string, "

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.operators.stuck import STUCK_AFTER
 from fleetgauge.operators.tiers import with_tier
 from fleetgauge.sources.logs import read_log, route_batch
-from fleetgauge.sources.tables import ARRIVAL, DEVICE, MEASUREMENTS, TIER_CATALOG
+from fleetgauge.sources.tables import ARRIVAL, DEVICE, MEASUREMENTS, TIER_CATALOG, Lookup
 from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.runner import MicroBatch, StepJob
 from fleetgauge.streaming.stages import (
@@ -37,7 +37,7 @@ def dedup_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> list[Step
     def step(batch: MicroBatch) -> None:
         batch.emit(f"{sink}/clean", unique_measurements(batch))
 
-    return [StepJob("dedup", measurements, f"{checkpoint}/dedup", step)]
+    return [StepJob("dedup", measurements, f"{checkpoint}/dedup", step, "arrived_at")]
 
 
 def dedup_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def stuck_alert_jobs(
             alerts.where(F.col("_alert").isNotNull()).select("delivery_id", *DEVICE, "_alert.*"),
         )
 
-    return [StepJob("stuck-alerts", measurements, f"{checkpoint}/stuck-alerts", step)]
+    return [StepJob("stuck-alerts", measurements, f"{checkpoint}/stuck-alerts", step, "arrived_at")]
 
 
 def stuck_sensor_alerts_stream(
@@ -91,7 +91,7 @@ def shedding_jobs(
     sink: str,
     checkpoint: str,
     *,
-    catalog: DataFrame,
+    catalog: Lookup,
     caps: Mapping[str, int] = SHEDDING_CAPS,
 ) -> list[StepJob]:
     """Pass each tenant's first rows of a minute to the log `main` and the rest to `overflow`."""
@@ -100,18 +100,18 @@ def shedding_jobs(
     columns = dict.fromkeys(["main", "overflow"], [*measurements.columns, "tier", "route"])
 
     def step(batch: MicroBatch) -> None:
-        numbered = with_tier(with_ongoing_position(batch, batch.rows, ARRIVAL), catalog)
-        routed = numbered.withColumn("route", route)
+        numbered = with_ongoing_position(batch, batch.rows, ARRIVAL)
+        routed = with_tier(numbered, batch.current("catalog", catalog)).withColumn("route", route)
         batch.later(lambda: route_batch(routed, F.col("route"), columns, sink, batch.name))
 
-    return [StepJob("shedding", measurements, f"{checkpoint}/shedding", step)]
+    return [StepJob("shedding", measurements, f"{checkpoint}/shedding", step, "arrived_at")]
 
 
 def load_shedding_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The `route` of every delivery when peaks beyond a tier's cap are diverted, not dropped."""
-    build = functools.partial(shedding_jobs, catalog=TIER_CATALOG.read(spark, data_dir))
+    build = functools.partial(shedding_jobs, catalog=TIER_CATALOG.lookup(spark, data_dir))
     sink = replay(spark, MEASUREMENTS, data_dir, output_dir, build)
     routed = read_log(spark, f"{sink}/main", f"{sink}/overflow")
     return routed.select("delivery_id", "customer_id", "tier", "route")

@@ -6,18 +6,21 @@ from pyspark.sql import SparkSession
 
 from fleetgauge.sources.kafka import as_kafka_rows
 from fleetgauge.sources.logs import follow_log
-from fleetgauge.streaming.runner import SinkJob
+from fleetgauge.streaming.runner import MicroBatch, SinkJob, StepJob
 
 # Outlets run after the jobs that they follow.
 _LAST_STAGE = 9
-_ALL_ROWS = 2**31 - 1
 
 
-def printing_job(spark: SparkSession, log: str, checkpoint: str) -> SinkJob:
-    """Print the alert lines of a log as they come. For watching a small fleet by eye."""
+def printing_job(spark: SparkSession, log: str, checkpoint: str) -> StepJob:
+    """Print the alert lines of a log as they come, a partition at a time. For watching by eye."""
+
+    def step(batch: MicroBatch) -> None:
+        for row in batch.rows.toLocalIterator():
+            print(row.message, flush=True)
+
     lines = follow_log(spark, log, "message string")
-    options = {"truncate": "false", "numRows": str(_ALL_ROWS)}
-    return SinkJob("print", lines, f"{checkpoint}/print", "console", options, stage=_LAST_STAGE)
+    return StepJob("print", lines, f"{checkpoint}/print", step, stage=_LAST_STAGE)
 
 
 def forwarding_job(spark: SparkSession, log: str, checkpoint: str, servers: str) -> SinkJob:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-import functools
 import time
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +33,7 @@ class ProgressLog(StreamingQueryListener):
         self._log, self._files = log, Files(spark, log)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        draft = self._files.new_path(self._log)
-        self._files.write_text(draft, event.progress.json)
-        self._files.publish(draft, self._files.new_path(self._log, "report"))
+        self._files.publish_text(self._files.new_path(self._log, "report"), event.progress.json)
 
     def onQueryStarted(self, event: object) -> None:
         """A start shows as a new `run_id`."""
@@ -70,47 +66,43 @@ def read_progress(spark: SparkSession, log: str) -> DataFrame:
     )
 
 
-def monitored_detection_jobs(
-    measurements: DataFrame, sink: str, checkpoint: str, *, stored: Callable[[], DataFrame]
-) -> list[StepJob]:
+def monitored_detection_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> list[StepJob]:
     """The main job, appending one row per micro-batch to the log `progress`.
 
-    `stored` reads the job's source as a table; its rows that arrived after the job's clock are
-    the backlog. The input rate is per second of arrival time. `checkpoint_ms` is the part of
-    `batch_ms` spent on writing output and state.
+    The backlog is what the job had found waiting and has not yet taken in. The input rate is per
+    second of arrival time. `checkpoint_ms` is the part of `batch_ms` spent on writing output and
+    state.
     """
 
     def record(batch: MicroBatch) -> None:
-        seconds = time.monotonic() - batch.started
-        arrived = F.unix_millis("arrived_at")
+        seconds, arrivals = time.monotonic() - batch.started, batch.arrivals
         clock, mark = (
             F.timestamp_millis(F.lit(batch.state.notes[name]).cast("bigint"))
             for name in ("now", "mark")
         )
-        (state_rows, state_bytes), unique, counted, backlog = together(
+        (state_rows, state_bytes), unique, too_late = together(
             batch.spark,
             batch.state.size,
             batch.gauges["unique"].count,
-            batch.gauges["counted"].count,
-            stored().where(clock.isNull() | (F.col("arrived_at") > clock)).count,
+            batch.gauges["too_late"].count,
         )
-        rows = F.count("*")
-        rate = F.try_divide(rows * SECOND, F.max(arrived) - F.min(arrived))
+        span_ms = (arrivals.latest or 0) - (arrivals.earliest or 0)
+        rate = F.try_divide(F.lit(arrivals.rows), F.lit(span_ms / SECOND))
         counts = {
-            "backlog_rows": backlog,
-            "late_rows_dropped": unique - counted,
+            "duplicates_dropped": arrivals.rows - unique,
+            "backlog_rows": batch.backlog,
+            "late_rows_dropped": too_late,
             "state_rows": state_rows,
             "state_bytes": state_bytes,
             "batch_ms": round(seconds * SECOND),
             "checkpoint_ms": round(batch.saving_seconds * SECOND),
         }
-        progress = batch.gauges["received"].agg(
+        progress = batch.spark.range(1, numPartitions=1).select(
             F.lit(batch.name).alias("batch"),
             clock.alias("arrived_until"),
             mark.alias("event_time_mark"),
-            rows.alias("input_rows"),
+            F.lit(arrivals.rows).cast("bigint").alias("input_rows"),
             rate.alias("input_rows_per_second"),
-            (rows - unique).alias("duplicates_dropped"),
             *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
         )
         append_batch(progress, f"{sink}/progress", batch.name)
@@ -120,10 +112,10 @@ def monitored_detection_jobs(
 
 
 def live_stream_progress(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_batches: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_minutes: int = 180
 ) -> DataFrame:
     """The detection job's input rate, backlog, state size, dropped rows and checkpoint time."""
-    stored = functools.partial(MEASUREMENTS.read, spark, data_dir)
-    build = functools.partial(monitored_detection_jobs, stored=stored)
-    sink = replay(spark, MEASUREMENTS, data_dir, output_dir, build, min_batches=min_batches)
+    sink = replay(
+        spark, MEASUREMENTS, data_dir, output_dir, monitored_detection_jobs, batch_minutes
+    )
     return read_log(spark, f"{sink}/progress")

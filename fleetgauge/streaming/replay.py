@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetgauge.session import REPLAY_BYTES_PER_CORE
+from fleetgauge.session import REPLAY_MINUTES
 from fleetgauge.sources.files import Files
 from fleetgauge.sources.outputs import Outputs
 from fleetgauge.sources.tables import InputTable
-from fleetgauge.streaming.runner import StreamJob, catch_up
+from fleetgauge.streaming.runner import StreamJob, catch_up, paced
 
 JobBuilder = Callable[[DataFrame, str, str], Sequence[StreamJob]]
 
@@ -23,63 +21,24 @@ def replay(
     data_dir: str,
     output_dir: str | None,
     build: JobBuilder,
-    *,
-    in_order: bool = True,
-    min_batches: int = 1,
+    batch_minutes: int | None = None,
 ) -> str:
     """Run `build(stream, sink, checkpoint)` over a whole table, and return the sink's location.
 
-    A table is streamed from where it lies if it fits one micro-batch, or if the jobs do not need
-    it `in_order`. Otherwise it is first cut into consecutive slices, since the order of its files
-    means nothing, and the slices are delivered one by one. Run again with the same `output_dir`,
-    a replay resumes where it was.
+    This is a live job that finds a backlog: it takes the table in order of arrival, so many
+    minutes of it at a time, whatever its size and its files. Run again with the same
+    `output_dir`, a replay resumes where it was and takes in the files that have been added.
     """
     sink = Outputs(spark, output_dir).location
-    checkpoint, location = f"{sink}/checkpoints", table.location(data_dir)
-    source = Files(spark, location)
-    cores = spark.sparkContext.defaultParallelism
-    batch_bytes = cores * REPLAY_BYTES_PER_CORE.of(spark)
-    files = Files(spark, sink)
-    plan, waiting, inbox = (f"{sink}/replay/{name}" for name in ("slices", "waiting", "inbox"))
-    if not files.exists(plan):
-        draft = files.new_path(sink)
-        batches = math.ceil(source.size(location) / batch_bytes)
-        files.write_text(draft, str(max(batches, min_batches)))
-        files.publish(draft, plan)
-    slices = int(files.read_text(plan))
-
-    if slices <= 1 or not in_order:
-        # A file stream takes a folder or a pattern, but not the name of a single file.
-        pattern = f"{location[:-1]}[{location[-1]}]" if source.is_file(location) else location
-        reader = spark.readStream.schema(table.schema)
-        if not in_order:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        stream = table.spread(reader.parquet(pattern), location)
-        catch_up(build(stream, sink, checkpoint), finish=True)
-        return sink
-
-    if not files.exists(waiting):
-        draft = files.new_path(sink)
-        _write_slices(table.read(spark, data_dir), table.order, slices, cores, draft)
-        files.publish(draft, waiting)
-    files.make_folder(inbox)
-    jobs = build(table.stream(spark, inbox), sink, checkpoint)
-    for name in files.names(waiting):
-        files.publish(f"{waiting}/{name}", f"{inbox}/{name}")
-        catch_up(jobs)
-    catch_up(jobs, finish=True)
-    for name in files.names(inbox):
-        files.discard(f"{inbox}/{name}")
+    jobs = build(stored_stream(spark, table, data_dir), sink, f"{sink}/checkpoints")
+    catch_up(paced(jobs, batch_minutes or REPLAY_MINUTES.of(spark)), finish=True)
     return sink
 
 
-def _write_slices(
-    rows: DataFrame, order: Sequence[str], slices: int, files_per_slice: int, folder: str
-) -> None:
-    number = F.floor(F.spark_partition_id() / files_per_slice)
-    (
-        rows.repartitionByRange(slices * files_per_slice, *order)
-        .withColumn("slice", F.format_string("%09d", number))
-        .write.partitionBy("slice")
-        .parquet(folder)
-    )
+def stored_stream(spark: SparkSession, table: InputTable, data_dir: str) -> DataFrame:
+    """A table of a data folder as a stream."""
+    location = table.location(data_dir)
+    # A file stream takes a folder or a pattern, but not the name of a single file.
+    is_file = Files(spark, location).is_file(location)
+    pattern = f"{location[:-1]}[{location[-1]}]" if is_file else location
+    return table.spread(spark.readStream.schema(table.schema).parquet(pattern), location)

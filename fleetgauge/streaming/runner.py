@@ -15,32 +15,47 @@ import itertools
 import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetgauge.functions.clock import DAY, MINUTE
 from fleetgauge.session import configured
 from fleetgauge.sources.files import Files
 from fleetgauge.sources.logs import append_batch
 from fleetgauge.sources.scratch import scratch_scope, together
+from fleetgauge.sources.tables import Lookup
+from fleetgauge.streaming.intake import Arrivals, in_slices
 from fleetgauge.streaming.state import State
 
 CHECKPOINT_INTERVAL = "10 seconds"
+
+# For queries with more rows in Spark's own state than the executors' heaps would hold.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _END = "-end"
 
 
 class MicroBatch:
     """What a step sees of one micro-batch: its rows, and the state that the last one left.
 
-    `final` is true for the empty batch that marks the end of the input. A step may name
-    intermediate results in `gauges`; they cost nothing unless a monitor counts them.
+    `final` is true for the empty batch that marks the end of the input. In a job that names its
+    time of arrival, `arrivals` describes the rows and `backlog` counts those that still wait. A
+    step may name intermediate results in `gauges`; they cost nothing unless a monitor counts them.
     """
 
-    def __init__(self, rows: DataFrame, name: str, state: State):
+    def __init__(self, rows: DataFrame, name: str, state: State, arrivals: Arrivals, backlog: int):
         self.rows = rows
         self.name = name
         self.state = state
+        self.arrivals = arrivals
+        self.backlog = backlog
         self.spark = rows.sparkSession
         self.final = name.endswith(_END)
         self.started = time.monotonic()
@@ -52,6 +67,10 @@ class MicroBatch:
         """Append rows to a log, exactly once."""
         self.later(lambda: append_batch(rows, log, self.name))
 
+    def current(self, name: str, lookup: Lookup) -> DataFrame:
+        """A lookup table as it was when this batch first ran, so that a retry decides alike."""
+        return self.state.pin(f"{name}-{self.name}", lookup)
+
     def later(self, write: Callable[[], object]) -> None:
         """Put off a write that is safe to repeat, so that a batch's writes run side by side."""
         self._writes.append(write)
@@ -112,11 +131,14 @@ class SinkJob(StreamJob):
 class StepJob(StreamJob):
     """A query that hands each micro-batch to `step`.
 
-    If it `holds_windows`, the end of the input is one more batch that closes them all. A
-    `monitor` sees each batch once it is saved.
+    If `arrival` names the rows' time of arrival, a batch spans at most `batch_ms` of it, and a
+    larger backlog becomes several batches. If the job `holds_windows`, the end of the input is one
+    more batch that closes them all. A `monitor` sees each batch once it is saved.
     """
 
     step: Callable[[MicroBatch], None]
+    arrival: str | None = None
+    batch_ms: int = DAY
     holds_windows: bool = False
     output_mode: str = "append"
     monitor: Callable[[MicroBatch], None] | None = None
@@ -127,7 +149,7 @@ class StepJob(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         return self.source.writeStream.outputMode(self.output_mode).foreachBatch(
-            lambda rows, number: self._run(rows, f"{number:012d}")
+            lambda rows, number: self._take_in(rows, f"{number:012d}")
         )
 
     def state(self, spark: SparkSession) -> State:
@@ -140,14 +162,31 @@ class StepJob(StreamJob):
         if not latest or (self.holds_windows and not latest.endswith(_END)):
             self._run(spark.read.schema(self.source.schema).parquet().limit(0), latest + _END)
 
-    def _run(self, rows: DataFrame, name: str) -> None:
+    def _take_in(self, waiting: DataFrame, name: str) -> None:
+        if not self.arrival:
+            self._run(waiting, name)
+            return
+        # After a crash the same input must be cut as before, even if the limit has been changed.
+        pace = f"{self.checkpoint}/pace/{name}"
+        if not self._files.exists(pace):
+            self._files.publish_text(pace, str(self.batch_ms))
+        with scratch_scope(waiting.sparkSession), ExitStack() as cleanup:
+            cleanup.callback(waiting.persist().unpersist)
+            slices = in_slices(waiting, self.arrival, int(self._files.read_text(pace)))
+            for number, (rows, arrivals, backlog) in enumerate(slices):
+                self._run(rows, f"{name}-{number:06d}", arrivals, backlog)
+        self._files.discard(pace)
+
+    def _run(
+        self, rows: DataFrame, name: str, arrivals: Arrivals = Arrivals(), backlog: int = 0
+    ) -> None:
         state = self.state(rows.sparkSession)
         if name <= state.batch:
             # Spark's own operators commit their state only when the batch is read to its end.
             rows.write.format("noop").mode("append").save()
             return
         with scratch_scope(rows.sparkSession):
-            batch = MicroBatch(rows, name, state)
+            batch = MicroBatch(rows, name, state, arrivals, backlog)
             self.step(batch)
             batch.save()
             if self.monitor:
@@ -155,6 +194,15 @@ class StepJob(StreamJob):
         state.commit(name)
 
 
+def paced(jobs: Sequence[StreamJob], minutes: int) -> list[StreamJob]:
+    """The same jobs, taking in at most so many minutes of arrivals per batch."""
+    if minutes < 1:
+        raise ValueError("a batch must be allowed at least a minute of arrivals")
+    return [
+        replace(job, batch_ms=minutes * MINUTE) if isinstance(job, StepJob) else job for job in jobs
+    ]
+
+
 def run_live(jobs: Sequence[StreamJob], interval: str = CHECKPOINT_INTERVAL) -> None:
     """Run jobs, checkpointing every `interval`, until one of the session's queries ends.
 

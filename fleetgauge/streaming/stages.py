@@ -17,10 +17,11 @@ from fleetgauge.functions.clock import MINUTE, floor_time
 from fleetgauge.operators.admission import TENANT_MINUTE, with_minute_position
 from fleetgauge.operators.duplicates import MEMORY_MS, drop_duplicates
 from fleetgauge.operators.frames import join_lookup, join_summary, last_rows, stack
-from fleetgauge.operators.outliers import WINDOW_MS
+from fleetgauge.operators.lateness import TOO_LATE
 from fleetgauge.operators.stuck import with_repeats
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import DEVICE
+from fleetgauge.streaming.intake import Arrivals
 from fleetgauge.streaming.runner import MicroBatch
 
 
@@ -31,7 +32,7 @@ class Clocks:
     `now` is the latest time of arrival and `mark` the latest event time.
     """
 
-    rows: int
+    arrivals: Arrivals
     earlier_now: int | None
     earlier_mark: int | None
     now: int | None
@@ -41,70 +42,82 @@ class Clocks:
 def advance_clocks(batch: MicroBatch, rows: DataFrame, arrival: str) -> Clocks:
     """Move the job's clocks on to the latest `arrival` and api_ingest_ts among `rows`."""
     before = batch.state.notes.get("now"), batch.state.notes.get("mark")
-    count, *latest = (
-        (0, None, None)
-        if batch.final
-        else rows.agg(F.count("*"), F.unix_millis(F.max(arrival)), F.max("api_ingest_ts")).first()
-    )
-    after = [_later(*times) for times in zip(before, latest)]
+    arrivals = batch.arrivals if batch.final or rows is batch.rows else Arrivals.of(rows, arrival)
+    after = [later(*times) for times in zip(before, (arrivals.latest, arrivals.mark))]
     batch.state.notes.update(zip(("now", "mark"), after))
-    return Clocks(count, *before, *after)
+    return Clocks(arrivals, *before, *after)
 
 
 def without_duplicates(
     batch: MicroBatch, rows: DataFrame, order: Sequence[str], clocks: Clocks, by_uuid: bool = True
 ) -> DataFrame:
-    """The rows that `drop_duplicates` keeps. Remembers the keys of the last ten minutes."""
-    if not clocks.rows:
+    """The rows that `drop_duplicates` keeps. Remembers 128-bit hashes of ten minutes of keys."""
+    if not clocks.arrivals.rows:
         return rows.limit(0)
     keys = ["ts", "uuid"] if by_uuid else ["ts"]
-    remembered = batch.state.recall("keys")
-    if remembered is not None and remembered.count() > clocks.rows:
-        remembered = _sharing_a_key(remembered, rows, keys)
     seen_at = F.greatest(order[0], F.timestamp_millis(F.lit(clocks.earlier_now).cast("bigint")))
-    arrivals = _after(remembered, rows.withColumn("_seen_at", seen_at))
-    kept = drop_duplicates(arrivals, ["_seen_at", "_new", *order], by_uuid=by_uuid).where("_new")
-    recent = kept.where(F.unix_millis("_seen_at") > clocks.now - MEMORY_MS)
-    batch.state.remember_until(
-        "keys", recent.select(*DEVICE, *keys, "_seen_at"), clocks.now + MEMORY_MS, clocks.now
-    )
+    arrivals, remembered = rows.withColumn("_seen_at", seen_at), batch.state.recall("keys")
+    if remembered is not None:
+        arrivals = _not_remembered(arrivals, remembered, keys, clocks.earlier_now + MEMORY_MS)
+    kept = drop_duplicates(arrivals, ["_seen_at", *order], by_uuid=by_uuid)
+
+    until = (F.unix_millis("_seen_at") + MEMORY_MS).alias("_until")
+    memories = kept.select(*(_digest(key).alias(key) for key in keys), until)
+    recent = memories.where(F.col("_until") > clocks.now)
+    batch.state.remember_until("keys", recent, clocks.now + MEMORY_MS, clocks.now)
     return kept.select(*rows.columns)
 
 
-def _sharing_a_key(remembered: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The remembered rows that a new one may repeat. A short batch meets very few of them.
+def _digest(key: str) -> Column:
+    halves = (F.xxhash64(F.lit(f"{key} {half}"), *DEVICE, key).alias(half) for half in "ab")
+    return F.struct(*halves)
 
-    One that matches by both keys comes twice, and is then dropped as a duplicate of itself.
-    """
-    hashes = [F.xxhash64(*DEVICE, key) for key in keys]
-    wanted = rows.select(F.explode(F.array(*hashes)).alias("_hash")).distinct()
-    offered = remembered.withColumn("_hash", F.explode(F.array(*hashes)))
-    return materialize(join_summary(offered, wanted, ["_hash"], "left_semi").drop("_hash"))
 
+def _not_remembered(
+    rows: DataFrame, remembered: DataFrame, keys: Sequence[str], last_expiry: int
+) -> DataFrame:
+    """The rows that repeat no remembered one. A dropped row registers nothing, so they go first.
 
-def closing_windows(batch: MicroBatch, rows: DataFrame, last_closed: int | None) -> DataFrame:
+    The memory is read once, as numbers only, and a short batch meets very little of it.
+    """
+    seen = F.unix_millis("_seen_at")
+    asked = F.explode(F.array(*(_digest(key)["a"] for key in keys))).alias("a")
+    offered = remembered.select(F.inline(F.array(*keys)), "_until")
+    wanted = rows.where(seen < last_expiry).select(asked)
+    hits = materialize(join_summary(offered, wanted.distinct(), ["a"], "left_semi"))
+    for key in keys:
+        same = [_digest(key)[half] == F.col(half) for half in "ab"]
+        rows = rows.join(hits, [*same, seen < F.col("_until")], "left_anti")
+    return rows
+
+
+def closing_windows(
+    batch: MicroBatch, rows: DataFrame, last_closed: int | None, too_late: str
+) -> DataFrame:
     """All rows of the windows up to number `last_closed`. Remembers the rows of later ones.
 
-    A window closes once: rows that come for it afterwards are ignored. At the end of the input
-    every window closes.
+    A window closes once. Rows that come for it afterwards, and rows whose `lateness` says so, are
+    appended to the log `too_late`. At the end of the input every window closes.
     """
-    pending, closes = pending_windows(batch, rows, last_closed)
+    pending, closes = pending_windows(batch, rows, last_closed, too_late)
     return pending.where(closes).drop("_new")
 
 
 def pending_windows(
-    batch: MicroBatch, rows: DataFrame, last_closed: int | None
+    batch: MicroBatch, rows: DataFrame, last_closed: int | None, too_late: str
 ) -> tuple[DataFrame, Column]:
     """The rows of all windows open in this batch, and a test for those that close in it.
 
     `_new` marks the rows of this batch. See `closing_windows`.
     """
-    closed_before = batch.state.notes.get("last_closed")
-    pending = _after(batch.state.recall("windows"), rows.where(~up_to_window(closed_before)))
-    if batch.final and batch.state.notes["mark"] is not None:
-        last_closed = batch.state.notes["mark"] // WINDOW_MS
-    batch.state.notes["last_closed"] = _later(closed_before, last_closed)
-    closes = up_to_window(last_closed)
+    closed_before, held = batch.state.notes.get("last_closed"), batch.state.recall("windows")
+    missed = up_to_window(closed_before) | (F.col("lateness") == TOO_LATE)
+    batch.gauges["too_late"] = rows.where(missed).drop("window_no", "lateness")
+    batch.emit(too_late, batch.gauges["too_late"])
+    if batch.final and held is not None:
+        last_closed = held.agg(F.max("window_no")).first()[0]
+    batch.state.notes["last_closed"] = later(closed_before, last_closed)
+    pending, closes = after(held, rows.where(~missed)), up_to_window(last_closed)
     batch.state.remember("windows", pending.where(~closes).drop("_new"))
     return pending, closes
 
@@ -118,7 +131,7 @@ def with_ongoing_repeats(batch: MicroBatch, rows: DataFrame, order: Sequence[str
     """`with_repeats` across batches. Remembers each device's last reading and its run length."""
     order = ["_new", *order]
     singles = rows.withColumn("_length", F.lit(1).cast("bigint"))
-    ongoing = _after(batch.state.recall("runs"), singles)
+    ongoing = after(batch.state.recall("runs"), singles)
     numbered = materialize(with_repeats(ongoing, order, F.col("_length")).drop("_length"))
     ends = numbered.select(*DEVICE, *order, "reading", F.col("run_position").alias("_length"))
     batch.state.remember("runs", last_rows(ends, DEVICE, order).drop("_new"))
@@ -142,11 +155,12 @@ def with_ongoing_position(batch: MicroBatch, rows: DataFrame, order: Sequence[st
     return numbered
 
 
-def _after(remembered: DataFrame | None, rows: DataFrame) -> DataFrame:
+def after(remembered: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Remembered rows and new ones together, told apart by `_new`."""
     new = rows.withColumn("_new", F.lit(True))
     return new if remembered is None else stack(new, remembered.withColumn("_new", F.lit(False)))
 
 
-def _later(*numbers: int | None) -> int | None:
+def later(*numbers: int | None) -> int | None:
+    """The greatest of some clock readings, of which any may be missing."""
     return max((number for number in numbers if number is not None), default=None)

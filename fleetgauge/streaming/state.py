@@ -23,14 +23,16 @@ class State:
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str, files: Files):
-        self._spark, self._files = spark, files
+        self._spark, self.checkpoint, self._files = spark, checkpoint, files
         self._records, self._folders = f"{checkpoint}/state", f"{checkpoint}/tables"
+        self._copies = f"{checkpoint}/pinned"
         self.batch = max(files.names(self._records), default="")
         saved = json.loads(files.read_text(f"{self._records}/{self.batch}")) if self.batch else {}
         self.notes: dict[str, int | None] = saved.get("notes", {})
         self.writes: list[Callable[[], None]] = []
         self._before: dict[str, dict] = saved.get("tables", {})
         self._after = dict(self._before)
+        self._pinned: set[str] = set()
 
     def recall(self, name: str) -> DataFrame | None:
         """A table as the latest batch left it; None if nothing was ever remembered in it."""
@@ -45,6 +47,21 @@ class State:
         parts = self._before[name]["parts"] if name in self._before else {}
         self._add(name, rows, expiry, {part: end for part, end in parts.items() if end > now})
 
+    def pin(self, name: str, read: Callable[[], DataFrame]) -> DataFrame:
+        """A copy of a table that stays as it is until the next commit, across a crash too."""
+        path = f"{self._copies}/{name}"
+        if not self._files.exists(path):
+            draft = self._files.new_path(self._copies)
+            read().write.parquet(draft)
+            self._files.publish(draft, path)
+        self._pinned.add(path)
+        return self._spark.read.parquet(path)
+
+    def unused_folders(self) -> list[str]:
+        """What earlier runs remembered and later ones forgot, for housekeeping between runs."""
+        present = {f"{self._folders}/{name}" for name in self._files.names(self._folders)}
+        return sorted(present - self._paths(*self._before.values()))
+
     def size(self) -> tuple[int, int]:
         """The rows and the bytes that will be passed on."""
         rows = sum(self._read(table).count() for table in self._after.values())
@@ -52,10 +69,10 @@ class State:
 
     def commit(self, batch: str) -> None:
         """Make the changes the state after `batch`, and release what they superseded."""
-        draft = self._files.new_path(self._records)
-        self._files.write_text(draft, json.dumps({"notes": self.notes, "tables": self._after}))
-        self._files.publish(draft, f"{self._records}/{batch}")
-        for path in self._paths(*self._before.values()) - self._paths(*self._after.values()):
+        record = json.dumps({"notes": self.notes, "tables": self._after})
+        self._files.publish_text(f"{self._records}/{batch}", record)
+        forgotten = self._paths(*self._before.values()) - self._paths(*self._after.values())
+        for path in forgotten | self._pinned:
             self._files.discard(path)
         if self.batch:
             self._files.discard(f"{self._records}/{self.batch}")

@@ -5,31 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import HOUR, SECOND, floor_time, period_no
-from fleetgauge.operators.frames import join_lookup, join_summary, stack
-from fleetgauge.operators.outliers import with_window
-from fleetgauge.sources.outputs import Table, read_table
+from fleetgauge.functions.clock import HOUR, floor_time
+from fleetgauge.operators.frames import stack
+from fleetgauge.operators.outliers import WINDOW_MS, with_window
+from fleetgauge.sources.merged import Table
+from fleetgauge.sources.outputs import read_table
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import DEVICE, MEASUREMENTS
 from fleetgauge.streaming.cleaning import unique_measurements
 from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.runner import MicroBatch, StepJob
 
-# A device that sends nothing for this long is idle.
-IDLE_MS = 15 * SECOND
-
 # With this many counters per hour, a count falls short by under half a percent of the hour's
 # rows. Reporting from 1.5 percent therefore finds every device that sends 2 percent.
 SENDER_COUNTERS = 200
 HEAVY_SHARE = 0.015
 
 _WINDOW_KEY = (*DEVICE, "window_start")
-_CELL_KEY = ("cell", *DEVICE)
 
 
 def window_stats_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> list[StepJob]:
-    """Keep the table `window_stats` current. Batches are merged in; no reading is held."""
-    table = Table(measurements.sparkSession, f"{sink}/window_stats", hourly_by="window_start")
+    """Keep the table `window_stats` current. A batch rewrites only its own minutes."""
+    table = Table(measurements.sparkSession, f"{sink}/window_stats", "window_start", WINDOW_MS)
 
     def step(batch: MicroBatch) -> None:
         reading = F.col("reading")
@@ -47,7 +44,7 @@ def window_stats_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> li
         )
         batch.later(lambda: table.merge(statistics, _pool_statistics, batch.name))
 
-    return [StepJob("window-stats", measurements, f"{checkpoint}/window-stats", step)]
+    return [StepJob("window-stats", measurements, f"{checkpoint}/window-stats", step, "arrived_at")]
 
 
 def _pool_statistics(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -76,85 +73,11 @@ def window_stats_stream(
     return read_table(spark, f"{sink}/window_stats")
 
 
-def activity_jobs(
-    measurements: DataFrame, sink: str, checkpoint: str, *, idle_ms: int = IDLE_MS
-) -> list[StepJob]:
-    """Keep the table `stretches` current: the times in which a device sent without going idle.
-
-    A late row can join two stretches, and their distinct uuids cannot simply be added up. So the
-    table `sightings` keeps each row's uuid and time, and stretches near new rows are recounted.
-    """
-    spark = measurements.sparkSession
-    sightings = Table(spark, f"{sink}/sightings", hourly_by="seen_at")
-    stretches = Table(spark, f"{sink}/stretches", hourly_by="ended_at")
-    seen, started, ended = map(F.unix_millis, ("seen_at", "started_at", "ended_at"))
-
-    def step(batch: MicroBatch) -> None:
-        seen_at = F.timestamp_millis("api_ingest_ts").alias("seen_at")
-        rows = batch.rows.select(*DEVICE, "uuid", seen_at)
-        sightings.append(rows, batch.name)
-        spans = rows.select(*DEVICE, seen.alias("first"), seen.alias("last"))
-        hours, unchanged = set(), []
-        if stretches.version:
-            reach = spans.groupBy(*DEVICE).agg(
-                F.min("first").alias("low"), F.max("last").alias("high")
-            )
-            hours = _hours_from(stretches, spans, idle_ms)
-            near = (ended > F.col("low") - idle_ms) & (started < F.col("high") + idle_ms)
-            stored = join_summary(stretches.read(hours), reach, DEVICE, "left")
-            unchanged = [stored.where(~near.eqNullSafe(True)).drop("low", "high")]
-            spans = spans.union(stored.where(near).select(*DEVICE, started, ended))
-        cells = materialize(_stretch_cells(spans, idle_ms))
-        nearby = sightings.read(_hours_from(sightings, cells, 0))
-        recounted = (
-            join_lookup(nearby.withColumn("cell", period_no(seen, idle_ms)), cells, _CELL_KEY)
-            .groupBy(*DEVICE, F.timestamp_millis("first").alias("started_at"))
-            .agg(F.max("seen_at").alias("ended_at"), F.count_distinct("uuid").alias("readings"))
-        )
-        stretches.replace(stack(recounted, *unchanged), hours, batch.name)
-
-    return [StepJob("activity", measurements, f"{checkpoint}/activity", step)]
-
-
-def _hours_from(table: Table, spans: DataFrame, margin_ms: int) -> set[int]:
-    """The table's hours from just before the earliest of some spans onwards."""
-    earliest = spans.agg(F.min("first")).first()[0]
-    if earliest is None:
-        return set()
-    return {hour for hour in table.hours if hour >= (earliest - margin_ms) // HOUR}
-
-
-def _stretch_cells(spans: DataFrame, idle_ms: int) -> DataFrame:
-    """For each cell of `idle_ms` in which a device was active, the `first` time of its stretch.
-
-    Rows in one cell always share a stretch, so only cells are put in order, and a device has the
-    same few of them per minute however much it sends.
-    """
-    cell = F.explode(F.sequence(period_no("first", idle_ms), period_no("last", idle_ms)))
-    timeline = Window.partitionBy(*DEVICE).orderBy("cell")
-    follows_on = F.col("first") - F.lag("last").over(timeline) < idle_ms
-    start = F.max(F.when(~follows_on.eqNullSafe(True), F.col("first"))).over(timeline)
-    return (
-        spans.withColumn("cell", cell)
-        .groupBy(*_CELL_KEY)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .select(*_CELL_KEY, start.alias("first"))
-    )
-
-
-def device_activity_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Each device's stretches of activity, separated by silences of 15 seconds or more."""
-    sink = replay(spark, MEASUREMENTS, data_dir, output_dir, activity_jobs)
-    return read_table(spark, f"{sink}/stretches")
-
-
 def heavy_sender_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> list[StepJob]:
     """Keep the table `heavy_senders` current from a fixed number of `counters` per hour."""
     spark = measurements.sparkSession
-    counters = Table(spark, f"{sink}/counters", hourly_by="hour_start")
-    senders = Table(spark, f"{sink}/heavy_senders", hourly_by="hour_start")
+    counters = Table(spark, f"{sink}/counters", timed_by="hour_start")
+    senders = Table(spark, f"{sink}/heavy_senders", timed_by="hour_start")
 
     def step(batch: MicroBatch) -> None:
         # The row without a device holds the hour's exact total.
@@ -164,7 +87,7 @@ def heavy_sender_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> li
             .count()
         )
         new = materialize(_trim_counters(counts))
-        hours = counters.hours_of(new)
+        hours = counters.periods_of(new)
         counters.merge(new, lambda *parts: _trim_counters(stack(*parts)), batch.name)
         estimates = counters.read(hours).select(
             "hour_start",
@@ -175,7 +98,8 @@ def heavy_sender_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> li
         heavy = F.col("estimated_deliveries") >= F.col("hour_deliveries") * HEAVY_SHARE
         senders.replace(estimates.where(F.col("device_id").isNotNull() & heavy), hours)
 
-    return [StepJob("heavy-senders", measurements, f"{checkpoint}/heavy-senders", step)]
+    state = f"{checkpoint}/heavy-senders"
+    return [StepJob("heavy-senders", measurements, state, step, "arrived_at")]
 
 
 def _trim_counters(counts: DataFrame) -> DataFrame:

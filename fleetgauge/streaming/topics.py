@@ -9,27 +9,28 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import SECOND, shifted
 from fleetgauge.functions.text import alert_message
-from fleetgauge.operators.frames import stack
-from fleetgauge.operators.lateness import DEFAULT_PATIENCE
+from fleetgauge.operators.lateness import DEFAULT_PATIENCE, last_window_passed
 from fleetgauge.operators.messages import decode_messages, is_sound
-from fleetgauge.operators.ordered import total, with_preceding
-from fleetgauge.operators.outliers import WINDOW_MS, find_outliers
+from fleetgauge.operators.outliers import find_outliers
 from fleetgauge.operators.tiers import TOPICS
 from fleetgauge.sources.logs import follow_log, read_log
-from fleetgauge.sources.outputs import Table, read_table
+from fleetgauge.sources.merged import Table
+from fleetgauge.sources.outputs import read_table
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import DEVICE, MEASUREMENT_FIELDS, RECORD, TOPIC_RECORDS
-from fleetgauge.streaming.detection import completed_windows
+from fleetgauge.streaming.detection import timed_rows
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.runner import MicroBatch, StepJob
+from fleetgauge.streaming.runner import MicroBatch, SinkJob, StepJob, StreamJob
+from fleetgauge.streaming.stages import closing_windows
 
 DEAD_LETTER_COLUMNS = (*RECORD, "appended_at", "reason", "msg_key", "msg_value")
 SOUND_COLUMNS = (*RECORD, "appended_at", "msg_key", *MEASUREMENT_FIELDS)
 
+OTHER_TOPICS = "*"
+ALL_TOPICS = (*TOPICS, OTHER_TOPICS)
+
 OUTPUT_TOPIC = "anomalies"
-OUTPUT_PARTITIONS = 12
 _ANOMALY_SCHEMA = (
     "topic string, partition_no bigint, offset_no bigint, msg_key string, "
     "window_start timestamp, reading double, z double, message string"
@@ -42,14 +43,14 @@ def dead_letter_jobs(records: DataFrame, sink: str, checkpoint: str) -> list[Ste
     A record that is read again, however much later, is not written again.
     """
     spark = records.sparkSession
-    sound = Table(spark, f"{sink}/sound", hourly_by="appended_at")
-    dead_letters = Table(spark, f"{sink}/dead_letters", hourly_by="appended_at")
+    sound = Table(spark, f"{sink}/sound", timed_by="appended_at")
+    dead_letters = Table(spark, f"{sink}/dead_letters", timed_by="appended_at")
 
     def step(batch: MicroBatch) -> None:
         passed = _sound_records(batch, dead_letters)
         batch.later(lambda: sound.insert_new(passed.distinct(), RECORD))
 
-    return [StepJob("dead-letters", records, f"{checkpoint}/dead-letters", step)]
+    return [StepJob("dead-letters", records, f"{checkpoint}/dead-letters", step, "appended_at")]
 
 
 def _sound_records(batch: MicroBatch, dead_letters: Table) -> DataFrame:
@@ -68,17 +69,18 @@ def topic_dead_letters_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The corrupt topic records, each once, with the first rule that it breaks as `reason`."""
-    sink = replay(spark, TOPIC_RECORDS, data_dir, output_dir, dead_letter_jobs, in_order=False)
+    sink = replay(spark, TOPIC_RECORDS, data_dir, output_dir, dead_letter_jobs)
     return read_table(spark, f"{sink}/dead_letters")
 
 
 def tier_topic_jobs(
-    records: DataFrame, sink: str, checkpoint: str, *, topics: Sequence[str] = TOPICS
+    records: DataFrame, sink: str, checkpoint: str, *, topics: Sequence[str] = ALL_TOPICS
 ) -> list[StepJob]:
     """One detection job for each of `topics`, each with its own state, mark and progress.
 
-    A job writes a table below `dead_letters` and a log below `anomalies`, whose `msg_key` is
-    the device. Limit the intake of a job that is catching up at its source.
+    `OTHER_TOPICS` stands for one more job, which treats all topics that are neither named nor a
+    tier's as one. A job writes a table below `dead_letters`, a log below `too_late`, and a log
+    below `anomalies`, whose `msg_key` is the device.
     """
 
     def consumer(topic: str) -> StepJob:
@@ -87,85 +89,73 @@ def tier_topic_jobs(
 
         def step(batch: MicroBatch) -> None:
             sound = _sound_records(batch, dead_letters)
-            anomalies = find_outliers(completed_windows(batch, sound, TOPIC_RECORDS.order)).select(
+            timed, mark = timed_rows(batch, sound, TOPIC_RECORDS.order)
+            last_closed = last_window_passed(mark, DEFAULT_PATIENCE.closing_seconds)
+            complete = closing_windows(batch, timed, last_closed, f"{sink}/too_late/{name}")
+            anomalies = find_outliers(complete).select(
                 *(*RECORD, *DEVICE, "window_start", "reading", "z"),
                 *("msg_key", alert_message().alias("message")),
             )
             batch.emit(f"{sink}/anomalies/{name}", anomalies)
 
-        source = records.where(F.col("topic") == topic)
-        return StepJob(name, source, f"{checkpoint}/{name}", step, holds_windows=True)
+        unclaimed = ~F.col("topic").isin(*{*TOPICS, *topics} - {OTHER_TOPICS})
+        source = records.where(unclaimed if topic == OTHER_TOPICS else F.col("topic") == topic)
+        return StepJob(
+            name, source, f"{checkpoint}/{name}", step, "appended_at", holds_windows=True
+        )
 
     return [consumer(topic) for topic in topics]
 
 
 def tier_topic_anomalies_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    topics: Sequence[str] = ALL_TOPICS,
 ) -> DataFrame:
-    """The anomalies that the per-tier jobs find, each topic being processed on its own."""
-    build = functools.partial(tier_topic_jobs, topics=_topics(spark, data_dir))
+    """The anomalies that the per-tier jobs find, each of `topics` being processed on its own."""
+    build = functools.partial(tier_topic_jobs, topics=topics)
     sink = replay(spark, TOPIC_RECORDS, data_dir, output_dir, build)
     return read_log(spark, f"{sink}/anomalies").drop("msg_key", "message")
 
 
 def publishing_jobs(
-    records: DataFrame, sink: str, checkpoint: str, *, topics: Sequence[str] = TOPICS
-) -> list[StepJob]:
-    """The per-tier jobs, and a publisher that turns their anomalies into an output topic.
+    records: DataFrame, sink: str, checkpoint: str, *, topics: Sequence[str] = ALL_TOPICS
+) -> list[StreamJob]:
+    """The per-tier jobs, and a publisher that turns their anomalies into keyed messages.
 
-    The log `output_topic` has the columns of `topic_records`. A device stays in one partition,
-    and offsets have no gaps: a batch of messages and the next offsets are both named after the
-    micro-batch, so after a crash it is either there already or is written just as before. Each
-    message also has a fixed `id`, which lets a consumer behind a broker discard a resend.
+    Spark's file sink adds each message to the folder `outbox` exactly once. A message is keyed by
+    its device and has a fixed `message_id`, also inside its value. Partitions and offsets are left
+    to the broker that the outbox is forwarded to, whose consumers discard a resend by that id.
     """
-    spark = records.sparkSession
-    closed_at = shifted("window_start", WINDOW_MS + DEFAULT_PATIENCE.closing_seconds * SECOND)
+    message_id = F.concat_ws("/", *RECORD)
     value = F.struct(
-        F.concat_ws("/", *RECORD).alias("id"),
+        message_id.alias("id"),
         F.unix_millis("window_start").alias("windowStart"),
         "reading",
         F.round("z", 6).alias("z"),
         "message",
     )
-
-    def step(batch: MicroBatch) -> None:
-        messages = batch.rows.select(
-            F.pmod(F.xxhash64("msg_key"), F.lit(OUTPUT_PARTITIONS)).alias("partition_no"),
-            closed_at.alias("appended_at"),
-            "msg_key",
-            F.to_json(value).alias("msg_value"),
-            F.lit(1).cast("bigint").alias("records"),
-        )
-        # A partition's earlier records are one row without a time, which sorts first.
-        published = batch.state.recall("offsets")
-        queue = messages if published is None else stack(messages, published)
-        lengths = queue.groupBy("partition_no").agg(F.sum("records").alias("records"))
-        batch.state.remember("offsets", lengths)
-        numbered = with_preceding(
-            queue, ["partition_no"], ["appended_at", "msg_value"], offset_no=total(F.col("records"))
-        )
-        batch.emit(
-            f"{sink}/output_topic",
-            numbered.where(F.col("msg_value").isNotNull())
-            .withColumn("topic", F.lit(OUTPUT_TOPIC))
-            .select(*RECORD, "appended_at", "msg_key", "msg_value"),
-        )
-
-    anomalies = follow_log(spark, f"{sink}/anomalies", _ANOMALY_SCHEMA)
-    publisher = StepJob("publisher", anomalies, f"{checkpoint}/publisher", step, stage=1)
+    messages = follow_log(records.sparkSession, f"{sink}/anomalies", _ANOMALY_SCHEMA).select(
+        F.lit(OUTPUT_TOPIC).alias("topic"),
+        message_id.alias("message_id"),
+        "msg_key",
+        F.to_json(value).alias("msg_value"),
+    )
+    state, outbox = f"{checkpoint}/publisher", {"path": f"{sink}/outbox"}
+    publisher = SinkJob("publisher", messages, state, "parquet", outbox, stage=1)
     return [*tier_topic_jobs(records, sink, checkpoint, topics=topics), publisher]
 
 
 def broker_exactly_once_delivery(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    topics: Sequence[str] = ALL_TOPICS,
 ) -> DataFrame:
-    """The output topic of anomalies, in which crashes neither lose nor repeat a message."""
-    build = functools.partial(publishing_jobs, topics=_topics(spark, data_dir))
+    """The messages for the output topic of anomalies. Crashes neither lose nor repeat one."""
+    build = functools.partial(publishing_jobs, topics=topics)
     sink = replay(spark, TOPIC_RECORDS, data_dir, output_dir, build)
-    return read_log(spark, f"{sink}/output_topic")
-
-
-def _topics(spark: SparkSession, data_dir: str) -> list[str]:
-    """The tier topics, and any other that the stored records come from."""
-    found = TOPIC_RECORDS.read(spark, data_dir).select("topic").where(~F.col("topic").isin(*TOPICS))
-    return [*TOPICS, *sorted(row.topic for row in found.distinct().collect())]
+    return spark.read.parquet(f"{sink}/outbox")

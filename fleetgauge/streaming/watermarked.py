@@ -6,6 +6,7 @@ window. In return a window's state is a few numbers, however many readings it ha
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +14,14 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import SECOND
 from fleetgauge.functions.text import alert_message
+from fleetgauge.operators.frames import stack
 from fleetgauge.operators.lateness import DEFAULT_PATIENCE, Patience
 from fleetgauge.operators.outliers import SIGMA_LIMIT, WINDOW_MS, exceeds, z_score
 from fleetgauge.sources.logs import follow_log
 from fleetgauge.sources.tables import DEVICE, MEASUREMENTS
 from fleetgauge.streaming.cleaning import dedup_jobs
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.runner import SinkJob, StreamJob
-
-# There is a state row for every device and open window, which would outgrow the executors' heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from fleetgauge.streaming.runner import STATE_ON_DISK, MicroBatch, SinkJob, StreamJob
 
 
 def window_alerts(
@@ -72,25 +66,36 @@ def watermarked_jobs(
 ) -> list[StreamJob]:
     """Remove duplicates, and append one alert per anomalous window to the folder `window_alerts`.
 
-    `rules` are those of `window_alerts`. A window stays open until newer rows close it.
+    `rules` are those of `window_alerts`. Only a newer row can move Spark's watermark, so the end
+    of the input sends a heartbeat: a row without a device, just late enough to close all windows.
     """
-    clean = follow_log(measurements.sparkSession, f"{sink}/clean", measurements.schema)
+    (dedup,) = dedup_jobs(measurements, sink, checkpoint)
+    spark, heartbeats = measurements.sparkSession, f"{checkpoint}/heartbeats"
+    lead_ms = WINDOW_MS + rules.get("patience", DEFAULT_PATIENCE).closing_seconds * SECOND
+
+    def step(batch: MicroBatch) -> None:
+        dedup.step(batch)
+        if batch.final and (mark := batch.state.notes["mark"]) is not None:
+            beat = F.lit(mark + lead_ms).cast("bigint").alias("api_ingest_ts")
+            batch.emit(heartbeats, batch.spark.range(1, numPartitions=1).select(beat))
+
+    logs = (follow_log(spark, log, measurements.schema) for log in (f"{sink}/clean", heartbeats))
     alerting = SinkJob(
         "watermarked",
-        window_alerts(clean, **rules),
+        window_alerts(stack(*logs), **rules),
         f"{checkpoint}/watermarked",
         "parquet",
         {"path": f"{sink}/window_alerts"},
-        settings=_STATE_ON_DISK,
+        settings=STATE_ON_DISK,
         stage=1,
     )
-    return [*dedup_jobs(measurements, sink, checkpoint), alerting]
+    return [dataclasses.replace(dedup, step=step, holds_windows=True), alerting]
 
 
 def watermarked_alerts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules
 ) -> DataFrame:
-    """The worst reading of each anomalous window that Spark's own watermark has closed."""
+    """The worst reading of each anomalous window, as closed by Spark's own watermark."""
     build = functools.partial(watermarked_jobs, **rules)
     sink = replay(spark, MEASUREMENTS, data_dir, output_dir, build)
     return spark.read.parquet(f"{sink}/window_alerts")
