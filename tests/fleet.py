@@ -157,6 +157,13 @@ def all_tables() -> dict[str, list[tuple]]:
             *[("acme", "heavy", None), ("Acme", "Heavy", at(0)), ("b@c", "medium", None)],
             *[("zürich", None, None), ("gone", "gold", None)],
         ],
+        "tier_changes": [
+            *[(1, "acme", "heavy", at(-MINUTE))] * 2,
+            *[(3, "acme", "medium", at(90_250)), (2, "acme", "light", at(90_250))],
+            *[(4, "acme", "medium", at(5 * MINUTE)), (0, "acme", None, at(10 * MINUTE + 30_000))],
+            *[(5, "Acme", "heavy", at(70_000)), (6, "Acme", "Heavy", at(60 * MINUTE))],
+            *[(7, "gone", "medium", at(0)), (8, "c", "gold", at(0))],
+        ],
         "devices": [
             *[(2, *HOT, "freezer", at(0), {"firmware": "1", "tags": ["a"]})] * 2,
             (1, *HOT, "humidity", at(0), None),
