@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import functools
 import importlib
 import inspect
 import json
@@ -19,20 +18,29 @@ from fleetgauge.operators.lateness import Patience
 from fleetgauge.operators.tiers import TOPICS
 from fleetgauge.session import build_session
 from fleetgauge.sources import kafka
-from fleetgauge.sources.bodies import body_stream
-from fleetgauge.sources.logs import read_log
-from fleetgauge.sources.outputs import Outputs, Table
+from fleetgauge.sources.files import Files
+from fleetgauge.sources.logs import follow_log
+from fleetgauge.sources.merged import Table
+from fleetgauge.sources.outputs import Outputs, read_table
 from fleetgauge.sources.tables import (
     API_REQUESTS,
+    BLOCKLIST_CHANGES,
+    CHECKPOINT_REPORTS,
     MEASUREMENTS,
     TENANTS,
     TIER_CATALOG,
+    TIER_CHANGES,
     TOPIC_RECORDS,
     InputTable,
+    Lookup,
 )
 from fleetgauge.streaming import cleaning, detection, gateway, progress, summaries, topics
+from fleetgauge.streaming.activity import activity_jobs
+from fleetgauge.streaming.governed import governed_jobs
 from fleetgauge.streaming.outlets import forwarding_job, printing_job
-from fleetgauge.streaming.runner import catch_up, run_live
+from fleetgauge.streaming.paging import paging_jobs
+from fleetgauge.streaming.runner import catch_up, paced, run_live
+from fleetgauge.streaming.state import State
 from fleetgauge.streaming.watermarked import watermarked_jobs
 
 # The live applications: the table whose rows each one reads, and what builds its queries.
@@ -41,6 +49,8 @@ STREAMS = {
     "alerting": (API_REQUESTS, gateway.alerting_jobs),
     "error-rates": (API_REQUESTS, gateway.error_rate_jobs),
     "tiered": (API_REQUESTS, gateway.tiered_jobs),
+    "governed": (API_REQUESTS, governed_jobs),
+    "paging": (MEASUREMENTS, paging_jobs),
     "detection": (MEASUREMENTS, detection.detection_jobs),
     "monitored-detection": (MEASUREMENTS, progress.monitored_detection_jobs),
     "firings": (MEASUREMENTS, detection.firing_jobs),
@@ -50,7 +60,7 @@ STREAMS = {
     "stuck-alerts": (MEASUREMENTS, cleaning.stuck_alert_jobs),
     "shedding": (MEASUREMENTS, cleaning.shedding_jobs),
     "window-stats": (MEASUREMENTS, summaries.window_stats_jobs),
-    "activity": (MEASUREMENTS, summaries.activity_jobs),
+    "activity": (MEASUREMENTS, activity_jobs),
     "heavy-senders": (MEASUREMENTS, summaries.heavy_sender_jobs),
     "dead-letters": (TOPIC_RECORDS, topics.dead_letter_jobs),
     "tier-topics": (TOPIC_RECORDS, topics.tier_topic_jobs),
@@ -59,6 +69,7 @@ STREAMS = {
 
 _ROW_FORMATS = ("parquet", "json")
 _PROGRESS_LOG = "query_progress"
+_SPOOLED_LOG = "requests"
 
 
 def stored_table_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -89,14 +100,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif args.command == "stream":
         _stream(spark, args)
     elif args.command == "show":
-        table = Table(spark, args.location)
-        rows = table.read() if table.version else read_log(spark, args.location)
-        rows.show(args.rows, truncate=False)
+        read_table(spark, args.location).show(args.rows, truncate=False)
     elif args.command == "progress":
         reports = progress.read_progress(spark, f"{args.location}/{_PROGRESS_LOG}")
         reports.orderBy("started_at", ascending=False).show(args.rows, truncate=False)
     else:
-        print(*Table(spark, args.location).unused_folders(), sep="\n")
+        for unused in _unused_folders(spark, args.location.rstrip("/")):
+            print(unused)
 
 
 def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
@@ -116,9 +126,13 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     stream.add_argument("--sink", required=True, help="the folder for the stream's outputs")
     stream.add_argument("--checkpoint", required=True, help="the folder for progress and state")
     stream.add_argument("--format", choices=[*_ROW_FORMATS, "bodies", "kafka"], default="parquet")
-    stream.add_argument("--topic", action="append", help="a topic to consume; default: all tiers")
-    stream.add_argument("--lookups", help="the folder that holds tenants and tier_catalog")
-    stream.add_argument("--max-per-batch", type=int, help="the most files or records in a batch")
+    stream.add_argument("--topic", action="append", help="a topic to consume; default: all")
+    stream.add_argument("--lookups", help="the data folder with tenants, tiers and block list")
+    stream.add_argument("--records", help="for paging: the folder where topic records land")
+    stream.add_argument("--reports", help="for paging: the folder where checkpoint reports land")
+    stream.add_argument(
+        "--batch-minutes", type=int, default=10, help="the most minutes of arrivals in one batch"
+    )
     stream.add_argument("--once", action="store_true", help="stop after the input that is there")
     stream.add_argument("--finish", action="store_true", help="like --once, and close all windows")
     stream.add_argument("--print", metavar="LOG", help="print the alerts of this log in the sink")
@@ -141,7 +155,7 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     for command in (show, recent):
         command.add_argument("location")
         command.add_argument("--rows", type=int, default=20)
-    unused = commands.add_parser("unused", help="list the folders that a table no longer needs")
+    unused = commands.add_parser("unused", help="list what an output or checkpoint no longer needs")
     unused.add_argument("location")
     return parser
 
@@ -176,26 +190,36 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     table, build = STREAMS[args.stream]
     live = not (args.once or args.finish)
 
-    def lookup(wanted: InputTable) -> DataFrame:
-        if not args.lookups:
-            raise SystemExit(f"{args.stream} reads {wanted.name}: name its folder with --lookups")
-        return wanted.read(spark, args.lookups)
+    def folder(option: str, wanted: InputTable) -> str:
+        if not getattr(args, option):
+            raise SystemExit(f"{args.stream} reads {wanted.name}: name its folder with --{option}")
+        return getattr(args, option)
+
+    def lookup(wanted: InputTable) -> Lookup:
+        return wanted.lookup(spark, folder("lookups", wanted))
 
     supplies = {
         "tenants": lambda: lookup(TENANTS),
         "catalog": lambda: lookup(TIER_CATALOG),
-        "topics": lambda: args.topic or TOPICS,
+        "blocklist_changes": lambda: lookup(BLOCKLIST_CHANGES),
+        "tier_changes": lambda: lookup(TIER_CHANGES),
+        "records": lambda: TOPIC_RECORDS.stream(spark, folder("records", TOPIC_RECORDS)),
+        "reports": lambda: CHECKPOINT_REPORTS.stream(spark, folder("reports", CHECKPOINT_REPORTS)),
+        "topics": lambda: args.topic or topics.ALL_TOPICS,
         "ticks": lambda: detection.clock_ticks(spark) if live else None,
-        "stored": lambda: functools.partial(table.landed, spark, args.source, args.format),
     }
-    options = {name: supplies[name]() for name in _parameters(build) if name in supplies}
+    options = {name: supplies[name]() for name in _parameters(build)[1:] if name in supplies}
     options.update(args.set)
     jobs = build(_source(spark, table, args), args.sink, args.checkpoint, **options)
+    if args.format == "bodies":
+        log = f"{args.sink}/{_SPOOLED_LOG}"
+        jobs.append(gateway.spooling_job(spark, args.source, log, args.checkpoint))
     if args.print:
         jobs.append(printing_job(spark, f"{args.sink}/{args.print}", args.checkpoint))
     if args.forward:
         log, servers = args.forward
         jobs.append(forwarding_job(spark, f"{args.sink}/{log}", args.checkpoint, servers))
+    jobs = paced(jobs, args.batch_minutes)
     if live:
         spark.streams.addListener(progress.ProgressLog(spark, f"{args.sink}/{_PROGRESS_LOG}"))
         run_live(jobs)
@@ -205,13 +229,24 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _source(spark: SparkSession, table: InputTable, args: argparse.Namespace) -> DataFrame:
     if args.format in _ROW_FORMATS:
-        return table.stream(spark, args.source, args.max_per_batch, args.format)
+        return table.stream(spark, args.source, args.format)
     if args.format == "bodies" and table is API_REQUESTS:
-        return body_stream(spark, args.source, args.max_per_batch)
+        return follow_log(spark, f"{args.sink}/{_SPOOLED_LOG}", table.schema)
     if args.format == "kafka" and table is TOPIC_RECORDS:
-        return kafka.topic_stream(spark, args.source, args.topic or TOPICS, args.max_per_batch)
+        return kafka.topic_stream(spark, args.source, args.topic or TOPICS)
     raise SystemExit(f"{args.stream} reads {table.name}, which cannot come as {args.format}")
 
 
+def _unused_folders(spark: SparkSession, location: str) -> list[str]:
+    """What earlier runs left below an output or checkpoint folder. Jobs do not delete it."""
+    files, unused = Files(spark, location), Outputs(spark, location).unused_folders()
+    for place in (location, *(f"{location}/{name}" for name in files.names(location))):
+        if files.exists(f"{place}/versions"):
+            unused += Table(spark, place).unused_folders()
+        if files.exists(f"{place}/state"):
+            unused += State(spark, place, files).unused_folders()
+    return unused
+
+
 def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)

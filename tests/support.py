@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +33,8 @@ INPUT_TABLES = [table for table in vars(tables).values() if isinstance(table, ta
 
 
 def data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -108,6 +111,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """Compare a job's result with its SQL. Made-up ids and JSON spelling are not in the SQL."""
     expected = run_sql(data_dir, sql_definition(name))
+    assert len(expected), f"{name} has no rows here, so the comparison would prove nothing"
     stated = [column for column in result.columns if column in expected.column_names]
     assert stated == expected.column_names
     assert set(result.columns) - set(stated) <= {"uuid", "msg_value"}

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from fleetgauge.cli import STREAMS, main, stored_table_jobs
+from fleetgauge.session import configured
 from fleetgauge.sources.kafka import as_kafka_rows, as_topic_records
 from fleetgauge.sources.logs import read_log
 from fleetgauge.sources.outputs import read_table
@@ -36,7 +37,7 @@ def test_a_job_takes_options_and_a_rerun_replaces_its_output(spark, awkward_data
     assert 3 < lowest[0] < 5 < lowest[1]
     main(["show", table])
     assert "Device probe@acme, measurement" in capsys.readouterr().out
-    main(["unused", table])
+    main(["unused", str(tmp_path)])
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
@@ -48,42 +49,61 @@ def test_a_report_is_stored_under_its_name(spark, awkward_data, tmp_path):
 
 
 def test_every_stream_starts_from_the_command_line(spark, awkward_data, tmp_path):
+    (tmp_path / "quiet").mkdir()
+    folders = [
+        f"--lookups={awkward_data}",
+        f"--records={tmp_path}/quiet",
+        f"--reports={tmp_path}/quiet",
+    ]
+
     def run(name):
         table, _ = STREAMS[name]
         rows = fleet.all_tables()[table.name][:50]
         write_file(tmp_path / name / "source" / "rows.parquet", rows, table.schema)
-        stream(name, tmp_path / name, "--once", f"--lookups={awkward_data}")
+        stream(name, tmp_path / name, "--once", "--batch-minutes=600", *folders)
         return list((tmp_path / name / "sink").rglob("*.parquet"))
 
     assert all(outcome.result() for outcome in run_all(run, STREAMS).values())
 
 
-def test_spooled_bodies_become_printed_alerts(spark, tmp_path):
+def test_spooled_bodies_become_printed_alerts(spark, tmp_path, capsys):
     bodies = [fleet.body(ts=n, reading=20 if n else 95.25) for n in range(12)]
     spool = tmp_path / "source" / "edge.txt"
     spool.parent.mkdir()
     spool.write_text("\n".join([*bodies, "", "garbage", fleet.body(ts=0)]) + "\n", encoding="utf-8")
     os.utime(spool, (START_MS / 1000, START_MS / 1000))
-    stream("alerting", tmp_path, "--format=bodies", "--finish", "--print=anomalies")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        stream("alerting", tmp_path, "--format=bodies", "--finish", "--print=anomalies")
 
     alerts = read_log(spark, str(tmp_path / "sink" / "anomalies")).select("window_start", "message")
     assert_same_rows(alerts, [(at(0), "Device probe@acme, measurement 95.3 C, time 0")])
     rejected = read_log(spark, str(tmp_path / "sink" / "rejected"))
     assert_same_rows(rejected.select("body"), [("",), ("garbage",)])
-    assert (tmp_path / "checkpoint" / "print" / "query" / "commits" / "0").exists()
+    assert capsys.readouterr().out == "Device probe@acme, measurement 95.3 C, time 0\n"
+    requests = read_log(spark, str(tmp_path / "sink" / "requests")).orderBy("request_id").collect()
+    assert [row.body for row in requests] == spool.read_text(encoding="utf-8").splitlines()
 
 
-def test_intake_is_limited_while_catching_up(spark, tmp_path):
-    for n in range(3):
-        path = tmp_path / "source" / f"{n}.parquet"
-        write_file(path, [fleet.delivery(n, n, ts=n // 2)], MEASUREMENTS.schema)
-        os.utime(path, (n + 1, n + 1))
-    stream("dedup", tmp_path, "--once", "--max-per-batch=1")
+def test_a_limit_on_intake_follows_arrival_and_not_files(spark, tmp_path):
+    for n in range(2):
+        rows = [fleet.delivery(m, m * fleet.MINUTE, ts=m // 2) for m in range(1 - n, 4, 2)]
+        write_file(tmp_path / "source" / f"{n}.parquet", rows, MEASUREMENTS.schema)
+    stream("dedup", tmp_path, "--once", "--batch-minutes=1")
     log = tmp_path / "sink" / "clean"
-    assert len(list(log.iterdir())) == 3
+    assert len(list(log.iterdir())) == 4
     assert rows_of(read_log(spark, str(log)).select("delivery_id")) == [(0,), (2,)]
 
 
+def test_state_that_a_later_run_forgot_is_listed_as_unused(spark, tmp_path, capsys):
+    for n in range(2):
+        rows = [fleet.delivery(n, n * 30 * fleet.MINUTE)]
+        write_file(tmp_path / "source" / f"{n}.parquet", rows, MEASUREMENTS.schema)
+        expired = list(map(str, tmp_path.glob("checkpoint/dedup/tables/*")))
+        stream("dedup", tmp_path, "--once")
+    main(["unused", str(tmp_path / "checkpoint")])
+    assert capsys.readouterr().out.splitlines() == expired != []
+
+
 def test_impossible_requests_are_explained(spark, tmp_path):
     with pytest.raises(SystemExit, match="--lookups"):
         stream("shedding", tmp_path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import functools
+import itertools
 import json
 import random
 import time
@@ -16,12 +17,25 @@ from pyspark.errors import StreamingQueryException
 from fleetgauge.cli import main, stored_table_jobs
 from fleetgauge.definitions import has_definition, sql_definition
 from fleetgauge.operators.tiers import TOPICS
+from fleetgauge.session import REPLAY_MINUTES, configured
 from fleetgauge.sources.logs import read_log
 from fleetgauge.sources.outputs import read_table
-from fleetgauge.sources.tables import MEASUREMENTS, TOPIC_RECORDS
-from fleetgauge.streaming import cleaning, detection, gateway, progress, summaries, topics
+from fleetgauge.sources.tables import (
+    API_REQUESTS,
+    BLOCKLIST_CHANGES,
+    CHECKPOINT_REPORTS,
+    MEASUREMENTS,
+    TENANTS,
+    TIER_CATALOG,
+    TIER_CHANGES,
+    TOPIC_RECORDS,
+)
+from fleetgauge.streaming import activity, cleaning, detection, progress, summaries, topics
+from fleetgauge.streaming.governed import governed_jobs
+from fleetgauge.streaming.paging import paging_jobs
 from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.runner import StepJob, catch_up, run_live
+from fleetgauge.streaming.runner import StepJob, catch_up, paced, run_live
+from fleetgauge.streaming.state import State
 from fleetgauge.streaming.watermarked import watermarked_alerts_stream, watermarked_jobs
 from tests import fleet, plain
 from tests.fleet import MINUTE, delivery
@@ -34,15 +48,13 @@ from tests.support import (
     run_all,
     run_sql,
     write_file,
+    write_tables,
 )
 
-MODULES = [cleaning, detection, gateway, progress, summaries, topics]
-JOBS = {
-    name: job
-    for name, job in stored_table_jobs().items()
-    if job.__module__ in [module.__name__ for module in MODULES]
-}
-PIECES = 3
+JOBS = {name: job for name, job in stored_table_jobs().items() if ".streaming." in job.__module__}
+
+# The first border falls into a burst of traffic, and the fleet's four hours make four batches.
+BATCH_MINUTES = 60
 
 
 class Feed:
@@ -98,25 +110,38 @@ def spiky_minute(minute: int, device=fleet.HOT) -> list:
 
 @pytest.fixture(scope="module")
 def after_crashes(spark, awkward_data, tmp_path_factory):
-    """Each stream's result when it gets its input in pieces, and crashes on the second."""
-    folder = tmp_path_factory.mktemp("streams")
-
-    def in_pieces(_, table, data_dir, output_dir, build, **__):
-        stored = table.read(spark, data_dir)
-        order = [stored.columns.index(name) for name in table.order]
-        rows = sorted(rows_of(stored), key=lambda row: [row[index] for index in order])
-        feed = Feed(spark, Path(output_dir), build, table)
-        for piece in range(PIECES):
-            feed.add(rows[len(rows) * piece // PIECES : len(rows) * (piece + 1) // PIECES])
-            if piece == 1:
-                feed.crash()
-            feed.run(finish=piece == PIECES - 1)
-        return feed.sink
+    """Each stream's result when it is replayed in several batches and all its jobs crash once.
+
+    A job dies in its second batch, after writing its output and before saving its progress. At the
+    end, Spark's own record of every query's last batch is lost as well.
+    """
+    folder, commits, commit = tmp_path_factory.mktemp("streams"), Counter(), State.commit
+
+    def commit_or_crash(state: State, batch: str) -> None:
+        commits[state.checkpoint] += 1
+        if commits[state.checkpoint] == (2 if "-" in batch else 1):
+            raise OSError("power cut")
+        commit(state, batch)
+
+    def run(name: str):
+        start = functools.partial(JOBS[name], spark, awkward_data, str(folder / name))
+        for crashes in itertools.count():
+            try:
+                start()
+                break
+            except (StreamingQueryException, OSError) as failure:
+                assert "power cut" in str(failure)
+        assert crashes
+        for log in (folder / name).glob("checkpoints/*/query/commits"):
+            last = max(log.glob("[0-9]*")).name
+            (log / last).unlink()
+            (log / f".{last}.crc").unlink()
+        return start()
 
     with pytest.MonkeyPatch.context() as patch:
-        for module in MODULES:
-            patch.setattr(module, "replay", in_pieces)
-        return run_all(lambda name: JOBS[name](spark, awkward_data, str(folder / name)), JOBS)
+        patch.setattr(State, "commit", commit_or_crash)
+        with configured(spark, {REPLAY_MINUTES.key: str(BATCH_MINUTES)}):
+            return run_all(run, JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(filter(has_definition, JOBS)))
@@ -129,20 +154,16 @@ def test_batches_restarts_and_crashes_change_nothing(after_crashes, awkward_data
 def test_the_output_topic_holds_every_anomaly_once(after_crashes, awkward_data):
     records = rows_of(after_crashes["broker_exactly_once_delivery"].result())
     anomalies = rows_of(run_sql(awkward_data, sql_definition("tier_topic_anomalies_stream")))
-    published = [(json.loads(value)["id"], key) for *_, key, value in records]
     expected = [("{}/{}/{}".format(*row), f"{row[4]}@{row[3]}") for row in anomalies]
-    assert sorted(published) == sorted(expected)
-    for partition in plain.grouped(records, lambda record: record[1]).values():
-        assert sorted(record[2] for record in partition) == list(range(len(partition)))
-    for of_device in plain.grouped(records, lambda record: record[4]).values():
-        assert len({record[1] for record in of_device}) == 1
+    assert sorted(record[1:3] for record in records) == sorted(expected) != []
+    assert all(json.loads(value)["id"] == message_id for _, message_id, _, value in records)
 
 
 def test_progress_accounts_for_every_row(after_crashes, awkward_data):
     batches = after_crashes["live_stream_progress"].result().orderBy("batch").toArrow().to_pydict()
     rows = fleet.measurements()
     late = run_sql(awkward_data, sql_definition("late_rows"))["lateness"].to_pylist()
-    assert len(batches["batch"]) == PIECES + 1
+    assert len(batches["batch"]) == 3
     assert sum(batches["duplicates_dropped"]) == len(rows) - len(plain.kept_rows(rows))
     assert sum(batches["late_rows_dropped"]) == late.count("too_late")
     for nth, backlog in enumerate(batches["backlog_rows"], 1):
@@ -151,14 +172,120 @@ def test_progress_accounts_for_every_row(after_crashes, awkward_data):
     assert sum(batches["input_rows"]) == len(rows) and min(batches["state_rows"]) > 0
 
 
-def test_a_replay_in_slices_resumes_and_can_be_repeated(spark, awkward_data, tmp_path):
-    run = functools.partial(replay, spark, MEASUREMENTS, awkward_data, str(tmp_path), min_batches=3)
+def test_a_crashed_replay_is_cut_as_before_whatever_the_new_limit(spark, awkward_data, tmp_path):
+    run = functools.partial(replay, spark, MEASUREMENTS, awkward_data, str(tmp_path))
     with pytest.raises(StreamingQueryException, match="power cut"):
-        run(lambda *places: list(map(doomed, detection.detection_jobs(*places))))
-    for _ in range(2):
-        log = f"{run(detection.detection_jobs)}/anomalies"
-        assert_matches_definition(read_log(spark, log), "detect_anomalies_stream", awkward_data)
-    assert len(list(Path(log).iterdir())) == 4
+        run(lambda *places: list(map(doomed, detection.detection_jobs(*places))), 120)
+    log = f"{run(detection.detection_jobs, 5)}/anomalies"
+    assert_matches_definition(
+        read_log(spark, log).drop("n"), "detect_anomalies_stream", awkward_data
+    )
+    assert len(list(Path(log).iterdir())) == 3
+
+
+def test_a_rerun_takes_in_the_rows_that_a_table_has_gained(spark, tmp_path):
+    table, minutes = tmp_path / "measurements.parquet", []
+    for first in (0, 2):
+        new = [*spiky_minute(first), *spiky_minute(first + 1)]
+        write_file(table / f"{first}.parquet", new, MEASUREMENTS.schema)
+        with configured(spark, {REPLAY_MINUTES.key: "1"}):
+            clean = cleaning.dedup_stream(spark, str(tmp_path), str(tmp_path / "out"))
+        minutes += new
+        assert_same_rows(clean, minutes)
+
+
+def test_a_limit_loses_nothing_when_each_partition_is_a_file(spark, awkward_data, tmp_path):
+    feed = Feed(spark, tmp_path, topics.tier_topic_jobs, TOPIC_RECORDS)
+    for records in plain.grouped(fleet.topic_records(), lambda record: record[:2]).values():
+        feed.add(records)
+    catch_up(paced(feed.jobs(), 120), finish=True)
+    anomalies = read_log(spark, f"{feed.sink}/anomalies").drop("msg_key", "message")
+    assert_matches_definition(anomalies, "tier_topic_anomalies_stream", awkward_data)
+
+
+def test_records_of_an_unknown_topic_are_not_dropped(spark, tmp_path):
+    moved = [
+        ("elsewhere", *record[1:]) for record in fleet.topic_records() if record[0] == TOPICS[0]
+    ]
+    data_dir = write_tables(tmp_path, topic_records=moved)
+    anomalies = topics.tier_topic_anomalies_stream(spark, data_dir)
+    assert_matches_definition(anomalies, "tier_topic_anomalies_stream", data_dir)
+
+
+def test_a_batch_reads_its_rows_once_and_logs_those_that_are_too_late(spark, tmp_path):
+    late = delivery(2, 59_999, arrived=80_000)
+    feed = Feed(spark, tmp_path, detection.detection_jobs).add([delivery(1, 75_000), late])
+    (job,) = feed.jobs(slide_seconds=30)
+    query = job.start(interval=None)
+    query.awaitTermination()
+    assert sum(report.numInputRows for report in query.recentProgress) == 2
+    assert_same_rows(read_log(spark, f"{feed.sink}/too_late"), [(*late, at(0))])
+    held = feed.state("windows").select("delivery_id", "window_start")
+    assert_same_rows(held, [(1, at(30_000)), (1, at(60_000)), (2, at(30_000))])
+
+
+def test_a_short_batch_leaves_hours_of_history_alone(spark, tmp_path):
+    never_idle = [delivery(n, n * 10_000) for n in range(6 * 360 - 1)]
+    hourly = [delivery(-1 - n, n * 60 * MINUTE, device=fleet.WILD) for n in range(6)]
+    for build, name, files in (
+        (activity.activity_jobs, "stretches", 6),
+        (summaries.window_stats_jobs, "window_stats", 360),
+    ):
+        feed = Feed(spark, tmp_path / name, build)
+        feed.add(never_idle + hourly).run()
+        before = set(read_table(spark, f"{feed.sink}/{name}").inputFiles())
+        # Spoiling all but the newest file makes any attempt to read them fail.
+        for path in sorted(Path(feed.sink).rglob("*.parquet"), key=lambda p: p.parent.name)[:-1]:
+            path.write_text("spoiled for the test")
+        feed.add([delivery(9_999, 360 * MINUTE - 10_000)]).run()
+        after = set(read_table(spark, f"{feed.sink}/{name}").inputFiles())
+        assert (len(before), len(after), len(after - before)) == (files, files, 1)
+
+
+def test_the_gateway_follows_new_blocks_and_tiers_and_keeps_breakers_open(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "lookups")
+    lookups = {
+        t.name: t.lookup(spark, data_dir) for t in (TENANTS, BLOCKLIST_CHANGES, TIER_CHANGES)
+    }
+    feed = Feed(spark, tmp_path, governed_jobs, API_REQUESTS)
+    jobs, good, bad = feed.jobs(**lookups), fleet.body(), fleet.body(reading="warm")
+    feed.add([(n, at(n), bad) for n in range(9)] + [(20, at(9), fleet.body(fleet.WILD))])
+    catch_up(jobs)
+    for table, row in (
+        (BLOCKLIST_CHANGES, (1, *fleet.WILD, True, at(10), None)),
+        (TIER_CHANGES, (1, "acme", "heavy", at(10))),
+    ):
+        write_file(Path(table.location(data_dir)), [row], table.schema)
+    feed.add([(9, at(10), bad), (10, at(10), good), (21, at(10), fleet.body(fleet.WILD))])
+    catch_up(jobs)
+    feed.add([(11, at(MINUTE + 9), good), (12, at(MINUTE + 10), good)]).run(**lookups)
+
+    decided = read_log(spark, f"{feed.sink}/refused", f"{feed.sink}/replay_store")
+    expected = [(n, "invalid") for n in range(10)] + [(10, "breaker_open"), (11, "breaker_open")]
+    expected += [(12, "accepted"), (20, "accepted"), (21, "blocked")]
+    assert_same_rows(decided.select("request_id", "outcome"), expected)
+    heavy = read_log(spark, f"{feed.sink}/topics/{TOPICS[0]}")
+    assert_same_rows(heavy.select("request_id", "msg_key"), [(12, "probe@acme")])
+
+
+def test_lag_pages_wait_for_the_slower_stream(spark, awkward_data, tmp_path):
+    records = Feed(spark, tmp_path / "records", None, TOPIC_RECORDS)
+    reports = Feed(spark, tmp_path / "reports", None, CHECKPOINT_REPORTS)
+    feed, pages = Feed(spark, tmp_path, paging_jobs), f"{tmp_path}/sink/pages"
+    *_, lag = feed.jobs(
+        records=TOPIC_RECORDS.stream(spark, str(records.source)),
+        reports=CHECKPOINT_REPORTS.stream(spark, str(reports.source)),
+        catalog=TIER_CATALOG.lookup(spark, awkward_data),
+    )
+    reports.add([(n, "t", 0, 0, at(n), "completed", 1, 9 * (n == 5), 1, None) for n in range(6)])
+    catch_up([lag])
+    assert read_log(spark, pages).isEmpty()
+    records.add([("t", 0, n, at(n), None, None) for n in range(5)])
+    catch_up([lag])
+    page = ("lag", "t", 0, at(3), 3, "page", 4.0)
+    assert_same_rows(read_log(spark, pages), [page])
+    catch_up([lag], finish=True)
+    assert_same_rows(read_log(spark, pages), [page, ("lag", "t", 0, at(5), 5, "resolve", 0.0)])
 
 
 def test_a_batch_that_spark_hands_over_again_is_skipped(spark, tmp_path):
@@ -222,12 +349,12 @@ def test_a_failure_ends_live_operation(spark, tmp_path):
 
 
 def test_a_late_row_joins_two_stretches(spark, tmp_path):
-    feed = Feed(spark, tmp_path, summaries.activity_jobs)
+    feed = Feed(spark, tmp_path, activity.activity_jobs)
     start, end = 60 * MINUTE - 5_000, 60 * MINUTE + 10_000
     feed.add([delivery(1, start, uuid="same"), delivery(2, end, uuid="same")]).run()
-    assert read_table(spark, f"{feed.sink}/stretches").count() == 2
+    assert rows_of(read_table(spark, f"{feed.sink}/stretches").select("readings")) == [(1,), (1,)]
     feed.add([delivery(3, start + 1, arrived=300 * MINUTE)]).run()
-    stretches = read_table(spark, f"{feed.sink}/stretches")
+    stretches = read_table(spark, f"{feed.sink}/stretches").drop("origins")
     assert_same_rows(stretches, [(*fleet.HOT, at(start), at(end), 2)])
 
 
@@ -266,19 +393,22 @@ def test_a_tier_can_run_without_the_others(spark, awkward_data, tmp_path):
     assert_matches_definition(anomalies, "tier_topic_anomalies_stream", awkward_data)
 
 
-@pytest.mark.parametrize("slide_seconds", [60, 30])
-def test_the_watermark_job_names_each_windows_worst_reading(spark, awkward_data, slide_seconds):
-    records = plain.kept_rows(fleet.measurements())
-    watermark = max(row.api_ingest_ts for row in records) - 15_000
-    expected = []
-    for start in range(START_MS - MINUTE, watermark - MINUTE + 1, slide_seconds * 1_000):
+def worst_readings(slide_ms: int) -> list[tuple]:
+    records, expected = plain.kept_rows(fleet.measurements()), []
+    for start in range(START_MS - MINUTE, max(row.api_ingest_ts for row in records) + 1, slide_ms):
         inside = [row for row in records if start <= row.api_ingest_ts < start + MINUTE]
         for device, window in plain.grouped(inside, lambda row: row.device).items():
             for row, z in sorted(plain.outliers(window), key=lambda pair: pair[1])[-1:]:
                 expected.append((*device, at(start - START_MS), len(window), row.reading, z))
-    alerts = watermarked_alerts_stream(spark, awkward_data, slide_seconds=slide_seconds)
     assert expected
-    assert_same_rows(alerts.drop("message"), expected)
+    return expected
+
+
+def test_the_watermark_job_names_each_windows_worst_reading(spark, awkward_data, after_crashes):
+    tumbling = after_crashes["watermarked_alerts_stream"].result()
+    assert_same_rows(tumbling.drop("message"), worst_readings(MINUTE))
+    sliding = watermarked_alerts_stream(spark, awkward_data, slide_seconds=30)
+    assert_same_rows(sliding.drop("message"), worst_readings(30_000))
 
 
 def test_rows_behind_the_watermark_are_dropped_and_logged(spark, tmp_path, capsys):
