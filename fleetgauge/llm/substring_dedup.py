@@ -116,7 +116,8 @@ def _source_passages(documents: DataFrame, window: int) -> DataFrame:
         lambda batches: _windows_around_hits(batches, block, window),
         "doc_id long, digest long, start long, fingerprint long",
     )
-    repeats = store(_chain(store(_earliest_holders(store(windows))), window))
+    matched = store(_earliest_holders(store(windows)))
+    repeats = store(_covering(_chain(matched, window), window))
     passage = F.struct("start", "source_id", "source_start", "words")
     quoted = repeats.join(store(_quote(texts, repeats)), _SOURCE + _PLACE)
     return quoted.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set(passage)).alias("passages"))
@@ -259,6 +260,18 @@ def _chain(matched: DataFrame, window: int) -> DataFrame:
     return repeats.withColumn("source_start", F.col("start") + F.col("shift")).drop("shift", "run")
 
 
+def _covering(repeats: DataFrame, window: int) -> DataFrame:
+    """Leave out repeats whose words others cover. A periodic text has one for every word.
+
+    Of those that start less than a window apart, the first and the farthest-reaching cover all.
+    """
+    repeat = F.struct("start", *_SOURCE, *_PLACE)
+    outermost = F.array(F.min(repeat), F.max_by(repeat, F.col("start") + F.col("length")))
+    neighbours = repeats.groupBy(*DOCUMENT, F.expr(f"start DIV {window}"))
+    needed = neighbours.agg(F.array_distinct(outermost).alias("needed"))
+    return needed.select(*DOCUMENT, F.inline("needed"))
+
+
 def _quote(texts: DataFrame, repeats: DataFrame) -> DataFrame:
     """The `words` of each distinct source passage. A much copied one is cut out only once."""
 

@@ -40,6 +40,12 @@ def test_a_long_copy_is_one_maximal_repeat(spark):
     assert list(map(tuple, repeats)) == [(1, 900, 1, 3)]
 
 
+def test_a_periodic_copy_is_covered_by_few_repeats(spark):
+    table = documents(spark, [(1, "la " * 20_000), (2, "la " * 20_000)])
+    row = remove_repeated_passages(table).where("doc_id = 2").first()
+    assert row.n_removed == 20_000 and len(row.repeats) <= 2 * 20_000 / 50
+
+
 @pytest.mark.parametrize("window", [1, 7, 8])
 def test_dense_overlaps_in_a_small_vocabulary(spark, window):
     chance = random.Random(window)
