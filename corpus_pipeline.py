@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.bpe import with_round_trip
 from fleetgauge.llm.decontamination import drop_contaminated
-from fleetgauge.llm.frames import store
+from fleetgauge.llm.frames import stored_result, unused_name
 from fleetgauge.llm.minhash_dedup import drop_near_duplicates
 from fleetgauge.llm.quality import drop_low_quality
 from fleetgauge.llm.queries import quality_model, read_corpus_table, round_trip_digests
 from fleetgauge.llm.substring_dedup import drop_repeated_passages
 from fleetgauge.llm.vocabulary import read_ranks
-from fleetgauge.sources.scratch import report
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +36,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A document goes only if all its words are cut.
     """
-    cleaned = drop_repeated_passages(docs)
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    before, length = unused_name(), F.length("text")
+    cleaned = drop_repeated_passages(docs.withColumn(before, length))
+    if "n_chars" in docs.columns:
+        updated = F.when(length < F.col(before), length).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", updated)
+    return cleaned.drop(before)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +64,13 @@ STAGES = [
 ]
 
 
-@report
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each reads the Parquet table that the one before wrote."""
-    *filters, (_, last) = STAGES
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in filters:
-        docs = store(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    return _apply(read_corpus_table(spark, sf_dir), STAGES, sf_dir)
+
+
+@stored_result
+def _apply(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
+    """The stored output of the last of `stages`. Its input is removed once that is written."""
+    *earlier, (_, stage) = stages
+    return stage(docs.sparkSession, _apply(docs, earlier, sf_dir) if earlier else docs, sf_dir)

@@ -7,7 +7,7 @@ training bytes. All of that follows from counts, which is what lets Spark train
 
 A *gram* is a byte with its context, as one number: the byte is the highest, the oldest context
 byte the lowest. Trees are cut below two bytes of context. The *branches* there are weighed in
-tasks, and the *crown* above them, at most 65,535 nodes, on the driver.
+tasks, and the *crown* above them, at most 65,535 nodes, in one place.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Random Fourier features (Rahimi and Recht, 2007) turn the Gaussian kernel into a linear model of
 fixed width. Each partition adds up its own normal equations, so training uses every labelled row
-while the driver receives only their sum. The equations are kept by fold, which gives scores of
+and only their sum is ever collected. The equations are kept by fold, which gives scores of
 rows that a model has not seen; the calibration is fitted to those.
 """
 

@@ -15,6 +15,7 @@ from fleetgauge.llm.quality import QualityModel, train_quality_model, with_quali
 from fleetgauge.llm.substring_dedup import remove_repeated_passages
 from fleetgauge.llm.suffix_dedup import remove_repeated_bytes
 from fleetgauge.llm.vocabulary import read_ranks
+from fleetgauge.sources.scratch import report
 from fleetgauge.sources.tables import spread
 
 
@@ -38,6 +39,7 @@ def near_duplicate_documents(
     return near_duplicate_groups(_documents(spark, data_dir), similarity)
 
 
+@report
 def language_model_scores(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
     """Per document, its probability under models of the corpus less a held-out tenth."""
     documents, held_out = _documents(spark, data_dir), _held_out(folds=10, fold=0)
