@@ -132,7 +132,7 @@ def replay_store_retention(
     if store.periods:
         current = records.where(hour_no("ingest_hour") > max(store.periods) - retained_hours)
         records = current.join(store.read(), key, "left_anti")
-    newest = max(store.append(records).hours, default=0)
+    newest = max(store.append(records).periods, default=0)
     return store.purge({hour for hour in store.periods if hour <= newest - retained_hours}).read()
 
 
