@@ -145,12 +145,6 @@ def text_blocks(
             yield batch[rows], texts
 
 
-def word_counts(column: pa.Array, spelling: bytes) -> pa.Array:
-    """The number of words of each text of a binary column."""
-    counts = [Words(texts, spelling).counts for _, texts in column_blocks(column)]
-    return pa.chunked_array(counts, pa.int64()).combine_chunks()
-
-
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by a key anew, so that no key spans two of them."""
     waiting: list[pa.RecordBatch] = []

@@ -8,14 +8,12 @@ rename. Committing a batch again, as a retried job does, changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.frames import text_bytes
-from fleetgauge.llm.texts import EXACT, word_counts
 from fleetgauge.sources.files import Files
 
 KEY = ("source", "lang", "tokenizer_version")
@@ -29,12 +27,7 @@ Tokenizer = Callable[[Column], Column]
 
 def count_words(text: Column) -> Column:
     """The tokenizer whose tokens are separated by ASCII white space."""
-
-    @F.arrow_udf("long")
-    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (word_counts(column, EXACT) for column in columns)
-
-    return count(text)
+    return F.regexp_count(text.cast("string"), F.lit(r"\S+")).cast("long")
 
 
 def token_counts(documents: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> DataFrame:
