@@ -133,8 +133,9 @@ def _probe_blocks(texts: DataFrame, block: int) -> DataFrame:
         "bucket long, role long, doc_ids binary, marks binary",
     )
     dealt = packets.repartition(tasks, "bucket").sortWithinPartitions("bucket", "role")
-    hits = dealt.mapInArrow(_look_up, "doc_id long, mark int")
-    return hits.groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+    hits = dealt.mapInArrow(_look_up, "doc_id long, marks array<int>")
+    marks = F.array_distinct(F.flatten(F.collect_set("marks")))
+    return hits.groupBy("doc_id").agg(marks.alias("marks"))
 
 
 def _blocks_and_probes(
@@ -207,9 +208,16 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     later = owners[earliest] < ids[found]
                     was_hit[earliest[later]] = True
                     ids, marks = ids[found[later]], marks[found[later]]
-                yield pa.record_batch({"doc_id": ids, "mark": marks})
+                yield _by_document(ids, marks)
         hit, _ = arrays.find_sorted(index[was_hit], index)
-        yield pa.record_batch({"doc_id": owners[hit], "mark": index[hit]})
+        yield _by_document(owners[hit], index[hit])
+
+
+def _by_document(ids: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+    """One row for the adjacent hits of a document. In a common passage every block is a hit."""
+    firsts = np.flatnonzero(arrays.changes(ids))
+    lists = arrays.list_array(marks, np.diff(firsts, append=len(ids)))
+    return pa.record_batch({"doc_id": ids[firsts], "marks": lists})
 
 
 def _windows_around_hits(
