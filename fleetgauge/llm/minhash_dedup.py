@@ -81,11 +81,12 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     )
     signed = store(signed)
     linkable = signed.where("doc_id IS NOT NULL AND size > 0")
-    firsts = store(linkable.groupBy("content").agg(F.min("doc_id").alias("doc_id")))
-    copies = linkable.join(firsts.withColumnRenamed("doc_id", "first_id"), "content")
+    shared = (F.any_value(name).alias(name) for name in ("size", "bands"))
+    distinct = store(linkable.groupBy("content").agg(F.min("doc_id").alias("doc_id"), *shared))
+    copies = linkable.join(distinct.selectExpr("content", "doc_id AS first_id"), "content")
     copies = copies.where("doc_id <> first_id").select("doc_id", "first_id")
 
-    links = _links_of_distinct_texts(texts, linkable.join(firsts, firsts.columns), similarity)
+    links = _links_of_distinct_texts(texts, distinct, similarity)
     components = connected_components(store(links.union(copies)))
     return _with_component(signed, components).select(
         "doc_id",
@@ -162,7 +163,7 @@ def _links_of_distinct_texts(
     reach = F.expr(f"size * {below} DIV {above}").alias("reach")
     bands = signed.select(F.explode("bands").alias("key"), "doc_id", "size")
     pivots = bands.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    buckets = store(bands.join(pivots.where("pivot < last").drop("last"), "key"))
+    buckets = store(bands.join(store(pivots.where("pivot < last").drop("last")), "key"))
     texts = store(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
 
     first_tries = buckets.where("pivot < doc_id").groupBy("doc_id").agg(F.min("pivot"))
@@ -180,7 +181,7 @@ def _links_of_distinct_texts(
         groups = store(_unsettled(rare.union(small), components))
 
     outsiders = groups.where("component <> main_component")
-    last_tries = _possible_pairs(outsiders, groups).subtract(first_tries)
+    last_tries = _possible_pairs(outsiders, groups)
     return _confirm(last_tries, texts, similarity).union(components)
 
 
@@ -198,11 +199,11 @@ def _unsettled(groups: DataFrame, components: DataFrame) -> DataFrame:
     split = parts.groupBy("key").agg(
         F.count("*").alias("parts"),
         F.sum("members").alias("members"),
-        F.max(F.struct("members", "component"))["component"].alias("main_component"),
+        F.max_by("component", "members").alias("main_component"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    open_members = members.join(split.where("parts > 1"), "key")
+    open_members = members.join(store(split.where("parts > 1")), "key")
     fitting = open_members.where("reach >= least_size AND size <= most_reach")
     return fitting.select(*groups.columns, "component", "main_component", "members")
 
@@ -224,7 +225,7 @@ def _rare_shingle_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     above, below = similarity.ratio
     schema = "doc_id long, digest long, size long, key long"
     shingles = store(texts.withColumn("digest", F.xxhash64("text")).mapInArrow(explode, schema))
-    shared = shingles.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1")
+    shared = store(shingles.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1"))
     common_first = Window.partitionBy("doc_id", "digest").orderBy(F.desc("uses"), "key")
     ranked = shingles.join(shared, "key").withColumn("overlap", F.row_number().over(common_first))
     reach = F.expr(f"overlap * {above + below}L DIV {above} - size").alias("reach")
@@ -236,7 +237,7 @@ def _pairs_with_likeliest(groups: DataFrame) -> DataFrame:
     """Pair members with the one of their group that has the least text of its own."""
     member = F.struct(F.col("reach") / F.col("size"), "doc_id", "size", "reach", "component")
     pivots = groups.groupBy("key").agg(F.max(member).alias("pivot")).select("key", "pivot.*")
-    return _possible_pairs(pivots, groups)
+    return _possible_pairs(store(pivots), groups)
 
 
 def _possible_pairs(some: DataFrame, others: DataFrame) -> DataFrame:
