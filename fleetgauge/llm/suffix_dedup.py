@@ -99,7 +99,7 @@ def _shared_stretches(texts: DataFrame, length: int, width: int) -> DataFrame:
     places = store(texts.mapInArrow(locate, schema))
     shared = places.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1")
     wanted = (
-        places.join(shared.select("anchor"), "anchor")
+        places.join(store(shared.select("anchor")), "anchor")
         .groupBy(*DOCUMENT)
         .agg(F.collect_set(F.struct("start", "size", "anchor")).alias("places"))
     )
