@@ -8,12 +8,19 @@ rename. Committing a batch again, as a retried job does, changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.llm import arrays
 from fleetgauge.llm.frames import text_bytes
+from fleetgauge.llm.texts import block_slices
+from fleetgauge.llm.vocabulary import character_classes, split_words
 from fleetgauge.sources.files import Files
 
 KEY = ("source", "lang", "tokenizer_version")
@@ -21,7 +28,9 @@ MEASURES = ("n_documents", "n_bytes", "n_tokens")
 
 _TOTALS = ", ".join([*(f"{name} string" for name in KEY), *(f"{name} long" for name in MEASURES)])
 
-# Counts the tokens of a binary column, as `count_words` and `bpe.token_counter` do.
+_BYTES_PER_STEP = 1 << 24
+
+# Counts the tokens of each text of a binary column without nulls.
 Tokenizer = Callable[[Column], Column]
 
 
@@ -30,6 +39,25 @@ def count_words(text: Column) -> Column:
     return F.regexp_count(text.cast("string"), F.lit(r"\S+")).cast("long")
 
 
+def bpe_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
+    """The byte-level BPE tokenizer with these ranks. Equal words of a block are encoded once."""
+    classes = character_classes()
+
+    @F.arrow_udf("long")
+    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        unsplit = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        for column in columns:
+            for rows in block_slices(pc.binary_length(column).to_numpy(), _BYTES_PER_STEP):
+                words, counts = split_words(column[rows], classes)
+                words = pa.concat_arrays(words).dictionary_encode()
+                distinct = (word.decode(errors="replace") for word in words.dictionary.to_pylist())
+                lengths = np.fromiter(map(len, map(unsplit.encode_ordinary, distinct)), np.int32)
+                tokens = lengths[words.indices.to_numpy()]
+                yield pa.array(arrays.group_sums(tokens, arrays.bounds_of(counts)))
+
+    return count
+
+
 def token_counts(documents: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> DataFrame:
     """`doc_id`, `KEY` and `MEASURES` for every row and every version in `tokenizers`.
 

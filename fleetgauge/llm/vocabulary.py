@@ -9,10 +9,11 @@ import sys
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from fleetgauge.llm import arrays
-from fleetgauge.llm.texts import Texts
+from fleetgauge.llm.texts import Texts, binary_column, column_blocks
 
 # The split pattern that goes with the rank files. `word_starts` applies it to many texts at once.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,6 +49,16 @@ def character_classes() -> np.ndarray:
     return classes
 
 
+def split_words(column: pa.Array, classes: np.ndarray) -> tuple[list[pa.Array], np.ndarray]:
+    """The words of a non-empty binary column, in several pieces, and how many each text has."""
+    words, counts = [], []
+    for _, texts in column_blocks(column):
+        starts = word_starts(texts, classes)
+        words.append(binary_column(texts.raw, np.append(starts, len(texts.raw))))
+        counts.append(np.diff(np.searchsorted(starts, texts.bounds)))
+    return words, np.concatenate(counts)
+
+
 def word_starts(texts: Texts, classes: np.ndarray) -> np.ndarray:
     """The byte positions at which the matches of `SPLIT_PATTERN` start. They cover every byte."""
     data = np.frombuffer(texts.raw + bytes(4), np.uint8)

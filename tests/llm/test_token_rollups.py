@@ -2,8 +2,14 @@ from __future__ import annotations
 
 import pytest
 
-from fleetgauge.llm.bpe import token_counter
-from fleetgauge.llm.token_rollups import TokenRollup, count_words, deleted, revised, token_counts
+from fleetgauge.llm.token_rollups import (
+    TokenRollup,
+    bpe_tokenizer,
+    count_words,
+    deleted,
+    revised,
+    token_counts,
+)
 from fleetgauge.llm.vocabulary import read_ranks
 from tests.llm.corpora import assert_rows, with_clashes
 
@@ -18,7 +24,7 @@ def counts(spark, *rows, tokenizers=WORDS):
 
 
 def test_each_version_counts_by_its_own_tokenizer(spark):
-    both = {"words": count_words, "bpe": token_counter(spark, read_ranks())}
+    both = {"words": count_words, "bpe": bpe_tokenizer(read_ranks())}
     result = counts(spark, (1, "Hello, world!", "web", "en"), tokenizers=both)
     assert_rows(result, [(1, "web", "en", "words", 1, 13, 2), (1, "web", "en", "bpe", 1, 13, 4)])
 
