@@ -9,7 +9,7 @@ vocabulary is broadcast.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 import duckdb
@@ -17,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import arrays
 from fleetgauge.llm.frames import text_bytes, with_fields
 from fleetgauge.llm.texts import Texts, binary_column, block_slices, column_blocks
-from fleetgauge.llm.vocabulary import character_classes, word_starts
+from fleetgauge.llm.vocabulary import character_classes, split_words
 
 # Each row is a token at bytes `start` up to `stop` of its word, and knows the token after it. The
 # left token of the chosen pair goes, the right one becomes both, and the one before learns that.
@@ -64,10 +64,10 @@ GROUP BY part ORDER BY part
 # merged by the same rule through a heap.
 _LONGEST_QUERIED_WORD = 128
 
-_BYTES_PER_QUERY = 1 << 19
+_BYTES_PER_QUERY = 1 << 18
 _IDS_PER_QUERY = 1 << 18
-_BYTES_PER_ROUND = 1 << 24
-_REMEMBERED_BYTES = 1 << 26
+_BYTES_PER_STEP = 1 << 22
+_REMEMBERED_BYTES = 1 << 25
 
 
 def with_token_ids(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -82,24 +82,11 @@ def with_token_ids(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(Codec(*shared.value)) as codec:
-            yield from map(codec.encode, columns)
+            yield from codec.encode(columns)
 
     return documents.withColumn("token_ids", encode(text_bytes()))
 
 
-def token_counter(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A function that gives the number of tokens of a binary column without nulls."""
-    shared = _share(spark, ranks)
-
-    @F.arrow_udf("long")
-    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with closing(Codec(*shared.value)) as codec:
-            for ids in map(codec.encode, columns):
-                yield ids.value_lengths().cast(pa.int64())
-
-    return count
-
-
 def with_decoded(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for.
 
@@ -127,12 +114,12 @@ def with_round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     @F.arrow_udf("n_tokens long, packed_ids binary, decoded binary")
     def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(Codec(*shared.value)) as codec:
-            for ids in map(codec.encode, columns):
+            for ids in codec.encode(columns):
                 counts = ids.value_lengths().to_numpy().astype(np.int64)
                 packed = ids.flatten().to_numpy().astype("<u4", copy=False)
                 packed = binary_column(packed, 4 * arrays.bounds_of(counts))
-                columns = {"n_tokens": counts, "packed_ids": packed, "decoded": codec.decode(ids)}
-                yield pa.record_batch(columns).to_struct_array()
+                fields = {"n_tokens": counts, "packed_ids": packed, "decoded": codec.decode(ids)}
+                yield pa.record_batch(fields).to_struct_array()
 
     return with_fields(documents, round_trip(text_bytes()))
 
@@ -174,10 +161,11 @@ class Codec:
     def close(self) -> None:
         self._database.close()
 
-    def encode(self, column: pa.Array) -> pa.ListArray:
-        """The ids of each text of a binary column."""
-        rounds = block_slices(pc.binary_length(column).to_numpy(), _BYTES_PER_ROUND)
-        return pa.concat_arrays([self._encodings[:0], *(self._encode(column[r]) for r in rounds)])
+    def encode(self, columns: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        """The ids of each text of some binary columns, for a bounded amount of text at a time."""
+        for column in columns:
+            for rows in block_slices(pc.binary_length(column).to_numpy(), _BYTES_PER_STEP):
+                yield self._encode(column[rows])
 
     def decode(self, column: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, or null if it has an id that is not a token."""
@@ -197,14 +185,9 @@ class Codec:
         return whole if np.array_equal(known, counts) else pc.if_else(known == counts, whole, None)
 
     def _encode(self, column: pa.Array) -> pa.ListArray:
-        words, counts = [], []
-        for _, texts in column_blocks(column):
-            starts = word_starts(texts, self._classes)
-            words.append(binary_column(texts.raw, np.append(starts, len(texts.raw))))
-            counts.append(np.diff(np.searchsorted(starts, texts.bounds)))
+        words, counts = split_words(column, self._classes)
         numbers = self._learn(words)
-        encoded = self._encodings.take(numbers)
-        bounds = arrays.bounds_of(np.concatenate(counts))
+        encoded, bounds = self._encodings.take(numbers), arrays.bounds_of(counts)
         return arrays.list_array(encoded.values, np.diff(encoded.offsets.to_numpy()[bounds]))
 
     def _learn(self, words: list[pa.Array]) -> pa.Array:

@@ -42,7 +42,7 @@ def test_words_start_where_the_pattern_matches(classes, texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
 def test_ids_equal_the_library_s_also_when_words_are_forgotten(name, classes, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 0)
-    monkeypatch.setattr(bpe, "_BYTES_PER_ROUND", 9_000)
+    monkeypatch.setattr(bpe, "_BYTES_PER_STEP", 9_000)
     monkeypatch.setattr(bpe, "_IDS_PER_QUERY", 1_000)
     ranks, chance = read_ranks(name), random.Random(0)
     texts = ["".join(chance.choices(TRICKY, k=30)) for _ in range(200)]
@@ -51,7 +51,7 @@ def test_ids_equal_the_library_s_also_when_words_are_forgotten(name, classes, mo
     texts += [f"{chr(code)}'s 1{chr(code)}" for code in range(0xE000, 0x40000, 101)]
     column = pa.array(texts).cast(pa.binary())
     with closing(bpe.Codec(ranks, bpe.merge_table(ranks), classes)) as codec:
-        ids = codec.encode(column)
+        ids = pa.concat_arrays(list(codec.encode([column])))
         assert ids.to_pylist() == list(map(plain.library_encoder(ranks), texts))
         assert codec.decode(ids).equals(column)
 
