@@ -8,7 +8,7 @@ hot key. The other words and grams of each text are joined with the whole tables
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,9 @@ BROADCAST_ENTRIES = Setting("spark.fleetgauge.broadcastEntries", 500_000)
 _LONGEST_BROADCAST_WORD = 32
 _SMOOTHING = 0.1
 
+# The words or grams of some texts, end to end, and how many each text has.
+_Block = tuple[pa.Array, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -58,21 +61,17 @@ def train_language_model(documents: DataFrame, depth: int = 3) -> LanguageModel:
     if depth not in DEPTHS:
         raise ValueError(f"depth must be from {DEPTHS[0]} to {DEPTHS[-1]}")
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield pa.record_batch(pc.value_counts(_words(batch)[0]).flatten(), ["unit", "uses"])
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            counted = pc.value_counts(_grams(batch, depth)[0])
-            yield pa.record_batch(counted.flatten(), ["unit", "uses"])
+    def totals(unit_type: str, split: Callable[[pa.RecordBatch], list[_Block]]) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                counted = pc.value_counts(pa.chunked_array([units for units, _ in split(batch)]))
+                yield pa.record_batch(counted.flatten(), ["unit", "uses"])
 
-    def total(partial: DataFrame) -> DataFrame:
+        partial = texts.mapInArrow(count, f"unit {unit_type}, uses long")
         return store(partial.groupBy("unit").agg(F.sum("uses").alias("uses")))
 
     texts = documents.select(text_bytes().alias("text"))
-    words = total(texts.mapInArrow(count_words, "unit binary, uses long"))
-    grams = total(texts.mapInArrow(count_grams, "unit long, uses long"))
+    words, grams = totals("binary", _words), totals("long", lambda batch: _grams(batch, depth))
     ends, (uses, distinct) = documents.count(), words.agg(F.sum("uses"), F.count("*")).first()
     tree = ContextTree.from_counts(grams, depth)
     return LanguageModel(tree, words, ends, (uses or 0) + ends, distinct + (ends > 0))
@@ -99,8 +98,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            by_word = _look_up(*_words(batch), common_words.value)
-            by_gram = _look_up(*_grams(batch, depth), common_grams.value)
+            by_word = _look_up(_words(batch), common_words.value)
+            by_gram = _look_up(_grams(batch, depth), common_grams.value)
             yield pa.record_batch({"doc_id": batch["doc_id"], "words": by_word, "grams": by_gram})
 
     found = "struct<units: long, score: double, rare: array<{}>>".format
@@ -131,15 +130,14 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _words(batch: pa.RecordBatch) -> tuple[pa.ChunkedArray, np.ndarray]:
+def _words(batch: pa.RecordBatch) -> list[_Block]:
     blocks = (Words(texts, LOWER_CASE) for _, texts in text_blocks([batch]))
-    units, counts = zip(*((words.column(), words.counts) for words in blocks))
-    return pa.chunked_array(units), np.concatenate(counts)
+    return [(words.column(), words.counts) for words in blocks]
 
 
-def _grams(batch: pa.RecordBatch, depth: int) -> tuple[pa.ChunkedArray, np.ndarray]:
-    units, counts = zip(*(grams_of(texts, depth) for _, texts in text_blocks([batch])))
-    return pa.chunked_array(units), np.concatenate(counts)
+def _grams(batch: pa.RecordBatch, depth: int) -> list[_Block]:
+    blocks = (grams_of(texts, depth) for _, texts in text_blocks([batch]))
+    return [(pa.array(grams), counts) for grams, counts in blocks]
 
 
 def _most_used(counts: DataFrame) -> DataFrame:
@@ -153,12 +151,14 @@ def _most_used(counts: DataFrame) -> DataFrame:
     return counts
 
 
-def _look_up(units: pa.ChunkedArray, counts: np.ndarray, common: pa.Table) -> pa.StructArray:
+def _look_up(blocks: list[_Block], common: pa.Table) -> pa.StructArray:
     """Per text: its number of units, the sum of the common ones' scores, and the rare ones."""
-    places = pc.index_in(units, common["unit"])
-    scores = np.append(common["score"].to_numpy(), 0.0)[places.fill_null(len(common)).to_numpy()]
-    rare, bounds = places.is_null(), arrays.bounds_of(counts)
-    rare_counts = arrays.group_sums(rare.to_numpy(), bounds)
-    columns = {"units": counts, "score": arrays.group_sums(scores, bounds, np.float64)}
-    columns["rare"] = arrays.list_array(units.filter(rare).combine_chunks(), rare_counts)
-    return pa.record_batch(columns).to_struct_array()
+    places = pc.index_in(pa.chunked_array([units for units, _ in blocks]), common["unit"])
+    scores, found = np.append(common["score"].to_numpy(), 0.0), []
+    for units, counts in blocks:
+        own, places = places[: len(units)].fill_null(-1).to_numpy(), places[len(units) :]
+        rare, bounds = own < 0, arrays.bounds_of(counts)
+        columns = {"units": counts, "score": arrays.group_sums(scores[own], bounds, np.float64)}
+        columns["rare"] = arrays.list_array(units.filter(rare), arrays.group_sums(rare, bounds))
+        found.append(pa.record_batch(columns))
+    return pa.concat_batches(found).to_struct_array()
