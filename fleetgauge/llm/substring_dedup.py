@@ -249,7 +249,7 @@ def _earliest_holders(windows: DataFrame) -> DataFrame:
         F.min_by("start", "doc_id").alias("source_start"),
         F.max("doc_id").alias("latest_id"),
     )
-    matched = windows.join(earliest.where("source_id < latest_id"), "fingerprint")
+    matched = windows.join(store(earliest.where("source_id < latest_id")), "fingerprint")
     shift = (F.col("source_start") - F.col("start")).alias("shift")
     later = matched.where("source_id < doc_id")
     return later.select(*DOCUMENT, *_SOURCE, shift, "start")
