@@ -31,6 +31,7 @@ from fleetgauge.sources.tables import (
     TOPIC_RECORDS,
 )
 from fleetgauge.streaming import activity, cleaning, detection, progress, summaries, topics
+from fleetgauge.streaming.gateway import error_rate_jobs
 from fleetgauge.streaming.governed import governed_jobs
 from fleetgauge.streaming.paging import paging_jobs
 from fleetgauge.streaming.replay import replay
@@ -268,6 +269,28 @@ def test_the_gateway_follows_new_blocks_and_tiers_and_keeps_breakers_open(spark,
     assert_same_rows(heavy.select("request_id", "msg_key"), [(12, "probe@acme")])
 
 
+def test_error_rates_follow_a_tier_move_and_count_a_retried_batch_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "lookups", tier_catalog=[("acme", "medium", at(0))])
+    build = functools.partial(error_rate_jobs, catalog=TIER_CATALOG.lookup(spark, data_dir))
+    feed = Feed(spark, tmp_path, build, API_REQUESTS)
+    jobs, good, bad = feed.jobs(), fleet.body(), fleet.body(reading="warm")
+    feed.add([(1, at(0), good), (2, at(1), bad), (3, at(2), None)])
+    catch_up(jobs)
+    write_tables(tmp_path / "lookups", tier_catalog=[("acme", "heavy", at(3))])
+    feed.add([(4, at(4), bad), (5, at(61 * MINUTE), good)])
+    catch_up(jobs)
+    feed.add([(n, at(MINUTE - 1), good) for n in (6, 7, 8)]).crash()
+    feed.run()
+
+    expected = [
+        ("medium", at(0), 2, 1, 2 / 60, 0.5),
+        ("unknown", at(0), 1, 1, 1 / 60, 1.0),
+        ("heavy", at(0), 4, 1, 4 / 60, 0.25),
+        ("heavy", at(61 * MINUTE), 1, 0, 1 / 60, 0.0),
+    ]
+    assert_same_rows(read_table(spark, f"{feed.sink}/error_rates"), expected)
+
+
 def test_lag_pages_wait_for_the_slower_stream(spark, awkward_data, tmp_path):
     records = Feed(spark, tmp_path / "records", None, TOPIC_RECORDS)
     reports = Feed(spark, tmp_path / "reports", None, CHECKPOINT_REPORTS)
