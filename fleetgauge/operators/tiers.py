@@ -21,12 +21,10 @@ TOPICS = tuple(TOPIC_PREFIX + tier for tier in TIERS)
 _TIE_DISTANCE = 1e-9
 
 
-def with_tier(
-    rows: DataFrame, catalog: DataFrame, on: Sequence[str] = ("customer_id",)
-) -> DataFrame:
+def with_tier(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the tenant's `tier`. Missing, null and unknown catalog entries mean the light tier."""
-    raised = catalog.where(F.col("tier").isin("heavy", "medium")).select(*on, "tier")
-    return join_lookup(rows, raised, on, "left").fillna({"tier": DEFAULT_TIER})
+    raised = catalog.where(F.col("tier").isin("heavy", "medium")).select("customer_id", "tier")
+    return join_lookup(rows, raised, ["customer_id"], "left").fillna({"tier": DEFAULT_TIER})
 
 
 def tier_topic() -> Column:
