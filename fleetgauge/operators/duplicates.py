@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import TEN_MINUTES, period_no
 from fleetgauge.operators.crowds import contenders
 from fleetgauge.operators.frames import first_rows, stack
-from fleetgauge.operators.lanes import deal_into_lanes
+from fleetgauge.operators.lanes import deal_into_lanes, with_device_lane
 from fleetgauge.operators.memory import with_originals
+from fleetgauge.session import SMALL_GROUP_ROWS
 from fleetgauge.sources.scratch import materialize
 from fleetgauge.sources.tables import ARRIVAL, DEVICE
 
@@ -38,6 +39,7 @@ def drop_duplicates(
     keep: Sequence[str] | None = None,
     memory_ms: int = MEMORY_MS,
     by_uuid: bool = True,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Drop each row that shares its uuid or ts with a remembered row of its device.
 
@@ -47,8 +49,13 @@ def drop_duplicates(
     in a row would get wrong. Pass `by_uuid=False` where uuids cannot repeat.
 
     The result is stored, so it is cheap to read more than once; `keep` narrows its columns.
+    `known_rows` is an upper bound on the number of rows, if the caller has one. It never changes
+    the result, but spares the search for hot devices where there are too few rows for any.
     """
-    in_lanes = in_short_lanes(rows, order, [memory_ms], by_uuid)
+    if known_rows is not None and known_rows <= SMALL_GROUP_ROWS.of(rows.sparkSession):
+        in_lanes = with_device_lane(rows)
+    else:
+        in_lanes = in_short_lanes(rows, order, [memory_ms], by_uuid)
     return _kept(in_lanes, order, keep or rows.columns, memory_ms, by_uuid)
 
 

@@ -19,12 +19,17 @@ from fleetgauge.sources.tables import DEVICE
 _MERGES = 4
 
 
+def with_device_lane(rows: DataFrame) -> DataFrame:
+    """Give all rows of a device the same `_lane`."""
+    return rows.withColumn("_lane", F.xxhash64(*DEVICE))
+
+
 def deal_into_lanes(rows: DataFrame, by_uuid: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """Give rows a `_lane`. Returns those of lanes that fit a task, and those of crowded ones.
 
     Lanes are numbered by hashes. Two that collide become one, which is harmless.
     """
-    whole_devices = rows.withColumn("_lane", F.xxhash64(*DEVICE))
+    whole_devices = with_device_lane(rows)
     hot = hot_keys(rows, DEVICE)
     if hot is None:
         return whole_devices, None

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import MINUTE, floor_time
 from fleetgauge.operators.admission import TENANT_MINUTE, with_minute_position
 from fleetgauge.operators.duplicates import MEMORY_MS, drop_duplicates
-from fleetgauge.operators.frames import join_lookup, join_summary, last_rows, stack
+from fleetgauge.operators.frames import join_lookup, last_rows, stack
 from fleetgauge.operators.lateness import TOO_LATE
 from fleetgauge.operators.stuck import with_repeats
 from fleetgauge.sources.scratch import materialize
@@ -59,7 +59,9 @@ def without_duplicates(
     arrivals, remembered = rows.withColumn("_seen_at", seen_at), batch.state.recall("keys")
     if remembered is not None:
         arrivals = _not_remembered(arrivals, remembered, keys, clocks.earlier_now + MEMORY_MS)
-    kept = drop_duplicates(arrivals, ["_seen_at", *order], by_uuid=by_uuid)
+    kept = drop_duplicates(
+        arrivals, ["_seen_at", *order], by_uuid=by_uuid, known_rows=clocks.arrivals.rows
+    )
 
     until = (F.unix_millis("_seen_at") + MEMORY_MS).alias("_until")
     memories = kept.select(*(_digest(key).alias(key) for key in keys), until)
@@ -84,7 +86,7 @@ def _not_remembered(
     asked = F.explode(F.array(*(_digest(key)["a"] for key in keys))).alias("a")
     offered = remembered.select(F.inline(F.array(*keys)), "_until")
     wanted = rows.where(seen < last_expiry).select(asked)
-    hits = materialize(join_summary(offered, wanted.distinct(), ["a"], "left_semi"))
+    hits = materialize(offered.join(wanted.distinct(), "a", "left_semi"))
     for key in keys:
         same = [_digest(key)[half] == F.col(half) for half in "ab"]
         rows = rows.join(hits, [*same, seen < F.col("_until")], "left_anti")
