@@ -3,18 +3,25 @@
 This is the estimator of Gao and Long, "RaBitQ" (2024). A vector is rotated at random and only the
 signs are kept. Its *correction* is the inner product of the vector and its own code. Dividing by
 it removes the bias of the code, and also says how far an estimate can stray.
+
+That estimate needs the other vector in full. Two codes alone give a coarser one: each bit differs
+with a probability of the angle over pi.
 """
 
 from __future__ import annotations
 
+import math
+from functools import lru_cache
+
 import numpy as np
 
 _WORD_BITS = 64
 
 
-def random_rotation(dimension: int, seed: int) -> np.ndarray:
+@lru_cache(4)
+def random_rotation(dimension: int, seed: int, least_bits: int = _WORD_BITS) -> np.ndarray:
     """A uniformly random map that keeps angles, into a whole number of 64-bit words."""
-    bits = -(-dimension // _WORD_BITS) * _WORD_BITS
+    bits = -(-max(dimension, least_bits) // _WORD_BITS) * _WORD_BITS
     basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimension)))
     return (basis * np.sign(np.diag(triangle))).T
 
@@ -25,9 +32,26 @@ def encode(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.abs(rotated).sum(axis=1) / np.sqrt(rotated.shape[1])
 
 
+def signs_of(codes: np.ndarray) -> np.ndarray:
+    """Each code as a row of 1 and -1. The product of two rows is their *agreement*."""
+    return np.unpackbits(codes.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+
+
+@lru_cache(64)
+def least_agreement(bits: int, product: float, miss_probability: float) -> int:
+    """The agreement that codes of vectors with this inner product fall below only so rarely."""
+    differs, tail = math.acos(product) / math.pi, 0.0
+    for count in range(bits, 0, -1):
+        ways = math.log(math.comb(bits, count))
+        tail += math.exp(ways + count * math.log(differs) + (bits - count) * math.log1p(-differs))
+        if tail > miss_probability:
+            return bits - 2 * count
+    return bits
+
+
 def estimate(codes: np.ndarray, corrections: np.ndarray, rotated: np.ndarray) -> np.ndarray:
     """Unbiased estimates of the inner product of each coded vector with each rotated one."""
-    signs = np.unpackbits(codes.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    signs = signs_of(codes)
     signs /= (corrections * np.sqrt(signs.shape[1]))[:, None]
     return signs @ rotated.astype(np.float32).T
 

@@ -1,9 +1,10 @@
 """Group embeddings of one label that point almost the same way.
 
 Equal vectors become one row with a count, which gets a binary code and a correction
-(`binary_codes`). Rows are then compared in *tiles* of two bounded blocks. Codes estimate each
-cosine, and only pairs whose confidence interval reaches the threshold are recomputed exactly. A
-tile returns counts and a spanning forest, so a dense cluster never leaves it as pairs.
+(`binary_codes`). Rows are then compared in `tiles`, twice. First only the codes travel, and rule
+out the rows that have no possible partner in a tile. The rest fetch their vectors. Corrected codes
+estimate each cosine, and only pairs whose confidence interval reaches the threshold are recomputed
+exactly. A tile returns counts and a spanning forest, so a dense cluster never leaves it as pairs.
 
 A small label is simply cut into blocks. In a large one that would be quadratic, so it is first
 dealt into *cells* by random hyperplanes, several times over, and only cells are cut into blocks.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm import arrays, binary_codes
 from fleetgauge.llm.components import connected_components, smallest_reachable
 from fleetgauge.llm.frames import store, stored_result
+from fleetgauge.llm.tiles import TILE, in_tiles, sides
 from fleetgauge.session import Setting
 
 # About how many distinct vectors make one block.
@@ -39,14 +41,16 @@ _CELL = [*_GROUP, "planes", "deal", "cell"]
 class CosineSearch:
     """When vectors are linked, and how rarely a pair that lies on that threshold may be missed.
 
-    A pair is recomputed unless its estimate is `deviations` standard deviations too low. In a
-    large label it shares no cell with at most `miss_probability`.
+    A pair is recomputed unless its estimate is `deviations` standard deviations too low. Its two
+    codes differ too much with about `miss_probability`, and in a large label it shares no cell
+    with at most that. Codes have a bit for each dimension, but at least `code_bits`.
     """
 
     threshold: float = 0.93
     deviations: float = 5.0
     miss_probability: float = 1e-6
     seed: int = 0
+    code_bits: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1:
@@ -96,7 +100,8 @@ def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch(
         *(F.any_value(name).alias(name) for name in ("label", "vector")),
     )
     coded = store(_with_codes(distinct, search))
-    tiles = _tiles(_cells(coded, search)).groupBy(*_CELL, "low_block", "high_block")
+    suspects = store(_suspects(_tiles(_cells(coded, search)), search))
+    tiles = suspects.join(coded.drop(*_GROUP), "content").groupBy(*_CELL, *TILE)
     schema = "content binary, first_id long, root long, links long"
     found = store(tiles.applyInArrow(lambda tile: _compare(tile, search), schema))
 
@@ -123,7 +128,8 @@ def _scaled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rotated(vectors: np.ndarray, norms: np.ndarray, search: CosineSearch) -> np.ndarray:
-    return vectors / norms[:, None] @ binary_codes.random_rotation(vectors.shape[1], search.seed)
+    rotation = binary_codes.random_rotation(vectors.shape[1], search.seed, search.code_bits)
+    return vectors / norms[:, None] @ rotation
 
 
 def _alike(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -145,18 +151,21 @@ def _with_codes(vectors: DataFrame, search: CosineSearch) -> DataFrame:
 
 
 def _cells(coded: DataFrame, search: CosineSearch) -> DataFrame:
-    """Each vector once per deal, with its cell. A label without hyperplanes is one cell."""
+    """Each code once per deal, with its cell. A label without hyperplanes is one cell."""
 
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _alike(_alike(batches, "dimension"), "planes"):
             (vectors, _), planes = _scaled(batch["vector"]), batch["planes"][0].as_py()
+            codes = batch.drop_columns("vector")
             for deal in range(search.deals(planes)):
-                dealt = batch.append_column("deal", pa.array(np.full(len(batch), deal)))
+                dealt = codes.append_column("deal", pa.array(np.full(len(batch), deal)))
                 yield dealt.append_column("cell", pa.array(search.cells(vectors, planes, deal)))
 
     planes = _planes(F.count("*") / BLOCK_VECTORS.of(coded.sparkSession), search)
-    planned = coded.join(store(coded.groupBy(*_GROUP).agg(planes.alias("planes"))), _GROUP)
-    return planned.mapInArrow(deal_out, f"{planned.schema.toDDL()}, deal long, cell long")
+    plans = store(coded.groupBy(*_GROUP).agg(planes.alias("planes")))
+    planned = coded.select(*_GROUP, "content", "code", "vector").join(plans, _GROUP)
+    schema = f"{planned.drop('vector').schema.toDDL()}, deal long, cell long"
+    return planned.mapInArrow(deal_out, schema)
 
 
 def _planes(blocks: Column, search: CosineSearch) -> Column:
@@ -167,16 +176,34 @@ def _planes(blocks: Column, search: CosineSearch) -> Column:
 
 
 def _tiles(cells: DataFrame) -> DataFrame:
-    """Cut each cell into blocks, and copy each vector to every tile of its block."""
+    """Cut each cell into blocks, and copy each row to every tile of its block."""
     blocks = F.ceil(F.count("*") / BLOCK_VECTORS.of(cells.sparkSession)).alias("blocks")
     large = store(cells.groupBy(*_CELL).agg(blocks).where("blocks > 1"))
     cut = cells.join(large, _CELL, "left").fillna(1, "blocks")
-    paired = cut.withColumn("block", F.pmod(F.xxhash64("content"), "blocks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    return paired.withColumns(
-        {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    ).drop("blocks", "other")
+    return in_tiles(cut, F.pmod(F.xxhash64("content"), "blocks"), F.col("blocks")).drop("blocks")
+
+
+def _suspects(tiles: DataFrame, search: CosineSearch) -> DataFrame:
+    """The rows whose code is close enough to one on the other side of their tile."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        signs = binary_codes.signs_of(arrays.as_matrix(tile["code"].combine_chunks()))
+        least = binary_codes.least_agreement(
+            signs.shape[1], search.threshold, search.miss_probability
+        )
+        (lefts, rights), suspect = sides(tile), np.zeros(len(tile), bool)
+        others = signs[rights].T
+        for some in _steps(lefts):
+            close = (signs[some] @ others >= least) & (some[:, None] != rights)
+            suspect[some] |= close.any(axis=1)
+            suspect[rights] |= close.any(axis=0)
+        return tile.drop_columns("code").filter(suspect)
+
+    return tiles.groupBy(*_CELL, *TILE).applyInArrow(screen, tiles.drop("code").schema)
+
+
+def _steps(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // _ROWS_PER_STEP + 1)
 
 
 def _compare(tile: pa.Table, search: CosineSearch) -> pa.Table:
@@ -193,10 +220,8 @@ def _compare(tile: pa.Table, search: CosineSearch) -> pa.Table:
 
 def _linked_pairs(tile: pa.Table, search: CosineSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of the linked pairs that no other tile reports, a bounded number at a time."""
-    planes, deal, low, high = (
-        tile[name][0].as_py() for name in ("planes", "deal", "low_block", "high_block")
-    )
-    lefts, rights = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+    planes, deal, low, high = (tile[name][0].as_py() for name in ("planes", "deal", *TILE))
+    lefts, rights = sides(tile)
     vectors, norms = _scaled(tile["vector"].combine_chunks())
     queries = _rotated(vectors[rights], norms[rights], search)
     codes = arrays.as_matrix(tile["code"].combine_chunks())
@@ -207,7 +232,7 @@ def _linked_pairs(tile: pa.Table, search: CosineSearch) -> Iterator[tuple[np.nda
     floor = (search.threshold - slack - _ROUNDING).astype(np.float32)
     earlier_cells = [search.cells(vectors, planes, earlier) for earlier in range(deal)]
 
-    for some in np.array_split(lefts, len(lefts) // _ROWS_PER_STEP + 1):
+    for some in _steps(lefts):
         estimates = binary_codes.estimate(codes[some], corrections[some], queries)
         doubtful = estimates >= floor[some, None]
         if low == high:

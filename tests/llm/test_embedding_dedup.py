@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from fleetgauge.llm import binary_codes
+from fleetgauge.llm import binary_codes, embedding_dedup
 from fleetgauge.llm.embedding_dedup import BLOCK_VECTORS, embedding_groups
 from fleetgauge.session import configured
 from tests.llm import plain
@@ -28,6 +28,33 @@ def test_estimates_are_unbiased_and_stray_as_the_bound_says():
     assert np.abs(errors).max() < 5
 
 
+def test_codes_on_the_threshold_disagree_no_more_often_than_allowed():
+    chance = np.random.default_rng(0)
+    one, other = np.linalg.qr(chance.normal(size=(20_000, 256, 2)))[0].transpose(2, 0, 1)
+    pair = one, 0.93 * one + math.sqrt(1 - 0.93**2) * other
+    mine, theirs = (binary_codes.signs_of(binary_codes.encode(side)[0]) for side in pair)
+    agreements = (mine * theirs).sum(axis=1)
+    for allowed in (0.1, 0.01, 1e-6):
+        assert np.mean(agreements < binary_codes.least_agreement(256, 0.93, allowed)) <= allowed
+
+
+def test_only_vectors_with_a_possible_partner_travel_to_tiles(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(600, 64))
+    vectors[1] = vectors[0] + 0.1 * vectors[1]
+    rows = [(key, vector, 0) for key, vector in enumerate(vectors.tolist())]
+    travelling, screen = [], embedding_dedup._suspects
+
+    def counted(*arguments):
+        travelling.append(screen(*arguments).count())
+        return screen(*arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_suspects", counted)
+    with configured(spark, {BLOCK_VECTORS.key: "100"}):
+        result = embedding_groups(spark.createDataFrame(rows, SCHEMA))
+    assert_rows(result.where("n_links > 0"), [(0, 1, 0, True), (1, 1, 0, False)])
+    assert travelling == [2]
+
+
 @pytest.mark.parametrize("block", [2048, 100, 12], ids=["one tile", "blocks", "cells"])
 def test_clusters_around_the_threshold_match_brute_force(spark, block):
     chance = np.random.default_rng(0)
