@@ -61,12 +61,23 @@ class Files:
         """Give a finished draft its public name in one step. Never replaces anything."""
         destination = self._path(target)
         self._system.mkdirs(destination.getParent())
-        if self.exists(target) or not self._system.rename(self._path(draft), destination):
+        if self.exists(target) or not self._rename(draft, target):
             raise FileExistsError(f"could not publish {target}; is another job writing there?")
         if self._is_own(draft):
             self._made.discard(draft)
             self._made.add(target)
 
+    def _rename(self, source: str, target: str) -> bool:
+        """Rename, or leave `source` where it was if another writer has just taken the name."""
+        if not self._system.rename(self._path(source), self._path(target)):
+            return False
+        # Renaming onto a folder succeeds too, by moving the source into it.
+        inside = f"{target}/{source.rpartition('/')[2]}"
+        if not self.exists(inside):
+            return True
+        self._system.rename(self._path(inside), self._path(source))
+        return False
+
     def publish_text(self, target: str, text: str) -> None:
         """Make a small file appear whole."""
         draft = self.new_path(target.rpartition("/")[0])

@@ -35,6 +35,25 @@ def test_an_upsert_rewrites_only_the_hours_that_it_touches(spark, table):
     assert_same_rows(before, ROWS)
 
 
+def test_the_loser_of_a_race_to_publish_is_told_and_keeps_its_draft(spark, tmp_path, monkeypatch):
+    files, target = Files(spark, str(tmp_path)), str(tmp_path / "result")
+    draft, exists = files.new_path(str(tmp_path)), files.exists
+    files.write_text(f"{draft}/part", "loser")
+
+    def look_and_be_overtaken(path: str) -> bool:
+        found = exists(path)
+        if path == target and not found:
+            files.write_text(f"{target}/part", "winner")
+        return found
+
+    monkeypatch.setattr(files, "exists", look_and_be_overtaken)
+    with pytest.raises(FileExistsError):
+        files.publish(draft, target)
+    files.discard(target)
+    assert [path.read_text() for path in Path(target).rglob("part")] == ["winner"]
+    assert files.read_text(f"{draft}/part") == "loser"
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, table):
     def fail(stored, _):
         return stored.withColumn("value", F.raise_error(F.lit("power cut")).cast("string"))
