@@ -40,6 +40,7 @@ from fleetgauge.streaming.governed import governed_jobs
 from fleetgauge.streaming.outlets import forwarding_job, printing_job
 from fleetgauge.streaming.paging import paging_jobs
 from fleetgauge.streaming.runner import catch_up, paced, run_live
+from fleetgauge.streaming.silence import silence_jobs
 from fleetgauge.streaming.state import State
 from fleetgauge.streaming.watermarked import watermarked_jobs
 
@@ -61,6 +62,7 @@ STREAMS = {
     "shedding": (MEASUREMENTS, cleaning.shedding_jobs),
     "window-stats": (MEASUREMENTS, summaries.window_stats_jobs),
     "activity": (MEASUREMENTS, activity_jobs),
+    "silence": (MEASUREMENTS, silence_jobs),
     "heavy-senders": (MEASUREMENTS, summaries.heavy_sender_jobs),
     "dead-letters": (TOPIC_RECORDS, topics.dead_letter_jobs),
     "tier-topics": (TOPIC_RECORDS, topics.tier_topic_jobs),

@@ -36,6 +36,7 @@ from fleetgauge.streaming.governed import governed_jobs
 from fleetgauge.streaming.paging import paging_jobs
 from fleetgauge.streaming.replay import replay
 from fleetgauge.streaming.runner import StepJob, catch_up, paced, run_live
+from fleetgauge.streaming.silence import silence_jobs
 from fleetgauge.streaming.state import State
 from fleetgauge.streaming.watermarked import watermarked_alerts_stream, watermarked_jobs
 from tests import fleet, plain
@@ -57,6 +58,9 @@ JOBS = {name: job for name, job in stored_table_jobs().items() if ".streaming."
 # The first border falls into a burst of traffic, and the fleet's four hours make four batches.
 BATCH_MINUTES = 60
 
+# These save no progress beside Spark's checkpoint, so losing its last record is their only crash.
+WITHOUT_OWN_STATE = {"device_silence_alerts_stream"}
+
 
 class Feed:
     """A job's folders, with a source that the test fills. Every run starts from the checkpoint."""
@@ -96,6 +100,13 @@ def doomed(job: StepJob) -> StepJob:
     return dataclasses.replace(job, monitor=fail)
 
 
+def lose_last_commits(checkpoints: Path) -> None:
+    for log in checkpoints.glob("*/query/commits"):
+        last = max(log.glob("[0-9]*")).name
+        (log / last).unlink()
+        (log / f".{last}.crc").unlink()
+
+
 def wait_for(condition, seconds: int = 90) -> None:
     deadline = time.monotonic() + seconds
     while not condition():
@@ -132,11 +143,8 @@ def after_crashes(spark, awkward_data, tmp_path_factory):
                 break
             except (StreamingQueryException, OSError) as failure:
                 assert "power cut" in str(failure)
-        assert crashes
-        for log in (folder / name).glob("checkpoints/*/query/commits"):
-            last = max(log.glob("[0-9]*")).name
-            (log / last).unlink()
-            (log / f".{last}.crc").unlink()
+        assert bool(crashes) != (name in WITHOUT_OWN_STATE)
+        lose_last_commits(folder / name / "checkpoints")
         return start()
 
     with pytest.MonkeyPatch.context() as patch:
@@ -225,6 +233,27 @@ def test_a_batch_reads_its_rows_once_and_logs_those_that_are_too_late(spark, tmp
     assert_same_rows(held, [(1, at(30_000)), (1, at(60_000)), (2, at(30_000))])
 
 
+def test_a_timer_reports_a_silence_once_across_restarts_and_a_crash(spark, tmp_path):
+    def arrival(ms: int, device):
+        return delivery(ms, ms, arrived=ms, device=device)
+
+    quiet, busy, limit = fleet.WILD, fleet.HOT, 10 * MINUTE
+    feed = Feed(spark, tmp_path, silence_jobs)
+    feed.add([arrival(1, quiet), arrival(15_002, busy), arrival(limit + 15_001, busy)]).run()
+    assert spark.read.parquet(f"{feed.sink}/silences").isEmpty()
+
+    feed.add([arrival(limit + 15_002, busy)]).run()
+    expected = [(*quiet, "silent", at(1), at(limit + 1))]
+    assert_same_rows(spark.read.parquet(f"{feed.sink}/silences"), expected)
+
+    lose_last_commits(tmp_path / "checkpoint")
+    seen, back = limit + 15_002, 2 * limit + 15_002
+    feed.add([arrival(back - 1, quiet), arrival(back, busy)]).run()
+    expected += [(*quiet, "resumed", at(1), at(back - 1))]
+    expected += [(*busy, event, at(seen), at(back)) for event in ("silent", "resumed")]
+    assert_same_rows(spark.read.parquet(f"{feed.sink}/silences"), expected)
+
+
 def test_a_short_batch_leaves_hours_of_history_alone(spark, tmp_path):
     never_idle = [delivery(n, n * 10_000) for n in range(6 * 360 - 1)]
     hourly = [delivery(-1 - n, n * 60 * MINUTE, device=fleet.WILD) for n in range(6)]
