@@ -7,7 +7,8 @@ that agree on a whole band share a bucket, and a link counts only once the full
 A bucket is never expanded into its pairs. Its members are first compared with one pivot, which
 settles a group of copies however large it is. Only members that are then still in different
 components need more. If their bucket is crowded, as boilerplate makes it, they are regrouped by
-their rarest shingles, which every true link must share.
+their rarest shingles, which every true link must share. Many texts that are all just short of the
+threshold stay together even then. Such a crowd is checked in `tiles`, which return only links.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,17 @@ from fleetgauge.llm import arrays
 from fleetgauge.llm.components import connected_components
 from fleetgauge.llm.frames import id_and_bytes, store, stored_result, unused_name
 from fleetgauge.llm.texts import LOWER_CASE, Texts, Words, text_blocks
-from fleetgauge.session import Setting
+from fleetgauge.llm.tiles import TILE, in_tiles, overlaps, sides
+from fleetgauge.session import Setting, task_count
 
 # An unsettled bucket with more members than this is regrouped by rare shingles.
 CROWDED_BUCKET = Setting("spark.fleetgauge.crowdedBucket", 8)
 
+# About how many shingles make one side of a tile. Each text counts for some more than it has,
+# which bounds the number of texts as well.
+BLOCK_SHINGLES = Setting("spark.fleetgauge.blockShingles", 1 << 19)
+_SHINGLES_PER_TEXT = 256
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,11 +62,22 @@ class Similarity:
         collision = self.threshold ** (2 * self.permutations_per_band)
         return 1 if collision == 1 else math.ceil(math.log(self.miss_probability, 1 - collision))
 
-    @property
+    @cached_property
     def ratio(self) -> tuple[int, int]:
         """The threshold as a fraction, so that pairs on it are judged without rounding."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
+    def links(self, shared: int | np.ndarray, sizes: int | np.ndarray) -> bool | np.ndarray:
+        """Whether two sets whose sizes add up to `sizes` have enough in common."""
+        above, below = self.ratio
+        return shared * (above + below) >= sizes * above
+
+    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+        """A text's full set, as words and not as hashes."""
+        words = text.lower().split()
+        shifted = (words[offset:] for offset in range(min(self.shingle_words, len(words))))
+        return set(zip(*shifted))
+
 
 @stored_result
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -171,18 +189,78 @@ def _links_of_distinct_texts(
     groups = store(_unsettled(buckets.select("key", "doc_id", "size", reach), components))
 
     is_crowded = F.col("members") > CROWDED_BUCKET.of(texts.sparkSession)
+    if groups.where(is_crowded).isEmpty():
+        last_tries = _possible_pairs(_outsiders(groups), groups)
+        return _confirm(last_tries, texts, similarity).union(components)
+
     crowd = groups.where(is_crowded).select("doc_id").distinct()
-    if not groups.where(is_crowded).isEmpty():
-        rare = _rare_shingle_groups(texts.join(crowd, "doc_id", "left_semi"), similarity)
-        second_tries = _pairs_with_likeliest(store(_unsettled(rare, components)))
-        links = _confirm(second_tries, texts, similarity)
-        components = connected_components(links.union(components))
-        small = groups.where(~is_crowded).select(rare.columns)
-        groups = store(_unsettled(rare.union(small), components))
+    rare = _rare_shingle_groups(texts.join(crowd, "doc_id", "left_semi"), similarity)
+    second_tries = _pairs_with_likeliest(store(_unsettled(rare, components)))
+    components = connected_components(_confirm(second_tries, texts, similarity).union(components))
+    small = groups.where(~is_crowded).select(rare.columns)
+    groups = store(_unsettled(rare.union(small), components))
+    return _last_links(groups, texts, similarity).union(components)
+
+
+def _outsiders(groups: DataFrame) -> DataFrame:
+    return groups.where("component <> main_component")
+
+
+def _last_links(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Check each group's outsiders against all its members: a few by pairs, and more in tiles."""
+    counted = _outsiders(groups).groupBy("key").agg(F.min("doc_id"), F.count("*"))
+    many = F.col("outsiders") > CROWDED_BUCKET.of(texts.sparkSession)
+    # Groups with the same first outsider hold much the same texts, so they become one crowd.
+    crowds = store(counted.toDF("key", "crowd", "outsiders").where(many))
+    few = _outsiders(groups).join(crowds, "key", "left_anti")
+    links = _confirm(_possible_pairs(few, groups), texts, similarity)
+    if crowds.isEmpty():
+        return links
+    members = groups.join(crowds, "key").groupBy("crowd", "doc_id", "component")
+    tiles = _crowd_tiles(store(members.agg(F.max("size").alias("size"))), texts)
+    dealt = tiles.repartition(task_count(texts.sparkSession), "crowd", *TILE)
+    return links.union(
+        dealt.groupBy("crowd", *TILE).applyInArrow(
+            lambda tile: _links_in_tile(tile, similarity), "doc_id long, other_id long"
+        )
+    )
 
-    outsiders = groups.where("component <> main_component")
-    last_tries = _possible_pairs(outsiders, groups)
-    return _confirm(last_tries, texts, similarity).union(components)
+
+def _crowd_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of each crowd in tiles. Its largest component never meets itself."""
+    share = (F.col("size") + _SHINGLES_PER_TEXT) / BLOCK_SHINGLES.of(texts.sparkSession)
+    parts = members.groupBy("crowd", "component").agg(F.sum(share).alias("share"))
+    layouts = parts.groupBy("crowd").agg(
+        F.max_by("component", "share").alias("main_component"),
+        F.ceil(F.max("share")).alias("main_blocks"),
+        F.ceil(F.sum("share") - F.max("share")).alias("outer_blocks"),
+    )
+    is_main, place = F.col("component") == F.col("main_component"), F.xxhash64("doc_id")
+    main, outer = F.col("main_blocks"), F.col("outer_blocks")
+    tiles = in_tiles(
+        members.join(store(layouts.where(outer > 0)), "crowd").join(texts, "doc_id"),
+        block=F.when(is_main, outer + F.pmod(place, main)).otherwise(F.pmod(place, outer)),
+        partners=F.when(is_main, outer).otherwise(outer + main),
+    )
+    return tiles.select("crowd", *TILE, "block", "doc_id", "component", "text")
+
+
+def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Confirmed links that join all the components that this tile can, each of them once."""
+    texts, (lefts, rights) = tile["text"].combine_chunks(), sides(tile)
+    hashes, sizes = _shingle_sets(Texts.of(texts), similarity.shingle_words)
+    full_set = lru_cache(2)(lambda row: similarity.shingles(texts[row].as_py()))
+    roots, found = tile["component"].to_numpy().copy(), []
+    for one, shared in zip(lefts, overlaps(hashes, sizes, lefts, rights)):
+        likely = rights[similarity.links(shared, sizes[one] + sizes[rights])]
+        while len(likely := likely[roots[likely] != roots[one]]):
+            other, likely = likely[0], likely[1:]
+            mine, theirs = full_set(one), full_set(other)
+            if similarity.links(len(mine & theirs), len(mine) + len(theirs)):
+                roots[roots == roots[other]] = roots[one]
+                found.append((one, other))
+    ids = tile["doc_id"].to_numpy()[np.array(found, np.int64).reshape(-1, 2)]
+    return pa.table({"doc_id": ids[:, 0], "other_id": ids[:, 1]})
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -256,21 +334,14 @@ def _possible_pairs(some: DataFrame, others: DataFrame) -> DataFrame:
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ids whose full shingle sets, as words and not as hashes, are similar enough."""
-    above, below = similarity.ratio
-
-    def shingles_of(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        shifted = (words[offset:] for offset in range(min(similarity.shingle_words, len(words))))
-        return set(zip(*shifted))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles_of_other = lru_cache(1)(shingles_of)
+        shingles_of_other = lru_cache(1)(similarity.shingles)
         for batch in batches:
             linked = np.zeros(len(batch), bool)
             for row, (text, other) in enumerate(zip(batch["text"], batch["other_text"])):
-                mine, theirs = shingles_of(text.as_py()), shingles_of_other(other.as_py())
-                shared = len(mine & theirs)
-                linked[row] = shared * below >= (len(mine) + len(theirs) - shared) * above
+                mine, theirs = similarity.shingles(text.as_py()), shingles_of_other(other.as_py())
+                linked[row] = similarity.links(len(mine & theirs), len(mine) + len(theirs))
             yield batch.select(["doc_id", "other_id"]).filter(linked)
 
     both = pairs.toDF("doc_id", "other_id").join(texts, "doc_id")

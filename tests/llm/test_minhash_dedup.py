@@ -5,13 +5,16 @@ import random
 import numpy as np
 import pytest
 
+from fleetgauge.llm import minhash_dedup
 from fleetgauge.llm.components import LINKS_PER_TASK, connected_components
 from fleetgauge.llm.minhash_dedup import (
+    BLOCK_SHINGLES,
     Similarity,
     drop_near_duplicates,
     min_max_signatures,
     near_duplicate_groups,
 )
+from fleetgauge.llm.tiles import overlaps
 from fleetgauge.session import configured
 from tests.llm import plain
 from tests.llm.corpora import assert_rows, documents, edited, odd_rows, prose, with_clashes
@@ -59,6 +62,35 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     )
 
 
+@pytest.mark.parametrize("block", [1 << 19, 20_000], ids=["one block", "many blocks"])
+def test_a_family_just_short_of_the_threshold_is_not_made_into_pairs(spark, block, monkeypatch):
+    base, pairs, confirm = prose(0, 100), [], minhash_dedup._confirm
+    texts = [edited(base, seed, 4) for seed in range(400)]
+    texts += [f"{texts[0]} more{number}" for number in range(100)]
+    rows = list(enumerate(texts))
+    expected = plain.near_duplicates(rows, 2)
+    assert 10 < sum(kept for *_, kept in expected) < 390
+
+    def counted(tries, *others):
+        pairs.append(tries.count())
+        return confirm(tries, *others)
+
+    monkeypatch.setattr(minhash_dedup, "_confirm", counted)
+    with configured(spark, {BLOCK_SHINGLES.key: str(block)}):
+        result = near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=2))
+    assert_rows(result, expected)
+    assert sum(pairs) < 20 * len(rows)
+
+
+@pytest.mark.parametrize("universe", [900, 5_000, 2**60])
+def test_overlaps_equal_those_of_plain_sets(universe):
+    chance = random.Random(0)
+    sets = [set(chance.sample(range(universe), chance.randint(1, 800))) for _ in range(20)]
+    values = np.array([value for own in sets for value in own], np.uint64)
+    found = overlaps(values, np.array(list(map(len, sets))), np.arange(8), np.arange(8, 20))
+    assert found.tolist() == [[len(left & right) for right in sets[8:]] for left in sets[:8]]
+
+
 def test_dropping_leaves_one_row_of_each_group(spark):
     text, other = prose(0, 300), prose(1, 20)
     stay = [(1, text), (3, other), (3, "same id"), (4, None), (5, None), (None, text), (None, text)]
