@@ -25,28 +25,32 @@ _BITMAP_MS = 32_768
 
 
 def contenders(
-    crowd: DataFrame, order: Sequence[str], memories_ms: Collection[int], by_uuid: bool = True
+    crowd: DataFrame,
+    order: Sequence[str],
+    memories_ms: Collection[int],
+    by_uuid: bool = True,
+    scope: Sequence[str] = DEVICE,
 ) -> DataFrame:
-    """The rows of crowded lanes that may be kept under any of the lengths of memory."""
+    """The rows of crowded lanes that a memory per `scope` may keep, under any of its lengths."""
     # Mid-sized groups are thinned too: those of a coarse clock get tied together by the thousand.
     few_copies = SMALL_GROUP_ROWS.of(crowd.sparkSession) // 500
     partners = {"ts": "uuid", "uuid": "ts"} if by_uuid else {"ts": "ts"}
     marked = crowd.withColumn("_ms", F.unix_millis(order[0]))
     for key, partner in partners.items():
         # A key is tangled if its rows differ in their other key.
-        traits = crowd.groupBy(key, *DEVICE).agg(
+        traits = crowd.groupBy(key, *scope).agg(
             (F.min(partner) != F.max(partner)).alias(f"_{key}_tangled"),
             (F.count("*") > few_copies).alias(f"_{key}_hot"),
         )
         notable = traits.where(f"_{key}_tangled OR _{key}_hot")
-        marked = join_summary(marked, notable, [key, *DEVICE], "left")
+        marked = join_summary(marked, notable, [key, *scope], "left")
         marked = marked.fillna(False, [f"_{key}_tangled", f"_{key}_hot"])
 
     hopeful = marked
     for key, partner in partners.items():
-        hot = F.col(f"_{key}_hot")
-        chances = _chances(marked.where(hot), key, ~F.col(f"_{partner}_tangled"), memories_ms)
-        hopeful = join_summary(hopeful, chances, [key, *DEVICE, "_ms"], "left")
+        hot, unhindered = F.col(f"_{key}_hot"), ~F.col(f"_{partner}_tangled")
+        chances = _chances(marked.where(hot), [key, *scope], unhindered, memories_ms)
+        hopeful = join_summary(hopeful, chances, [key, *scope, "_ms"], "left")
         hopeful = hopeful.where(~hot | F.col("_chance")).drop("_chance")
 
     # Of rows that arrive at one instant and have the same rivals, only the first can be kept.
@@ -56,12 +60,12 @@ def contenders(
             F.when(F.col("_uuid_tangled"), F.col("uuid")),
             F.when(F.col("_ts_tangled") | ~F.col("_uuid_tangled"), F.col("ts")),
         ]
-    twins = hopeful.select(*crowd.columns, F.struct(*DEVICE, *rivals).alias("_rivals"))
+    twins = hopeful.select(*crowd.columns, F.struct(*scope, *rivals).alias("_rivals"))
     return first_rows(twins, [order[0], "_rivals"], order).select(*crowd.columns)
 
 
 def _chances(
-    copies: DataFrame, key: str, unhindered: Column, memories_ms: Collection[int]
+    copies: DataFrame, key: Sequence[str], unhindered: Column, memories_ms: Collection[int]
 ) -> DataFrame:
     """The instants `_ms` at which a copy of a key arrives and the key may be free.
 
@@ -95,13 +99,13 @@ def _chances(
     position = F.pmod("_ms", F.lit(_BITMAP_MS))
     start = period_no("_ms", _BITMAP_MS) * _BITMAP_MS
     bitmaps = (
-        copies.groupBy(start.alias("_start"), key, *DEVICE)
+        copies.groupBy(start.alias("_start"), *key)
         .agg(
             F.bitmap_construct_agg(position).alias("_all"),
             F.bitmap_construct_agg(F.when(unhindered, position)).alias("_sure"),
         )
         .withColumn("_memory", F.explode(F.lit(sorted(set(memories_ms)))))
-        .select(F.struct(key, *DEVICE, "_memory").alias("_trial"), "_start", "_all", "_sure")
+        .select(F.struct(*key, "_memory").alias("_trial"), "_start", "_all", "_sure")
     )
     return (
         bitmaps.repartition("_trial")

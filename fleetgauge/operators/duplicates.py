@@ -9,6 +9,8 @@ The work has three steps, each with its own module: rows are dealt into independ
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -26,6 +28,8 @@ from fleetgauge.sources.tables import ARRIVAL, DEVICE
 # How long a kept row is remembered, from its arrival.
 MEMORY_MS = TEN_MINUTES
 
+_PER_DEVICE = {"_kept": DEVICE}
+
 
 def first_deliveries(measurements: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """The first arrival of each device's uuid, however far apart its copies are."""
@@ -40,6 +44,7 @@ def drop_duplicates(
     memory_ms: int = MEMORY_MS,
     by_uuid: bool = True,
     known_rows: int | None = None,
+    scopes: Mapping[str, Sequence[str]] = _PER_DEVICE,
 ) -> DataFrame:
     """Drop each row that shares its uuid or ts with a remembered row of its device.
 
@@ -51,12 +56,16 @@ def drop_duplicates(
     The result is stored, so it is cheap to read more than once; `keep` narrows its columns.
     `known_rows` is an upper bound on the number of rows, if the caller has one. It never changes
     the result, but spares the search for hot devices where there are too few rows for any.
+
+    Named `scopes` compare ways of dividing the rows among jobs, in one shuffle. Each lists the
+    columns in which rows must agree to share a memory: those of the device, and any others. The
+    result then has the rows that any scope keeps, and under each name whether that one does.
     """
     if known_rows is not None and known_rows <= SMALL_GROUP_ROWS.of(rows.sparkSession):
         in_lanes = with_device_lane(rows)
     else:
-        in_lanes = in_short_lanes(rows, order, [memory_ms], by_uuid)
-    return _kept(in_lanes, order, keep or rows.columns, memory_ms, by_uuid)
+        in_lanes = in_short_lanes(rows, order, [memory_ms], by_uuid, scopes.values())
+    return _kept(in_lanes, order, keep or rows.columns, memory_ms, by_uuid, scopes)
 
 
 def with_verdicts(
@@ -97,20 +106,37 @@ def kept_per_uuid(measurements: DataFrame, memories_ms: Mapping[str, int]) -> Da
 
 
 def in_short_lanes(
-    rows: DataFrame, order: Sequence[str], memories_ms: Collection[int], by_uuid: bool = True
+    rows: DataFrame,
+    order: Sequence[str],
+    memories_ms: Collection[int],
+    by_uuid: bool = True,
+    scopes: Collection[Sequence[str]] = (DEVICE,),
 ) -> DataFrame:
-    """The rows that may be kept, each with a `_lane` that one task can walk through."""
+    """The rows that may be kept, each with a `_lane` that one task can walk through.
+
+    No scope is wider than a device, so the same lanes serve all `scopes`.
+    """
     if min(memories_ms) <= 0:
         raise ValueError("the duplicate memory must be longer than zero")
     roomy, crowd = deal_into_lanes(rows, by_uuid)
-    return roomy if crowd is None else stack(roomy, contenders(crowd, order, memories_ms, by_uuid))
+    if crowd is None:
+        return roomy
+    thinned = [contenders(crowd, order, memories_ms, by_uuid, scope) for scope in scopes]
+    return stack(roomy, functools.reduce(lambda a, b: a.union(b).distinct(), thinned))
 
 
 def _kept(
-    rows: DataFrame, order: Sequence[str], keep: Sequence[str], memory_ms: int, by_uuid: bool = True
+    rows: DataFrame,
+    order: Sequence[str],
+    keep: Sequence[str],
+    memory_ms: int,
+    by_uuid: bool = True,
+    scopes: Mapping[str, Sequence[str]] = _PER_DEVICE,
 ) -> DataFrame:
-    judged = with_originals(rows, order, keep, by_uuid, _original=memory_ms)
-    return materialize(judged.where(F.col("_original").isNull()).drop("_original"))
+    judged = with_originals(rows, order, keep, by_uuid, scopes, **dict.fromkeys(scopes, memory_ms))
+    keeps = {name: F.isnull(name) for name in scopes}
+    kept = judged.where(functools.reduce(operator.or_, keeps.values()))
+    return materialize(kept.withColumns(keeps).drop(*_PER_DEVICE))
 
 
 def _look_up_originals(crowd: DataFrame, memory_ms: int) -> DataFrame:

@@ -6,8 +6,9 @@ Spark partitions and sorts the lanes, and each task streams its share through Ar
 
 from __future__ import annotations
 
+import itertools
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +28,24 @@ def with_originals(
     order: Sequence[str],
     keep: Sequence[str],
     by_uuid: bool = True,
+    scopes: Mapping[str, Sequence[str]] | None = None,
     **memories_ms: int,
 ) -> DataFrame:
     """Tell each row which remembered row it repeats: one with its uuid, or else with its ts.
 
     Rows need a `_lane` that is equal wherever they share a key. The result has the `keep` columns,
     and one for each named length of memory. That is null if the row is kept, and else holds the
-    last `order` column and the uuid of the row that it repeats.
+    last `order` column and the uuid of the row that it repeats. A memory is kept per device, or
+    per value of the columns that `scopes` lists under its name.
     """
+    scopes = scopes or dict.fromkeys(memories_ms, DEVICE)
     keys = ["uuid", "ts"] if by_uuid else ["ts"]
     identity = [order[-1], *keys[:-1]]
-    needed = ["_lane", "_arrived_ms", *DEVICE, *keys, order[-1]]
+    owners = dict.fromkeys(itertools.chain(*scopes.values()))
+    needed = ["_lane", "_arrived_ms", *owners, *keys, order[-1]]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memories = [_Memory(length, keys, identity) for length in memories_ms.values()]
+        memories = [_Memory(ms, scopes[name], keys, identity) for name, ms in memories_ms.items()]
         for batch in batches:
             # Taking at least as many rows as are remembered keeps the work linear in a long lane.
             chunk, least = [batch], max(map(len, memories))
@@ -66,8 +71,10 @@ def with_originals(
 class _Memory:
     """The kept rows of the current lane that arrived within the last `length_ms`."""
 
-    def __init__(self, length_ms: int, keys: Sequence[str], identity: Sequence[str]):
-        self._length_ms, self._keys, self._identity = length_ms, keys, identity
+    def __init__(
+        self, length_ms: int, scope: Sequence[str], keys: Sequence[str], identity: Sequence[str]
+    ):
+        self._length_ms, self._scope, self._keys, self._identity = length_ms, scope, keys, identity
         self._kept: list[pa.Table] = []
 
     def __len__(self) -> int:
@@ -77,7 +84,7 @@ class _Memory:
         """For each of the next rows, the identity of the row that it repeats, or null."""
         rows = pa.concat_tables([*self._kept, chunk])
         lanes, arrived = rows["_lane"].to_numpy(), rows["_arrived_ms"].to_numpy()
-        devices = _numbered(rows, DEVICE, np.zeros(len(rows), np.int64))
+        devices = _numbered(rows, self._scope, np.zeros(len(rows), np.int64))
         keys = [_numbered(rows, [key], devices) for key in self._keys]
         repeats = _repeats(keys, arrived, self._length_ms)
         fresh = (lanes == lanes[-1]) & (arrived > arrived[-1] - self._length_ms)

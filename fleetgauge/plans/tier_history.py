@@ -11,8 +11,8 @@ from fleetgauge.operators.frames import join_summary
 from fleetgauge.operators.tier_history import tier_moves, tier_periods, with_tier_at
 from fleetgauge.operators.tiers import with_tier
 from fleetgauge.sources.outputs import Outputs
-from fleetgauge.sources.scratch import materialize, report, together
-from fleetgauge.sources.tables import MEASUREMENTS, TIER_CATALOG, TIER_CHANGES
+from fleetgauge.sources.scratch import materialize, report
+from fleetgauge.sources.tables import DEVICE, MEASUREMENTS, TIER_CATALOG, TIER_CHANGES
 
 
 @report
@@ -67,12 +67,9 @@ def tier_handover_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = materialize(with_tier_at(rows.drop("reading"), ingested, moves))
 
     # To duplicate removal, a device in another tier's job is another device.
-    apart = routed.withColumn("device_id", F.concat_ws("/", "tier", "device_id"))
-    by_one, by_tiers = together(
-        spark,
-        lambda: drop_duplicates(routed, keep=["delivery_id"]).withColumn("one", F.lit(True)),
-        lambda: drop_duplicates(apart, keep=["delivery_id"]).withColumn("tiers", F.lit(True)),
-    )
+    jobs = {"one": DEVICE, "tiers": (*DEVICE, "tier")}
+    kept = drop_duplicates(routed, keep=["delivery_id"], scopes=jobs)
+    by_one, by_tiers = (kept.where(job).selectExpr("delivery_id", f"true AS {job}") for job in jobs)
     one_drops, tier_drops = F.isnull("one"), F.isnull("tiers")
     counts = (
         routed.join(by_one, "delivery_id", "left")

@@ -78,6 +78,17 @@ def run_all(action: Callable[[str], object], names: Iterable[str]) -> dict[str,
         return {name: pool.submit(action, name) for name in names}
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files, intermediate ones too, during an action."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
