@@ -47,6 +47,7 @@ from tests.support import (
     assert_same_rows,
     at,
     rows_of,
+    rows_read,
     run_all,
     run_sql,
     write_file,
@@ -233,6 +234,31 @@ def test_a_batch_reads_its_rows_once_and_logs_those_that_are_too_late(spark, tmp
     assert_same_rows(held, [(1, at(30_000)), (1, at(60_000)), (2, at(30_000))])
 
 
+def test_state_and_lost_rows_are_saved_without_reading_a_long_batch_again(spark, tmp_path):
+    punctual = [delivery(n, n * 1_000) for n in range(7_200)]
+    late, lost = delivery(-1, 0, arrived=70_000), delivery(-2, 0, arrived=80_000)
+    feed = Feed(spark, tmp_path, detection.firing_jobs).add([*punctual, late, lost])
+    # One pass takes the batch in, one adds up its windows and one finds their outliers.
+    assert rows_read(spark, feed.run) // len(punctual) == 3
+    assert_same_rows(read_log(spark, f"{feed.sink}/too_late"), [(*lost, at(0))])
+    assert (feed.state("keys").count(), feed.state("windows").count()) == (600, 60)
+
+
+def test_firings_with_nulls_repeated_ids_and_a_batch_of_copies(spark, any_size, tmp_path):
+    window, lost = spiky_minute(0), delivery(23, 23, None, arrived=80_000)
+    odd = [
+        delivery(20, 66_000, device=("", "")),
+        delivery(21, 21, arrived=70_000),
+        delivery(22, 76_000, None),
+        delivery(24, 77_000)._replace(api_ingest_ts=None),
+    ]
+    feed = Feed(spark, tmp_path, detection.firing_jobs).add([*window, *window, *odd, lost, lost])
+    feed.run()
+    feed.add(window).run(finish=True)
+    assert_same_rows(read_log(spark, f"{feed.sink}/alerts").drop("message"), [(0, 0), (0, 1)])
+    assert_same_rows(read_log(spark, f"{feed.sink}/too_late"), [(*lost, at(0))])
+
+
 def test_a_timer_reports_a_silence_once_across_restarts_and_a_crash(spark, tmp_path):
     def arrival(ms: int, device):
         return delivery(ms, ms, arrived=ms, device=device)
