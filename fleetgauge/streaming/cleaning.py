@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.stuck import STUCK_AFTER
@@ -25,10 +25,15 @@ from fleetgauge.streaming.stages import (
 SHEDDING_CAPS = {"heavy": 300, "medium": 100, "light": 50}
 
 
-def unique_measurements(batch: MicroBatch) -> DataFrame:
-    """A batch of measurements without its redeliveries and duplicate sends."""
+def unique_measurements(
+    batch: MicroBatch, *, unused: Sequence[str] = (), apart: Sequence[Column] | None = None
+) -> DataFrame:
+    """A batch of measurements without its redeliveries and duplicate sends.
+
+    The `unused` columns are dropped before the shuffle. For `apart`, see `without_duplicates`.
+    """
     clocks = advance_clocks(batch, batch.rows, "arrived_at")
-    return without_duplicates(batch, batch.rows, ARRIVAL, clocks)
+    return without_duplicates(batch, batch.rows.drop(*unused), ARRIVAL, clocks, apart=apart)
 
 
 def dedup_jobs(measurements: DataFrame, sink: str, checkpoint: str) -> list[StepJob]:

@@ -110,6 +110,7 @@ def _reached(time: Column, until: int | None) -> Column:
 def _window_checks(
     batch: MicroBatch,
     rows: DataFrame,
+    time: str,
     width_ms: int,
     check: Callable[[DataFrame], DataFrame],
     metric: str,
@@ -120,7 +121,9 @@ def _window_checks(
     windows = check(after(batch.state.recall("recent"), rows).drop("_new"))
     if batch.arrivals.rows:
         expiry = (now // width_ms + windows_needed) * width_ms
-        batch.state.remember_until("recent", rows, expiry, now)
+        # Later batches check the open window at the earliest, along with those that it looks at.
+        needed = F.unix_millis(time) >= (now // width_ms + 1 - windows_needed) * width_ms
+        batch.state.remember_until("recent", rows.where(needed), expiry, now)
     elif now is not None:
         now += width_ms
     end, nothing = shifted("window_start", width_ms), F.lit(None).cast("bigint")
@@ -142,24 +145,28 @@ def _duplicates(batch: MicroBatch, catalog: Lookup) -> DataFrame:
         figures = rate.alias("hit_rate"), alarms.is_storm(deliveries, rate).alias("page")
         return counts.groupBy("topic", "window_start").agg(*figures)
 
-    both = stack(batch.rows, unique_measurements(batch).withColumn("kept", F.lit(True)))
+    unique = unique_measurements(batch, unused=["api_ingest_ts", "reading"], apart=[])
+    both = stack(batch.rows, unique.withColumn("kept", F.lit(True)))
     counts = (
         with_tier(both, batch.current("catalog", catalog))
         .groupBy(tier_topic().alias("topic"), floor_time("arrived_at", TEN_MINUTES))
         .agg(F.count_if(F.isnull("kept")), F.count("kept"))
         .toDF("topic", "window_start", "deliveries", "kept")
     )
-    return _window_checks(batch, materialize(counts), TEN_MINUTES, check, "hit_rate")
+    counts = materialize(counts)
+    return _window_checks(batch, counts, "window_start", TEN_MINUTES, check, "hit_rate")
 
 
 def _dead_letters(batch: MicroBatch) -> DataFrame:
     check = alarms.dead_letter_checks
-    return _window_checks(batch, batch.rows, TEN_MINUTES, check, "dead_letter_rate")
+    return _window_checks(batch, batch.rows, "appended_at", TEN_MINUTES, check, "dead_letter_rate")
 
 
 def _checkpoints(batch: MicroBatch) -> DataFrame:
     width, check = alarms.HEALTH_WINDOW_MS, alarms.checkpoint_checks
-    return _window_checks(batch, batch.rows, width, check, "success_rate", windows_needed=2)
+    return _window_checks(
+        batch, batch.rows, "started_at", width, check, "success_rate", windows_needed=2
+    )
 
 
 def _lag(batch: MicroBatch) -> DataFrame:

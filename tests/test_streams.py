@@ -34,7 +34,7 @@ from fleetgauge.streaming import activity, cleaning, detection, progress, summar
 from fleetgauge.streaming.gateway import error_rate_jobs
 from fleetgauge.streaming.governed import governed_jobs
 from fleetgauge.streaming.paging import paging_jobs
-from fleetgauge.streaming.replay import replay
+from fleetgauge.streaming.replay import replay, stored_stream
 from fleetgauge.streaming.runner import StepJob, catch_up, paced, run_live
 from fleetgauge.streaming.silence import silence_jobs
 from fleetgauge.streaming.state import State
@@ -366,6 +366,57 @@ def test_lag_pages_wait_for_the_slower_stream(spark, awkward_data, tmp_path):
     assert_same_rows(read_log(spark, pages), [page, ("lag", "t", 0, at(5), 5, "resolve", 0.0)])
 
 
+def paging_feed(spark, folder: Path, signal: str, table) -> Feed:
+    """The monitor's job for one signal, on a source of `table`. No tenant is in the catalog."""
+    empty = write_tables(folder / "empty")
+
+    def build(stream, sink: str, checkpoint: str) -> list[StepJob]:
+        measurements, records, reports = (
+            stream if source is table else stored_stream(spark, source, empty)
+            for source in (MEASUREMENTS, TOPIC_RECORDS, CHECKPOINT_REPORTS)
+        )
+        catalog = TIER_CATALOG.lookup(spark, empty)
+        jobs = paging_jobs(
+            measurements, sink, checkpoint, records=records, reports=reports, catalog=catalog
+        )
+        return [job for job in jobs if job.name == f"paging-{signal}"]
+
+    return Feed(spark, folder, build, table)
+
+
+def test_the_monitor_saves_its_keys_without_reading_a_long_batch_again(spark, tmp_path):
+    rows = [delivery(n, n * 1_000) for n in range(7_200)]
+    feed = paging_feed(spark, tmp_path, "duplicates", MEASUREMENTS).add(rows)
+    # One pass takes the batch in, and one counts the rows that are kept.
+    assert rows_read(spark, feed.run) // len(rows) == 2
+    assert feed.state("keys").count() == 600
+
+
+def test_the_monitor_remembers_only_the_records_of_the_open_window(spark, tmp_path):
+    # Made up for the test: records without key and text, each read twice, one without a time.
+    times = [None, at(0), at(10 * MINUTE - 1), *[at(10 * MINUTE)] * 5]
+    *early, last = [("t", 0, offset, when, None, None) for offset, when in enumerate(times)]
+    feed = paging_feed(spark, tmp_path, "dead_letters", TOPIC_RECORDS)
+    feed.add(early * 2).run()
+    feed.add([last] * 2).run(finish=True)
+    page = ("dead_letters", "t", None, at(20 * MINUTE), None, "page", 1.0)
+    assert_same_rows(read_log(spark, f"{feed.sink}/pages"), [page])
+    assert {row.offset_no for row in feed.state("recent").collect()} == {3, 4, 5, 6, 7}
+
+
+def test_the_monitor_remembers_the_half_hour_that_checkpoints_are_compared_with(spark, tmp_path):
+    *early, slow = [
+        (n, "t", 0, 0, at(minute * MINUTE), "completed", duration, None, None, None)
+        for n, (minute, duration) in enumerate([(29, 10), (30, 10), (60, None), (61, 21)])
+    ]
+    feed = paging_feed(spark, tmp_path, "checkpoints", CHECKPOINT_REPORTS)
+    feed.add(early * 2).run()
+    feed.add([slow]).run(finish=True)
+    page = ("checkpoints", "t", None, at(90 * MINUTE), None, "page", 1.0)
+    assert_same_rows(read_log(spark, f"{feed.sink}/pages"), [page])
+    assert {row.report_id for row in feed.state("recent").collect()} == {1, 2, 3}
+
+
 def test_a_batch_that_spark_hands_over_again_is_skipped(spark, tmp_path):
     feed = Feed(spark, tmp_path, summaries.window_stats_jobs)
     feed.add([delivery(1, 0, 21.3)]).run()
